@@ -17,7 +17,7 @@ from rollcall.functions.measures import pct
 from rollcall.operators.lines import named_clubs, rebellions
 from rollcall.operators.packing import BLOCK_BITS, pack, unpack
 from rollcall.operators.skew import first_per_group, join_summary
-from rollcall.operators.tiles import CODES, DEFAULT_TILE, TileSize, choice_code, code_matrix, group_result, with_tiles
+from rollcall.operators.tiles import CODES, DEFAULT_TILE, TileSize, choice_code, group_result, unpack_tile, with_tiles
 from rollcall.schemas import BIGINT, MEMBER_KEY, VOTING_KEY, struct_of
 from rollcall.sources.scratch import materialize
 
@@ -46,7 +46,8 @@ def _count_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _count_tile(tile: pa.Table, group: Sequence[str]) -> pa.Table:
     low, high = tile["low_panel"][0], tile["high_panel"][0]
-    _, members, matrix = code_matrix(tile)
+    ballots = unpack_tile(tile)
+    members, matrix = ballots.member_ids, ballots.matrix()
     panels, id_block = tile["panel"].to_numpy(), tile["id_block"].to_numpy()
     left, right = (np.isin(members >> BLOCK_BITS, id_block[panels == panel.as_py()]) for panel in (low, high))
     counts = _count_products(matrix[:, left], matrix[:, right])

@@ -6,6 +6,7 @@ for. A typical term is a single tile; a very long or very wide one is spread ove
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,12 @@ def choice_code(vote: Column) -> Column:
     return F.array_position(F.lit(list(CHOICES)), vote).cast("tinyint")
 
 
-def with_tiles(packed: DataFrame, group: Sequence[str], size: TileSize) -> DataFrame:
-    """Add each packed row's ``slice`` and ``panel``, and its group's ``n_panels``."""
-    blocks = packed.groupBy(*group, "id_block").agg(
+def with_tiles(packed: DataFrame, group: Sequence[str], size: TileSize, sized_by: DataFrame | None = None) -> DataFrame:
+    """Add each packed row's ``slice`` and ``panel``, and its group's ``n_panels``.
+
+    :param sized_by: the rows that decide the number of tiles, if not all of them.
+    """
+    blocks = (sized_by or packed).groupBy(*group, "id_block").agg(
         F.bit_count(F.bit_or("id_bits")).alias("n_members"), F.count("*").alias("n_rows")
     )
     n_panels = F.ceil(F.sum("n_members") / size.members)
@@ -60,20 +64,35 @@ def set_bits(id_bits: np.ndarray) -> np.ndarray:
     return np.unpackbits(as_bytes, bitorder="little").reshape(-1, BLOCK_SIZE).view(bool)
 
 
-def code_matrix(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unpack a tile into its votings (sitting, vote_id), its sorted member ids and their matrix of ``code``."""
-    sittings, numbers, id_block, id_bits, codes = (
+class UnpackedTile(NamedTuple):
+    """A tile's sorted ``member_ids`` and, for every ballot, its packed row, its place in the matrix and its code."""
+
+    member_ids: np.ndarray
+    row: np.ndarray
+    voting: np.ndarray
+    member: np.ndarray
+    code: np.ndarray
+
+    def matrix(self) -> np.ndarray:
+        """The codes, with a row per voting and a column per member."""
+        matrix = np.zeros((self.voting.max() + 1, len(self.member_ids)), np.int8)
+        matrix[self.voting, self.member] = self.code
+        return matrix
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def unpack_tile(tile: pa.Table) -> UnpackedTile:
+    """The single ballots of packed rows that have a ``code``."""
+    sitting, vote_id, id_block, id_bits, code = (
         tile[name].to_numpy() for name in ("sitting", "vote_id", "id_block", "id_bits", "code")
     )
-    sitting_rank, number_rank = (np.unique(values, return_inverse=True)[1] for values in (sittings, numbers))
-    _, first_row, voting_of_row = np.unique(
-        sitting_rank * len(tile) + number_rank, return_index=True, return_inverse=True
-    )
+    voting = _ranks(_ranks(sitting) * len(tile) + _ranks(vote_id))
     row, slot = np.nonzero(set_bits(id_bits))
-    members, member_of_ballot = np.unique((id_block[row] << BLOCK_BITS) + slot, return_inverse=True)
-    matrix = np.zeros((len(first_row), len(members)), np.int8)
-    matrix[voting_of_row[row], member_of_ballot] = codes[row]
-    return np.column_stack([sittings[first_row], numbers[first_row]]), members, matrix
+    member_ids, member = np.unique((id_block[row] << BLOCK_BITS) + slot, return_inverse=True)
+    return UnpackedTile(member_ids, row, voting[row], member, code[row])
 
 
 def group_result(rows: pa.Table, group: Sequence[str], **columns: np.ndarray) -> pa.Table:

@@ -1,11 +1,16 @@
 """Store results for other people and tools. Each function returns the result as read back."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
+from rollcall.models.evaluation import Evaluation
 from rollcall.operators.participation import VOTES_ENRICHED
 from rollcall.record import VotingRecord
 from rollcall.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with ``rows`` as Snappy Parquet."""
@@ -24,3 +29,10 @@ def publish_votes_enriched(record: VotingRecord, folder: str) -> DataFrame:
     table = Table(record.votes_enriched.sparkSession, folder, VOTES_ENRICHED)
     table.overwrite(record.votes_enriched, clustered=True)
     return table.read()
+
+
+def publish_evaluation(evaluation: Evaluation, folder: str) -> DataFrame:
+    """Store a model's ``predictions`` and its held-out ``metrics`` side by side, and log the metrics."""
+    metrics = publish_json(evaluation.metrics, f"{folder}/metrics").first()
+    logger.info("held-out quality, stored in %s: %s", folder, metrics.asDict())
+    return publish_parquet(evaluation.predictions, f"{folder}/predictions")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import networks, similarity
+from rollcall.operators.similar_votings import similar_votings
 from rollcall.record import VotingRecord
 
 
@@ -35,3 +36,8 @@ def club_agreement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_rebellion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of a club who repeatedly rebel in the same votings."""
     return similarity.co_rebellion_pairs(VotingRecord.open(spark, data_dir).lined)
+
+
+def approx_similar_votings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each voting, another of its term with nearly the same division, if there is one."""
+    return similar_votings(VotingRecord.open(spark, data_dir).choices)

@@ -1,4 +1,4 @@
-"""Strict readings of the date text on a voting header. None depends on the session's time zone."""
+"""Strict readings of date texts. Nothing here depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,11 +18,15 @@ def vote_second(date: Column) -> Column:
     return F.when(date.rlike(_DAY_AND_TIME), F.unix_seconds(as_utc))
 
 
-def since_1970(unit: str, amount: Column) -> Column:
-    """The time without a zone that lies ``amount`` of ``unit`` after the start of 1970."""
+def _since_1970(unit: str, amount: Column) -> Column:
     return F.timestamp_add(unit, amount, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def time_text(second: Column) -> Column:
     """The text that :func:`vote_second` reads as ``second``."""
-    return F.replace(since_1970("SECOND", second).cast("string"), F.lit(" "), F.lit("T"))
+    return F.replace(_since_1970("SECOND", second).cast("string"), F.lit(" "), F.lit("T"))
+
+
+def in_utc(instant: Column) -> Column:
+    """An instant as the time, without a zone, that a clock in UTC shows."""
+    return _since_1970("MICROSECOND", F.unix_micros(instant))

@@ -8,6 +8,9 @@ ROSTER = "roster"
 VOTING = "voting"
 
 # Addresses at the source, and paths in the raw folder. 1 is the term, 2 the sitting, 3 the voting.
+TERMS_RESOURCE = "term"
+SITTINGS_RESOURCE = "term%1$s/proceedings"
+VOTINGS_RESOURCE = "term%1$s/votings/%2$s"
 ROSTER_RESOURCE = "term%1$s/MP"
 VOTING_RESOURCE = "term%1$s/votings/%2$s/%3$s"
 ROSTER_PATH = "mps/%1$s/term%1$s_mps.json"

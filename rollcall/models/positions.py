@@ -89,25 +89,33 @@ def _centred_unit(vector: DataFrame, group: Sequence[str]) -> DataFrame:
     return join_summary(vector, moments, group).select(*group, "mp_id", position.alias("position"), "norm")
 
 
-def axis_by_joins(products: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The leading axis by power iteration, for groups whose matrix is too large for a task."""
+def _power_iteration(matrix: DataFrame, start: DataFrame, group: Sequence[str]) -> DataFrame:
     key = [*group, "mp_id"]
-    matrix, members = both_ways(products, group), squared_lengths(products, group, "n_yes_no")
-    axis = _centred_unit(members.select(*key, (F.xxhash64("mp_id") / 2.0**63).alias("entry")), group)
+    movement = F.sum((F.col("position") - F.col("previous")) ** 2).alias("movement")
+    axis = _centred_unit(start, group)
     while True:
         weighted = matrix.join(axis.withColumnRenamed("mp_id", "other"), [*group, "other"])
         image = weighted.groupBy(key).agg(F.sum(F.col("product") * F.col("position")).alias("entry"))
         previous, axis = axis.select(*key, F.col("position").alias("previous")), _centred_unit(image, group)
-        movement = F.sum((F.col("position") - F.col("previous")) ** 2).alias("movement")
         if axis.join(previous, key).groupBy(*group).agg(movement).where(F.col("movement") > _SETTLED).isEmpty():
-            break
-    axis = axis.withColumn("position", F.round("position", _DIGITS))
-    extreme = F.min_by("position", F.struct(-F.abs("position"), "mp_id"))
+            return axis
+
+
+def axis_by_joins(products: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The leading axis by power iteration, for groups whose matrix is too large for a task."""
+    matrix = both_ways(products, group)
     own_product = F.when(F.col("mp_id") == F.col("other"), F.col("product"))
-    spreads = matrix.groupBy(*group).agg((F.sum(own_product) - F.sum("product") / F.count(own_product)).alias("spread"))
-    summary = axis.groupBy(*group).agg(F.signum(extreme).alias("sign")).join(spreads, list(group))
-    return join_summary(members.join(axis, key), summary, group).select(
-        *key,
+    spread = F.sum(own_product) - F.sum("product") / F.count(own_product)
+    spreads = matrix.groupBy(*group).agg(spread.alias("spread"))
+    members = materialize(join_summary(squared_lengths(products, group, "n_yes_no"), spreads, group))
+    # A group without any spread starts at zero and stays there; otherwise it would chase rounding errors.
+    start = members.withColumn("entry", F.signum("spread") * F.xxhash64("mp_id") / 2.0**63)
+    axis = _power_iteration(matrix, start, group).withColumn("position", F.round("position", _DIGITS))
+    extreme = F.min_by("position", F.struct(-F.abs("position"), "mp_id"))
+    signs = axis.groupBy(*group).agg(F.signum(extreme).alias("sign"))
+    return join_summary(members.join(axis, [*group, "mp_id"]), signs, group).select(
+        *group,
+        "mp_id",
         "n_yes_no",
         (F.col("position") * F.col("sign")).alias("position"),
         F.zeroifnull(F.try_divide("norm", "spread")).alias("explained_share"),

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.labels import ABSENT, PRESENT, is_cast, label_columns, normalize_vote
-from rollcall.functions.measures import agrees_with, rounded_pct
+from rollcall.functions.labels import ABSENT, CHOICES, PRESENT, is_cast, label_columns, normalize_vote
+from rollcall.functions.measures import rounded_pct
 from rollcall.operators.lines import follows_line
-from rollcall.operators.packing import unpack, unpack_with_members
+from rollcall.operators.packing import bitmap_of, block_of, unpack, unpack_with_members
 from rollcall.rules import DEFAULT_RULES, Rules
-from rollcall.schemas import GOLD, MEMBER_KEY, VOTING_KEY
+from rollcall.schemas import GOLD, MEMBER_KEY, SITTING_KEY, VOTING_KEY
 
 
 def _loyalty_flags() -> dict[str, Column]:
@@ -59,23 +59,37 @@ def mp_career(lined: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return totals.join(roster, MEMBER_KEY, "left").select(GOLD["mp_career"].names)
 
 
-def mp_vs_all_parties(electronic: DataFrame, party_lines: DataFrame, mps: DataFrame) -> DataFrame:
+def _votings_by_choice(rows: DataFrame, owner: list[str], label: str, name: str) -> DataFrame:
+    """Per owner and block of 64 votings, a struct of bitmaps: the votings with each choice, and ``all`` with a row."""
+    bitmaps = [bitmap_of("vote_id", F.col(label) == choice).alias(choice) for choice in CHOICES]
+    blocks = rows.groupBy(*SITTING_KEY, block_of("vote_id"), *owner)
+    return blocks.agg(F.struct(*bitmaps, bitmap_of("vote_id").alias("all")).alias(name))
+
+
+def mp_vs_all_parties(ballots: DataFrame, party_lines: DataFrame, mps: DataFrame) -> DataFrame:
     """How often each person, in each of their clubs, voted with the strict line of every club.
 
-    Members on no roster have a null ``person_id`` and so merge, as do namesakes. The join with
-    the lines multiplies packed rows only; single ballots are summed in the task that makes them.
+    Members on no roster have a null ``person_id`` and so merge, as do namesakes. Ballots and lines
+    are both packed into bitmaps of votings, so one joined row compares up to 64 of them.
     """
-    strict_lines = party_lines.where(F.col("party_line_strict").isNotNull()).select(
-        *VOTING_KEY, F.col("club_at_vote").alias("evaluated_club"), F.col("party_line_strict").alias("line")
-    )
-    agrees = agrees_with(F.col("vote"), F.col("line"))
-    compared = unpack(electronic.join(strict_lines, VOTING_KEY).withColumn("agrees", agrees))
-    counts = {"n_agree": F.count_if("agrees"), "n_compared": F.count("agrees"), "n_votes_total": F.count("*")}
-    by_member = compared.groupBy(*MEMBER_KEY, "club", "evaluated_club").agg(
-        *(count.alias(name) for name, count in counts.items())
-    )
+    strict_lines = party_lines.withColumnRenamed("club_at_vote", "evaluated_club").dropna(subset="party_line_strict")
+    clubs = _votings_by_choice(strict_lines, ["evaluated_club"], "party_line_strict", "lines")
+    members = _votings_by_choice(ballots, ["mp_id", "club"], "vote", "ballots")
+
+    def overlap(ballot_field: str, line_field: str) -> Column:
+        return F.bit_count(F.col("ballots")[ballot_field].bitwiseAND(F.col("lines")[line_field]))
+
+    counts = {
+        "n_agree": sum(overlap(choice, choice) for choice in CHOICES),
+        "n_compared": sum(overlap(choice, "all") for choice in CHOICES),
+        "n_votes_total": overlap("all", "all"),
+    }
     return (
-        by_member.join(mps.select(*MEMBER_KEY, "person_id").distinct(), MEMBER_KEY, "left")
+        members.join(clubs, [*SITTING_KEY, "id_block"])
+        .where(counts["n_votes_total"] > 0)
+        .groupBy(*MEMBER_KEY, "club", "evaluated_club")
+        .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+        .join(mps.select(*MEMBER_KEY, "person_id").distinct(), MEMBER_KEY, "left")
         .groupBy("person_id", "term", F.col("club").alias("club_at_vote"), "evaluated_club")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("agreement_pct", rounded_pct(F.col("n_agree"), F.col("n_compared")))

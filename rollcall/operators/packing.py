@@ -22,12 +22,21 @@ def _slot(identifier: str) -> Column:
     return F.col(identifier).bitwiseAND(BLOCK_SIZE - 1).cast("int")
 
 
+def block_of(identifier: str) -> Column:
+    """The ``id_block`` that an id falls in."""
+    return F.shiftright(identifier, BLOCK_BITS).cast("bigint").alias("id_block")
+
+
+def bitmap_of(identifier: str, condition: Column | None = None) -> Column:
+    """The aggregate that sets a bit for the id of every row of one block, or of those that meet ``condition``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _slot(identifier))
+    return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
+
+
 def pack(rows: DataFrame, identifier: str = "mp_id") -> DataFrame:
     """Fold ``identifier`` into ``id_block`` and ``id_bits``, grouping by all the other columns."""
     others = [name for name in rows.columns if name != identifier]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _slot(identifier))
-    block = F.shiftright(identifier, BLOCK_BITS).cast("bigint")
-    return rows.groupBy(*others, block.alias("id_block")).agg(F.bit_or(bit).alias("id_bits"))
+    return rows.groupBy(*others, block_of(identifier)).agg(bitmap_of(identifier).alias("id_bits"))
 
 
 def repack(packed: DataFrame, *kept: str) -> DataFrame:
@@ -58,7 +67,7 @@ def unpack_with_members(packed: DataFrame, members: DataFrame) -> DataFrame:
     """
     attributes = F.struct(*(name for name in members.columns if name not in ("term", "mp_id")))
     blocks = (
-        members.groupBy("term", F.shiftright("mp_id", BLOCK_BITS).alias("id_block"))
+        members.groupBy("term", block_of("mp_id"))
         .agg(F.map_from_entries(F.collect_set(F.struct(_slot("mp_id"), attributes))).alias("seats"))
         .withColumn("seats", F.transform(_all_slots(), lambda slot: F.try_element_at("seats", slot)))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import time_text, vote_second
 from rollcall.functions.labels import ABSENT
-from rollcall.operators.packing import BLOCK_BITS, bits_up_to, pack, unpack
+from rollcall.operators.packing import bits_up_to, block_of, pack, unpack
 from rollcall.schemas import BALLOT_KEY, MEMBER_KEY, SITTING_KEY, VOTING_KEY
 from rollcall.sources.layout import stretch
 
@@ -22,7 +22,7 @@ def _runs_within_sittings(ballots: DataFrame, value: Column) -> DataFrame:
     interruptions = bits_up_to(F.col("other_values"), "vote_id")
     return (
         unpack(with_others, "vote_id")
-        .groupBy(*_SEGMENT, "sitting", "value", F.shiftright("vote_id", BLOCK_BITS), interruptions)
+        .groupBy(*_SEGMENT, "sitting", "value", block_of("vote_id"), interruptions)
         .agg(
             F.struct("sitting", F.min("vote_id").alias("vote_id")).alias("first"),
             F.struct("sitting", F.max("vote_id").alias("vote_id")).alias("last"),

@@ -23,8 +23,8 @@ _MATCHES = per_voting(match_sitting=BIGINT, match_vote_id=BIGINT, similarity=DOU
 
 # The chance that two votings which just reach the threshold meet in some bucket.
 _RECALL = 0.97
-# Small buckets are pooled to about this many votings, which costs less than handling each alone.
-_VOTINGS_PER_POOL = 256
+# Small buckets are pooled to about this share of a tile, which costs less than handling each alone.
+_POOL_SHARE = 1 / 8
 _BITMAPS_PER_PRODUCT = 64
 
 
@@ -131,7 +131,7 @@ def similar_votings(
     entries = buckets.join(long_terms, "term").join(nearby, VOTING_KEY, "left").select(
         *VOTING_KEY,
         "band",
-        F.pmod("bucket", F.ceil(F.col("n_votings") / _VOTINGS_PER_POOL)).alias("pool"),
+        F.pmod("bucket", F.ceil(F.col("n_votings") / (tile_size * _POOL_SHARE))).alias("pool"),
         (F.zeroifnull("similarity") < 1 - tolerance).alias("is_open"),
     )
     found = _search_pools(materialize(entries), patterns, tile_size).where(is_match).unionByName(nearby)

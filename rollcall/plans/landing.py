@@ -25,7 +25,7 @@ def land_documents(delivery: Delivery, store: RawStore, landed_files: DataFrame
     """Add the delivered documents that are neither in the store nor among ``landed_files``.
 
     What has landed is never replaced, so the job can be repeated or restarted at any point. Texts
-    that aren't valid JSON are not stored; the latest run's are listed in the store's ``invalid`` folder.
+    that aren't valid JSON are not stored; they are listed below the store's ``invalid`` folder.
     """
     delivered = delivery.documents().withColumn("term", file_term(F.col("file_path")))
     stored = store.read(terms_of(delivered.dropna(subset="term")))
@@ -36,7 +36,8 @@ def land_documents(delivery: Delivery, store: RawStore, landed_files: DataFrame
         checked = stage(with_root(new, struct_of()).drop("root"))
         is_valid = F.col("root_type").isNotNull()
         described = {"entry_index": F.lit(None), "reason": F.lit(INVALID_JSON), "raw_text": F.col("json_text")}
-        write_quarantine(checked.where(~is_valid).withColumns(described), f"{store.folder}/invalid")
+        invalid = checked.where(~is_valid).withColumns(described)
+        write_quarantine(invalid, f"{store.folder}/invalid/{delivery.fingerprint()}")
         store.append(checked.where(is_valid).withColumn("json_text", unescape_non_ascii(F.col("json_text"))))
 
 

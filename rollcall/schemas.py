@@ -23,6 +23,11 @@ def struct_of(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def array_of(**fields: T.DataType) -> T.ArrayType:
+    """An array of such structs."""
+    return T.ArrayType(struct_of(**fields))
+
+
 def per_voting(**fields: T.DataType) -> T.StructType:
     """A struct that starts with the key of a voting."""
     return struct_of(**dict.fromkeys(VOTING_KEY, BIGINT), **fields)
@@ -31,22 +36,20 @@ def per_voting(**fields: T.DataType) -> T.StructType:
 # Raw documents. Numbers and booleans are declared as variants so that cleaning can tell a JSON
 # integer from a quoted one, and so that one value of the wrong type spoils nothing else.
 
-ROSTER_DOCUMENT = T.ArrayType(
-    struct_of(
-        id=VARIANT,
-        firstName=STRING,
-        lastName=STRING,
-        birthDate=STRING,
-        birthLocation=STRING,
-        club=STRING,
-        active=VARIANT,
-        districtName=STRING,
-        districtNum=VARIANT,
-        educationLevel=STRING,
-        numberOfVotes=VARIANT,
-        voivodeship=STRING,
-        profession=STRING,
-    )
+ROSTER_DOCUMENT = array_of(
+    id=VARIANT,
+    firstName=STRING,
+    lastName=STRING,
+    birthDate=STRING,
+    birthLocation=STRING,
+    club=STRING,
+    active=VARIANT,
+    districtName=STRING,
+    districtNum=VARIANT,
+    educationLevel=STRING,
+    numberOfVotes=VARIANT,
+    voivodeship=STRING,
+    profession=STRING,
 )
 
 VOTING_DOCUMENT = struct_of(
@@ -67,7 +70,7 @@ VOTING_DOCUMENT = struct_of(
     notParticipating=VARIANT,
     present=VARIANT,
     totalVoted=VARIANT,
-    votes=T.ArrayType(struct_of(MP=VARIANT, club=STRING, vote=STRING, listVotes=T.MapType(STRING, STRING))),
+    votes=array_of(MP=VARIANT, club=STRING, vote=STRING, listVotes=T.MapType(STRING, STRING)),
 )
 
 # Input tables: the flat archive, the delivered files and the source's listings.
@@ -115,7 +118,7 @@ INPUTS = {
     "listings": struct_of(
         term=BIGINT,
         listed_at=TIMESTAMP,
-        proceedings=T.ArrayType(struct_of(number=BIGINT, votings=T.ArrayType(struct_of(voting_number=BIGINT)))),
+        proceedings=array_of(number=BIGINT, votings=array_of(voting_number=BIGINT)),
     ),
     "landed_files": struct_of(file_path=STRING, size_bytes=BIGINT, landed_at=TIMESTAMP),
 }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.functions.dates import since_1970
+from rollcall.functions.dates import in_utc
 from rollcall.functions.paths import ROSTER, VOTING
 from rollcall.schemas import BIGINT, FILES, STRING, struct_of
 from rollcall.session import configure
@@ -27,7 +27,7 @@ def _scan_folder(spark: SparkSession, raw_dir: str, subfolder: str) -> DataFrame
     prefix_length = len(files.qualified(spark, folder)) - len(subfolder)
     return found.select(
         F.substr("path", F.lit(prefix_length + 1)).alias("file_path"),
-        since_1970("MICROSECOND", F.unix_micros("modificationTime")).alias("landed_at"),
+        in_utc(F.col("modificationTime")).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("json_text"),
     )
 

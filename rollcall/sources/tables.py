@@ -22,10 +22,6 @@ def terms_of(rows: DataFrame) -> list[int]:
     return sorted(row.term for row in rows.select("term").distinct().collect())
 
 
-def _term_folders(terms: Collection[int]) -> set[str]:
-    return {f"term={int(term)}" for term in terms}
-
-
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join ``rows`` on all columns of ``keys``, with null equal to null."""
     renamed = keys.select(F.struct(*keys.columns).alias("matched_key")).distinct()
@@ -47,7 +43,8 @@ class Table:
 
     def read(self, terms: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some terms. A table that has never been written is empty."""
-        return self._scan(None if terms is None else _term_folders(terms))
+        rows = self._scan()
+        return rows if terms is None else rows.where(F.col("term").isin(*terms))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read only from the folders that can hold them."""
@@ -62,7 +59,7 @@ class Table:
             self._write(rows, "overwrite", "static", clustered)
         else:
             self.recover()
-            self._replace_folders(rows, _term_folders(terms), clustered)
+            self._replace_folders(rows, {f"term={int(term)}" for term in terms}, clustered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -113,7 +110,7 @@ class Table:
         partitions = self._with_partition_columns(rows).select(self._partition_columns).distinct()
         return {row[0] for row in partitions.select(self._folder()).collect()}
 
-    def _scan(self, folders: Collection[str] | None) -> DataFrame:
+    def _scan(self, folders: Collection[str] | None = None) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         schema = StructType([*self.schema, *struct_of(stretch=BIGINT)]) if self.by_stretch else self.schema
@@ -129,12 +126,13 @@ class Table:
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_columns, compression="snappy")
 
     def _replace_folders(self, rows: DataFrame, folders: set[str], clustered: bool = False) -> None:
-        old_files = set(self._scan(None).inputFiles())
+        """Make ``rows`` the whole content of ``folders`` and of the folders inside them."""
+        old_files = set(self._scan().inputFiles())
         self._write(rows, "overwrite", "dynamic", clustered)
         # A dynamic overwrite skips folders that get no rows; they show by still having an old file.
-        surviving_files = old_files.intersection(self._scan(None).inputFiles())
         depth = len(self._partition_columns)
-        skipped = folders.intersection("/".join(path.split("/")[-1 - depth : -1]) for path in surviving_files)
+        skipped = {"/".join(path.split("/")[-1 - depth : -1]) for path in old_files & set(self._scan().inputFiles())}
         empty = no_rows(self.spark, self.schema).drop("term")
         for folder in sorted(skipped):
-            empty.write.parquet(f"{self.path}/{folder}", mode="overwrite", compression="snappy")
+            if folder in folders or folder.partition("/")[0] in folders:
+                empty.write.parquet(f"{self.path}/{folder}", mode="overwrite", compression="snappy")

@@ -1,11 +1,13 @@
 """Compare results regardless of row order, and run the queries' plain SQL."""
 
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from rollcall.queries.sql import statement
 from rollcall.schemas import INPUTS
 
 
@@ -51,6 +53,21 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(name: str, data_dir: Path | str) -> list[tuple]:
+    """The rows of one of the library's plain SQL statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement(name)).fetchall()
+
+
+def cast_choices(data_dir: Path | str) -> dict[int, dict[tuple, dict[int, str]]]:
+    """The cast electronic ballots by term, by sitting and voting number, and by member."""
+    terms = defaultdict(lambda: defaultdict(dict))
+    for term, sitting, vote_id, mp_id, _, vote, did_vote in sql_rows("electronic_ballots", data_dir):
+        if did_vote:
+            terms[term][sitting, vote_id][mp_id] = vote
+    return terms
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     """The result has the columns, the simple types and the rows that the statement gives."""
     simple_types = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from rollcall.session import local_session
+from tests.samples import odd_tables, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -16,5 +17,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Realistic input tables, large enough to judge the models by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """Small, very dirty input tables."""
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Each of the two sets of input tables."""
+    return request.getfixturevalue(request.param)

@@ -40,7 +40,8 @@ def _improve(matrix: np.ndarray, inside: np.ndarray) -> tuple[float, np.ndarray]
 
 def _split_club(rows: pa.Table) -> pa.Table:
     members, _, matrix = positions.centred_products(rows)
-    axes = np.linalg.eigh(matrix)[1].T[-_STARTS:]
+    variances, directions = np.linalg.eigh(matrix)
+    axes = (directions * variances).T[-_STARTS:]
     _, inside = max((_improve(matrix, axis > 0) for axis in axes), key=lambda result: result[0])
     together = inside[:, None] == inside
     to_mean = (matrix * together).sum(axis=1) / together.sum(axis=1)
@@ -97,6 +98,7 @@ def club_factions(
     choices = materialize(positions.yes_or_no(choices))
     voters = unpack(repack(choices, "term")).join(mps.select(_MEMBER).dropna().distinct(), MEMBER_KEY)
     sizeable = voters.groupBy(_CLUB).count().where(F.col("count") >= min_size)
-    products = positions.dot_products(split_by_members(choices, join_summary(voters, sizeable, _CLUB, "left_semi")), _CLUB)
+    club_choices = split_by_members(choices, join_summary(voters, sizeable, _CLUB, "left_semi"))
+    products = positions.dot_products(materialize(club_choices), _CLUB)
     factions = solve_by_size(products, _CLUB, max_pairs_in_task, _split_in_task, _split_by_joins)
     return factions.select(*MEMBER_KEY, "club", "faction", F.greatest("distance", F.lit(0.0)).alias("distance"))

@@ -17,19 +17,22 @@ from rollcall.operators.skew import join_summary
 from rollcall.schemas import MEMBER_KEY, VOTING_KEY
 from rollcall.sources.scratch import materialize
 
-_HASHED_FEATURES = 2**15
+# All that the outcome model may see of a voting.
+_MOTION_TEXTS = ("title", "topic", "description")
+_MOTION_SETTINGS = ("kind", "majority_type", "sitting_day")
 
+_HASHED_FEATURES = 2**15
+# The weight of the ridge penalty against the summed loss, so that it fades as the data grows.
+_PENALTY = 10.0
 
-def _fit_and_evaluate(examples: DataFrame, key: list[str], label: str, penalty: float) -> Evaluation:
-    """Fit ``label`` to ``features`` on the rows that are not ``held_out``, and score those that are.
 
-    :param penalty: the weight of the ridge penalty against the summed loss, so it fades as data grows.
-    """
+def _fit_and_evaluate(examples: DataFrame, key: list[str], label: str) -> Evaluation:
+    """Fit ``label`` to ``features`` on the rows that are not ``held_out``, and score those that are."""
     examples = materialize(examples.select(*key, label, "held_out", "features"))
     training = examples.where(~F.col("held_out")).select("features", F.col(label).cast("double").alias("label"))
     held_out = examples.where("held_out")
     if n_examples := training.count():
-        regression = LogisticRegression(regParam=penalty / n_examples, standardization=False, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=30, tol=1e-4)
         scored = regression.fit(training).transform(held_out)
         probability = vector_to_array(F.col("probability"))[1]
     else:
@@ -44,8 +47,8 @@ def _wording_tokens() -> Column:
     def tagged(name: str, values: Column) -> Column:
         return F.transform(values, lambda value: F.concat_ws(":", F.lit(name), value))
 
-    texts = [tagged(name, words(name)) for name in ("title", "topic", "description")]
-    settings = [tagged(name, F.array(F.col(name).cast("string"))) for name in ("kind", "majority_type", "sitting_day")]
+    texts = [tagged(name, words(name)) for name in _MOTION_TEXTS]
+    settings = [tagged(name, F.array(F.col(name).cast("string"))) for name in _MOTION_SETTINGS]
     return F.concat(*texts, *settings)
 
 
@@ -53,12 +56,12 @@ def predict_outcomes(voting_meta: DataFrame) -> Evaluation:
     """Predict from its wording alone whether each of a held-out fifth of the decided votings passes."""
     motions = (
         voting_meta.where(has_passed().isNotNull())
-        .select(*VOTING_KEY, "title", "topic", "description", "kind", "majority_type", "sitting_day", has_passed().alias("passed"))
+        .select(*VOTING_KEY, *_MOTION_TEXTS, *_MOTION_SETTINGS, has_passed().alias("passed"))
         .distinct()
         .withColumns({"held_out": is_held_out(5, "sitting", "vote_id"), "tokens": _wording_tokens()})
     )
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    return _fit_and_evaluate(hasher.transform(motions), VOTING_KEY, "passed", penalty=10.0)
+    return _fit_and_evaluate(hasher.transform(motions), VOTING_KEY, "passed")
 
 
 def _member_traits() -> dict[str, Column]:
@@ -79,7 +82,8 @@ def predict_return(mps: DataFrame, ballots: DataFrame) -> Evaluation:
 
     Members are described by how they differ from their term's average, so that assemblies compare.
     """
-    roster = materialize(mps.select(*MEMBER_KEY, "person_id", "active", "club", "birth_date", "number_of_votes").distinct())
+    roster_values = ["person_id", "active", "club", "birth_date", "number_of_votes"]
+    roster = materialize(mps.select(*MEMBER_KEY, *roster_values).distinct())
     next_seats = roster.select((F.col("term") - 1).alias("term"), "person_id", F.lit(True).alias("returned")).distinct()
     traits = _member_traits()
     members = materialize(
@@ -97,4 +101,4 @@ def predict_return(mps: DataFrame, ballots: DataFrame) -> Evaluation:
     features |= {f"{name}_unknown": F.isnull(name) for name in traits}
     examples = join_summary(members, averages, ["term"]).withColumns({**features, "held_out": is_held_out(5, "mp_id")})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return _fit_and_evaluate(assembler.transform(examples), MEMBER_KEY, "returned", penalty=10.0)
+    return _fit_and_evaluate(assembler.transform(examples), MEMBER_KEY, "returned")

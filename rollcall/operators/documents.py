@@ -54,7 +54,7 @@ def _entries(
     content: Callable[[Column], list[Column]],
     content_fault: Callable[[Column], Column] = lambda entry: F.lit(None),
 ) -> Column:
-    """Type and judge the elements of an array, without a shuffle.
+    """Type and check the elements of an array, without a shuffle.
 
     Sorting by id and position puts each repeat right behind the entry that it repeats.
     """
@@ -164,13 +164,17 @@ def _rejected_entries() -> Column:
     return F.when(F.size("faulty") > 0, bind(elements, described))
 
 
-def rejects(parsed: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Every parsed file that is not among the ``accepted``, and every faulty entry of those that are.
+def superseded_paths(parsed: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``file_path`` of every usable file that is not among the ``accepted``."""
+    return usable_files(parsed).select("file_path").join(accepted.select("file_path"), "file_path", "left_anti")
+
+
+def rejects(parsed: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Every faulty or ``superseded`` file, and every faulty entry of the other files.
 
     ``entry_index`` counts from 0 and is null for a whole file.
     """
-    losers = usable_files(parsed).select("file_path").join(accepted.select("file_path"), "file_path", "left_anti")
-    judged = parsed.join(losers.withColumn("lost", F.lit(SUPERSEDED)), "file_path", "left").select(
+    judged = parsed.join(superseded.withColumn("lost", F.lit(SUPERSEDED)), "file_path", "left").select(
         "doc_type",
         "file_path",
         "json_text",

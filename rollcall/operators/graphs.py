@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFra
     for iteration in count():
         ends = [F.struct(F.xxhash64(end, F.lit(iteration)).alias("priority"), end.alias("leader")) for end in (a, b)]
         offers = edges.select(*group, F.explode(F.array(a, b)).alias("node"), F.least(*ends).alias("offer"))
-        leaders = materialize(offers.groupBy(*group, "node").agg(F.min_by("offer.leader", "offer.priority").alias("leader")))
+        leader = F.min_by("offer.leader", "offer.priority").alias("leader")
+        leaders = materialize(offers.groupBy(*group, "node").agg(leader))
         if labels is None:
             labels = leaders.withColumnRenamed("leader", "label")
         else:

@@ -1,6 +1,11 @@
-"""Party lines: what each club chose in each voting, and how united it was."""
+"""Party lines: what each club chose in each voting, and how united it was.
+
+Nearly every analysis and every streaming batch needs these expressions, and building them takes
+hundreds of calls into the JVM, so they are built once per set of rules.
+"""
 
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +32,7 @@ def choice_counts() -> dict[str, Column]:
     return {choice: F.col(f"{choice.lower()}_count") for choice in CHOICES}
 
 
+@cache
 def _tallies(rules: Rules) -> dict[str, Column]:
     label = normalize_vote(F.col("vote"), rules.kept_labels)
     return {
@@ -37,7 +43,9 @@ def _tallies(rules: Rules) -> dict[str, Column]:
     }
 
 
-def _with_lines(tallies: DataFrame, rules: Rules) -> DataFrame:
+@cache
+def _derived_columns(rules: Rules) -> tuple[dict[str, Column], ...]:
+    """The steps from tallies to lines, each using the columns of those before it."""
     counts = choice_counts()
     voted, total, largest, leader = map(F.col, ("voted_count", "total_count", "max_votes", "leader"))
     standings = {
@@ -55,7 +63,11 @@ def _with_lines(tallies: DataFrame, rules: Rules) -> DataFrame:
         "party_line_simple": F.when(voted > 0, F.coalesce(leader, F.lit(TIE))),
         "party_line_strict": F.when(F.col("cohesion_voted") > rules.threshold, leader),
     }
-    return tallies.withColumns(standings).withColumns(shares).withColumns(lines).drop("leader")
+    return standings, shares, lines
+
+
+def _with_lines(tallies: DataFrame, rules: Rules) -> DataFrame:
+    return reduce(DataFrame.withColumns, _derived_columns(rules), tallies).drop("leader")
 
 
 def party_lines(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -89,6 +101,7 @@ def named_clubs(lines: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("club_at_vote", "club").where(F.col("club").isNotNull())
 
 
+@cache
 def follows_line(kind: str = "strict") -> Column:
     """Whether a lined ballot follows its club's ``simple`` or ``strict`` line; null if not comparable."""
     return agrees_with(F.col("vote"), F.col(f"party_line_{kind}"))

@@ -79,8 +79,9 @@ def winning_coalitions(party_lines: DataFrame) -> DataFrame:
     winners = F.when(yes > no, backers(YES)).when(no > yes, backers(NO))
     votings = party_lines.groupBy(VOTING_KEY).agg(winners.alias("clubs")).where(F.col("clubs").isNotNull())
     coalitions = votings.groupBy("term", "clubs").agg(F.count("*").alias("n_votings"))
-    n_decided = F.sum("n_votings").over(Window.partitionBy("term"))
-    return coalitions.withColumn("share_pct", pct(F.col("n_votings"), n_decided))
+    terms = coalitions.groupBy("term").agg(F.sum("n_votings").alias("n_decided"))
+    share = pct(F.col("n_votings"), F.col("n_decided"))
+    return join_summary(coalitions, terms, ["term"]).withColumn("share_pct", share).drop("n_decided")
 
 
 def list_vote_results(list_choices: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_summary
-from rollcall.sources.layout import cluster_by_term
+from rollcall.schemas import MEMBER_KEY
+from rollcall.sources.layout import stretch
 
 BLOCK_BITS = 6
 BLOCK_SIZE = 1 << BLOCK_BITS
@@ -44,37 +45,30 @@ def repack(packed: DataFrame, *kept: str) -> DataFrame:
     return packed.groupBy(*kept, "id_block").agg(F.bit_or("id_bits").alias("id_bits"))
 
 
-def _all_slots() -> Column:
-    return F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))
-
-
-def _keep_set_slots(rows: DataFrame, identifier: str) -> DataFrame:
-    held = rows.where(F.bit_get("id_bits", "slot") == 1)
-    restored = held.withColumn(identifier, F.shiftleft("id_block", BLOCK_BITS) + F.col("slot"))
-    return restored.drop("id_block", "id_bits", "slot")
-
-
 def unpack(packed: DataFrame, identifier: str = "mp_id") -> DataFrame:
     """One row per set bit, with ``identifier`` restored."""
-    return _keep_set_slots(packed.withColumn("slot", F.explode(_all_slots())), identifier)
+    return (
+        packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
+        .where(F.bit_get("id_bits", "slot") == 1)
+        .withColumn(identifier, F.shiftleft("id_block", BLOCK_BITS) + F.col("slot"))
+        .drop("id_block", "id_bits", "slot")
+    )
 
 
 def unpack_with_members(packed: DataFrame, members: DataFrame) -> DataFrame:
     """Unpack ballots and add the columns of ``members``, which are null for a member on no roster.
 
-    The roster is joined block by block and the rows are clustered by term while they are still
-    packed, so the wide result can be written without being shuffled.
+    The unpacking is done by a merge join of each bitmap with the at most 64 members of its block.
+    The wide rows therefore come into being already clustered and sorted by term, and can be
+    written without being shuffled or sorted.
     """
-    attributes = F.struct(*(name for name in members.columns if name not in ("term", "mp_id")))
-    blocks = (
-        members.groupBy("term", block_of("mp_id"))
-        .agg(F.map_from_entries(F.collect_set(F.struct(_slot("mp_id"), attributes))).alias("seats"))
-        .withColumn("seats", F.transform(_all_slots(), lambda slot: F.try_element_at("seats", slot)))
+    packed = packed.withColumn("stretch", stretch())
+    voters = unpack(repack(packed, "term", "stretch")).join(members.distinct(), MEMBER_KEY, "left")
+    return (
+        packed.join(voters.select("*", block_of("mp_id")).hint("merge"), ["term", "stretch", "id_block"])
+        .where(F.bit_get("id_bits", _slot("mp_id")) == 1)
+        .drop("stretch", "id_block", "id_bits")
     )
-    seated = join_summary(cluster_by_term(packed), blocks, ["term", "id_block"], "left")
-    seats = F.coalesce("seats", F.array_repeat(F.lit(None), BLOCK_SIZE))
-    ballots = _keep_set_slots(seated.select(*packed.columns, F.posexplode(seats).alias("slot", "member")), "mp_id")
-    return ballots.select("*", "member.*").drop("member")
 
 
 def split_by_members(packed: DataFrame, members: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def _minhash_buckets(choices: DataFrame, hashes_per_band: int, threshold: float)
     """Each voting's ``bucket`` in as many bands as it takes to reach ``_RECALL`` at the threshold."""
     n_bands = math.ceil(-math.log(1 - _RECALL) / threshold**hashes_per_band)
     banded = choices.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-    tokens = unpack(banded.withColumn("salt", F.xxhash64("band", "vote"))).withColumn("token", F.xxhash64("salt", "mp_id"))
+    salted = banded.withColumn("salt", F.xxhash64("band", "vote"))
+    tokens = unpack(salted).withColumn("token", F.xxhash64("salt", "mp_id"))
     signature = [F.min(F.xxhash64(F.lit(number), "token")) for number in range(hashes_per_band)]
     return tokens.groupBy(*VOTING_KEY, "band").agg(F.xxhash64(*signature).alias("bucket"))
 

@@ -4,7 +4,8 @@ FROM silver_mps GROUP BY term
 UNION ALL
 SELECT 'voting_meta', term, count(*), count(DISTINCT (sitting, vote_id)), NULL FROM silver_voting_meta GROUP BY term
 UNION ALL
-SELECT 'votes', term, count(*), count(DISTINCT (sitting, vote_id)), count(DISTINCT mp_id) FROM silver_votes GROUP BY term
+SELECT 'votes', term, count(*), count(DISTINCT (sitting, vote_id)), count(DISTINCT mp_id)
+FROM silver_votes GROUP BY term
 UNION ALL
 SELECT 'votes_on_list', term, count(*), count(DISTINCT (sitting, vote_id)), count(DISTINCT mp_id)
 FROM silver_votes_on_list GROUP BY term

@@ -1,6 +1,7 @@
 -- uses: loyalty_facts
 WITH rebellions AS (
-    SELECT term, sitting, vote_id, club_at_vote AS club, mp_id, count(*) OVER (PARTITION BY term, club_at_vote, mp_id) AS n
+    SELECT term, sitting, vote_id, club_at_vote AS club, mp_id,
+        count(*) OVER (PARTITION BY term, club_at_vote, mp_id) AS n
     FROM loyalty_facts
     WHERE NOT agrees_strict_voted
 )

@@ -12,7 +12,8 @@ WITH differences AS (
 )
 SELECT *,
     if(n_ballots = 0, 'no_ballots',
-        CASE yes_diff = 0 AND no_diff = 0 AND abstain_diff = 0 AND absent_diff = 0 AND present_diff = 0 AND voted_diff = 0
+        CASE yes_diff = 0 AND no_diff = 0 AND abstain_diff = 0
+                AND absent_diff = 0 AND present_diff = 0 AND voted_diff = 0
             WHEN true THEN 'ok' WHEN false THEN 'mismatch' ELSE 'incomplete'
         END) AS status
 FROM differences

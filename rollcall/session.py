@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # A repeated field name is legal JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # A stored ballot takes about two bytes, so even small inputs are worth spreading over all cores.
+    # A stored ballot takes about two bytes, so a few megabytes are already plenty of work for a task.
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Streams never expire a key, so their state belongs on disk and not on the heap.

@@ -6,6 +6,9 @@ from rollcall import schemas
 from rollcall.session import configure
 from rollcall.sources import files
 
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -14,7 +17,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input table as files are added to it."""
-    reader = configure(spark).readStream.schema(schemas.INPUTS[name])
+    reader = configure(spark).readStream.schema(schemas.INPUTS[name]).options(**ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"

@@ -12,19 +12,16 @@ from rollcall.functions.paths import ROSTER, VOTING
 from rollcall.schemas import BIGINT, FILES, STRING, struct_of
 from rollcall.session import configure
 from rollcall.sources import files
-from rollcall.sources.inputs import read_input
+from rollcall.sources.inputs import ANY_FILE_AGE, read_input
 from rollcall.sources.tables import no_rows
 
+_BINARY_FILES = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _STORED_DOCUMENTS = StructType([*FILES, *struct_of(doc_type=STRING, term=BIGINT)])
 
 
-def _scan_folder(spark: SparkSession, raw_dir: str, subfolder: str) -> DataFrame:
-    """Every non-empty file below ``raw_dir/subfolder``, at any depth, with its path from ``raw_dir``."""
-    folder = f"{raw_dir}/{subfolder}"
-    if not files.exists(spark, folder):
-        return no_rows(spark, FILES)
-    found = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    prefix_length = len(files.qualified(spark, folder)) - len(subfolder)
+def _as_files(found: DataFrame, raw_dir: str, subfolder: str) -> DataFrame:
+    """Binary files found below ``raw_dir/subfolder`` as texts, with their paths from ``raw_dir``."""
+    prefix_length = len(files.qualified(found.sparkSession, f"{raw_dir}/{subfolder}")) - len(subfolder)
     return found.select(
         F.substr("path", F.lit(prefix_length + 1)).alias("file_path"),
         in_utc(F.col("modificationTime")).alias("landed_at"),
@@ -32,6 +29,28 @@ def _scan_folder(spark: SparkSession, raw_dir: str, subfolder: str) -> DataFrame
     )
 
 
+def _scan_folder(spark: SparkSession, raw_dir: str, subfolder: str) -> DataFrame:
+    """Every file below ``raw_dir/subfolder``, at any depth. Spark does not list files of zero bytes."""
+    folder = f"{raw_dir}/{subfolder}"
+    if not files.exists(spark, folder):
+        return no_rows(spark, FILES)
+    found = configure(spark).read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    return _as_files(found, raw_dir, subfolder)
+
+
+def stream_voting_folder(spark: SparkSession, raw_dir: str, files_per_batch: int = 100_000) -> DataFrame:
+    """Follow the files that appear below ``raw_dir/votings``. A correction must land under a new path."""
+    found = configure(spark).readStream.load(
+        f"{raw_dir}/votings",
+        "binaryFile",
+        _BINARY_FILES,
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        **ANY_FILE_AGE,
+    )
+    return _as_files(found, raw_dir, "votings")
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A set of roster files and voting files."""

@@ -112,7 +112,8 @@ class LiveCompleteness(LedgerTable):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         votings, ballots = streams
-        headers = votings.select(*VOTING_KEY, F.col("kind").eqNullSafe(ELECTRONIC).alias("is_electronic"), "total_voted")
+        is_electronic = F.col("kind").eqNullSafe(ELECTRONIC).alias("is_electronic")
+        headers = votings.select(*VOTING_KEY, is_electronic, "total_voted")
         flags = ballots.select(*BALLOT_KEY, is_cast(F.col("vote")).alias("did_vote"))
         return headers.unionByName(flags, allowMissingColumns=True)
 

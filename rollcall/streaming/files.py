@@ -33,7 +33,8 @@ class LiveVotes(LiveTable):
         # A file also wins against itself, so that a repeated batch completes its work.
         wins = F.isnull("newest") | (documents.file_version() >= F.col("newest"))
         winners = stage(documents.accepted_files(parsed).join(newest, VOTING_KEY, "left").where(wins))
-        write_quarantine(documents.rejects(parsed, winners), f"{self.folder}/quarantine/batch-{batch_id}")
+        rejects = documents.rejects(parsed, documents.superseded_paths(parsed, winners))
+        write_quarantine(rejects, f"{self.folder}/quarantine/batch-{batch_id}")
         self.table.merge(silver.votes(silver.delivered_ballots(winners), self.rules), winners.select(VOTING_KEY))
         self.versions.append(winners)
 

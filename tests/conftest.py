@@ -18,7 +18,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic input tables, large enough to judge the models by."""
+    """Realistic input tables, large enough to measure the quality of the models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

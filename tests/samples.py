@@ -62,7 +62,9 @@ def electronic_headers(ballots: Iterable[tuple]) -> list[dict]:
     return [dict(zip(VOTING_KEY, key), kind="ELECTRONIC") for key in sorted({ballot[:3] for ballot in ballots})]
 
 
-def record_of(spark: SparkSession, ballots: list, votings=None, members=(), rules: Rules = DEFAULT_RULES) -> VotingRecord:
+def record_of(
+    spark: SparkSession, ballots: list, votings: Iterable = (), members: Iterable = (), rules: Rules = DEFAULT_RULES
+) -> VotingRecord:
     """A record of flat rows. Without ``votings``, all votings are electronic."""
     loaders = {
         "ballots": lambda: frame(spark, "ballots", ballots),
@@ -153,7 +155,7 @@ def _odd_voting_files(rng: random.Random, ballots: list[tuple], keys: list[tuple
     for key in [*rng.sample(keys, 14), (1, 1000, 1), (50, 1, 1)]:
         for folder in ["proceeding", "retry", "copy"][: rng.randint(1, 3)]:
             entries = [ballot[3:] for ballot in ballots if ballot[:3] == key and rng.random() < 0.9]
-            entries += [(str(rng.choice([1, 64, 777])), "Łąka", "NO"), (None, "Łąka", "YES"), ("8a", None, None), 7, None]
+            entries += [(str(rng.choice([1, 64, 777])), "Łąka", "NO"), (None, "Łąka", "YES"), ("8a",), 7, None]
             entries += [(500, None, "LISTED", {"1": "YES", "2": None, "30": "SPOILED"}), (501, "", None, {"x": "NO"})]
             entries += [(600 + seat, "Nowy", rng.choice(["YES"] * 5 + ["NO"])) for seat in range(6)]
             rng.shuffle(entries)

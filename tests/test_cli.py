@@ -1,11 +1,14 @@
 """The command line, from delivered files to answers. The documents are made up."""
 
+from datetime import timedelta
+
 import pytest
 
 from rollcall.cli import main
 from rollcall.queries import members
+from rollcall.streaming.files import LiveVotes
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import voting_path, voting_text, write_raw
+from tests.samples import NOON, electronic_headers, voting_path, voting_text, write_inputs, write_raw
 
 
 def test_land_build_and_ask(spark, tmp_path, capsys):
@@ -15,13 +18,34 @@ def test_land_build_and_ask(spark, tmp_path, capsys):
 
     main(["land", delivery, raw])
     main(["build", raw, silver, gold, "--threshold", "60", "--keep-present"])
-    main(["sql", silver, "SELECT party_line_strict, present_count FROM party_lines", "--gold-dir", gold, "--output", answer])
+    question = "SELECT party_line_strict, present_count FROM party_lines"
+    main(["sql", silver, question, "--gold-dir", gold, "--output", answer])
     assert rows_of(spark.read.parquet(answer)) == [("YES", 1)]
 
     main(["query", silver, "cohesion_report"])
     assert "66.67" in capsys.readouterr().out
 
 
+def test_import_merge_and_ask_without_stored_gold(spark, tmp_path):
+    ballots = [(1, 1, 1, 1, "A", "YES"), (1, 1, 2, 1, "A", "YES")]
+    archive = write_inputs(tmp_path / "archive", ballots=ballots * 2, votings=electronic_headers(ballots))
+    delivery = write_raw(tmp_path / "delivery", {voting_path(1, 1, 2): voting_text(1, 1, 2, [(1, "A", "ABSENT")])})
+    silver, answer = str(tmp_path / "silver"), str(tmp_path / "answer")
+
+    main(["import-archive", archive, silver])
+    main(["merge", delivery, silver])
+    main(["sql", silver, "SELECT n_voted, n_absent FROM mp_career", "--output", answer])
+    assert rows_of(spark.read.parquet(answer)) == [(1, 1)]
+
+
+def test_following_a_folder_picks_up_a_file_that_is_months_old(spark, tmp_path):
+    live = str(tmp_path / "live")
+    for number, landed_at in [(1, NOON), (2, NOON - timedelta(days=200))]:
+        files = {voting_path(1, 1, number): voting_text(1, 1, number, [(5, "A", "NO")])}
+        main(["follow", write_raw(tmp_path / "raw", files, landed_at), live])
+    assert rows_of(LiveVotes(spark, live).read(), "vote_id", "mp_id") == [(1, 5), (2, 5)]
+
+
 def test_an_unknown_query_is_refused_with_the_known_names(capsys):
     with pytest.raises(SystemExit):
         main(["query", "anywhere", "no_such_query"])
@@ -31,6 +55,7 @@ def test_an_unknown_query_is_refused_with_the_known_names(capsys):
 def test_attendance_can_be_asked_in_sql(spark, odd_dir):
     attendance = members.attendance(spark, odd_dir)
     in_sql = spark.sql(
-        "SELECT term, mp_id, first_name, last_name, count(*), count_if(vote <> 'ABSENT') FROM votes_enriched GROUP BY ALL"
+        "SELECT term, mp_id, first_name, last_name, count(*), count_if(vote <> 'ABSENT') "
+        "FROM votes_enriched GROUP BY ALL"
     )
     assert_same_rows(in_sql, attendance)

@@ -12,7 +12,7 @@ from tests.samples import NOON, files_frame, frame, voting_text
 def accepted_and_rejects(files):
     parsed = documents.parse_votings(files)
     accepted = documents.accepted_files(parsed)
-    return accepted, documents.rejects(parsed, accepted)
+    return accepted, documents.rejects(parsed, documents.superseded_paths(parsed, accepted))
 
 
 def test_the_latest_usable_file_wins_and_the_greater_path_breaks_a_tie(spark):

@@ -72,14 +72,14 @@ def test_vote_day_is_strict(spark):
 
 def test_times_come_back_as_written_in_any_zone(spark):
     valid = ["2024-03-10T02:30:00", "1969-12-31T23:59:59", "0999-01-01T00:00:00"]
-    invalid = ["2024-03-10", "2024-03-10T24:00:00", "2024-03-10T23:59:60", "2024-03-10T10:00:00Z", "2024-03-10T10:00:00\n"]
+    invalid = [f"2024-03-10{time}" for time in ("", "T24:00:00", "T23:59:60", "T10:00:00Z", "T10:00:00\n")]
     expected = dict(zip(valid, valid)) | dict.fromkeys(invalid)
     assert_maps(spark, lambda value: dates.time_text(dates.vote_second(value)), expected)
 
 
 def test_terms_come_from_the_file_name_only(spark):
     assert_maps(spark, paths.file_term, {"term1/term10_x.json": 10, "term7": 7, "term1/a_term2.json": None})
-    assert_maps(spark, paths.roster_term, {"term1/term10_mps.json": 10, "term10_mps.json.tmp": None, "term_mps.json": None})
+    assert_maps(spark, paths.roster_term, {"term1/term9_mps.json": 9, "term9_mps.json~": None, "term_mps.json": None})
 
 
 def test_parsing_wants_exactly_one_strict_json_value(spark):
@@ -109,4 +109,5 @@ def test_unescaping_keeps_the_json_value(spark, values):
 
 
 def test_words(spark):
-    assert_maps(spark, lambda _: text.words("value"), {"Bill on „Łąka” (paper 12)": ["bill", "on", "łąka", "paper"], None: []})
+    expected = {"Bill on „Łąka” (paper 12)": ["bill", "on", "łąka", "paper"], None: []}
+    assert_maps(spark, lambda _: text.words("value"), expected)

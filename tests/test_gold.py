@@ -17,11 +17,9 @@ VOTINGS = {
     (2, 2): [("A", "YES"), ("A", "LISTED")],
 }
 BALLOTS = [(10, *key, mp_id, *ballot) for key, row in VOTINGS.items() for mp_id, ballot in enumerate(row, start=1)]
-HEADERS = [
-    {"term": 10, "sitting": sitting, "vote_id": vote_id, "kind": "ON_LIST" if (sitting, vote_id) == (2, 2) else "ELECTRONIC"}
-    for sitting, vote_id in [*VOTINGS, (2, 3)]
-]
-MEMBERS = [(10, mp_id, "Ewa", surname) for mp_id, surname in enumerate(["Kos", "Lis", "Nowak", "Sowa", "Wilk"], start=1)]
+KINDS = {(1, 1): "ELECTRONIC", (1, 2): "ELECTRONIC", (2, 1): "ELECTRONIC", (2, 2): "ON_LIST", (2, 3): "ELECTRONIC"}
+HEADERS = [{"term": 10, "sitting": key[0], "vote_id": key[1], "kind": kind} for key, kind in KINDS.items()]
+MEMBERS = [(10, mp_id, "Ewa", name) for mp_id, name in enumerate(["Kos", "Lis", "Nowak", "Sowa", "Wilk"], start=1)]
 
 
 @pytest.fixture

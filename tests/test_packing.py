@@ -2,6 +2,7 @@
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rollcall.operators.packing import count_packed, pack, split_by_members, unpack, unpack_with_members
 from tests.comparing import assert_same_rows
@@ -24,10 +25,11 @@ def test_ballots_of_unknown_members_keep_null_attributes(spark):
     packed = pack(frame(spark, BALLOTS, [(1, "YES", 63), (1, "YES", 5), (1, "NO", 64), (2, "NO", 63)]))
     members = frame(spark, "term bigint, mp_id bigint, name string", [(1, 63, "Ewa"), (1, 63, "Ewa"), (1, 7, "Jan")])
     expected = [(1, "YES", 63, "Ewa"), (1, "YES", 5, None), (1, "NO", 64, None), (2, "NO", 63, None)]
-    assert_same_rows(unpack_with_members(packed, members), expected)
+    assert_same_rows(unpack_with_members(packed.withColumn("sitting", F.lit(1)), members).drop("sitting"), expected)
 
 
 def test_splitting_keeps_only_the_given_members(spark):
     packed = pack(frame(spark, BALLOTS, [(1, "YES", mp_id) for mp_id in (1, 2, 3, 70)]))
-    members = frame(spark, "term bigint, mp_id bigint, club string", [(1, 1, "A"), (1, 2, "B"), (1, 9, "C"), (2, 3, "A")])
+    clubs = [(1, 1, "A"), (1, 2, "B"), (1, 9, "C"), (2, 3, "A")]
+    members = frame(spark, "term bigint, mp_id bigint, club string", clubs)
     assert_same_rows(unpack(split_by_members(packed, members)), [(1, "YES", "A", 1), (1, "YES", "B", 2)])

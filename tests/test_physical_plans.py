@@ -56,9 +56,9 @@ def test_the_kind_filter_and_the_column_list_reach_the_scan(cluster, odd_dir):
     assert "struct<term:bigint,sitting:bigint,vote_id:bigint,kind:string>" in plan
 
 
-def test_facts_are_unpacked_only_after_the_last_shuffle(cluster, odd_dir):
-    plan = plan_of(VotingRecord.open(cluster, odd_dir).loyalty_facts)
-    assert plan.rindex("Generate") < plan.index("Exchange")
+def test_wide_facts_reach_a_writer_without_a_shuffle_or_a_sort(cluster, odd_dir):
+    plan = plan_of(VotingRecord.open(cluster, odd_dir).loyalty_facts.sortWithinPartitions("term"))
+    assert not re.search(r"Exchange|Sort \[", plan[: plan.index("bit_get")])
 
 
 def test_attendance_joins_the_roster_after_summing(cluster, odd_dir):

@@ -26,11 +26,12 @@ def vectors(data_dir: str) -> dict[int, dict[int, np.ndarray]]:
 def two_wings(term: int, sizes: tuple[int, int]) -> list[tuple]:
     """Thirty votings in which two wings oppose each other, with some noise."""
     rng = random.Random(term)
-    return [
-        (term, 1, vote_id, mp_id, None, rng.choice([list(SIGNS)[(vote_id + (mp_id < sizes[0])) % 2]] * 9 + ["NO", None]))
-        for vote_id in range(30)
-        for mp_id in range(sum(sizes))
-    ]
+    ballots = []
+    for vote_id in range(30):
+        for mp_id in range(sum(sizes)):
+            line = "NO" if (vote_id + (mp_id < sizes[0])) % 2 else "YES"
+            ballots.append((term, 1, vote_id, mp_id, None, rng.choice([line] * 9 + ["NO", None])))
+    return ballots
 
 
 def unanimous(term: int, size: int) -> list[tuple]:

@@ -4,8 +4,6 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement, pairwise
 
-import pytest
-
 from rollcall.operators import graphs
 from rollcall.operators.similar_votings import similar_votings
 from rollcall.operators.similarity import pair_counts
@@ -51,9 +49,11 @@ def test_pair_counts_do_not_depend_on_the_tiling(spark, odd_dir):
     for term, votings in cast_choices(odd_dir).items():
         for votes in votings.values():
             for a, b in combinations_with_replacement(sorted(votes), 2):
-                counts[term, a, b].update(shared=1, same=votes[a] == votes[b], opposed={votes[a], votes[b]} == {"YES", "NO"})
+                chosen = {votes[a], votes[b]}
+                counts[term, a, b].update(shared=1, same=len(chosen) == 1, opposed=chosen == {"YES", "NO"})
     expected = [(*pair, count["shared"], count["same"], count["opposed"]) for pair, count in counts.items()]
-    assert_same_rows(pair_counts(VotingRecord.open(spark, odd_dir).choices, size=TileSize(members=5, rows=40)), expected)
+    choices = VotingRecord.open(spark, odd_dir).choices
+    assert_same_rows(pair_counts(choices, size=TileSize(members=5, rows=40)), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
@@ -77,12 +77,14 @@ def test_pagerank_is_the_same_in_a_task_and_by_joins(spark):
     ranks = graphs.pagerank(
         frame(spark, "term bigint, node bigint, target bigint", links), ["term"], iterations=4, max_links_in_task=3
     )
-    assert_same_rows(ranks, [(term, *rank) for term, group in groups.items() for rank in plain_pagerank(group, 4).items()])
+    expected = [(term, *rank) for term, group in groups.items() for rank in plain_pagerank(group, 4).items()]
+    assert_same_rows(ranks, expected)
 
 
 def test_member_centrality(spark, odd_dir):
     terms = {
-        term: {mp_id: [] for votes in votings.values() for mp_id in votes} for term, votings in cast_choices(odd_dir).items()
+        term: {mp_id: [] for votes in votings.values() for mp_id in votes}
+        for term, votings in cast_choices(odd_dir).items()
     }
     in_degrees = Counter()
     for term, mp_id, _, neighbour, *_ in sql_rows("nearest_members", odd_dir):

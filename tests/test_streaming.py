@@ -34,8 +34,10 @@ def deliver(inbox: Path, name: str, rows) -> None:
     pq.write_table(as_arrow(INPUTS[name], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("live_class, table_names, sql_name", LIVE_TABLES, ids=lambda value: getattr(value, "__name__", ""))
-def test_shuffled_batches_and_a_repeated_one_give_the_batch_result(spark, odd_dir, tmp_path, live_class, table_names, sql_name):
+@pytest.mark.parametrize("live_class, table_names, sql_name", LIVE_TABLES)
+def test_shuffled_batches_and_a_repeated_one_give_the_batch_result(
+    spark, odd_dir, tmp_path, live_class, table_names, sql_name
+):
     def catch_up():
         fixed_tables = [read_input(spark, odd_dir, "votings")] if live_class is LivePartyLines else []
         live = live_class(spark, str(tmp_path / "live"), *fixed_tables)

@@ -89,7 +89,7 @@ def _split_by_joins(products: DataFrame) -> DataFrame:
 
 
 def club_factions(
-    choices: DataFrame, mps: DataFrame, min_size: int = 6, max_pairs_in_task: int = positions.MAX_PAIRS_IN_TASK
+    choices: DataFrame, mps: DataFrame, min_size: int = 6, max_members_in_task: int = positions.MAX_MEMBERS_IN_TASK
 ) -> DataFrame:
     """Put the voting members of each sizeable roster club into faction 0 or 1.
 
@@ -100,5 +100,6 @@ def club_factions(
     sizeable = voters.groupBy(_CLUB).count().where(F.col("count") >= min_size)
     club_choices = split_by_members(choices, join_summary(voters, sizeable, _CLUB, "left_semi"))
     products = positions.dot_products(materialize(club_choices), _CLUB)
-    factions = solve_by_size(products, _CLUB, max_pairs_in_task, _split_in_task, _split_by_joins)
+    fits_in_task = positions.count_members() <= max_members_in_task
+    factions = solve_by_size(products, _CLUB, fits_in_task, _split_in_task, _split_by_joins)
     return factions.select(*MEMBER_KEY, "club", "faction", F.greatest("distance", F.lit(0.0)).alias("distance"))

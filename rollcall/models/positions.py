@@ -21,13 +21,14 @@ from rollcall.operators.tiles import group_result
 from rollcall.schemas import BIGINT, DOUBLE, struct_of
 from rollcall.sources.scratch import materialize
 
-# The pairs of 2,000 members, whose matrix takes 32 MB.
-MAX_PAIRS_IN_TASK = 2_000_000
+# The products of this many members take 32 MB.
+MAX_MEMBERS_IN_TASK = 2000
 
 # Positions are rounded so that entries which are equal in theory also tie in practice.
 _DIGITS = 12
 # Power iteration ends when no axis moves by more than this squared distance.
 _SETTLED = 1e-8
+_MAX_ITERATIONS = 2000
 
 
 def yes_or_no(choices: DataFrame) -> DataFrame:
@@ -41,6 +42,11 @@ def dot_products(choices: DataFrame, group: Sequence[str]) -> DataFrame:
     return pairs.select(*group, "mp_a", "mp_b", (F.col("n_same") - F.col("n_opposed")).alias("product"))
 
 
+def count_members() -> Column:
+    """The aggregate that counts the members among dot products."""
+    return F.count_if(F.col("mp_a") == F.col("mp_b"))
+
+
 def squared_lengths(products: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """Each member's product with themselves, which is their number of YES and NO ballots."""
     return products.where(F.col("mp_a") == F.col("mp_b")).select(*group, "mp_a", "product").toDF(*group, "mp_id", name)
@@ -93,12 +99,13 @@ def _power_iteration(matrix: DataFrame, start: DataFrame, group: Sequence[str])
     key = [*group, "mp_id"]
     movement = F.sum((F.col("position") - F.col("previous")) ** 2).alias("movement")
     axis = _centred_unit(start, group)
-    while True:
+    for _ in range(_MAX_ITERATIONS):
         weighted = matrix.join(axis.withColumnRenamed("mp_id", "other"), [*group, "other"])
         image = weighted.groupBy(key).agg(F.sum(F.col("product") * F.col("position")).alias("entry"))
         previous, axis = axis.select(*key, F.col("position").alias("previous")), _centred_unit(image, group)
         if axis.join(previous, key).groupBy(*group).agg(movement).where(F.col("movement") > _SETTLED).isEmpty():
             return axis
+    raise RuntimeError(f"the leading axis did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def axis_by_joins(products: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -122,11 +129,11 @@ def axis_by_joins(products: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def ideal_points(choices: DataFrame, max_pairs_in_task: int = MAX_PAIRS_IN_TASK) -> DataFrame:
+def ideal_points(choices: DataFrame, max_members_in_task: int = MAX_MEMBERS_IN_TASK) -> DataFrame:
     """Each member's entry in the first principal component of their term, and the variance that it explains.
 
     A term's positions have length 1, and its most extreme member is on the positive side.
     """
     group = ["term"]
     in_task, by_joins = partial(_axis_in_task, group=group), partial(axis_by_joins, group=group)
-    return solve_by_size(dot_products(choices, group), group, max_pairs_in_task, in_task, by_joins)
+    return solve_by_size(dot_products(choices, group), group, count_members() <= max_members_in_task, in_task, by_joins)

@@ -117,4 +117,4 @@ def pagerank(
     """
     settings = {"group": list(group), "iterations": iterations, "damping": damping}
     in_task, by_joins = partial(_pagerank_in_task, **settings), partial(_pagerank_by_joins, **settings)
-    return solve_by_size(links, group, max_links_in_task, in_task, by_joins)
+    return solve_by_size(links, group, F.count("*") <= max_links_in_task, in_task, by_joins)

@@ -49,18 +49,18 @@ def first_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> Dat
 def solve_by_size(
     rows: DataFrame,
     group: Sequence[str],
-    max_rows_in_task: int,
+    fits_in_task: Column,
     in_task: Callable[[DataFrame], DataFrame],
     by_joins: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply an iterative method to every group, choosing its form by the group's counted size.
 
-    Groups of at most ``max_rows_in_task`` rows go to ``in_task``, which may hold one in memory and
-    needs a single shuffle. Larger ones go to ``by_joins``, which shuffles in every iteration.
+    Groups for which the aggregate ``fits_in_task`` is true go to ``in_task``, which may hold one in
+    memory and needs a single shuffle. The others go to ``by_joins``, which shuffles in every iteration.
     """
     group = list(group)
     rows = materialize(rows)
-    large = rows.groupBy(group).count().where(F.col("count") > max_rows_in_task).select(group)
+    large = rows.groupBy(group).agg(fits_in_task.alias("fits")).where(~F.col("fits")).select(group)
     if large.isEmpty():
         return in_task(rows)
     large = materialize(large)

@@ -21,5 +21,8 @@ class Rules:
     threshold: float = 70.0
     kept_labels: tuple[str, ...] = KEPT_LABELS
 
+    def __str__(self) -> str:
+        return f"kind {self.kind}, threshold {float(self.threshold)}, labels {'/'.join(sorted(self.kept_labels))}"
+
 
 DEFAULT_RULES = Rules()

@@ -1,5 +1,7 @@
 """Small operations on whichever Hadoop file system holds a path."""
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +49,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def own_attempt() -> dict[str, int]:
+    """Write options that give a job a temporary folder of its own.
+
+    Jobs that write to one folder otherwise share it, and an append would also publish the finished
+    tasks of an earlier job that was killed before it could clean up.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

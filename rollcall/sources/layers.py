@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
+from rollcall.rules import Rules
 from rollcall.sources import files
 from rollcall.sources.tables import Table
 
@@ -20,9 +21,10 @@ class UnfinishedLayerError(RuntimeError):
 
 @dataclass(frozen=True)
 class Status:
-    """The job that last wrote to a layer. ``version`` is set, to a new value, when it finishes."""
+    """The job that last wrote to a layer, and its rules. ``version`` gets a new value when it finishes."""
 
     job: str | None = None
+    rules: str | None = None
     version: str | None = None
 
 
@@ -57,10 +59,10 @@ class Layer:
         except json.JSONDecodeError:
             return Status()
 
-    def has_finished(self, job: str) -> bool:
-        """Whether the tables are the complete result of ``job``."""
+    def has_finished(self, job: str, rules: Rules) -> bool:
+        """Whether the tables are the complete result of ``job`` under ``rules``."""
         status = self.status()
-        return status.job == job and status.version is not None
+        return (status.job, status.rules) == (job, str(rules)) and status.version is not None
 
     def finished_version(self) -> str:
         """The version of the tables; an error unless the last job on them finished."""
@@ -71,19 +73,19 @@ class Layer:
         return status.version
 
     @contextmanager
-    def rebuilding(self, job: str) -> Iterator[None]:
-        """Mark the layer as unfinished until the block has replaced its tables."""
-        self._record(Status(job))
+    def writing(self, job: str, rules: Rules) -> Iterator[None]:
+        """Mark the layer as unfinished until the block has ended without an error."""
+        self._record(Status(job, str(rules)))
         yield
-        self._record(Status(job, uuid.uuid4().hex))
+        self._record(Status(job, str(rules), uuid.uuid4().hex))
 
-    @contextmanager
-    def updating(self, job: str) -> Iterator[None]:
-        """Like :meth:`rebuilding`, for a job that keeps old rows and so can't follow another's stop."""
-        if self.status().job != job:
+    def check_updatable(self, job: str, rules: Rules) -> None:
+        """A job that keeps old rows can't follow the stop of another job, or use other rules than they did."""
+        status = self.status()
+        if status.job != job:
             self.finished_version()
-        with self.rebuilding(job):
-            yield
+        if status.rules != str(rules):
+            raise ValueError(f"{self.folder} was built with other rules ({status.rules}); rebuild it to change them")
 
     def register_views(self) -> None:
         """Offer every table to ``spark.sql`` under its name."""

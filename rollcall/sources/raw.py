@@ -119,7 +119,8 @@ class RawStore:
     def append(self, documents: DataFrame) -> None:
         """Add documents; stored files are never changed."""
         rows = documents.to(_STORED_DOCUMENTS).hint("rebalance", "doc_type", "term")
-        rows.write.partitionBy("doc_type", "term").json(self._path, mode="append", encoding="UTF-8")
+        writer = rows.write.options(**files.own_attempt()).partitionBy("doc_type", "term")
+        writer.json(self._path, mode="append", encoding="UTF-8")
 
     @property
     def _path(self) -> str:

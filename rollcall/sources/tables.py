@@ -122,7 +122,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
         rows = rows.to(self.schema)
         rows = self._with_partition_columns(rows if clustered else cluster_by_term(rows))
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **files.own_attempt())
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_columns, compression="snappy")
 
     def _replace_folders(self, rows: DataFrame, folders: set[str], clustered: bool = False) -> None:

@@ -83,7 +83,7 @@ def test_factions_are_stable_and_explain_a_tenth_of_the_spread(spark, data_dir):
 def test_planted_factions_are_found_in_a_task_and_by_joins(spark):
     members = [{"term": term, "mp_id": mp_id, "club": "A"} for term in (1, 2, 3) for mp_id in range(12)]
     record = record_of(spark, two_wings(1, (4, 7)) + unanimous(2, 6) + two_wings(3, (2, 3)), members=members)
-    in_task, by_joins = (factions.club_factions(record.choices, record.mps, max_pairs_in_task=n) for n in (1000, 0))
+    in_task, by_joins = (factions.club_factions(record.choices, record.mps, max_members_in_task=n) for n in (1000, 0))
     assert_same_rows(by_joins, in_task)
     assert [row[-1] for row in rows_of(in_task, "term", "mp_id", "faction")] == [0] * 4 + [1] * 7 + [0] * 6
 

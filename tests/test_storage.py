@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from rollcall.rules import Rules
 from rollcall.schemas import BIGINT, STRING, struct_of
 from rollcall.session import configure
 from rollcall.sources import scratch
@@ -69,19 +70,31 @@ def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_no_rows(spark, table,
     assert_same_rows(table.read(), [*ROWS, (1, 2, "b")])
 
 
-def test_only_the_stopped_update_or_a_rebuild_may_follow_a_stop(spark, tmp_path):
+def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), SCHEMA), frame(spark, SCHEMA, ROWS)
+    rows.write.partitionBy("term").parquet(f"{tmp_path}/_temporary/0/task_of_the_killed_job")
+    table.append(rows)
+    assert_same_rows(table.read(), ROWS)
+
+
+def test_an_update_needs_a_finished_layer_or_its_own_stop(spark, tmp_path):
     layer = Layer.silver(spark, str(tmp_path))
-    with pytest.raises(UnfinishedLayerError, match="not been built"), layer.updating("first"):
-        pass
-    with layer.rebuilding("build"):
-        pass
-    with pytest.raises(KeyboardInterrupt), layer.updating("first"):
+    with pytest.raises(UnfinishedLayerError, match="not been built"):
+        layer.check_updatable("first", Rules())
+    with pytest.raises(KeyboardInterrupt), layer.writing("first", Rules()):
         raise KeyboardInterrupt
-    with pytest.raises(UnfinishedLayerError, match="'first' did not finish"), layer.updating("second"):
-        pass
-    with layer.updating("first"):
-        pass
-    assert layer.has_finished("first")
+    with pytest.raises(UnfinishedLayerError, match="'first' did not finish"):
+        layer.check_updatable("second", Rules())
+    layer.check_updatable("first", Rules())
+
+
+def test_an_update_cannot_change_the_rules(spark, tmp_path):
+    layer = Layer.gold(spark, str(tmp_path))
+    with layer.writing("build", Rules(threshold=80)):
+        assert not layer.has_finished("build", Rules(threshold=80))
+    layer.check_updatable("merge", Rules(threshold=80.0))
+    with pytest.raises(ValueError, match="threshold 80"):
+        layer.check_updatable("merge", Rules())
 
 
 def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):

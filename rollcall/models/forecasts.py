@@ -34,7 +34,8 @@ def _fit_and_evaluate(examples: DataFrame, key: list[str], label: str) -> Evalua
     if n_examples := training.count():
         regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=30, tol=1e-4)
         scored = regression.fit(training).transform(held_out)
-        probability = vector_to_array(F.col("probability"))[1]
+        # Rounding hides the order in which tasks finished, so that a rerun gives the same numbers.
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     else:
         scored, probability = held_out, F.lit(0.5)
     predictions = scored.select(*key, label, probability.alias("probability"))
@@ -80,7 +81,7 @@ def _member_traits() -> dict[str, Column]:
 def predict_return(mps: DataFrame, ballots: DataFrame) -> Evaluation:
     """Predict whether each of a held-out fifth of the members sits in the next term, where that term is known.
 
-    Members are described by how they differ from their term's average, so that assemblies compare.
+    Members are described by how they differ from their term's training members, so that assemblies compare.
     """
     roster_values = ["person_id", "active", "club", "birth_date", "number_of_votes"]
     roster = materialize(mps.select(*MEMBER_KEY, *roster_values).distinct())
@@ -91,14 +92,15 @@ def predict_return(mps: DataFrame, ballots: DataFrame) -> Evaluation:
         .join(next_seats, ["term", "person_id"], "left")
         .fillna(False, "returned")
         .select(*MEMBER_KEY, "returned", *(trait.alias(name) for name, trait in traits.items()))
+        .withColumn("held_out", is_held_out(5, "mp_id"))
     )
     averages = (
         members.groupBy("term")
-        .agg(*(F.avg(name).alias(f"mean_{name}") for name in traits))
+        .agg(*(F.avg(F.when(~F.col("held_out"), F.col(name))).alias(f"mean_{name}") for name in traits))
         .join(next_seats.select("term").distinct(), "term", "left_semi")
     )
     features = {f"{name}_above_mean": F.zeroifnull(F.col(name) - F.col(f"mean_{name}")) for name in traits}
     features |= {f"{name}_unknown": F.isnull(name) for name in traits}
-    examples = join_summary(members, averages, ["term"]).withColumns({**features, "held_out": is_held_out(5, "mp_id")})
+    examples = join_summary(members, averages, ["term"]).withColumns(features)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return _fit_and_evaluate(assembler.transform(examples), MEMBER_KEY, "returned")

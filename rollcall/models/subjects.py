@@ -55,7 +55,9 @@ def _cooccurrence(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
         cells = np.flatnonzero(np.triu(total))
         yield pa.record_batch({"cell": cells, "weight": total.flat[cells]})
 
-    partial_counts = texts.select("words").mapInArrow(count, struct_of(cell=BIGINT, weight=DOUBLE))
+    # Every task sends a whole matrix, so there should be no more tasks than cores.
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
+    partial_counts = texts.select("words").coalesce(n_tasks).mapInArrow(count, struct_of(cell=BIGINT, weight=DOUBLE))
     counts = partial_counts.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
     matrix = np.zeros((size, size))
     matrix.flat[counts["cell"].to_numpy()] = counts["weight"].to_numpy()

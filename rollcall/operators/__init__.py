@@ -1,5 +1,8 @@
 """Transformations from DataFrames to DataFrames.
 
+Most are lazy. Those that iterate, or that need one result several times, write it to scratch space
+and so already run jobs when they are called.
+
 Inputs may hold exact copies of rows. An operator first narrows a table to the columns it needs
 and removes copies only where they would change its result. Arguments are named for their shape:
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import in_utc
 from rollcall.functions.json_values import parse
 from rollcall.functions.paths import SITTINGS_RESOURCE, TERMS_RESOURCE, VOTINGS_RESOURCE
-from rollcall.plans.landing import land_documents, plan_downloads
+from rollcall.plans.landing import plan_downloads, store_documents
 from rollcall.plans.publishing import publish_parquet
 from rollcall.schemas import BIGINT, INPUTS, array_of
-from rollcall.sources.raw import Delivery, RawStore
+from rollcall.sources.raw import RawStore
 from rollcall.sources.remote import Source
 from rollcall.sources.scratch import Stage, staging
 
@@ -66,5 +66,5 @@ def download(spark: SparkSession, source: Source, raw_dir: str, documents_per_st
             requests = plan.where(F.pmod(F.xxhash64("term", "sitting"), F.lit(n_steps)) == step)
             fetched = stage(source.fetch(requests).withColumn("landed_at", in_utc(F.now())))
             fetched.where(F.isnotnull("error")).write.json(f"{raw_dir}/errors", mode="append")
-            land_documents(Delivery.from_documents(fetched.where(F.isnull("error"))), store)
+            store_documents(fetched.where(F.isnull("error")), store, f"download-{step}")
     return plan_downloads(listings, store.read(), f"{raw_dir}/plan")

@@ -21,24 +21,28 @@ def plan_downloads(listings: DataFrame, landed_files: DataFrame, plan_dir: str)
     return publish_parquet(pending_documents(listings, landed_files), plan_dir)
 
 
+def store_documents(documents: DataFrame, store: RawStore, report_name: str) -> None:
+    """Append new documents to the store. Texts that aren't valid JSON go to its ``invalid`` folder instead."""
+    with staging(store.spark) as stage:
+        checked = stage(with_root(documents, struct_of()).drop("root"))
+        is_valid = F.col("root_type").isNotNull()
+        described = {"entry_index": F.lit(None), "reason": F.lit(INVALID_JSON), "raw_text": F.col("json_text")}
+        write_quarantine(checked.where(~is_valid).withColumns(described), f"{store.folder}/invalid/{report_name}")
+        store.append(checked.where(is_valid).withColumn("json_text", unescape_non_ascii(F.col("json_text"))))
+
+
 def land_documents(delivery: Delivery, store: RawStore, landed_files: DataFrame | None = None) -> None:
-    """Add the delivered documents that are neither in the store nor among ``landed_files``.
+    """Store the delivered documents that are neither in the store nor among ``landed_files``.
 
-    What has landed is never replaced, so the job can be repeated or restarted at any point. Texts
-    that aren't valid JSON are not stored; they are listed below the store's ``invalid`` folder.
+    What has landed is never replaced, so the job can be repeated or restarted at any point.
     """
-    delivered = delivery.documents().withColumn("term", file_term(F.col("file_path")))
-    stored = store.read(terms_of(delivered.dropna(subset="term")))
-    new = delivered.join(stored.select("doc_type", "file_path"), ["doc_type", "file_path"], "left_anti")
+    new = delivery.documents().withColumn("term", file_term(F.col("file_path")))
+    if store.exists():
+        stored = store.read(terms_of(new.dropna(subset="term")))
+        new = new.join(stored.select("doc_type", "file_path"), ["doc_type", "file_path"], "left_anti")
     if landed_files is not None:
         new = new.join(landed_files.select("file_path"), "file_path", "left_anti")
-    with staging(store.spark) as stage:
-        checked = stage(with_root(new, struct_of()).drop("root"))
-        is_valid = F.col("root_type").isNotNull()
-        described = {"entry_index": F.lit(None), "reason": F.lit(INVALID_JSON), "raw_text": F.col("json_text")}
-        invalid = checked.where(~is_valid).withColumns(described)
-        write_quarantine(invalid, f"{store.folder}/invalid/{delivery.fingerprint()}")
-        store.append(checked.where(is_valid).withColumn("json_text", unescape_non_ascii(F.col("json_text"))))
+    store_documents(new, store, delivery.fingerprint())
 
 
 def extract_ballot_arrays(voting_files: DataFrame, output_dir: str) -> DataFrame:

@@ -43,23 +43,22 @@ class Table:
 
     def read(self, terms: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some terms. A table that has never been written is empty."""
-        rows = self._scan()
-        return rows if terms is None else rows.where(F.col("term").isin(*terms))
+        return self._read_where(F.lit(True) if terms is None else F.col("term").isin(*terms))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read only from the folders that can hold them."""
-        return _matching(self._scan(self._folders_of(keys)), keys, "left_semi")
+        return _matching(self._read_where(self._in_folders(self._folders_of(keys))), keys, "left_semi")
 
     def overwrite(self, rows: DataFrame, terms: Collection[int] | None = None, clustered: bool = False) -> None:
         """Replace the whole table, or only ``terms``, including those for which there are no rows.
 
-        :param clustered: the rows have already been through ``cluster_by_term``.
+        :param clustered: the rows are already clustered by term and need no further shuffle.
         """
         if terms is None:
             self._write(rows, "overwrite", "static", clustered)
         else:
             self.recover()
-            self._replace_folders(rows, {f"term={int(term)}" for term in terms}, clustered)
+            self._replace_folders(rows, F.col("term").isin(*terms), clustered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -73,13 +72,13 @@ class Table:
         """
         self.recover()
         folders = self._folders_of(keys)
-        stored = self._scan(folders)
+        stored = self._read_where(self._in_folders(folders))
         if stored.isEmpty():
             self.append(rows)
             return
         merged = _matching(stored, keys, "left_anti").unionByName(rows.to(self.schema))
         merged.write.parquet(self._journal, mode="overwrite")
-        files.write_note(self.spark, f"{self._journal}/_FOLDERS", "\n".join(sorted(folders)))
+        files.write_note(self.spark, f"{self._journal}/_FOLDERS", "\n".join(folders))
         files.write_note(self.spark, f"{self._journal}/_STATE", "pending")
         self.recover()
 
@@ -87,8 +86,8 @@ class Table:
         """Apply the journal if a merge wrote it completely but did not get to the end."""
         if files.read_note(self.spark, f"{self._journal}/_STATE") != "pending":
             return
-        folders = set(files.read_note(self.spark, f"{self._journal}/_FOLDERS").splitlines())
-        self._replace_folders(self.spark.read.schema(self.schema).parquet(self._journal), folders)
+        folders = files.read_note(self.spark, f"{self._journal}/_FOLDERS").splitlines()
+        self._replace_folders(self.spark.read.schema(self.schema).parquet(self._journal), self._in_folders(folders))
         files.write_note(self.spark, f"{self._journal}/_STATE", "applied")
 
     @property
@@ -106,18 +105,27 @@ class Table:
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("stretch", stretch()) if self.by_stretch else rows
 
-    def _folders_of(self, rows: DataFrame) -> set[str]:
+    def _folders_of(self, rows: DataFrame) -> list[str]:
         partitions = self._with_partition_columns(rows).select(self._partition_columns).distinct()
-        return {row[0] for row in partitions.select(self._folder()).collect()}
+        return sorted(row[0] for row in partitions.select(self._folder()).collect())
 
-    def _scan(self, folders: Collection[str] | None = None) -> DataFrame:
+    def _in_folders(self, folders: list[str]) -> Column:
+        return self._folder().isin(folders)
+
+    def _scan(self) -> DataFrame:
+        schema = StructType([*self.schema, *struct_of(stretch=BIGINT)]) if self.by_stretch else self.schema
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _read_where(self, in_folders: Column) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        schema = StructType([*self.schema, *struct_of(stretch=BIGINT)]) if self.by_stretch else self.schema
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        if folders is not None:
-            rows = rows.where(self._folder().isin(sorted(folders)))
-        return rows.select(self.schema.names)
+        return self._scan().where(in_folders).select(self.schema.names)
+
+    def _one_file_per_folder(self, in_folders: Column) -> dict[str, str]:
+        if not files.exists(self.spark, self.path):
+            return {}
+        stored = self._scan().where(in_folders).select(*self._partition_columns, "_metadata.file_name").distinct()
+        return dict(stored.groupBy(self._folder()).agg(F.min("file_name")).collect())
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
         rows = rows.to(self.schema)
@@ -125,14 +133,11 @@ class Table:
         writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **files.own_attempt())
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_columns, compression="snappy")
 
-    def _replace_folders(self, rows: DataFrame, folders: set[str], clustered: bool = False) -> None:
-        """Make ``rows`` the whole content of ``folders`` and of the folders inside them."""
-        old_files = set(self._scan().inputFiles())
+    def _replace_folders(self, rows: DataFrame, in_folders: Column, clustered: bool = False) -> None:
+        old_files = self._one_file_per_folder(in_folders)
         self._write(rows, "overwrite", "dynamic", clustered)
-        # A dynamic overwrite skips folders that get no rows; they show by still having an old file.
-        depth = len(self._partition_columns)
-        skipped = {"/".join(path.split("/")[-1 - depth : -1]) for path in old_files & set(self._scan().inputFiles())}
+        # A dynamic overwrite skips folders that get no rows; they show by still having their old file.
         empty = no_rows(self.spark, self.schema).drop("term")
-        for folder in sorted(skipped):
-            if folder in folders or folder.partition("/")[0] in folders:
+        for folder, old_file in old_files.items():
+            if files.exists(self.spark, f"{self.path}/{folder}/{old_file}"):
                 empty.write.parquet(f"{self.path}/{folder}", mode="overwrite", compression="snappy")

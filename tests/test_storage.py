@@ -55,8 +55,8 @@ def test_merging_replaces_adds_and_deletes_by_key(spark, table):
 
 
 def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_no_rows(spark, table, monkeypatch):
-    def lose_the_old_files(self, rows, folders):
-        for folder in folders:
+    def lose_the_old_files(self, rows, in_folders):
+        for folder in self._one_file_per_folder(in_folders):
             rows.limit(0).drop("term").write.parquet(f"{self.path}/{folder}", mode="overwrite")
         raise RuntimeError("stopped by the test")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import CHOICES
 from rollcall.models.evaluation import Evaluation, accuracy, is_held_out
-from rollcall.operators.packing import count_packed, repack, split_by_members, unpack
+from rollcall.operators.packing import count_packed, gather_neighbours, repack, split_by_members, unpack
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import MEMBER_KEY, VOTING_KEY
 from rollcall.sources.scratch import materialize
@@ -39,7 +39,8 @@ def classify_members(choices: DataFrame, labelled: DataFrame, unlabelled: DataFr
     )
     weight = F.coalesce(*(F.when(vote == choice, F.col(choice)) for choice in CHOICES))
     weighed = split_by_members(choices, unlabelled.select(MEMBER_KEY)).join(evidence, VOTING_KEY)
-    totals = unpack(weighed.withColumn("weight", weight)).groupBy(*MEMBER_KEY, "club").agg(F.sum("weight").alias("fit"))
+    ballots = unpack(gather_neighbours(weighed.withColumn("weight", weight)))
+    totals = ballots.groupBy(*MEMBER_KEY, "club").agg(F.sum("weight").alias("fit"))
     # Rounding keeps the order in which the weights were added from deciding a tie.
     posterior = F.round(F.col("fit") + F.log("club_size"), 6)
     scores = join_summary(totals, _club_sizes(labelled), ["term", "club"]).withColumn("score", posterior)

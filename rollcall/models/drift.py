@@ -7,7 +7,7 @@ from rollcall.functions.labels import YES
 from rollcall.models.positions import ideal_points, yes_or_no
 from rollcall.operators.cohesion import voting_days
 from rollcall.operators.graphs import find_roots
-from rollcall.operators.packing import unpack, unpack_with_members
+from rollcall.operators.packing import gather_neighbours, unpack, unpack_with_members
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import MEMBER_KEY, VOTING_KEY
 from rollcall.sources.scratch import materialize
@@ -40,8 +40,9 @@ def _yearly_positions(choices: DataFrame, voting_meta: DataFrame, members: DataF
     )
     slope = F.col("slope")
     evidence = {"year": F.year("day"), "pull": slope * (F.col("sign") - F.col("intercept")), "weight": slope * slope}
+    dated_fits = fits.join(voting_days(voting_meta), VOTING_KEY)
     years = (
-        unpack(signed.join(fits.join(voting_days(voting_meta), VOTING_KEY), VOTING_KEY).withColumns(evidence))
+        unpack(gather_neighbours(signed.join(dated_fits, VOTING_KEY).withColumns(evidence)))
         .groupBy(*MEMBER_KEY, "year")
         .agg(F.count("*").alias("n_yes_no"), *(F.zeroifnull(F.sum(name)).alias(name) for name in ("pull", "weight")))
     )

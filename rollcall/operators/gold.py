@@ -1,12 +1,12 @@
 """The gold tables about members. The fourth, ``party_lines``, is in :mod:`rollcall.operators.lines`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.labels import ABSENT, CHOICES, PRESENT, is_cast, label_columns, normalize_vote
 from rollcall.functions.measures import rounded_pct
-from rollcall.operators.lines import follows_line
-from rollcall.operators.packing import bitmap_of, block_of, unpack, unpack_with_members
+from rollcall.operators.lines import follows_line, party_lines
+from rollcall.operators.packing import bitmap_of, block_of, gather_neighbours, unpack, unpack_with_members
 from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import GOLD, MEMBER_KEY, SITTING_KEY, VOTING_KEY
 
@@ -59,6 +59,13 @@ def mp_career(lined: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return totals.join(roster, MEMBER_KEY, "left").select(GOLD["mp_career"].names)
 
 
+def _densely_numbered(electronic: DataFrame) -> DataFrame:
+    """Make each neighbourhood one long sitting, so that bitmaps of its votings are full even if sittings are short."""
+    number = F.dense_rank().over(Window.partitionBy("neighbourhood").orderBy(VOTING_KEY))
+    gathered = gather_neighbours(electronic.select(*VOTING_KEY, "club", "vote", "id_block", "id_bits"))
+    return gathered.withColumns({"sitting": F.col("neighbourhood"), "vote_id": number})
+
+
 def _votings_by_choice(rows: DataFrame, owner: list[str], label: str, name: str) -> DataFrame:
     """Per owner and block of 64 votings, a struct of bitmaps: the votings with each choice, and ``all`` with a row."""
     bitmaps = [bitmap_of("vote_id", F.col(label) == choice).alias(choice) for choice in CHOICES]
@@ -66,15 +73,17 @@ def _votings_by_choice(rows: DataFrame, owner: list[str], label: str, name: str)
     return blocks.agg(F.struct(*bitmaps, bitmap_of("vote_id").alias("all")).alias(name))
 
 
-def mp_vs_all_parties(ballots: DataFrame, party_lines: DataFrame, mps: DataFrame) -> DataFrame:
+def mp_vs_all_parties(electronic: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each person, in each of their clubs, voted with the strict line of every club.
 
     Members on no roster have a null ``person_id`` and so merge, as do namesakes. Ballots and lines
     are both packed into bitmaps of votings, so one joined row compares up to 64 of them.
     """
-    strict_lines = party_lines.withColumnRenamed("club_at_vote", "evaluated_club").dropna(subset="party_line_strict")
+    numbered = _densely_numbered(electronic)
+    lines = party_lines(numbered, rules).withColumnRenamed("club_at_vote", "evaluated_club")
+    strict_lines = lines.where(F.isnotnull("party_line_strict"))
     clubs = _votings_by_choice(strict_lines, ["evaluated_club"], "party_line_strict", "lines")
-    members = _votings_by_choice(ballots, ["mp_id", "club"], "vote", "ballots")
+    members = _votings_by_choice(unpack(numbered), ["mp_id", "club"], "vote", "ballots")
 
     def overlap(ballot_field: str, line_field: str) -> Column:
         return F.bit_count(F.col("ballots")[ballot_field].bitwiseAND(F.col("lines")[line_field]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import ABSENT, CHOICES, PRESENT, TIE, normalize_vote
 from rollcall.functions.measures import agrees_with, rounded_pct, sole_leader
-from rollcall.operators.packing import count_packed
+from rollcall.operators.packing import count_packed, gather_neighbours
 from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import GOLD, VOTING_KEY
 
@@ -82,7 +82,7 @@ def party_lines(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return _with_lines(tallies, rules).select(GOLD["party_lines"].names)
 
 
-def with_own_line(electronic: DataFrame, rules: Rules = DEFAULT_RULES, voting: Sequence[str] = VOTING_KEY) -> DataFrame:
+def with_line_within(packed: DataFrame, voting: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Put the columns of :func:`party_lines` beside packed ballots; they are null without a club.
 
     A window saves a second pass over the ballots. It sees only packed rows, a few per 64 members
@@ -93,7 +93,12 @@ def with_own_line(electronic: DataFrame, rules: Rules = DEFAULT_RULES, voting: S
     club = Window.partitionBy(*voting, "club")
     in_club = F.col("club").isNotNull()
     tallies = {name: F.when(in_club, tally.over(club)) for name, tally in _tallies(rules).items()}
-    return _with_lines(electronic.withColumns(tallies), rules)
+    return _with_lines(packed.withColumns(tallies), rules)
+
+
+def with_own_line(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each club's tally and lines beside its packed ballots, laid out to be summed by member."""
+    return with_line_within(gather_neighbours(electronic), ["neighbourhood", *VOTING_KEY], rules).drop("neighbourhood")
 
 
 def named_clubs(lines: DataFrame) -> DataFrame:

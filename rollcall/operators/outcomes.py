@@ -86,7 +86,7 @@ def winning_coalitions(party_lines: DataFrame) -> DataFrame:
 
 def list_vote_results(list_choices: DataFrame) -> DataFrame:
     """The tally, support and place of every option in every list voting, and the club that backed it most."""
-    packed = pack(list_choices.dropna(subset=[*VOTING_KEY, "vote"]))
+    packed = pack(list_choices.where(F.isnotnull("vote")))
     counted = {f"{choice.lower()}_count": F.col("vote") == choice for choice in CHOICES}
     counted["other_count"] = ~is_cast(F.col("vote"))
     by_club = packed.groupBy(*VOTING_KEY, "option_number", "club").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_summary
-from rollcall.schemas import MEMBER_KEY
+from rollcall.schemas import BALLOT_KEY, MEMBER_KEY
 from rollcall.sources.layout import stretch
 
 BLOCK_BITS = 6
@@ -37,7 +37,11 @@ def bitmap_of(identifier: str, condition: Column | None = None) -> Column:
 def pack(rows: DataFrame, identifier: str = "mp_id") -> DataFrame:
     """Fold ``identifier`` into ``id_block`` and ``id_bits``, grouping by all the other columns."""
     others = [name for name in rows.columns if name != identifier]
-    return rows.groupBy(*others, block_of(identifier)).agg(bitmap_of(identifier).alias("id_bits"))
+    packed = rows.groupBy(*others, block_of(identifier)).agg(bitmap_of(identifier).alias("id_bits"))
+    # Keys are never null, but joins add this filter anyway. If only some uses of the result had it,
+    # Spark could not share one scan among them.
+    key = ["id_block", *(name for name in BALLOT_KEY if name in others)]
+    return packed.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
 
 
 def repack(packed: DataFrame, *kept: str) -> DataFrame:
@@ -45,6 +49,16 @@ def repack(packed: DataFrame, *kept: str) -> DataFrame:
     return packed.groupBy(*kept, "id_block").agg(F.bit_or("id_bits").alias("id_bits"))
 
 
+def gather_neighbours(packed: DataFrame) -> DataFrame:
+    """Bring neighbouring votings of a term, at most 8,192 of them, into one task and name their ``neighbourhood``.
+
+    Packing scatters a term's rows over all tasks. If they were unpacked and summed by member as they
+    lie, a task would seldom see a member twice, and nearly every ballot would be shuffled after all.
+    """
+    neighbourhood = F.xxhash64("term", stretch(), block_of("vote_id"))
+    return packed.withColumn("neighbourhood", neighbourhood).repartition("neighbourhood")
+
+
 def unpack(packed: DataFrame, identifier: str = "mp_id") -> DataFrame:
     """One row per set bit, with ``identifier`` restored."""
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import ABSENT, PRESENT, is_attended, is_cast
 from rollcall.functions.measures import pct
-from rollcall.operators.packing import count_packed, pack, repack, unpack, unpack_with_members
+from rollcall.operators.packing import count_packed, gather_neighbours, pack, repack, unpack, unpack_with_members
 from rollcall.operators.skew import first_overall
 from rollcall.schemas import BALLOT_KEY, BIGINT, MEMBER_KEY, SITTING_KEY, STRING, VOTING_KEY, per_voting
 
@@ -37,7 +37,8 @@ def preview_votes(ballots: DataFrame, mps: DataFrame, n_rows: int = 30) -> DataF
 
 def attendance(ballots: DataFrame, mps: DataFrame) -> DataFrame:
     """Each member's ballots in votings of every kind, and how many of them are not absences."""
-    flags = unpack(pack(ballots.select(*BALLOT_KEY, is_attended(F.col("vote")).alias("attended"))))
+    packed = pack(ballots.select(*BALLOT_KEY, is_attended(F.col("vote")).alias("attended")))
+    flags = unpack(gather_neighbours(packed))
     counts = flags.groupBy(MEMBER_KEY).agg(F.count("*").alias("total_votes"), F.count_if("attended").alias("attended"))
     named = counts.join(member_names(mps), MEMBER_KEY, "left")
     return named.select(*MEMBER_KEY, "first_name", "last_name", "total_votes", "attended")
@@ -53,7 +54,7 @@ def presence_without_voting(electronic: DataFrame) -> DataFrame:
     vote = F.col("vote")
     kinds = {"n_voted": is_cast(vote), "n_absent": vote == ABSENT, "n_present_no_vote": vote == PRESENT}
     counts = (
-        unpack(electronic.withColumns(kinds))
+        unpack(gather_neighbours(electronic).withColumns(kinds))
         .groupBy(MEMBER_KEY)
         .agg(F.count("*").alias("n_votes_total"), *(F.count_if(name).alias(name) for name in kinds))
     )
@@ -75,17 +76,19 @@ def _at_every_level(rows: DataFrame) -> DataFrame:
 
 def participation_rollup(ballots: DataFrame) -> DataFrame:
     """Participation by sitting, by club, by term and overall, with exact numbers of votings and members."""
-    packed = pack(ballots)
+    packed = gather_neighbours(pack(ballots))
     group = ["level", "group_term", "group_sitting", "group_club"]
     counts = {
         "n_ballots": count_packed(),
         "n_voted": count_packed(is_cast(F.col("vote"))),
         "n_attended": count_packed(is_attended(F.col("vote"))),
     }
-    club_votings = packed.groupBy(*VOTING_KEY, "club").agg(*(count.alias(name) for name, count in counts.items()))
+    club_votings = packed.groupBy("neighbourhood", *VOTING_KEY, "club").agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
     votings = (
         _at_every_level(club_votings)
-        .groupBy(*group, *VOTING_KEY)
+        .groupBy(*group, "neighbourhood", *VOTING_KEY)
         .agg(F.lit(1).alias("n_votings"), *(F.sum(name).alias(name) for name in counts))
     )
     member_blocks = repack(_at_every_level(repack(packed, *SITTING_KEY, "club")), *group, "term")

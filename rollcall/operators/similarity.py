@@ -17,7 +17,16 @@ from rollcall.functions.measures import pct
 from rollcall.operators.lines import named_clubs, rebellions
 from rollcall.operators.packing import BLOCK_BITS, pack, unpack
 from rollcall.operators.skew import first_per_group, join_summary
-from rollcall.operators.tiles import CODES, DEFAULT_TILE, TileSize, choice_code, group_result, unpack_tile, with_tiles
+from rollcall.operators.tiles import (
+    CODES,
+    DEFAULT_TILE,
+    TileSize,
+    choice_code,
+    group_result,
+    is_split,
+    unpack_tile,
+    with_tiles,
+)
 from rollcall.schemas import BIGINT, MEMBER_KEY, VOTING_KEY, struct_of
 from rollcall.sources.scratch import materialize
 
@@ -57,34 +66,38 @@ def _count_tile(tile: pa.Table, group: Sequence[str]) -> pa.Table:
     return group_result(tile, group, **pairs, **dict(zip(_COUNTS, counts[:, i, j])))
 
 
+def _count_tiles(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Within each slice, count every panel against itself and against each other panel."""
+    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_panels") - 1)))
+    tiles = paired.select(
+        *group,
+        "slice",
+        F.least("panel", "partner").alias("low_panel"),
+        F.greatest("panel", "partner").alias("high_panel"),
+        "panel",
+        "sitting",
+        "vote_id",
+        "id_block",
+        "id_bits",
+        choice_code(F.col("vote")).alias("code"),
+    )
+    pairs = struct_of(**dict.fromkeys(("mp_a", "mp_b", *_COUNTS), BIGINT))
+    return tiles.groupBy(*group, "slice", "low_panel", "high_panel").applyInArrow(
+        lambda tile: _count_tile(tile, group), StructType([*placed.select(*group).schema, *pairs])
+    )
+
+
 def pair_counts(choices: DataFrame, group: Sequence[str] = ("term",), size: TileSize = DEFAULT_TILE) -> DataFrame:
     """For members ``mp_a`` <= ``mp_b`` of a group who share a voting: how many, and how they chose.
 
     ``n_same`` counts equal choices and ``n_opposed`` a YES against a NO. A member is paired with
     themselves too, which gives their own number of choices.
     """
-    partner = F.explode(F.sequence(F.lit(0), F.col("n_panels") - 1)).alias("partner")
-    tiles = (
-        with_tiles(choices, group, size)
-        .select("*", partner)
-        .select(
-            *group,
-            "slice",
-            F.least("panel", "partner").alias("low_panel"),
-            F.greatest("panel", "partner").alias("high_panel"),
-            "panel",
-            "sitting",
-            "vote_id",
-            "id_block",
-            "id_bits",
-            choice_code(F.col("vote")).alias("code"),
-        )
-    )
-    pairs = struct_of(**dict.fromkeys(("mp_a", "mp_b", *_COUNTS), BIGINT))
-    partial_counts = tiles.groupBy(*group, "slice", "low_panel", "high_panel").applyInArrow(
-        lambda tile: _count_tile(tile, group), StructType([*choices.select(*group).schema, *pairs])
-    )
-    return partial_counts.groupBy(*group, "mp_a", "mp_b").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    placed = with_tiles(choices, group, size)
+    partial_counts = _count_tiles(placed.where(is_split()), group).groupBy(*group, "mp_a", "mp_b")
+    # The counts of a group that is a single tile are final and need no shuffle.
+    final_counts = _count_tiles(placed.where(~is_split()), group)
+    return final_counts.unionByName(partial_counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:

@@ -37,8 +37,13 @@ def choice_code(vote: Column) -> Column:
     return F.array_position(F.lit(list(CHOICES)), vote).cast("tinyint")
 
 
+def is_split() -> Column:
+    """Whether a row's group has more than one tile."""
+    return F.col("n_slices") * F.col("n_panels") > 1
+
+
 def with_tiles(packed: DataFrame, group: Sequence[str], size: TileSize, sized_by: DataFrame | None = None) -> DataFrame:
-    """Add each packed row's ``slice`` and ``panel``, and its group's ``n_panels``.
+    """Add each packed row's ``slice`` and ``panel``, and its group's ``n_slices`` and ``n_panels``.
 
     :param sized_by: the rows that decide the number of tiles, if not all of them.
     """
@@ -49,13 +54,13 @@ def with_tiles(packed: DataFrame, group: Sequence[str], size: TileSize, sized_by
     grids = blocks.groupBy(*group).agg(
         n_panels.alias("n_panels"), F.ceil(F.sum("n_rows") / n_panels / size.rows).alias("n_slices")
     )
-    split_groups = grids.where(F.col("n_panels") * F.col("n_slices") > 1)
+    split_groups = grids.where(is_split())
     placed = join_summary(packed, split_groups, group, "left").fillna(1, ["n_panels", "n_slices"])
     position = {
         "slice": F.pmod(F.xxhash64("sitting", "vote_id"), "n_slices"),
         "panel": F.pmod(F.xxhash64("id_block"), "n_panels"),
     }
-    return placed.withColumns(position).drop("n_slices")
+    return placed.withColumns(position)
 
 
 def set_bits(id_bits: np.ndarray) -> np.ndarray:

@@ -110,7 +110,7 @@ class VotingRecord:
     @cached_property
     def mp_vs_all_parties(self) -> DataFrame:
         """The gold table of agreement between people and clubs."""
-        return gold.mp_vs_all_parties(self.ballots, self.party_lines, self.mps)
+        return gold.mp_vs_all_parties(self.electronic, self.mps, self.rules)
 
     @cached_property
     def mp_career(self) -> DataFrame:

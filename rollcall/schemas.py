@@ -73,6 +73,9 @@ VOTING_DOCUMENT = struct_of(
     votes=array_of(MP=VARIANT, club=STRING, vote=STRING, listVotes=T.MapType(STRING, STRING)),
 )
 
+# What Spark's binaryFile source tells of each file.
+FILE_LISTING = struct_of(path=STRING, modificationTime=T.TimestampType(), length=BIGINT, content=T.BinaryType())
+
 # Input tables: the flat archive, the delivered files and the source's listings.
 
 MEMBER_FIELDS = struct_of(

@@ -8,7 +8,7 @@ PREFERRED_SETTINGS = {
     # A stored ballot takes about two bytes, so a few megabytes are already plenty of work for a task.
     "spark.sql.files.maxPartitionBytes": "16m",
     "parquet.block.size": str(16 * 2**20),
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Streams never expire a key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -9,13 +9,12 @@ from pyspark.sql.types import StructType
 
 from rollcall.functions.dates import in_utc
 from rollcall.functions.paths import ROSTER, VOTING
-from rollcall.schemas import BIGINT, FILES, STRING, struct_of
+from rollcall.schemas import BIGINT, FILE_LISTING, FILES, STRING, struct_of
 from rollcall.session import configure
 from rollcall.sources import files
 from rollcall.sources.inputs import ANY_FILE_AGE, read_input
 from rollcall.sources.tables import no_rows
 
-_BINARY_FILES = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _STORED_DOCUMENTS = StructType([*FILES, *struct_of(doc_type=STRING, term=BIGINT)])
 
 
@@ -34,7 +33,7 @@ def _scan_folder(spark: SparkSession, raw_dir: str, subfolder: str) -> DataFrame
     folder = f"{raw_dir}/{subfolder}"
     if not files.exists(spark, folder):
         return no_rows(spark, FILES)
-    found = configure(spark).read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    found = configure(spark).read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True)
     return _as_files(found, raw_dir, subfolder)
 
 
@@ -43,7 +42,7 @@ def stream_voting_folder(spark: SparkSession, raw_dir: str, files_per_batch: int
     found = configure(spark).readStream.load(
         f"{raw_dir}/votings",
         "binaryFile",
-        _BINARY_FILES,
+        FILE_LISTING,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
         **ANY_FILE_AGE,

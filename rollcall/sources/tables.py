@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.schemas import BIGINT, struct_of
+from rollcall.schemas import BIGINT, FILE_LISTING, struct_of
 from rollcall.sources import files
 from rollcall.sources.layout import cluster_by_term, stretch
 
@@ -112,20 +112,19 @@ class Table:
     def _in_folders(self, folders: list[str]) -> Column:
         return self._folder().isin(folders)
 
-    def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema, *struct_of(stretch=BIGINT)]) if self.by_stretch else self.schema
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _scan(self, file_format: str, schema: StructType, in_folders: Column) -> DataFrame:
+        partitions = struct_of(**{name: BIGINT for name in self._partition_columns if name not in schema.names})
+        schema = StructType([*schema, *partitions])
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, schema)
+        return self.spark.read.load(self.path, file_format, schema).where(in_folders)
 
     def _read_where(self, in_folders: Column) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        return self._scan().where(in_folders).select(self.schema.names)
+        return self._scan("parquet", self.schema, in_folders).select(self.schema.names)
 
     def _one_file_per_folder(self, in_folders: Column) -> dict[str, str]:
-        if not files.exists(self.spark, self.path):
-            return {}
-        stored = self._scan().where(in_folders).select(*self._partition_columns, "_metadata.file_name").distinct()
-        return dict(stored.groupBy(self._folder()).agg(F.min("file_name")).collect())
+        listing = self._scan("binaryFile", FILE_LISTING, in_folders)
+        return dict(listing.groupBy(self._folder()).agg(F.min("path")).collect())
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
         rows = rows.to(self.schema)
@@ -139,5 +138,5 @@ class Table:
         # A dynamic overwrite skips folders that get no rows; they show by still having their old file.
         empty = no_rows(self.spark, self.schema).drop("term")
         for folder, old_file in old_files.items():
-            if files.exists(self.spark, f"{self.path}/{folder}/{old_file}"):
+            if files.exists(self.spark, old_file):
                 empty.write.parquet(f"{self.path}/{folder}", mode="overwrite", compression="snappy")

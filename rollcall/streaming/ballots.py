@@ -7,14 +7,28 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import is_attended, is_cast
 from rollcall.operators import lines
-from rollcall.operators.packing import count_packed, pack, repack, unpack
+from rollcall.operators.packing import bitmap_of, block_of, count_packed, pack, repack
 from rollcall.plans.parallel import run_together
 from rollcall.rules import DEFAULT_RULES, ELECTRONIC, Rules
-from rollcall.schemas import BALLOT_KEY, BIGINT, BOOLEAN, GOLD, MEMBER_KEY, STRING, VOTING_KEY, per_voting, struct_of
+from rollcall.schemas import (
+    BALLOT_KEY,
+    BIGINT,
+    BOOLEAN,
+    GOLD,
+    MEMBER_KEY,
+    SITTING_KEY,
+    STRING,
+    VOTING_KEY,
+    per_voting,
+    struct_of,
+)
 from rollcall.sources.scratch import Stage
 from rollcall.sources.tables import Table
 from rollcall.streaming.live_table import LedgerTable, LiveTable
 
+# A member and a block of 64 votings.
+_MEMBER_BLOCK = [*MEMBER_KEY, "sitting", "id_block"]
+
 
 class LivePartyLines(LedgerTable):
     """The gold ``party_lines`` table, for the votings of a fixed table of headers."""
@@ -55,7 +69,7 @@ class LiveParticipation(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        seen = per_voting(id_block=BIGINT, id_bits=BIGINT, batch_id=BIGINT)
+        seen = struct_of(**dict.fromkeys([*_MEMBER_BLOCK, "id_bits", "batch_id"], BIGINT))
         self.ledger = Table(spark, f"{folder}/ledger", seen, by_stretch=True)
 
     def read(self) -> DataFrame:
@@ -63,42 +77,40 @@ class LiveParticipation(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int, stage: Stage) -> None:
         self.table.recover()
-        arrived = stage(pack(batch))
-        gains = stage(self._count(self._unseen(arrived, batch_id)).withColumn("batch_id", F.lit(batch_id)))
-        members = gains.select(MEMBER_KEY)
+        arrived = stage(self._pack_votings(batch).withColumn("batch_id", F.lit(batch_id)))
+        members = arrived.select(MEMBER_KEY)
         stored = self.table.lookup(members)
+        gains = self._add_up(self._count_unseen(arrived, batch_id))
         outstanding = gains.join(stored.where(F.col("batch_id") == batch_id), MEMBER_KEY, "left_anti")
-        totals = self._add_up(outstanding.unionByName(stored)).withColumn("batch_id", F.lit(batch_id))
-        seen = repack(arrived, *VOTING_KEY).withColumn("batch_id", F.lit(batch_id))
-        run_together(self.spark, [partial(self.table.merge, totals, members), partial(self.ledger.append, seen)])
-
-    def _unseen(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self.ledger.lookup(arrived.select(VOTING_KEY)).where(F.col("batch_id") < batch_id)
-        seen = repack(earlier, *VOTING_KEY).withColumnRenamed("id_bits", "seen_bits")
-        matched = arrived.join(seen, [*VOTING_KEY, "id_block"], "left")
-        return matched.withColumn("id_bits", F.col("id_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("seen_bits"))))
-
-    @classmethod
-    def _count(cls, packed: DataFrame) -> DataFrame:
-        # Grouping by sitting and club first leaves only numbers to aggregate over the single ballots.
-        flagged = packed.withColumns({"attended": is_attended(F.col("vote")), "did_vote": is_cast(F.col("vote"))})
-        sittings = (
-            unpack(flagged)
-            .groupBy(*MEMBER_KEY, F.col("sitting").alias("last_sitting"), F.col("club").alias("current_club"))
-            .agg(
-                F.count("*").alias("total_votes"),
-                F.count_if("attended").alias("attended"),
-                F.count_if("did_vote").alias("n_voted"),
-                F.max("vote_id").alias("last_vote_id"),
-            )
+        totals = self._add_up(outstanding.unionByName(stored))
+        run_together(self.spark, [partial(self.table.merge, totals, members), partial(self.ledger.append, arrived)])
+
+    @staticmethod
+    def _pack_votings(ballots: DataFrame) -> DataFrame:
+        return ballots.groupBy(*MEMBER_KEY, "sitting", block_of("vote_id"), "club").agg(
+            bitmap_of("vote_id").alias("id_bits"),
+            bitmap_of("vote_id", is_attended(F.col("vote"))).alias("attended_bits"),
+            bitmap_of("vote_id", is_cast(F.col("vote"))).alias("cast_bits"),
+            F.max("vote_id").alias("last_vote_id"),
+        )
+
+    def _count_unseen(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        earlier = self.ledger.lookup(arrived.select(SITTING_KEY)).where(F.col("batch_id") < batch_id)
+        seen = earlier.groupBy(_MEMBER_BLOCK).agg(F.bit_or("id_bits").alias("seen_bits"))
+        unseen = F.bitwise_not(F.zeroifnull("seen_bits"))
+        counted_bits = {"total_votes": "id_bits", "attended": "attended_bits", "n_voted": "cast_bits"}
+        return (
+            arrived.join(seen, _MEMBER_BLOCK, "left")
+            .withColumns({name: F.bit_count(unseen.bitwiseAND(F.col(bits))) for name, bits in counted_bits.items()})
+            .withColumnsRenamed({"sitting": "last_sitting", "club": "current_club"})
         )
-        return cls._add_up(sittings)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
         latest = F.max(F.struct("last_sitting", "last_vote_id", "current_club")).alias("latest")
         sums = [F.sum(name).alias(name) for name in ("total_votes", "attended", "n_voted")]
-        return counts.groupBy(MEMBER_KEY).agg(*sums, latest).select("*", "latest.*").drop("latest")
+        members = counts.groupBy(MEMBER_KEY).agg(*sums, latest, F.max("batch_id").alias("batch_id"))
+        return members.select("*", "latest.*").drop("latest")
 
 
 class LiveCompleteness(LedgerTable):
@@ -118,7 +130,9 @@ class LiveCompleteness(LedgerTable):
         return headers.unionByName(flags, allowMissingColumns=True)
 
     def entries(self, batch: DataFrame) -> DataFrame:
-        return pack(batch)
+        is_header = F.isnotnull("is_electronic")
+        headers = batch.where(is_header).drop("mp_id").distinct()
+        return pack(batch.where(~is_header)).unionByName(headers, allowMissingColumns=True)
 
     def derive(self, entries: DataFrame) -> DataFrame:
         votings = (

@@ -53,7 +53,7 @@ class RebellionAlerts(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int, stage: Stage) -> None:
         files = lines.electronic_votings(documents.usable_files(documents.parse_votings(batch)), self.rules)
         ballots = documents.accepted_entries(files, "file_path", *VOTING_KEY).drop("options")
-        lined = lines.with_own_line(pack(ballots), self.rules, voting=["file_path"])
+        lined = lines.with_line_within(pack(ballots), ["file_path"], self.rules)
         alerts = unpack(lines.rebellions(lined)).to(self.schema)
         # A repeated batch replaces its own folder, so every alert is logged exactly once.
         alerts.write.parquet(f"{self.table.path}/batch={batch_id}", mode="overwrite")

@@ -50,6 +50,13 @@ def test_gold_tables_stay_in_the_jvm_and_force_no_broadcast(cluster, odd_dir, na
     assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize("name", [*GOLD, "votes_enriched", "pairs"])
+def test_ballots_are_scanned_once(cluster, odd_dir, name):
+    rows = getattr(VotingRecord.open(cluster, odd_dir), name)
+    rows.collect()
+    assert plan_of(rows).count("ballots.parquet") == 1
+
+
 def test_the_kind_filter_and_the_column_list_reach_the_scan(cluster, odd_dir):
     plan = plan_of(VotingRecord.open(cluster, odd_dir).party_lines)
     assert "EqualTo(kind,ELECTRONIC)" in plan

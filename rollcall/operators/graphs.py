@@ -55,6 +55,28 @@ def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFra
     return join_summary(labels, names, [*group, "label"]).drop("label")
 
 
+def _components_in_task(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    def solve(rows: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([rows["a"].to_numpy(), rows["b"].to_numpy()], return_inverse=True)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return group_result(rows, group, node=nodes, component=nodes[root])
+
+    schema = StructType([*edges.select(*group).schema, *struct_of(node=BIGINT, component=BIGINT)])
+    return edges.groupBy(*group).applyInArrow(solve, schema)
+
+
+def components_by_group(
+    edges: DataFrame, group: Sequence[str], max_links_in_task: int = MAX_LINKS_IN_TASK
+) -> DataFrame:
+    """:func:`connected_components` for many separate graphs of numbered nodes, most of them small."""
+    in_task, by_joins = partial(_components_in_task, group=group), partial(connected_components, group=group)
+    return solve_by_size(edges, group, F.count("*") <= max_links_in_task, in_task, by_joins)
+
+
 def find_roots(forest: DataFrame) -> DataFrame:
     """Add the ``root`` of every ``node`` in a table of nodes with their ``parent``, which is null for a root.
 

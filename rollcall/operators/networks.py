@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.graphs import connected_components, pagerank
+from rollcall.operators.graphs import components_by_group, pagerank
 from rollcall.operators.similarity import MIN_SHARED_VOTINGS, distinct_pairs, nearest_neighbours
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import MEMBER_KEY
@@ -24,7 +24,7 @@ def voting_blocs(
     is_link = is_alike & (F.col("n_shared") >= min_shared)
     kept = materialize(pairs.where(is_link | (F.col("mp_a") == F.col("mp_b"))).select("term", "mp_a", "mp_b"))
     links = distinct_pairs(kept)
-    components = connected_components(links.toDF("term", "a", "b"), ["term"]).withColumnRenamed("node", "mp_id")
+    components = components_by_group(links.toDF("term", "a", "b"), ["term"]).withColumnRenamed("node", "mp_id")
     link_ends = links.select("term", F.explode(F.array("mp_a", "mp_b")).alias("mp_id"))
     members = (
         _members(kept)

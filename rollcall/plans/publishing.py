@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rollcall.models.evaluation import Evaluation
 from rollcall.operators.participation import VOTES_ENRICHED
 from rollcall.record import VotingRecord
+from rollcall.sources.raw import STRICT_JSON
 from rollcall.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -21,7 +22,7 @@ def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
 def publish_json(rows: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with ``rows`` as UTF-8 JSON, one record per line, null fields included."""
     rows.write.json(folder, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
+    return rows.sparkSession.read.schema(rows.schema).options(**STRICT_JSON).json(folder)
 
 
 def publish_votes_enriched(record: VotingRecord, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ from rollcall.functions.labels import is_cast
 from rollcall.operators import gold, lines, participation, silver, similarity
 from rollcall.operators.packing import pack
 from rollcall.rules import DEFAULT_RULES, Rules
+from rollcall.session import configure
 from rollcall.sources.inputs import read_input
-from rollcall.sources.layers import Layer
+from rollcall.sources.layers import Layer, UnfinishedLayerError
 
 
 @dataclass(frozen=True)
@@ -43,18 +44,24 @@ class VotingRecord:
     ) -> "VotingRecord":
         """A finished silver layer, or some of its terms."""
         layer.finished_version()
+
+        def read(name: str) -> DataFrame:
+            if not layer[name].exists():
+                raise UnfinishedLayerError(f"{layer[name].path} is missing")
+            return layer[name].read(terms)
+
         loaders = {
-            "mps": lambda: layer["mps"].read(terms),
-            "voting_meta": lambda: layer["voting_meta"].read(terms),
-            "ballots": lambda: silver.unlabelled(layer["votes"].read(terms)),
-            "list_choices": lambda: silver.unlabelled(layer["votes_on_list"].read(terms)),
+            "mps": lambda: read("mps"),
+            "voting_meta": lambda: read("voting_meta"),
+            "ballots": lambda: silver.unlabelled(read("votes")),
+            "list_choices": lambda: silver.unlabelled(read("votes_on_list")),
         }
         return cls(loaders, rules)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> "VotingRecord":
         """The record in ``folder``, be it a silver layer or a folder of input tables."""
-        layer = Layer.silver(spark, folder)
+        layer = Layer.silver(configure(spark), folder)
         return cls.from_silver(layer, rules=rules) if layer.status().job else cls.from_archive(spark, folder, rules)
 
     @cached_property

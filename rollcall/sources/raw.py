@@ -15,6 +15,9 @@ from rollcall.sources import files
 from rollcall.sources.inputs import ANY_FILE_AGE, read_input
 from rollcall.sources.tables import no_rows
 
+# For JSON that the library wrote itself: damage is an error, and a text may have any length.
+STRICT_JSON = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+
 _STORED_DOCUMENTS = StructType([*FILES, *struct_of(doc_type=STRING, term=BIGINT)])
 
 
@@ -112,7 +115,7 @@ class RawStore:
         """The stored documents with their ``doc_type`` and ``term``: all, or those of ``terms`` and of no term."""
         if not self.exists():
             return no_rows(self.spark, _STORED_DOCUMENTS)
-        documents = configure(self.spark).read.schema(_STORED_DOCUMENTS).json(self._path, mode="FAILFAST")
+        documents = configure(self.spark).read.schema(_STORED_DOCUMENTS).options(**STRICT_JSON).json(self._path)
         return documents if terms is None else documents.where(F.col("term").isin(*terms) | F.isnull("term"))
 
     def append(self, documents: DataFrame) -> None:

@@ -41,6 +41,10 @@ class Table:
     schema: StructType
     by_stretch: bool = False
 
+    def exists(self) -> bool:
+        """Whether the table has been written, even if without rows."""
+        return files.exists(self.spark, self.path)
+
     def read(self, terms: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some terms. A table that has never been written is empty."""
         return self._read_where(F.lit(True) if terms is None else F.col("term").isin(*terms))
@@ -58,7 +62,8 @@ class Table:
             self._write(rows, "overwrite", "static", clustered)
         else:
             self.recover()
-            self._replace_folders(rows, F.col("term").isin(*terms), clustered)
+            in_terms = F.col("term").isin(*terms)
+            self._replace_folders(rows.where(in_terms), in_terms, clustered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -115,7 +120,7 @@ class Table:
     def _scan(self, file_format: str, schema: StructType, in_folders: Column) -> DataFrame:
         partitions = struct_of(**{name: BIGINT for name in self._partition_columns if name not in schema.names})
         schema = StructType([*schema, *partitions])
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return no_rows(self.spark, schema)
         return self.spark.read.load(self.path, file_format, schema).where(in_folders)
 

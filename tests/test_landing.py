@@ -82,6 +82,12 @@ def test_landing_again_replaces_and_doubles_nothing(spark, tmp_path):
     assert rows_of(read_quarantine(spark, f"{tmp_path}/invalid"), "file_path", "raw_text") == [("term4_b.json", "{")]
 
 
+def test_a_document_of_thirty_million_characters_lands_whole(spark, tmp_path):
+    store, text = RawStore(spark, str(tmp_path)), json.dumps(["word " * 200] * 30_000)
+    landing.land_documents(Delivery(files_frame(spark, {}), files_frame(spark, {"term1.json": text})), store)
+    assert store.read().first().json_text == text
+
+
 def test_a_download_resumes_and_fetches_only_what_is_missing(spark, tmp_path):
     raw_dir = str(tmp_path)
     with stopped_after(RawStore, "append"):

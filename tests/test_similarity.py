@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement, pairwise
 
+import pytest
+
 from rollcall.operators import graphs
 from rollcall.operators.similar_votings import similar_votings
 from rollcall.operators.similarity import pair_counts
@@ -56,10 +58,12 @@ def test_pair_counts_do_not_depend_on_the_tiling(spark, odd_dir):
     assert_same_rows(pair_counts(choices, size=TileSize(members=5, rows=40)), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("max_links_in_task", [0, 1000], ids=["by joins", "in a task"])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, max_links_in_task):
     chain = random.Random(0).sample(range(100, 400), 300)
     edges = [(1, a, b) for a, b in pairwise(chain)] + [(2, 100, leaf) for leaf in range(5, 50)] + [(2, 1, 1)]
-    components = graphs.connected_components(frame(spark, "term bigint, a bigint, b bigint", edges * 2), ["term"])
+    repeated = frame(spark, "term bigint, a bigint, b bigint", edges * 2)
+    components = graphs.components_by_group(repeated, ["term"], max_links_in_task)
     expected = [(1, node, 100) for node in chain] + [(2, node, 5) for node in [100, *range(5, 50)]] + [(2, 1, 1)]
     assert_same_rows(components.select("term", "node", "component"), expected)
 

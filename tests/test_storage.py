@@ -41,7 +41,7 @@ def test_an_empty_table_stays_readable(spark, table):
 
 def test_overwriting_terms_clears_those_without_rows_and_leaves_the_others(spark, table):
     untouched = data_files(f"{table.path}/term=-3")
-    table.overwrite(frame(spark, SCHEMA, [(1, 1, "new")]), terms=[1, 2, 9])
+    table.overwrite(frame(spark, SCHEMA, [(1, 1, "new"), (-3, 1, "not asked for")]), terms=[1, 2, 9])
     assert_same_rows(table.read(), [(1, 1, "new"), (-3, 1, "d")])
     assert_same_rows(table.read(terms=[1, 2]), [(1, 1, "new")])
     assert data_files(f"{table.path}/term=-3") == untouched

@@ -41,7 +41,5 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Creating a local file is slow in Hadoop, and checksum side files would double their number.
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     )
     return configure(builder.getOrCreate())

@@ -62,7 +62,7 @@ def mp_career(lined: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def _densely_numbered(electronic: DataFrame) -> DataFrame:
     """Make each neighbourhood one long sitting, so that bitmaps of its votings are full even if sittings are short."""
     number = F.dense_rank().over(Window.partitionBy("neighbourhood").orderBy(VOTING_KEY))
-    gathered = gather_neighbours(electronic.select(*VOTING_KEY, "club", "vote", "id_block", "id_bits"))
+    gathered = gather_neighbours(electronic, whole_votings=True)
     return gathered.withColumns({"sitting": F.col("neighbourhood"), "vote_id": number})
 
 

@@ -98,7 +98,8 @@ def with_line_within(packed: DataFrame, voting: Sequence[str], rules: Rules = DE
 
 def with_own_line(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each club's tally and lines beside its packed ballots, laid out to be summed by member."""
-    return with_line_within(gather_neighbours(electronic), ["neighbourhood", *VOTING_KEY], rules).drop("neighbourhood")
+    gathered = gather_neighbours(electronic, whole_votings=True)
+    return with_line_within(gathered, ["neighbourhood", *VOTING_KEY], rules).drop("neighbourhood")
 
 
 def named_clubs(lines: DataFrame) -> DataFrame:

@@ -49,13 +49,16 @@ def repack(packed: DataFrame, *kept: str) -> DataFrame:
     return packed.groupBy(*kept, "id_block").agg(F.bit_or("id_bits").alias("id_bits"))
 
 
-def gather_neighbours(packed: DataFrame) -> DataFrame:
+def gather_neighbours(packed: DataFrame, whole_votings: bool = False) -> DataFrame:
     """Bring neighbouring votings of a term, at most 8,192 of them, into one task and name their ``neighbourhood``.
 
     Packing scatters a term's rows over all tasks. If they were unpacked and summed by member as they
     lie, a task would seldom see a member twice, and nearly every ballot would be shuffled after all.
+
+    :param whole_votings: keep all members of a voting together. Otherwise they are split every 4,096 ids.
     """
-    neighbourhood = F.xxhash64("term", stretch(), block_of("vote_id"))
+    member_range = F.lit(0) if whole_votings else F.shiftright("id_block", BLOCK_BITS)
+    neighbourhood = F.xxhash64("term", stretch(), block_of("vote_id"), member_range)
     return packed.withColumn("neighbourhood", neighbourhood).repartition("neighbourhood")
 
 

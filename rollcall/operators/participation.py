@@ -76,7 +76,7 @@ def _at_every_level(rows: DataFrame) -> DataFrame:
 
 def participation_rollup(ballots: DataFrame) -> DataFrame:
     """Participation by sitting, by club, by term and overall, with exact numbers of votings and members."""
-    packed = gather_neighbours(pack(ballots))
+    packed = gather_neighbours(pack(ballots), whole_votings=True)
     group = ["level", "group_term", "group_sitting", "group_club"]
     counts = {
         "n_ballots": count_packed(),

@@ -1,3 +1,2 @@
-SELECT DISTINCT b.*, coalesce(vote IN ('YES', 'NO', 'ABSTAIN'), false) AS did_vote
-FROM ballots b JOIN votings v USING (term, sitting, vote_id)
-WHERE v.kind = 'ELECTRONIC'
+SELECT DISTINCT *, coalesce(vote IN ('YES', 'NO', 'ABSTAIN'), false) AS did_vote
+FROM ballots SEMI JOIN (SELECT * FROM votings WHERE kind = 'ELECTRONIC') USING (term, sitting, vote_id)

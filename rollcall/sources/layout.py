@@ -1,5 +1,7 @@
 """How rows are spread over tasks and files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def stretch() -> Column:
     return F.shiftright("sitting", _STRETCH_BITS)
 
 
+def in_terms(terms: Collection[int]) -> Column:
+    """Whether a row belongs to one of ``terms``. Unlike ``isin``, this is one call into the JVM, not one per term."""
+    return F.expr(f"term IN ({', '.join(f'{term:d}L' for term in terms)})") if terms else F.lit(False)
+
+
 def cluster_by_term(rows: DataFrame) -> DataFrame:
     """Gather each small term in one task and spread a large one over many, ahead of a write."""
     if "sitting" not in rows.columns:

@@ -13,6 +13,7 @@ from rollcall.schemas import BIGINT, FILE_LISTING, FILES, STRING, struct_of
 from rollcall.session import configure
 from rollcall.sources import files
 from rollcall.sources.inputs import ANY_FILE_AGE, read_input
+from rollcall.sources.layout import in_terms
 from rollcall.sources.tables import no_rows
 
 # For JSON that the library wrote itself: damage is an error, and a text may have any length.
@@ -116,7 +117,7 @@ class RawStore:
         if not self.exists():
             return no_rows(self.spark, _STORED_DOCUMENTS)
         documents = configure(self.spark).read.schema(_STORED_DOCUMENTS).options(**STRICT_JSON).json(self._path)
-        return documents if terms is None else documents.where(F.col("term").isin(*terms) | F.isnull("term"))
+        return documents if terms is None else documents.where(in_terms(terms) | F.isnull("term"))
 
     def append(self, documents: DataFrame) -> None:
         """Add documents; stored files are never changed."""

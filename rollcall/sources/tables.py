@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.schemas import BIGINT, FILE_LISTING, struct_of
 from rollcall.sources import files
-from rollcall.sources.layout import cluster_by_term, stretch
+from rollcall.sources.layout import cluster_by_term, in_terms, stretch
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,7 +47,7 @@ class Table:
 
     def read(self, terms: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some terms. A table that has never been written is empty."""
-        return self._read_where(F.lit(True) if terms is None else F.col("term").isin(*terms))
+        return self._read_where(F.lit(True) if terms is None else in_terms(terms))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read only from the folders that can hold them."""
@@ -62,8 +62,7 @@ class Table:
             self._write(rows, "overwrite", "static", clustered)
         else:
             self.recover()
-            in_terms = F.col("term").isin(*terms)
-            self._replace_folders(rows.where(in_terms), in_terms, clustered)
+            self._replace_folders(rows.where(in_terms(terms)), in_terms(terms), clustered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -104,18 +103,20 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return ["term", "stretch"] if self.by_stretch else ["term"]
 
-    def _folder(self) -> Column:
-        return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in self._partition_columns))
+    @property
+    def _folder(self) -> str:
+        """SQL for the folder that a row belongs in, such as ``term=10/stretch=0``."""
+        return " || '/' || ".join(f"'{name}=' || string({name})" for name in self._partition_columns)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("stretch", stretch()) if self.by_stretch else rows
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         partitions = self._with_partition_columns(rows).select(self._partition_columns).distinct()
-        return sorted(row[0] for row in partitions.select(self._folder()).collect())
+        return sorted(row[0] for row in partitions.selectExpr(self._folder).collect())
 
     def _in_folders(self, folders: list[str]) -> Column:
-        return self._folder().isin(folders)
+        return F.expr(f"{self._folder} IN ({', '.join(map(repr, folders))})") if folders else F.lit(False)
 
     def _scan(self, file_format: str, schema: StructType, in_folders: Column) -> DataFrame:
         partitions = struct_of(**{name: BIGINT for name in self._partition_columns if name not in schema.names})
@@ -129,7 +130,7 @@ class Table:
 
     def _one_file_per_folder(self, in_folders: Column) -> dict[str, str]:
         listing = self._scan("binaryFile", FILE_LISTING, in_folders)
-        return dict(listing.groupBy(self._folder()).agg(F.min("path")).collect())
+        return dict(listing.groupBy(F.expr(self._folder)).agg(F.min("path")).collect())
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
         rows = rows.to(self.schema)

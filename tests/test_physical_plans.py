@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators import documents, participation, silver
+from rollcall.operators.packing import count_packed, gather_neighbours, pack
 from rollcall.operators.skew import join_summary
 from rollcall.record import VotingRecord
-from rollcall.schemas import GOLD, INPUTS
+from rollcall.schemas import BALLOT_KEY, GOLD, INPUTS
 from rollcall.sources.inputs import read_input
 from rollcall.sources.layout import cluster_by_term
 from rollcall.sources.tables import Table
@@ -96,3 +97,10 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(hot_term):
 def test_a_hot_term_is_written_by_many_tasks(hot_term):
     sizes = cluster_by_term(hot_term).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 9_000
+
+
+@pytest.mark.parametrize("long_key", ["sitting", "vote_id", "mp_id"])
+def test_neighbourhoods_split_a_term_that_is_long_in_any_direction(cluster, long_key):
+    ballots = cluster.range(100_000).select([(F.col("id") * int(name == long_key)).alias(name) for name in BALLOT_KEY])
+    sizes = gather_neighbours(pack(ballots)).groupBy("neighbourhood").agg(count_packed().alias("n_ballots"))
+    assert sizes.agg(F.max("n_ballots")).first()[0] <= 4096

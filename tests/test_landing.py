@@ -71,6 +71,14 @@ def test_extracted_arrays_equal_the_originals(spark, data_dir):
     }
 
 
+def test_extraction_reports_skipped_files_and_finds_nothing_in_its_own_output(spark, tmp_path):
+    files = files_frame(spark, {"a": voting_text(1, 1, 1, [(1, "A", "YES")]), "b": "", "c": "{}"})
+    (extracted,) = landing.extract_ballot_arrays(files, f"{tmp_path}/first").collect()
+    assert rows_of(spark.read.json(f"{tmp_path}/first/skipped")) == [("b", "invalid_json"), ("c", "no_votes_key")]
+    own_output = files_frame(spark, {"a": extracted.votes_json})
+    assert landing.extract_ballot_arrays(own_output, f"{tmp_path}/second").isEmpty()
+
+
 def test_landing_again_replaces_and_doubles_nothing(spark, tmp_path):
     store = RawStore(spark, str(tmp_path))
     for text in (r'"Łąka"', '"changed"'):
@@ -121,3 +129,9 @@ def test_a_busy_server_is_asked_again_but_a_missing_page_is_not(spark):
     requests = frame(spark, "resource string", [("busy",), ("missing",)])
     answers = Source("", pause_seconds=0, get=get).fetch(requests)
     assert rows_of(answers) == [("busy", "[]", None), ("missing", None, "<HTTPError 404: 'refused'>")]
+
+
+def test_the_default_getter_reads_utf8_from_a_url(spark, tmp_path):
+    (tmp_path / "term").write_text('["Łąka"]', encoding="utf-8")
+    answers = Source(tmp_path.as_uri(), pause_seconds=0).fetch(frame(spark, "resource string", [("term",)]))
+    assert rows_of(answers) == [("term", '["Łąka"]', None)]

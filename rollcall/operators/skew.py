@@ -5,7 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import Stage, materialize
+
+# This many narrow rows take some tens of megabytes as a hash table.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows and mark it for broadcast if it is small; else joins shuffle it."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +42,23 @@ def with_ranks(rows: DataFrame, group: Sequence[str], ranks: Mapping[str, str])
     return ranked
 
 
+def with_running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: str, stage: Stage = materialize
+) -> DataFrame:
+    """Add ``running_total``: the sum of ``value`` over the group's rows up to this one in ``order``, ties included.
+
+    The rows are range-sorted, so a large group spans many tasks. Each task sums its own range and
+    adds the totals of the group's earlier ranges, of which there is at most one per task.
+    """
+    part = [*group, "sort_range"]
+    ranged = stage(rows.repartitionByRange(*group, *order).withColumn("sort_range", F.spark_partition_id()))
+    totals = ranged.groupBy(part).agg(F.sum(value).alias("range_total"))
+    so_far = F.sum("range_total").over(Window.partitionBy(*group).orderBy("sort_range"))
+    offsets = totals.select(*part, (so_far - F.col("range_total")).alias("running_total"))
+    within = F.sum(value).over(Window.partitionBy(part).orderBy(*order))
+    return ranged.join(offsets, part).withColumn("running_total", F.col("running_total") + within).drop("sort_range")
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int = 1) -> DataFrame:
     """The first ``k`` rows of each group with their ``position``. Spark trims groups before the shuffle."""
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

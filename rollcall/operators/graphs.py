@@ -55,15 +55,21 @@ def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFra
     return join_summary(labels, names, [*group, "label"]).drop("label")
 
 
+def label_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges that are held in memory, and the smallest node in the component of each."""
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
 def _components_in_task(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     def solve(rows: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([rows["a"].to_numpy(), rows["b"].to_numpy()], return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return group_result(rows, group, node=nodes, component=nodes[root])
+        nodes, components = label_components(rows["a"].to_numpy(), rows["b"].to_numpy())
+        return group_result(rows, group, node=nodes, component=components)
 
     schema = StructType([*edges.select(*group).schema, *struct_of(node=BIGINT, component=BIGINT)])
     return edges.groupBy(*group).applyInArrow(solve, schema)

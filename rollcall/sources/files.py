@@ -29,6 +29,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a finished folder its final name in one step. Nothing may have that name yet."""
+    file_system, hadoop_path = resolve(spark, path)
+    if file_system.exists(hadoop_path) or not file_system.rename(resolve(spark, finished)[1], hadoop_path):
+        raise OSError(f"cannot publish {finished} as {path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file, replacing an earlier one."""
     file_system, hadoop_path = resolve(spark, path)

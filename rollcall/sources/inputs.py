@@ -1,6 +1,7 @@
 """The input tables, each stored in one folder as a file or subfolder named ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall import schemas
 from rollcall.session import configure
@@ -15,13 +16,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow an input table as files are added to it."""
-    reader = configure(spark).readStream.schema(schemas.INPUTS[name]).options(**ANY_FILE_AGE)
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a Parquet folder as files are added to it, or read a single file as a stream."""
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     return reader.parquet(path)
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow an input table as files are added to it."""
+    return stream_parquet(configure(spark), f"{data_dir}/{name}.parquet", schemas.INPUTS[name], files_per_batch)

@@ -4,49 +4,81 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollcall.functions.labels import ABSENT, CHOICES, YES, is_cast
 from rollcall.models.evaluation import Evaluation, accuracy, is_held_out
+from rollcall.operators import tiles
 from rollcall.operators.lines import electronic_only
-from rollcall.operators.packing import count_packed, pack
-from rollcall.operators.tiles import CODES, DEFAULT_TILE, TileSize, choice_code, unpack_tile, with_tiles
-from rollcall.schemas import BALLOT_KEY, BIGINT, STRING, VOTING_KEY, struct_of
-from rollcall.sources.scratch import materialize
+from rollcall.operators.packing import block_of, count_packed, pack
+from rollcall.operators.similarity import pair_counts
+from rollcall.operators.tiles import CODES, DEFAULT_TILE, TileSize
+from rollcall.schemas import BALLOT_KEY, BIGINT, STRING, VOTING_KEY, per_voting
+from rollcall.sources.scratch import Stage, materialize, staging
 
 # A colleague's weight is their rate of agreement to this power: at 90 percent, six times that at 80.
 _SHARPNESS = 16
+# Weights are whole multiples of one over this, so their sums are exact in whatever order they are added.
+_FULL_WEIGHT = 2**36
+_STRANGER_WEIGHT = _FULL_WEIGHT * 0.5**_SHARPNESS
 
+_TILE = ["term", "slice", "asking_panel", "voting_panel"]
+_SUPPORT = per_voting(actual=STRING, mp_id=BIGINT, **dict.fromkeys(CHOICES, BIGINT))
 
-def _weighted_majority(matrix: np.ndarray) -> np.ndarray:
-    """For every voting and member, the position in ``CHOICES`` of the choice with the most weight."""
-    chosen = [(matrix == code).astype(np.float32) for code in CODES.values()]
-    voted = sum(chosen)
-    agreement = (sum(side.T @ side for side in chosen) + 1) / (voted.T @ voted + 2)
-    weights = agreement.astype(np.float64) ** _SHARPNESS
-    return np.argmax([side @ weights for side in chosen], axis=0)
 
+def _leading_choice(standings: dict[str, Column]) -> Column:
+    """The choice with the highest standing; on a tie, the first of them."""
+    return F.greatest(*(F.struct(standings[label], F.lit(-code), F.lit(label)) for label, code in CODES.items()))["col3"]
 
-def impute_choices(known: DataFrame, wanted: DataFrame, size: TileSize = DEFAULT_TILE) -> DataFrame:
-    """Unpack the ``wanted`` ballots and add the ``predicted`` choice, learned from the ``known`` choices only.
 
-    Each tile is a model of its own. A member about whom it knows nothing gets the voting's
-    majority, and a voting about which it knows nothing gets YES.
-    """
-    carried = wanted.drop("id_block", "id_bits").schema
+def _colleague_weights(known: DataFrame, grids: DataFrame, size: TileSize) -> DataFrame:
+    """For each member and ``voting_panel``, the weights of their ``colleagues``, learned from the whole term."""
+    pairs = pair_counts(known, size=size).where(F.col("mp_a") < F.col("mp_b"))
+    weight = F.rint(((F.col("n_same") + 1) / (F.col("n_shared") + 2)) ** _SHARPNESS * _FULL_WEIGHT).alias("weight")
+    ends = F.explode(F.create_map("mp_a", "mp_b", "mp_b", "mp_a")).alias("mp_id", "colleague")
+    panels = {"asking_panel": tiles.panel_of(block_of("mp_id")), "voting_panel": tiles.panel_of(block_of("colleague"))}
+    directed = tiles.with_grid(pairs.select("term", ends, weight), grids, ["term"]).withColumns(panels)
+    members = directed.groupBy("term", "mp_id", "n_slices", *panels)
+    return members.agg(F.collect_list(F.struct("colleague", "weight")).alias("colleagues"))
+
+
+def _support(tile: pa.Table, weights: pa.Table) -> pa.Table:
+    """For each wanted ballot of a tile, the summed weight of the tile's colleagues behind each choice."""
+    if not len(tile):
+        return to_arrow_schema(_SUPPORT).empty_table()
+    ballots = tiles.unpack_tile(tile)
+    members, choices, asked = ballots.member_ids, ballots.matrix(), ballots.code == 0
+    lists = weights["colleagues"].combine_chunks()
+    member = weights["mp_id"].to_numpy()[lists.value_parent_indices().to_numpy()]
+    colleague, weight = (field.to_numpy() for field in lists.flatten().flatten())
+    present = np.isin(member, members) & np.isin(colleague, members)
+    matrix = np.full((len(members), len(members)), _STRANGER_WEIGHT)
+    matrix[np.searchsorted(members, colleague[present]), np.searchsorted(members, member[present])] = weight[present]
 
-    def predict(tile: pa.Table) -> pa.Table:
-        ballots = unpack_tile(tile)
-        asked = ballots.code == 0
-        best = _weighted_majority(ballots.matrix())[ballots.voting[asked], ballots.member[asked]]
-        answers = tile.select(carried.names).take(ballots.row[asked])
-        answers = answers.append_column("mp_id", pa.array(ballots.member_ids[ballots.member[asked]]))
-        return answers.append_column("predicted", pa.array(CHOICES).take(best))
+    answers = tile.select([*VOTING_KEY, "actual"]).take(ballots.row[asked])
+    answers = answers.append_column("mp_id", pa.array(members[ballots.member[asked]]))
+    for label, code in CODES.items():
+        support = ((choices == code) @ matrix)[ballots.voting[asked], ballots.member[asked]]
+        answers = answers.append_column(label, pa.array(support.astype(np.int64)))
+    return answers
 
-    examples = known.select(*VOTING_KEY, "id_block", "id_bits", choice_code(F.col("vote")).alias("code"))
-    rows = examples.unionByName(wanted.withColumn("code", F.lit(0)), allowMissingColumns=True)
-    tiles = with_tiles(rows, ["term"], size, sized_by=known).groupBy("term", "slice", "panel")
-    return tiles.applyInArrow(predict, StructType([*carried, *struct_of(mp_id=BIGINT, predicted=STRING)]))
+
+def impute_choices(known: DataFrame, wanted: DataFrame, size: TileSize, stage: Stage) -> DataFrame:
+    """Unpack the ``wanted`` ballots and add the ``predicted`` choice, learned from the ``known`` choices only.
+
+    A member about whom nothing is known gets the voting's majority, and a voting about which nothing
+    is known gets YES. Tiles only split the sums: every panel of members hears every panel of colleagues.
+    """
+    grids = stage(tiles.tile_grids(known.unionByName(wanted, allowMissingColumns=True), ["term"], size))
+    examples = tiles.with_tiles(known, grids, ["term"]).withColumn("code", tiles.choice_code(F.col("vote")))
+    examples = examples.withColumnRenamed("panel", "voting_panel").withColumn("asking_panel", tiles.each_of("n_panels"))
+    asked = tiles.with_tiles(wanted, grids, ["term"]).withColumn("code", F.lit(0))
+    asked = asked.withColumnRenamed("panel", "asking_panel").withColumn("voting_panel", tiles.each_of("n_panels"))
+    ballots = examples.unionByName(asked, allowMissingColumns=True).drop("vote", "n_panels", "n_slices")
+    weights = stage(_colleague_weights(known, grids, size)).withColumn("slice", tiles.each_of("n_slices"))
+    support = ballots.groupBy(_TILE).cogroup(weights.groupBy(_TILE)).applyInArrow(_support, _SUPPORT)
+    predicted = _leading_choice({label: F.sum(label) for label in CHOICES})
+    return support.groupBy(*BALLOT_KEY, "actual").agg(predicted.alias("predicted"))
 
 
 def predict_ballots(ballots: DataFrame, voting_meta: DataFrame, size: TileSize = DEFAULT_TILE) -> Evaluation:
@@ -58,12 +90,13 @@ def predict_ballots(ballots: DataFrame, voting_meta: DataFrame, size: TileSize =
     is_wanted = (vote == ABSENT) | is_held_out(10, "sitting", "vote_id", "mp_id")
     marked = ballots.where(is_cast(vote) | (vote == ABSENT)).select(*BALLOT_KEY, vote, is_wanted.alias("is_wanted"))
     packed = materialize(electronic_only(pack(marked), voting_meta))
-    known = packed.where(~F.col("is_wanted"))
+    known = packed.where(~F.col("is_wanted")).drop("is_wanted")
     wanted = packed.where("is_wanted").withColumn("actual", F.nullif(vote, F.lit(ABSENT))).drop("vote", "is_wanted")
-    predictions = materialize(impute_choices(known, wanted, size).select(*BALLOT_KEY, "actual", "predicted"))
+    with staging(ballots.sparkSession) as stage:
+        predictions = materialize(impute_choices(known, wanted, size, stage))
 
-    standings = [F.struct(count_packed(vote == label), F.lit(-code), F.lit(label)) for label, code in CODES.items()]
-    majorities = known.groupBy(VOTING_KEY).agg(F.greatest(*standings)["col3"].alias("majority"))
+    majority = _leading_choice({label: count_packed(vote == label) for label in CHOICES})
+    majorities = known.groupBy(VOTING_KEY).agg(majority.alias("majority"))
     baseline = F.coalesce("majority", F.lit(YES))
     metrics = accuracy(predictions.join(majorities, VOTING_KEY, "left"), "actual", "predicted", baseline)
     return Evaluation(predictions, metrics)

@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PROBABILITY_DIGITS = 4
+from rollcall.operators.skew import with_running_total
 
 
 class Evaluation(NamedTuple):
@@ -30,16 +30,13 @@ def accuracy(rows: DataFrame, actual: str, predicted: str, baseline: Column) ->
 
 
 def area_under_roc(rows: DataFrame, label: str) -> DataFrame:
-    """The chance that a true row has a higher ``probability`` than a false one; null without both.
-
-    Probabilities that agree to four decimals tie, so at most 10,001 levels are sorted.
-    """
-    levels = rows.groupBy(F.round("probability", _PROBABILITY_DIGITS).alias("level")).agg(
+    """The exact chance that a true row has a higher ``probability`` than a false one; null without both."""
+    levels = rows.groupBy("probability").agg(
         F.count_if(label).cast("double").alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
-    wins, pairs = F.sum(F.col("positives") * F.col("beaten")), F.sum("positives") * F.sum("negatives")
-    return levels.withColumn("beaten", beaten).agg(
+    beaten = F.col("running_total") - F.col("negatives") / 2
+    wins, pairs = F.sum(F.col("positives") * beaten), F.sum("positives") * F.sum("negatives")
+    return with_running_total(levels, [], ["probability"], "negatives").agg(
         F.zeroifnull(F.sum("positives") + F.sum("negatives")).cast("bigint").alias("n_held_out"),
         F.try_divide(wins, pairs).alias("area_under_roc"),
     )

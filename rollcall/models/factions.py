@@ -1,105 +1,84 @@
 """Split each club in two by k-means on its members' voting vectors, working from their dot products."""
 
+from collections.abc import Generator
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.models import positions
+from rollcall.models.products import MAX_CELLS_IN_TASK, solve_groups
 from rollcall.operators.packing import repack, split_by_members, unpack
-from rollcall.operators.skew import join_summary, solve_by_size
-from rollcall.operators.tiles import group_result
-from rollcall.schemas import BIGINT, DOUBLE, INT, MEMBER_KEY, STRING, struct_of
-from rollcall.sources.scratch import materialize
+from rollcall.operators.skew import join_summary
+from rollcall.schemas import DOUBLE, INT, MEMBER_KEY, struct_of
+from rollcall.sources.scratch import staging
 
 _CLUB = ["term", "club"]
-_MEMBER = [*_CLUB, "mp_id"]
-_FACTIONS = struct_of(term=BIGINT, club=STRING, mp_id=BIGINT, faction=INT, distance=DOUBLE)
+_FACTIONS = struct_of(faction=INT, distance=DOUBLE)
 
-# The search starts once from each of this many principal axes.
+# The search starts once from each of this many principal axes, which need not be precise for that.
 _STARTS = 3
+_START_TOLERANCE = 1e-3
 # Smaller gains are taken for rounding errors.
 _MIN_GAIN = 1e-9
 
 
-def _improve(matrix: np.ndarray, inside: np.ndarray) -> tuple[float, np.ndarray]:
-    """Move one member at a time across the split while that explains more variance (Hartigan's method)."""
-    n = len(matrix)
-
-    def explained(squared_sum: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return np.where(size % n == 0, 0.0, squared_sum * n / np.maximum(size * (n - size), 1))
-
-    while True:
-        pull, step = matrix @ inside, np.where(inside, -1, 1)
-        now = explained(pull @ inside, inside.sum())
-        after_move = explained(pull @ inside + 2 * step * pull + matrix.diagonal(), inside.sum() + step)
-        if after_move.max() <= now * (1 + _MIN_GAIN):
-            return float(now), inside
-        inside[after_move.argmax()] ^= True
-
-
-def _split_club(rows: pa.Table) -> pa.Table:
-    members, _, matrix = positions.centred_products(rows)
-    variances, directions = np.linalg.eigh(matrix)
-    axes = (directions * variances).T[-_STARTS:]
-    _, inside = max((_improve(matrix, axis > 0) for axis in axes), key=lambda result: result[0])
-    together = inside[:, None] == inside
-    to_mean = (matrix * together).sum(axis=1) / together.sum(axis=1)
-    distance = matrix.diagonal() - 2 * to_mean + together @ to_mean / together.sum(axis=1)
-    faction = (inside != inside[0]).astype(np.int32)
-    return group_result(rows, _CLUB, mp_id=members, faction=faction, distance=distance)
-
+def _distances(inside: np.ndarray, pull: np.ndarray, row_sums: np.ndarray, squared_lengths: np.ndarray) -> np.ndarray:
+    """Each member's squared distance to the mean of their own side, and to that of the other.
 
-def _split_in_task(products: DataFrame) -> DataFrame:
-    return products.groupBy(_CLUB).applyInArrow(_split_club, _FACTIONS)
-
-
-def _distances(products: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Each assigned member's ``distance`` to the mean of each ``side`` that has members."""
-    side = [*_CLUB, "side"]
-    sides = assigned.withColumnRenamed("faction", "side")
-    with_sides = positions.both_ways(products, _CLUB).join(sides.withColumnRenamed("mp_id", "other"), [*_CLUB, "other"])
-    pulls = materialize(with_sides.groupBy(*_MEMBER, "side").agg(F.sum("product").alias("pull")))
-    means = (
-        sides.join(pulls, [*_MEMBER, "side"])
-        .groupBy(side)
-        .agg(F.count("*").alias("size"), (F.avg("pull") / F.count("*")).alias("mean_length"))
-    )
-    members = assigned.join(positions.squared_lengths(products, _CLUB, "length"), _MEMBER)
-    distance = F.col("length") - 2 * F.zeroifnull("pull") / F.col("size") + F.col("mean_length")
-    return join_summary(members, means, _CLUB).join(pulls, [*_MEMBER, "side"], "left").withColumn("distance", distance)
-
-
-def _split_by_joins(products: DataFrame) -> DataFrame:
-    """Lloyd's method, started from the two ends of the leading axis."""
-    axis = positions.axis_by_joins(products, _CLUB)
-    assigned = materialize(axis.select(*_MEMBER, (F.col("position") > 0).alias("faction")))
-    is_own = F.col("side") == F.col("faction")
-    nearest = F.min_by("side", F.col("distance") - is_own.cast("int") * F.col("length") * _MIN_GAIN)
-    while True:
-        distances = _distances(products, assigned).groupBy(*_MEMBER, "faction")
-        own_distance = F.max(F.when(is_own, F.col("distance")))
-        judged = materialize(distances.agg(nearest.alias("nearest"), own_distance.alias("distance")))
-        if judged.where(F.col("nearest") != F.col("faction")).isEmpty():
-            break
-        assigned = judged.select(*_MEMBER, F.col("nearest").alias("faction"))
-    firsts = judged.groupBy(_CLUB).agg(F.min_by("faction", "mp_id").alias("first_faction"))
-    faction = (F.col("faction") != F.col("first_faction")).cast("int")
-    return join_summary(judged, firsts, _CLUB).withColumn("faction", faction).select(_FACTIONS.names)
+    ``pull`` is a member's summed product with those ``inside``, and ``row_sums`` that with everybody.
+    """
+    to_side = [
+        squared_lengths - 2 * total / side.sum() + total[side].sum() / side.sum() ** 2
+        for side, total in ((inside, pull), (~inside, row_sums - pull))
+    ]
+    return np.where(inside, to_side, to_side[::-1])
+
+
+def _improvements(inside: np.ndarray, distances: np.ndarray, squared_lengths: np.ndarray) -> list[np.ndarray]:
+    """The splits after moving the 1, 2, 4, ... members who gain most by changing sides (Hartigan's criterion)."""
+    own_size = np.where(inside, inside.sum(), (~inside).sum())
+    other_size = len(inside) - own_size
+    gains = distances[0] * own_size / (own_size - 1).clip(min=1) - distances[1] * other_size / (other_size + 1)
+    movers = np.flatnonzero(gains > _MIN_GAIN * squared_lengths)
+    place = np.full(len(inside), np.inf)
+    place[movers[np.argsort(-gains[movers], kind="stable")]] = np.arange(len(movers))
+    return [inside ^ (place < 2**power) for power in range(len(movers).bit_length())]
+
+
+def _two_means(squared_lengths: np.ndarray) -> Generator[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """From each start, keep taking the best improvement until nobody gains by moving; then pick the best end."""
+    n = len(squared_lengths)
+    axes = yield from positions.principal_axes(squared_lengths, _STARTS, _START_TOLERANCE)
+    trials = list(enumerate(axes.directions.T > 0))
+    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    while trials := [(start, inside) for start, inside in trials if 0 < inside.sum() < n]:
+        row_sums, *pulls = (yield np.column_stack([np.ones(n, np.int64), *(inside for _, inside in trials)])).T
+        improved = set()
+        for (start, inside), pull in zip(trials, pulls):
+            distances = _distances(inside, pull, row_sums, squared_lengths)
+            if start not in best or distances[0].sum() < best[start][1][0].sum():
+                best[start] = inside, distances
+                improved.add(start)
+        trials = [(start, split) for start in sorted(improved) for split in _improvements(*best[start], squared_lengths)]
+    unsplit = np.zeros(n, bool), np.zeros((2, n))
+    inside, distances = min(best.values(), key=lambda split: split[1][0].sum(), default=unsplit)
+    return {"faction": (inside != inside[0]).astype(np.int32), "distance": distances[0].clip(min=0)}
 
 
 def club_factions(
-    choices: DataFrame, mps: DataFrame, min_size: int = 6, max_members_in_task: int = positions.MAX_MEMBERS_IN_TASK
+    choices: DataFrame, mps: DataFrame, min_size: int = 6, max_cells_in_task: int = MAX_CELLS_IN_TASK
 ) -> DataFrame:
     """Put the voting members of each sizeable roster club into faction 0 or 1.
 
     ``distance`` is the squared distance to the faction's mean vector. The smallest ``mp_id`` is in faction 0.
+    ``max_cells_in_task`` only decides how the work is split.
     """
-    choices = materialize(positions.yes_or_no(choices))
-    voters = unpack(repack(choices, "term")).join(mps.select(_MEMBER).dropna().distinct(), MEMBER_KEY)
-    sizeable = voters.groupBy(_CLUB).count().where(F.col("count") >= min_size)
-    club_choices = split_by_members(choices, join_summary(voters, sizeable, _CLUB, "left_semi"))
-    products = positions.dot_products(materialize(club_choices), _CLUB)
-    fits_in_task = positions.count_members() <= max_members_in_task
-    factions = solve_by_size(products, _CLUB, fits_in_task, _split_in_task, _split_by_joins)
-    return factions.select(*MEMBER_KEY, "club", "faction", F.greatest("distance", F.lit(0.0)).alias("distance"))
+    with staging(choices.sparkSession) as stage:
+        choices = stage(positions.yes_or_no(choices))
+        voters = unpack(repack(choices, "term")).join(mps.select(*_CLUB, "mp_id").dropna().distinct(), MEMBER_KEY)
+        sizeable = voters.groupBy(_CLUB).count().where(F.col("count") >= min_size)
+        club_choices = split_by_members(choices, join_summary(voters, sizeable, _CLUB, "left_semi"))
+        products = positions.dot_products(stage(club_choices), _CLUB)
+        factions = solve_groups(products, _CLUB, _two_means, _FACTIONS, max_cells_in_task)
+    return factions.select(*MEMBER_KEY, "club", "faction", "distance")

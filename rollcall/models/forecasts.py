@@ -24,6 +24,8 @@ _MOTION_SETTINGS = ("kind", "majority_type", "sitting_day")
 _HASHED_FEATURES = 2**15
 # The weight of the ridge penalty against the summed loss, so that it fades as the data grows.
 _PENALTY = 10.0
+# A fit ends when its loss stops falling, and not after some number of rounds.
+_UNTIL_CONVERGED = {"tol": 1e-5, "maxIter": 2**31 - 1}
 
 
 def _fit_and_evaluate(examples: DataFrame, key: list[str], label: str) -> Evaluation:
@@ -32,7 +34,7 @@ def _fit_and_evaluate(examples: DataFrame, key: list[str], label: str) -> Evalua
     training = examples.where(~F.col("held_out")).select("features", F.col(label).cast("double").alias("label"))
     held_out = examples.where("held_out")
     if n_examples := training.count():
-        regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, **_UNTIL_CONVERGED)
         scored = regression.fit(training).transform(held_out)
         # Rounding hides the order in which tasks finished, so that a rerun gives the same numbers.
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)

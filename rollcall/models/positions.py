@@ -5,30 +5,27 @@ these vectors is their dot products, which one pass over the ballots gives, so t
 does not depend on the number of votings.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Generator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollcall.functions.labels import NO, YES
+from rollcall.models.products import MAX_CELLS_IN_TASK, solve_groups
 from rollcall.operators.similarity import pair_counts
-from rollcall.operators.skew import join_summary, solve_by_size
-from rollcall.operators.tiles import group_result
 from rollcall.schemas import BIGINT, DOUBLE, struct_of
-from rollcall.sources.scratch import materialize
 
-# The products of this many members take 32 MB.
-MAX_MEMBERS_IN_TASK = 2000
+_POSITIONS = struct_of(n_yes_no=BIGINT, position=DOUBLE, explained_share=DOUBLE)
 
 # Positions are rounded so that entries which are equal in theory also tie in practice.
 _DIGITS = 12
-# Power iteration ends when no axis moves by more than this squared distance.
-_SETTLED = 1e-8
-_MAX_ITERATIONS = 2000
+# An axis has settled when its residual is this share of the largest variance.
+_TOLERANCE = 1e-11
+# How many directions a round adds, and how finely their unit vectors are turned into integers.
+_BLOCK = 16
+_GRID = 2**20
 
 
 def yes_or_no(choices: DataFrame) -> DataFrame:
@@ -42,98 +39,58 @@ def dot_products(choices: DataFrame, group: Sequence[str]) -> DataFrame:
     return pairs.select(*group, "mp_a", "mp_b", (F.col("n_same") - F.col("n_opposed")).alias("product"))
 
 
-def count_members() -> Column:
-    """The aggregate that counts the members among dot products."""
-    return F.count_if(F.col("mp_a") == F.col("mp_b"))
-
-
-def squared_lengths(products: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """Each member's product with themselves, which is their number of YES and NO ballots."""
-    return products.where(F.col("mp_a") == F.col("mp_b")).select(*group, "mp_a", "product").toDF(*group, "mp_id", name)
-
-
-def both_ways(products: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The full symmetric matrix, as the ``product`` of each ``mp_id`` with each ``other``."""
-    mp_id = F.explode(F.array_distinct(F.array("mp_a", "mp_b")))
-    other = F.when(F.col("mp_id") == F.col("mp_a"), F.col("mp_b")).otherwise(F.col("mp_a"))
-    return products.withColumn("mp_id", mp_id).select(*group, "mp_id", other.alias("other"), "product")
-
-
-def centred_products(products: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A group's sorted members, their squared lengths, and their products after subtracting the mean vector."""
-    one, other, values = (products[name].to_numpy() for name in ("mp_a", "mp_b", "product"))
-    members = np.unique(one)
-    i, j = np.searchsorted(members, one), np.searchsorted(members, other)
-    matrix = np.zeros((len(members), len(members)), np.int64)
-    matrix[i, j] = matrix[j, i] = values
-    means = matrix.mean(axis=0)
-    return members, matrix.diagonal().copy(), matrix - means - means[:, None] + means.mean()
-
-
-def _axis_in_task(products: DataFrame, group: Sequence[str]) -> DataFrame:
-    def solve(rows: pa.Table) -> pa.Table:
-        members, n_yes_no, matrix = centred_products(rows)
-        position, share = np.zeros(len(members)), np.zeros(len(members))
-        if matrix.any():
-            values, vectors = np.linalg.eigh(matrix)
-            position = vectors[:, -1].round(_DIGITS)
-            position *= np.sign(position[np.abs(position).argmax()])
-            share += min(values[-1] / matrix.trace(), 1.0)
-        return group_result(rows, group, mp_id=members, n_yes_no=n_yes_no, position=position, explained_share=share)
-
-    columns = struct_of(mp_id=BIGINT, n_yes_no=BIGINT, position=DOUBLE, explained_share=DOUBLE)
-    return products.groupBy(*group).applyInArrow(solve, StructType([*products.select(*group).schema, *columns]))
-
-
-def _centred_unit(vector: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group's ``entry`` values shifted to mean 0 and scaled to a ``position`` of length 1, with their ``norm``."""
-    vector = materialize(vector)
-    moments = vector.groupBy(*group).agg(
-        F.avg("entry").alias("mean"), F.sqrt(F.var_pop("entry") * F.count("*")).alias("norm")
-    )
-    position = F.zeroifnull(F.try_divide(F.col("entry") - F.col("mean"), "norm"))
-    return join_summary(vector, moments, group).select(*group, "mp_id", position.alias("position"), "norm")
-
-
-def _power_iteration(matrix: DataFrame, start: DataFrame, group: Sequence[str]) -> DataFrame:
-    key = [*group, "mp_id"]
-    movement = F.sum((F.col("position") - F.col("previous")) ** 2).alias("movement")
-    axis = _centred_unit(start, group)
-    for _ in range(_MAX_ITERATIONS):
-        weighted = matrix.join(axis.withColumnRenamed("mp_id", "other"), [*group, "other"])
-        image = weighted.groupBy(key).agg(F.sum(F.col("product") * F.col("position")).alias("entry"))
-        previous, axis = axis.select(*key, F.col("position").alias("previous")), _centred_unit(image, group)
-        if axis.join(previous, key).groupBy(*group).agg(movement).where(F.col("movement") > _SETTLED).isEmpty():
-            return axis
-    raise RuntimeError(f"the leading axis did not settle in {_MAX_ITERATIONS} iterations")
-
-
-def axis_by_joins(products: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The leading axis by power iteration, for groups whose matrix is too large for a task."""
-    matrix = both_ways(products, group)
-    own_product = F.when(F.col("mp_id") == F.col("other"), F.col("product"))
-    spread = F.sum(own_product) - F.sum("product") / F.count(own_product)
-    spreads = matrix.groupBy(*group).agg(spread.alias("spread"))
-    members = materialize(join_summary(squared_lengths(products, group, "n_yes_no"), spreads, group))
-    # A group without any spread starts at zero and stays there; otherwise it would chase rounding errors.
-    start = members.withColumn("entry", F.signum("spread") * F.xxhash64("mp_id") / 2.0**63)
-    axis = _power_iteration(matrix, start, group).withColumn("position", F.round("position", _DIGITS))
-    extreme = F.min_by("position", F.struct(-F.abs("position"), "mp_id"))
-    signs = axis.groupBy(*group).agg(F.signum(extreme).alias("sign"))
-    return join_summary(members.join(axis, [*group, "mp_id"]), signs, group).select(
-        *group,
-        "mp_id",
-        "n_yes_no",
-        (F.col("position") * F.col("sign")).alias("position"),
-        F.zeroifnull(F.try_divide("norm", "spread")).alias("explained_share"),
-    )
-
-
-def ideal_points(choices: DataFrame, max_members_in_task: int = MAX_MEMBERS_IN_TASK) -> DataFrame:
+class Axes(NamedTuple):
+    """Principal axes as columns, the largest first; the sum of squares along each; and that in all directions."""
+
+    directions: np.ndarray
+    variances: np.ndarray
+    spread: float
+
+
+def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Integer vectors that span what the candidates add to the constant vector and the orthonormal ``basis``."""
+    candidates = candidates / np.linalg.norm(candidates, axis=0).clip(min=np.finfo(float).tiny)
+    candidates -= candidates.mean(axis=0) + basis @ (basis.T @ candidates)
+    directions, lengths, _ = np.linalg.svd(candidates, full_matrices=False)
+    return np.rint(directions[:, lengths > 1e-6] * _GRID).astype(np.int64, order="C")
+
+
+def principal_axes(squared_lengths: np.ndarray, k: int, tolerance: float) -> Generator[np.ndarray, np.ndarray, Axes]:
+    """The ``k`` leading axes of the centred vectors, as a step of a method in :mod:`rollcall.models.products`.
+
+    This is a block Krylov iteration: the best axes within the directions seen so far are computed exactly,
+    and their residuals are the next directions. It ends at the latest when it has seen all directions.
+    """
+    n = len(squared_lengths)
+    basis = images = np.zeros((n, 0))
+    block = _new_directions(np.random.default_rng(0).normal(size=(n, _BLOCK)), basis)
+    first = yield np.column_stack([np.ones(n, np.int64), block])
+    spread, products = (n * int(squared_lengths.sum()) - int(first[:, 0].sum())) / n, first[:, 1:]
+    if spread == 0:
+        return Axes(np.zeros((n, 1)), np.zeros(1), 0.0)
+    while True:
+        basis, triangle = np.linalg.qr(np.hstack([basis, (block - block.mean(axis=0)) / _GRID]))
+        images = np.hstack([images, (products - products.mean(axis=0)) / _GRID]) @ np.linalg.inv(triangle)
+        variances, mixtures = (part[..., ::-1][..., :_BLOCK] for part in np.linalg.eigh(basis.T @ images))
+        residuals = images @ mixtures - basis @ mixtures * variances
+        block = _new_directions(residuals, basis)
+        if not block.size or np.linalg.norm(residuals[:, :k], axis=0).max() <= tolerance * variances[0]:
+            return Axes(basis @ mixtures[:, :k], variances[:k], spread)
+        products = yield block
+
+
+def _leading_axis(n_yes_no: np.ndarray) -> Generator[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    axes = yield from principal_axes(n_yes_no, 1, _TOLERANCE)
+    position = axes.directions[:, 0].round(_DIGITS)
+    position *= np.sign(position[np.abs(position).argmax()])
+    share = min(axes.variances[0] / axes.spread, 1.0) if axes.spread else 0.0
+    return {"n_yes_no": n_yes_no, "position": position, "explained_share": np.full(len(position), share)}
+
+
+def ideal_points(choices: DataFrame, max_cells_in_task: int = MAX_CELLS_IN_TASK) -> DataFrame:
     """Each member's entry in the first principal component of their term, and the variance that it explains.
 
     A term's positions have length 1, and its most extreme member is on the positive side.
+    ``max_cells_in_task`` only decides how the work is split.
     """
-    group = ["term"]
-    in_task, by_joins = partial(_axis_in_task, group=group), partial(axis_by_joins, group=group)
-    return solve_by_size(dot_products(choices, group), group, count_members() <= max_members_in_task, in_task, by_joins)
+    return solve_groups(dot_products(choices, ["term"]), ["term"], _leading_axis, _POSITIONS, max_cells_in_task)

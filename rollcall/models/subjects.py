@@ -1,104 +1,89 @@
-"""Policy subjects, discovered as groups of words that occur in the same votings.
+"""Policy subjects, discovered as groups of words that occur near each other.
 
-Executors count how often each two words of a fixed-size vocabulary occur together. The leading
-eigenvectors of those counts separate the subjects, and the gap after them tells how many there are.
-Unlike sampling methods, this needs one pass over the texts and always gives the same answer.
+Words are linked by how many different texts have them close together. Every word starts as a group of its
+own. In each round a group finds the other group that it is linked with most significantly beyond chance,
+and joins it if that one is larger. The groups that remain when none moves are the subjects. Everything
+stays in DataFrames, and neither the words nor the subjects are limited in number.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.measures import pct
 from rollcall.functions.text import words
 from rollcall.operators.cohesion import voting_clubs
-from rollcall.operators.skew import first_per_group
-from rollcall.schemas import BIGINT, DOUBLE, INT, STRING, VOTING_KEY, struct_of
-from rollcall.sources.scratch import materialize
+from rollcall.operators.graphs import find_roots
+from rollcall.operators.skew import broadcast_if_small, first_per_group, join_summary
+from rollcall.schemas import VOTING_KEY
+from rollcall.sources.scratch import Stage, materialize, staging, successive
 
-_LEXICON = struct_of(word=STRING, subject_id=INT, weight=DOUBLE, salience=DOUBLE)
-_KMEANS_ITERATIONS = 20
-_TEXTS_PER_PRODUCT = 2048
+# Two words are close if they are at most this far apart among a text's distinct words.
+_REACH = 4
 
 
 def voting_words(voting_meta: DataFrame) -> DataFrame:
-    """The distinct ``words`` of each voting's whole title and description."""
+    """The distinct ``words`` of each voting's whole title and description, in the order they first occur."""
     return voting_meta.select(*VOTING_KEY, F.array_distinct(words("title", "description")).alias("words")).distinct()
 
 
-def _vocabulary(texts: DataFrame, size: int, max_share: float) -> list[str]:
-    """The most widespread words, leaving out boilerplate that more than ``max_share`` of the texts contain."""
-    spread = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, max_share * texts.count()))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(size).collect()]
-
-
-def _cooccurrence(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two words share a text. Every word has one vote per text, so long texts don't dominate."""
-    size = len(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            for start in range(0, len(batch), _TEXTS_PER_PRODUCT):
-                lists = batch["words"].slice(start, _TEXTS_PER_PRODUCT)
-                column = pc.index_in(lists.flatten(), pa.array(vocabulary)).fill_null(size).to_numpy()
-                present = np.zeros((len(lists), size + 1))
-                present[pc.list_parent_indices(lists).to_numpy(), column] = 1
-                known = present[:, :size]
-                total += known.T @ (known / np.maximum(known.sum(axis=1, keepdims=True) - 1, 1))
-        np.fill_diagonal(total, 0)
-        cells = np.flatnonzero(np.triu(total))
-        yield pa.record_batch({"cell": cells, "weight": total.flat[cells]})
-
-    # Every task sends a whole matrix, so there should be no more tasks than cores.
-    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
-    partial_counts = texts.select("words").coalesce(n_tasks).mapInArrow(count, struct_of(cell=BIGINT, weight=DOUBLE))
-    counts = partial_counts.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
-    matrix = np.zeros((size, size))
-    matrix.flat[counts["cell"].to_numpy()] = counts["weight"].to_numpy()
-    return matrix + matrix.T
-
-
-def _directions(points: np.ndarray, k: int) -> np.ndarray:
-    """Spherical k-means, started from long points that lie far apart."""
-    lengths = np.linalg.norm(points, axis=1)
-    centres = points[[lengths.argmax()]] / lengths.max()
-    while len(centres) < k:
-        farthest = (lengths - (points @ centres.T).max(axis=1)).argmax()
-        centres = np.vstack([centres, points[farthest] / lengths[farthest]])
-    for _ in range(_KMEANS_ITERATIONS):
-        sums = np.eye(k)[(points @ centres.T).argmax(axis=1)].T @ points + 1e-12 * centres
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
-
-
-def learn_lexicon(
-    texts: DataFrame, max_subjects: int = 40, vocabulary_size: int = 2000, max_share: float = 0.2
-) -> DataFrame:
-    """Give each vocabulary ``word`` a ``subject_id``, numbered from 1.
-
-    ``weight`` says how strongly a word points to its subject, and ``salience`` also favours frequent words.
+def _word_links(texts: DataFrame, max_share: float, stage: Stage) -> DataFrame:
+    """How many different texts have words ``a`` and ``b`` close together, in both directions.
+
+    Words of a single text say nothing, and neither does boilerplate that more than ``max_share`` of all contain.
+    """
+    spread = texts.select(F.explode("words").alias("a")).groupBy("a").count()
+    telling = broadcast_if_small(stage(spread.where(F.col("count").between(2, max_share * texts.count())).select("a")))
+    placed = texts.select("words").distinct().select("words", F.posexplode("words").alias("place", "a"))
+    following = F.explode(F.slice("words", F.col("place") + 2, _REACH)).alias("b")
+    pairs = placed.select("a", following).groupBy("a", "b").count()
+    pairs = pairs.join(telling, "a", "left_semi").join(telling.toDF("b"), "b", "left_semi")
+    both_ways = pairs.select(F.explode(F.create_map("a", "b", "b", "a")).alias("a", "b"), "count")
+    return stage(both_ways.groupBy("a", "b").agg(F.sum("count").alias("n_links")))
+
+
+def _sizes(links: DataFrame) -> DataFrame:
+    return links.groupBy("a").agg(F.sum("n_links").alias("size_a"))
+
+
+def _moves(links: DataFrame, total: int) -> DataFrame:
+    """Every group as a ``node``, with the larger group that it joins as its ``parent``, or null."""
+    sizes = _sizes(links)
+    sized = join_summary(join_summary(links, sizes, ["a"]), sizes.toDF("b", "size_b"), ["b"])
+    t_score = (F.col("n_links") - F.col("size_a").cast("double") * F.col("size_b") / total) / F.sqrt("n_links")
+    is_larger = F.struct("size_b", "b") > F.struct(F.col("size_a").alias("size_b"), F.col("a").alias("b"))
+    offer = F.struct(t_score, "size_b", "b", is_larger.alias("is_larger"))
+    best = F.max(F.when((F.col("a") != F.col("b")) & (t_score > 0), offer))
+    return sized.groupBy(F.col("a").alias("node")).agg(F.when(best["is_larger"], best["b"]).alias("parent"))
+
+
+def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    return rows.join(roots.toDF(column, "root"), column).drop(column).withColumnRenamed("root", column)
+
+
+def _word_groups(links: DataFrame, total: int) -> DataFrame:
+    """Each ``word`` with its ``subject``, which is named after one of its words."""
+    store_links, store_moves, store_groups = (successive(links.sparkSession) for _ in range(3))
+    groups = links.select(F.col("a").alias("word"), F.col("a").alias("subject")).distinct()
+    while not (moves := store_moves(_moves(links, total))).dropna().isEmpty():
+        roots = find_roots(moves).select("node", "root")
+        groups = store_groups(_renamed(groups, "subject", roots))
+        merged = _renamed(_renamed(links, "a", roots), "b", roots)
+        links = store_links(merged.groupBy("a", "b").agg(F.sum("n_links").alias("n_links")))
+    return groups
+
+
+def learn_lexicon(texts: DataFrame, max_share: float = 0.2) -> DataFrame:
+    """A stored table that gives each telling ``word`` a ``subject_id``, a hash of one of the subject's words.
+
+    ``salience`` counts a word's links within its subject, and ``weight`` is their share of all its links.
     """
-    vocabulary = _vocabulary(texts, vocabulary_size, max_share)
-    counts = _cooccurrence(texts, vocabulary) if vocabulary else np.zeros((0, 0))
-    linked = np.flatnonzero(counts.any(axis=0))
-    if len(linked) < 3:
-        return texts.sparkSession.createDataFrame([], _LEXICON)
-    joint = counts[np.ix_(linked, linked)] / counts.sum()
-    scale = np.sqrt(joint.sum(axis=0))
-    values, vectors = np.linalg.eigh(joint / np.outer(scale, scale) - np.outer(scale, scale))
-    # It takes one axis fewer than there are subjects to tell them apart.
-    n_axes = np.diff(values[::-1][:max_subjects].clip(min=0)).argmin() + 1
-    points = vectors[:, -n_axes:]
-    affinity = points @ _directions(points, n_axes + 1).T
-    salience = affinity.max(axis=1)
-    columns = [np.take(vocabulary, linked), affinity.argmax(axis=1) + 1, (salience / scale).round(6), salience.round(9)]
-    return texts.sparkSession.createDataFrame(pa.table(columns, _LEXICON.names), _LEXICON)
+    with staging(texts.sparkSession) as stage:
+        links = _word_links(texts, max_share, stage)
+        groups = _word_groups(links, links.agg(F.sum("n_links")).first()[0] or 1)
+        labelled = links.join(groups.toDF("a", "subject"), "a").join(groups.toDF("b", "other_subject"), "b")
+        within = F.sum(F.when(F.col("subject") == F.col("other_subject"), F.col("n_links")).otherwise(0))
+        by_word = labelled.groupBy(F.col("a").alias("word"), F.xxhash64("subject").alias("subject_id"))
+        return materialize(by_word.agg((within / F.sum("n_links")).alias("weight"), within.alias("salience")))
 
 
 def assign_subjects(texts: DataFrame, lexicon: DataFrame, n_keywords: int = 5) -> DataFrame:
@@ -107,11 +92,10 @@ def assign_subjects(texts: DataFrame, lexicon: DataFrame, n_keywords: int = 5) -
     keywords = leading.groupBy("subject_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], ", ").alias("keywords")
     )
-    # The lexicon is no larger than the vocabulary, so it and the keywords can be broadcast.
-    known_words = texts.select(*VOTING_KEY, F.explode("words").alias("word")).join(F.broadcast(lexicon), "word")
+    known_words = texts.select(*VOTING_KEY, F.explode("words").alias("word")).join(broadcast_if_small(lexicon), "word")
     scores = known_words.groupBy(*VOTING_KEY, "subject_id").agg(F.round(F.sum("weight"), 6).alias("score"))
     subjects = first_per_group(scores, VOTING_KEY, [F.desc("score"), "subject_id"])
-    return subjects.join(F.broadcast(keywords), "subject_id").select(*VOTING_KEY, "subject_id", "keywords")
+    return join_summary(subjects, keywords, ["subject_id"]).select(*VOTING_KEY, "subject_id", "keywords")
 
 
 def discover_subjects(voting_meta: DataFrame) -> DataFrame:

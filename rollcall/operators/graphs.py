@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on DataFrames. Every iteration is written out, which keeps plans short."""
+"""Iterative graph algorithms on DataFrames. Each state is written out in place of the last, which keeps plans short."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from rollcall.operators.skew import join_summary, solve_by_size
 from rollcall.operators.tiles import group_result
 from rollcall.schemas import BIGINT, DOUBLE, struct_of
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import successive
 
 MAX_LINKS_IN_TASK = 2_000_000
 
@@ -35,22 +35,22 @@ def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFra
     """
     group = list(group)
     a, b = F.col("a"), F.col("b")
-    edges = materialize(edges.select(*group, a, b))
+    store_edges, store_leaders, store_labels = (successive(edges.sparkSession) for _ in range(3))
+    edges = store_edges(edges.select(*group, a, b))
     labels = None
     for iteration in count():
         ends = [F.struct(F.xxhash64(end, F.lit(iteration)).alias("priority"), end.alias("leader")) for end in (a, b)]
         offers = edges.select(*group, F.explode(F.array(a, b)).alias("node"), F.least(*ends).alias("offer"))
         leader = F.min_by("offer.leader", "offer.priority").alias("leader")
-        leaders = materialize(offers.groupBy(*group, "node").agg(leader))
+        leaders = store_leaders(offers.groupBy(*group, "node").agg(leader))
         if labels is None:
-            labels = leaders.withColumnRenamed("leader", "label")
+            labels = store_labels(leaders.withColumnRenamed("leader", "label"))
         else:
-            labels = _relabel(labels, "label", leaders, group)
+            labels = store_labels(_relabel(labels, "label", leaders, group))
         contracted = _relabel(_relabel(edges, "a", leaders, group), "b", leaders, group).where(a != b)
-        edges = materialize(contracted.select(*group, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        edges = store_edges(contracted.select(*group, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
         if edges.isEmpty():
             break
-    labels = materialize(labels)
     names = labels.groupBy(*group, "label").agg(F.min("node").alias("component"))
     return join_summary(labels, names, [*group, "label"]).drop("label")
 
@@ -88,12 +88,13 @@ def find_roots(forest: DataFrame) -> DataFrame:
 
     Every iteration replaces a node's ancestor by that ancestor's own, which doubles the distance covered.
     """
-    state = materialize(forest.withColumns({"root": F.coalesce("parent", "node"), "done": F.isnull("parent")}))
+    store = successive(forest.sparkSession)
+    state = store(forest.withColumns({"root": F.coalesce("parent", "node"), "done": F.isnull("parent")}))
     while not state.where(~F.col("done")).isEmpty():
         ancestors = state.select("node", "root", "done").toDF("root", "next_root", "done")
         advanced = state.where(~F.col("done")).drop("done").join(ancestors, "root")
         advanced = advanced.drop("root").withColumnRenamed("next_root", "root")
-        state = materialize(state.where("done").unionByName(advanced))
+        state = store(state.where("done").unionByName(advanced))
     return state.drop("done")
 
 
@@ -117,7 +118,8 @@ def _pagerank_by_joins(links: DataFrame, group: list[str], iterations: int, damp
     key = [*group, "node"]
     nodes = links.groupBy(key).agg(F.count("target").alias("out_degree"))
     sizes = nodes.groupBy(group).agg(F.count("*").alias("n_nodes"))
-    state = materialize(join_summary(nodes, sizes, group).withColumn("rank", 1 / F.col("n_nodes")))
+    store = successive(links.sparkSession)
+    state = store(join_summary(nodes, sizes, group).withColumn("rank", 1 / F.col("n_nodes")))
     for _ in range(iterations):
         sent = links.dropna(subset="target").join(state, key)
         received = sent.groupBy(*group, F.col("target").alias("node")).agg(
@@ -127,7 +129,7 @@ def _pagerank_by_joins(links: DataFrame, group: list[str], iterations: int, damp
         even_share = (1 - damping + damping * F.zeroifnull("stranded")) / F.col("n_nodes")
         gathered = join_summary(state.join(received, key, "left"), stranded, group, "left")
         updated = gathered.withColumn("rank", even_share + damping * F.zeroifnull("received"))
-        state = materialize(updated.drop("received", "stranded"))
+        state = store(updated.drop("received", "stranded"))
     return state.select(*key, "rank")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.graphs import components_by_group, pagerank
-from rollcall.operators.similarity import MIN_SHARED_VOTINGS, distinct_pairs, nearest_neighbours
+from rollcall.operators.packing import repack, unpack
+from rollcall.operators.similarity import MIN_SHARED_VOTINGS, distinct_pairs, nearest_neighbours, pair_counts
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import MEMBER_KEY
 from rollcall.sources.scratch import materialize
@@ -39,11 +40,11 @@ def voting_blocs(
     )
 
 
-def member_centrality(pairs: DataFrame, k: int = 5, min_shared: int = MIN_SHARED_VOTINGS) -> DataFrame:
-    """PageRank on the graph in which every member points to their ``k`` nearest neighbours."""
-    pairs = materialize(pairs)
-    arrows = nearest_neighbours(pairs, k, min_shared).select(*MEMBER_KEY, "neighbour_id")
-    links = materialize(arrows.unionByName(_members(pairs), allowMissingColumns=True).toDF("term", "node", "target"))
+def member_centrality(choices: DataFrame, k: int = 5, min_shared: int = MIN_SHARED_VOTINGS) -> DataFrame:
+    """PageRank on the graph in which every member who made a choice points to their ``k`` nearest neighbours."""
+    arrows = nearest_neighbours(pair_counts(choices), k, min_shared).select(*MEMBER_KEY, "neighbour_id")
+    members = unpack(repack(choices, "term"))
+    links = materialize(arrows.unionByName(members, allowMissingColumns=True).toDF("term", "node", "target"))
     in_degrees = links.groupBy("term", F.col("target").alias("node")).count()
     ranked = pagerank(links, ["term"]).join(in_degrees, ["term", "node"], "left")
     return ranked.select(

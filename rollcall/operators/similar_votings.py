@@ -1,10 +1,16 @@
 """Find, for each voting, another of its term in which the chamber divided in nearly the same way.
 
 A voting's pattern is its set of (member, choice) pairs, and similarity is the Jaccard index of two
-patterns. Tasks compare bounded sets of patterns by matrix product and pass on only each best match.
+patterns. Equal patterns match each other. The distinct ones are looked up by MinHash, first in long bands
+with few candidates and then in shorter ones, each voting only until its match is hard to beat. The longer
+a term, the closer its matches, and the earlier its votings drop out.
+
+Which votings are compared depends on their patterns alone. Pools and tiles only split that work: a task
+compares a bounded set of patterns by matrix product and passes on each best match.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollcall.operators.packing import unpack
+from rollcall.operators.packing import BLOCK_SIZE
 from rollcall.operators.skew import first_per_group, join_summary
 from rollcall.operators.tiles import CODES, choice_code, group_result, set_bits
 from rollcall.schemas import BIGINT, DOUBLE, VOTING_KEY, per_voting
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import materialize, staging
 
 _MATCHES = per_voting(match_sitting=BIGINT, match_vote_id=BIGINT, similarity=DOUBLE)
 
-# The chance that two votings which just reach the threshold meet in some bucket.
+# The chance of finding a match that is worth having.
 _RECALL = 0.97
+# How many minima a band has in each pass.
+_BAND_LENGTHS = (32, 12, 4)
 # Small buckets are pooled to about this share of a tile, which costs less than handling each alone.
 _POOL_SHARE = 1 / 8
 _BITMAPS_PER_PRODUCT = 64
+_BALLOTS_AT_ONCE = 2048
 
 
 def _overlaps(tile: pa.Table, asks: np.ndarray, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,36 +56,55 @@ def _overlaps(tile: pa.Table, asks: np.ndarray, answers: np.ndarray) -> tuple[np
 def _best_in_tile(tile: pa.Table) -> pa.Table:
     tile = tile.sort_by([("sitting", "ascending"), ("vote_id", "ascending")])
     sitting, vote_id = tile["sitting"].to_numpy(), tile["vote_id"].to_numpy()
-    asks, answers = (np.flatnonzero(tile[role].to_numpy()) for role in ("asks", "answers"))
+    asks, answers = np.flatnonzero(tile["asks"].to_numpy()), np.flatnonzero(~tile["asks"].to_numpy())
     if not len(answers):
         return to_arrow_schema(_MATCHES).empty_table()
     sizes, common = _overlaps(tile, asks, answers)
     similarity = common / (sizes[asks, None] + sizes[answers] - common)
+    bucket = tile["bucket"].to_numpy()
+    similarity[bucket[asks, None] != bucket[answers]] = -1
     similarity[(sitting[asks, None] == sitting[answers]) & (vote_id[asks, None] == vote_id[answers])] = -1
     best = answers[similarity.argmax(axis=1)]
     matches = {"match_sitting": sitting[best], "match_vote_id": vote_id[best], "similarity": similarity.max(axis=1)}
     return group_result(tile, ["term"], sitting=sitting[asks], vote_id=vote_id[asks], **matches)
 
 
-def _best_matches(rows: DataFrame, tile: list[str]) -> DataFrame:
-    """For every row that ``asks``, the most similar other row of its tile that ``answers``."""
-    narrow = rows.select(*VOTING_KEY, *tile, "pattern", "asks", "answers")
-    return narrow.groupBy("term", *tile).applyInArrow(_best_in_tile, _MATCHES)
-
-
-def _minhash_buckets(choices: DataFrame, hashes_per_band: int, threshold: float) -> DataFrame:
-    """Each voting's ``bucket`` in as many bands as it takes to reach ``_RECALL`` at the threshold."""
-    n_bands = math.ceil(-math.log(1 - _RECALL) / threshold**hashes_per_band)
-    banded = choices.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-    salted = banded.withColumn("salt", F.xxhash64("band", "vote"))
-    tokens = unpack(salted).withColumn("token", F.xxhash64("salt", "mp_id"))
-    signature = [F.min(F.xxhash64(F.lit(number), "token")) for number in range(hashes_per_band)]
-    return tokens.groupBy(*VOTING_KEY, "band").agg(F.xxhash64(*signature).alias("bucket"))
-
-
-def _search_pools(entries: DataFrame, patterns: DataFrame, tile_size: int) -> DataFrame:
-    """Compare each pool's ``is_open`` votings with all its votings. A crowded pool is cut into a grid of tiles."""
-    pool = ["term", "band", "pool"]
+def _minima(patterns: pa.ListArray, n_minima: int) -> np.ndarray:
+    """The MinHash signature of each pattern, from one pass over its ballots."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=n_minima + 1, dtype=np.uint64) | 1
+    place, bits = (field.to_numpy() for field in patterns.flatten().flatten())
+    bitmap, slot = np.nonzero(set_bits(bits))
+    row = pc.list_parent_indices(patterns).to_numpy()[bitmap]
+    ballots = place[bitmap].view(np.uint64) * BLOCK_SIZE + slot.astype(np.uint64)
+    for _ in range(3):
+        ballots = (ballots ^ ballots >> 32) * multipliers[-1]
+    ballots, multipliers = (ballots >> 32).astype(np.uint32) | 1, multipliers[:-1].astype(np.uint32)
+    minima = np.full((len(patterns), n_minima), 2**32 - 1, np.uint32)
+    for start in range(0, len(ballots), _BALLOTS_AT_ONCE):
+        rows, firsts = np.unique(row[start : start + _BALLOTS_AT_ONCE], return_index=True)
+        permuted = np.multiply.outer(multipliers, ballots[start : start + _BALLOTS_AT_ONCE])
+        minima[rows] = np.minimum(minima[rows], np.minimum.reduceat(permuted, firsts, axis=1).T)
+    return minima
+
+
+def _with_signatures(patterns: DataFrame, n_minima: int) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = [minima.tobytes() for minima in _minima(batch["pattern"], n_minima)]
+            yield batch.append_column("signature", pa.array(signatures, pa.binary()))
+
+    return patterns.mapInArrow(sign, patterns.withColumn("signature", F.lit(b"")).schema)
+
+
+def _buckets(n_bands: int, length: int) -> Column:
+    """A signature's bucket in each band, from the first ``length`` four-byte minima of the band."""
+    starts = (1 + 4 * max(_BAND_LENGTHS) * band for band in range(n_bands))
+    return F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, 4 * length)) for start in starts))
+
+
+def _search_pools(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Compare each ``is_open`` entry with all others of its bucket. A crowded pool is cut into a grid of tiles."""
+    pool = ["term", "pool"]
     grids = entries.groupBy(pool).agg(
         F.ceil(F.count_if("is_open") / tile_size).alias("n_rows"), F.ceil(F.count("*") / tile_size).alias("n_columns")
     )
@@ -90,13 +118,18 @@ def _search_pools(entries: DataFrame, patterns: DataFrame, tile_size: int) -> Da
     as_question = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda i: place(own("n_rows"), i, True))
     as_answer = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda i: place(i, own("n_columns"), False))
     places = F.when(F.col("is_open"), F.concat(as_question, as_answer)).otherwise(as_answer)
-    tiles = (
-        join_summary(entries, grids.where(F.col("n_rows") > 0), pool)
-        .join(patterns, VOTING_KEY)
-        .select("*", F.inline(places))
-        .withColumn("answers", ~F.col("asks"))
-    )
-    return _best_matches(tiles, ["band", "pool", "row", "column"])
+    asked = join_summary(entries, grids.where(F.col("n_rows") > 0), pool)
+    tiles = asked.select(*VOTING_KEY, "pool", "bucket", "pattern", F.inline(places))
+    return tiles.groupBy(*pool, "row", "column").applyInArrow(_best_in_tile, _MATCHES)
+
+
+def _equal_patterns(patterns: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Match every voting whose pattern recurs with the first that has it, and that one with the last."""
+    own = F.struct("sitting", "vote_id")
+    recurring = distinct.where(own != F.col("last")).select("term", "pattern", own.alias("first"), "last")
+    match = F.when(own == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    matched = patterns.join(recurring, ["term", "pattern"])
+    return matched.select(*VOTING_KEY, match["sitting"], match["vote_id"], F.lit(1.0)).toDF(*_MATCHES.names)
 
 
 def similar_votings(
@@ -104,36 +137,32 @@ def similar_votings(
 ) -> DataFrame:
     """At most one match per voting, with its exact similarity, which is at least ``threshold``.
 
-    A term of up to ``tile_size`` votings is searched in full. A longer one is first searched in
-    parts, which settles every voting that has a match within ``tolerance`` of perfect and so takes
-    large groups of near copies out of the search. The others are looked up by MinHash, which finds
-    a voting's best match at least 97 times in 100.
+    A voting that has a match gets one within ``tolerance`` of its best at least 97 times in 100.
+    ``tile_size`` has no effect on the result.
     """
-    choices = materialize(choices)
-    place = F.col("id_block") * (len(CODES) + 1) + choice_code(F.col("vote"))
-    patterns = choices.groupBy(VOTING_KEY).agg(F.collect_list(F.struct(place, "id_bits")).alias("pattern"))
-    lengths = choices.select(VOTING_KEY).distinct().groupBy("term").agg(F.count("*").alias("n_votings"))
-    long_terms = materialize(lengths.where(F.col("n_votings") > tile_size))
-
-    # Votings of one sitting share their absentees and often match each other, so they stay together.
-    part = F.pmod(F.xxhash64("sitting", F.shiftright("vote_id", 6)), F.ceil(F.col("n_votings") / tile_size))
-    roles = {"part": part, "asks": F.lit(True), "answers": F.lit(True)}
-    parts = patterns.join(long_terms, "term", "left").withColumns(roles)
-    is_match = F.col("similarity") >= threshold
-    nearby = _best_matches(parts, ["part"]).where(is_match)
-    longest = long_terms.agg(F.max("n_votings")).first()[0]
-    if longest is None:
-        return nearby
-
-    nearby = materialize(nearby)
-    # Longer signatures keep the buckets of a longer term small.
-    hashes_per_band = math.ceil(math.log2(longest / tile_size)) + 2
-    buckets = _minhash_buckets(choices.join(long_terms, "term", "left_semi"), hashes_per_band, threshold)
-    entries = buckets.join(long_terms, "term").join(nearby, VOTING_KEY, "left").select(
-        *VOTING_KEY,
-        "band",
-        F.pmod("bucket", F.ceil(F.col("n_votings") / (tile_size * _POOL_SHARE))).alias("pool"),
-        (F.zeroifnull("similarity") < 1 - tolerance).alias("is_open"),
-    )
-    found = _search_pools(materialize(entries), patterns, tile_size).where(is_match).unionByName(nearby)
-    return first_per_group(found, VOTING_KEY, [F.desc("similarity"), "match_sitting", "match_vote_id"]).drop("position")
+    n_bands = math.ceil(-math.log(1 - _RECALL) / threshold ** min(_BAND_LENGTHS))
+    place = (F.col("id_block") * (len(CODES) + 1) + choice_code(F.col("vote"))).alias("place")
+    voting, best_first = F.struct("sitting", "vote_id"), [F.desc("similarity"), "match_sitting", "match_vote_id"]
+    with staging(choices.sparkSession) as stage:
+        pattern = F.sort_array(F.collect_list(F.struct(place, "id_bits"))).alias("pattern")
+        patterns = stage(choices.groupBy(VOTING_KEY).agg(pattern))
+        holders = patterns.groupBy("term", "pattern").agg(F.min(voting).alias("first"), F.max(voting).alias("last"))
+        signed = _with_signatures(holders.select("term", "first.*", "pattern", "last"), n_bands * max(_BAND_LENGTHS))
+        buckets = {f"buckets_{length}": _buckets(n_bands, length) for length in _BAND_LENGTHS}
+        distinct = stage(signed.withColumns(buckets).drop("signature"))
+        n_pools = F.ceil(F.count("*") * n_bands / (tile_size * _POOL_SHARE)).alias("n_pools")
+        pooled = join_summary(distinct, distinct.groupBy("term").agg(n_pools), ["term"])
+
+        matches, good_enough = stage(_equal_patterns(patterns, distinct)), 1.0
+        for length in _BAND_LENGTHS:
+            entries = (
+                pooled.join(matches, VOTING_KEY, "left")
+                .withColumn("is_open", F.zeroifnull("similarity") < good_enough)
+                .withColumn("bucket", F.explode(f"buckets_{length}"))
+                .withColumn("pool", F.pmod("bucket", "n_pools"))
+            )
+            found = _search_pools(entries, tile_size).where(F.col("similarity") >= threshold)
+            matches = stage(first_per_group(found.unionByName(matches), VOTING_KEY, best_first).drop("position"))
+            # This pass would almost surely have found a match of this similarity, plus the tolerance.
+            good_enough = (-math.log(1 - _RECALL) / n_bands) ** (1 / length) - tolerance
+        return materialize(matches)

@@ -22,8 +22,10 @@ from rollcall.operators.tiles import (
     DEFAULT_TILE,
     TileSize,
     choice_code,
+    each_of,
     group_result,
     is_split,
+    tile_grids,
     unpack_tile,
     with_tiles,
 )
@@ -68,7 +70,7 @@ def _count_tile(tile: pa.Table, group: Sequence[str]) -> pa.Table:
 
 def _count_tiles(placed: DataFrame, group: Sequence[str]) -> DataFrame:
     """Within each slice, count every panel against itself and against each other panel."""
-    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_panels") - 1)))
+    paired = placed.withColumn("partner", each_of("n_panels"))
     tiles = paired.select(
         *group,
         "slice",
@@ -93,7 +95,7 @@ def pair_counts(choices: DataFrame, group: Sequence[str] = ("term",), size: Tile
     ``n_same`` counts equal choices and ``n_opposed`` a YES against a NO. A member is paired with
     themselves too, which gives their own number of choices.
     """
-    placed = with_tiles(choices, group, size)
+    placed = with_tiles(choices, tile_grids(choices, group, size), group)
     partial_counts = _count_tiles(placed.where(is_split()), group).groupBy(*group, "mp_a", "mp_b")
     # The counts of a group that is a single tile are final and need no shuffle.
     final_counts = _count_tiles(placed.where(~is_split()), group)

@@ -42,25 +42,37 @@ def is_split() -> Column:
     return F.col("n_slices") * F.col("n_panels") > 1
 
 
-def with_tiles(packed: DataFrame, group: Sequence[str], size: TileSize, sized_by: DataFrame | None = None) -> DataFrame:
-    """Add each packed row's ``slice`` and ``panel``, and its group's ``n_slices`` and ``n_panels``.
-
-    :param sized_by: the rows that decide the number of tiles, if not all of them.
-    """
-    blocks = (sized_by or packed).groupBy(*group, "id_block").agg(
+def tile_grids(packed: DataFrame, group: Sequence[str], size: TileSize) -> DataFrame:
+    """The ``n_slices`` and ``n_panels`` of every group that needs more than one tile."""
+    blocks = packed.groupBy(*group, "id_block").agg(
         F.bit_count(F.bit_or("id_bits")).alias("n_members"), F.count("*").alias("n_rows")
     )
     n_panels = F.ceil(F.sum("n_members") / size.members)
     grids = blocks.groupBy(*group).agg(
         n_panels.alias("n_panels"), F.ceil(F.sum("n_rows") / n_panels / size.rows).alias("n_slices")
     )
-    split_groups = grids.where(is_split())
-    placed = join_summary(packed, split_groups, group, "left").fillna(1, ["n_panels", "n_slices"])
-    position = {
-        "slice": F.pmod(F.xxhash64("sitting", "vote_id"), "n_slices"),
-        "panel": F.pmod(F.xxhash64("id_block"), "n_panels"),
-    }
-    return placed.withColumns(position)
+    return grids.where(is_split())
+
+
+def with_grid(rows: DataFrame, grids: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the ``n_slices`` and ``n_panels`` of each row's group."""
+    return join_summary(rows, grids, group, "left").fillna(1, ["n_panels", "n_slices"])
+
+
+def panel_of(id_block: Column) -> Column:
+    """The panel that a block of members falls in."""
+    return F.pmod(F.xxhash64(id_block), "n_panels")
+
+
+def each_of(count: str) -> Column:
+    """The generator of all numbers below the column ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def with_tiles(packed: DataFrame, grids: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add each packed row's ``slice`` and ``panel``, and its group's ``n_slices`` and ``n_panels``."""
+    position = {"slice": F.pmod(F.xxhash64("sitting", "vote_id"), "n_slices"), "panel": panel_of(F.col("id_block"))}
+    return with_grid(packed, grids, group).withColumns(position)
 
 
 def set_bits(id_bits: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ def voting_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's PageRank in their term's network of nearest colleagues."""
-    return networks.member_centrality(VotingRecord.open(spark, data_dir).pairs)
+    return networks.member_centrality(VotingRecord.open(spark, data_dir).choices)
 
 
 def club_agreement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.resolve(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like :func:`materialize` whose files are removed when the block ends."""
@@ -55,6 +61,18 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     try:
         yield lambda rows: _write_and_read(spark, rows, folder)
     finally:
-        file_system, path = files.resolve(spark, folder)
-        file_system.cancelDeleteOnExit(path)
-        file_system.delete(path, True)
+        _remove_own(spark, folder)
+
+
+def successive(spark: SparkSession) -> Stage:
+    """A function like :func:`materialize` for the states of an iteration: each call removes the state before."""
+    folders: list[str] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(new_folder(spark, "step"))
+        stored = _write_and_read(spark, rows, folders[-1])
+        if len(folders) > 1:
+            _remove_own(spark, folders.pop(0))
+        return stored
+
+    return store

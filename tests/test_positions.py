@@ -2,12 +2,15 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
 from rollcall.models import drift, factions, positions
 from rollcall.queries import modelling
+from rollcall.record import VotingRecord
+from rollcall.sources.scratch import materialize
 from tests.comparing import assert_same_rows, cast_choices, connect, rows_of
 from tests.samples import electronic_headers, record_of
 
@@ -49,11 +52,11 @@ def test_ideal_points_are_the_leading_singular_vector(spark, data_dir):
     assert_same_rows(modelling.ideal_points(spark, data_dir), expected)
 
 
-def test_ideal_points_by_joins_agree_with_those_in_a_task(spark):
+def test_ideal_points_by_strips_equal_those_in_a_task(spark):
     opposed_pair = [(3, 1, 1, 8, None, "NO"), (3, 1, 1, 9, None, "YES")]
     choices = record_of(spark, two_wings(1, (4, 7)) + unanimous(2, 7) + opposed_pair + unanimous(4, 1)).choices
-    in_task, by_joins = (np.array(rows_of(positions.ideal_points(choices, limit))) for limit in (1000, 0))
-    assert by_joins == pytest.approx(in_task, abs=1e-3)
+    in_task, by_strips = (np.array(rows_of(positions.ideal_points(choices, limit))) for limit in (1000, 1))
+    assert (by_strips == in_task).all()
     assert in_task[11:, 3:] == pytest.approx(np.array([(0, 0)] * 7 + [(0.5**0.5, 1), (-(0.5**0.5), 1), (0, 0)]))
 
 
@@ -80,14 +83,21 @@ def test_factions_are_stable_and_explain_a_tenth_of_the_spread(spark, data_dir):
     assert 0 < split <= 0.9 * unsplit
 
 
-def test_planted_factions_are_found_in_a_task_and_by_joins(spark):
+def test_planted_factions_are_found_in_a_task_and_by_strips(spark):
     members = [{"term": term, "mp_id": mp_id, "club": "A"} for term in (1, 2, 3) for mp_id in range(12)]
     record = record_of(spark, two_wings(1, (4, 7)) + unanimous(2, 6) + two_wings(3, (2, 3)), members=members)
-    in_task, by_joins = (factions.club_factions(record.choices, record.mps, max_members_in_task=n) for n in (1000, 0))
-    assert_same_rows(by_joins, in_task)
+    in_task, by_strips = (factions.club_factions(record.choices, record.mps, max_cells_in_task=n) for n in (1000, 1))
+    assert_same_rows(by_strips, in_task)
     assert [row[-1] for row in rows_of(in_task, "term", "mp_id", "faction")] == [0] * 4 + [1] * 7 + [0] * 6
 
 
+def test_the_task_size_changes_no_position_and_no_faction(spark, sample_dir):
+    record = VotingRecord.open(spark, sample_dir)
+    choices = materialize(record.choices)
+    for model in (partial(positions.ideal_points, choices), partial(factions.club_factions, choices, record.mps)):
+        assert rows_of(model(max_cells_in_task=100)) == rows_of(model())
+
+
 def test_drift_follows_a_defector_although_ids_and_the_sign_of_the_axis_change(spark):
     # Person 0 crosses the floor between the terms, which makes the other wing the smaller one.
     left_wings = {1: range(6), 2: range(1, 6), 9: range(6)}

@@ -106,9 +106,11 @@ def test_similar_votings(spark, data_dir):
     assert_good_matches(networks.approx_similar_votings(spark, data_dir).collect(), cast_choices(data_dir))
 
 
-def test_similar_votings_in_terms_too_long_for_a_task(spark, sample_dir):
-    matches = similar_votings(VotingRecord.open(spark, sample_dir).choices, tile_size=40)
+def test_the_tile_size_changes_no_similar_voting(spark, sample_dir):
+    choices = VotingRecord.open(spark, sample_dir).choices
+    matches = similar_votings(choices, tile_size=40)
     assert_good_matches(matches.collect(), cast_choices(sample_dir))
+    assert_same_rows(matches, similar_votings(choices))
 
 
 def test_every_one_of_many_identical_votings_finds_a_copy(spark):

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import ABSENT, CHOICES, PRESENT, is_cast, label_columns, normalize_vote
 from rollcall.functions.measures import rounded_pct
-from rollcall.operators.lines import follows_line, party_lines
-from rollcall.operators.packing import bitmap_of, block_of, gather_neighbours, unpack, unpack_with_members
+from rollcall.operators.lines import electronic_votings, follows_line
+from rollcall.operators.packing import bitmap_of, block_of, unpack, unpack_with_members
 from rollcall.rules import DEFAULT_RULES, Rules
-from rollcall.schemas import GOLD, MEMBER_KEY, SITTING_KEY, VOTING_KEY
+from rollcall.schemas import GOLD, MEMBER_KEY, VOTING_KEY
 
 
 def _loyalty_flags() -> dict[str, Column]:
@@ -29,19 +29,26 @@ def _roster_columns(mps: DataFrame, table_name: str) -> DataFrame:
     return roster.select([name for name in roster.columns if name in GOLD[table_name].names])
 
 
-def loyalty_facts(lined: DataFrame, voting_meta: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every ballot with its voting, its member, its club's lines and four agreement flags.
+def with_headers(packed: DataFrame, voting_meta: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the votings that count, with their date, title and topic. One join both filters and describes."""
+    headers = electronic_votings(voting_meta, rules).select(*VOTING_KEY, "date", "title", "topic")
+    return packed.join(headers.dropDuplicates(VOTING_KEY), VOTING_KEY)
 
-    The result is clustered by term, ready to be written.
+
+def loyalty_facts(described: DataFrame, packed: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every ballot with its voting, its member, its club's lines and four agreement flags, clustered by term.
+
+    :param described: lined ballots :func:`with_headers`.
+    :param packed: the packed ballots that those were made from.
     """
-    headers = voting_meta.select(*VOTING_KEY, "date", "title", "topic").distinct()
-    flagged = lined.join(headers, VOTING_KEY).select(
+    flagged = described.select(
         "*",
         F.col("club").alias("club_at_vote"),
         *label_columns(F.col("vote"), rules.kept_labels),
         *(flag.alias(f"agrees_{name}") for name, flag in _loyalty_flags().items()),
     )
-    return unpack_with_members(flagged, _roster_columns(mps, "loyalty_facts")).select(GOLD["loyalty_facts"].names)
+    facts = unpack_with_members(flagged, _roster_columns(mps, "loyalty_facts"), voters=packed)
+    return facts.select(GOLD["loyalty_facts"].names)
 
 
 def mp_career(lined: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,31 +66,40 @@ def mp_career(lined: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return totals.join(roster, MEMBER_KEY, "left").select(GOLD["mp_career"].names)
 
 
-def _densely_numbered(electronic: DataFrame) -> DataFrame:
-    """Make each neighbourhood one long sitting, so that bitmaps of its votings are full even if sittings are short."""
+def _bitmaps_by_member(tallied: DataFrame) -> DataFrame:
+    """Per member, club and block of 64 votings: the votings with each of their choices and with each strict line.
+
+    A neighbourhood's votings are numbered through, so that the bitmaps are full even if sittings are short.
+    """
     number = F.dense_rank().over(Window.partitionBy("neighbourhood").orderBy(VOTING_KEY))
-    gathered = gather_neighbours(electronic, whole_votings=True)
-    return gathered.withColumns({"sitting": F.col("neighbourhood"), "vote_id": number})
+    needed = ["neighbourhood", "term", "club", "vote", "party_line_strict", "id_block", "id_bits"]
+    ballots = unpack(tallied.select(*needed, number.alias("number")))
+
+    def by_choice(label: str) -> list[Column]:
+        return [bitmap_of("number", F.col(label) == choice).alias(choice) for choice in CHOICES]
+
+    return ballots.groupBy("neighbourhood", block_of("number"), "term", "club", "mp_id").agg(
+        F.struct(*by_choice("vote"), bitmap_of("number").alias("all")).alias("ballots"), *by_choice("party_line_strict")
+    )
 
 
-def _votings_by_choice(rows: DataFrame, owner: list[str], label: str, name: str) -> DataFrame:
-    """Per owner and block of 64 votings, a struct of bitmaps: the votings with each choice, and ``all`` with a row."""
-    bitmaps = [bitmap_of("vote_id", F.col(label) == choice).alias(choice) for choice in CHOICES]
-    blocks = rows.groupBy(*SITTING_KEY, block_of("vote_id"), *owner)
-    return blocks.agg(F.struct(*bitmaps, bitmap_of("vote_id").alias("all")).alias(name))
+def _beside_every_club(members: DataFrame) -> DataFrame:
+    """Repeat each member's bitmaps beside the ``lines`` of every ``evaluated_club``, within their own task."""
+    block = ["neighbourhood", "id_block", "term"]
+    by_choice = {choice: F.bit_or(choice).over(Window.partitionBy(*block, "club")) for choice in CHOICES}
+    any_line = F.expr(" | ".join(CHOICES))
+    club = F.struct(F.col("club").alias("evaluated_club"), F.struct(*CHOICES, any_line.alias("all")).alias("lines"))
+    clubs = F.collect_set(F.when(any_line != 0, club)).over(Window.partitionBy(block))
+    with_clubs = members.withColumns(by_choice).withColumn("clubs", clubs)
+    return with_clubs.select(*MEMBER_KEY, "club", "ballots", F.inline("clubs"))
 
 
-def mp_vs_all_parties(electronic: DataFrame, mps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def mp_vs_all_parties(tallied: DataFrame, mps: DataFrame) -> DataFrame:
     """How often each person, in each of their clubs, voted with the strict line of every club.
 
     Members on no roster have a null ``person_id`` and so merge, as do namesakes. Ballots and lines
-    are both packed into bitmaps of votings, so one joined row compares up to 64 of them.
+    are both packed into bitmaps of votings, so one row compares up to 64 of them.
     """
-    numbered = _densely_numbered(electronic)
-    lines = party_lines(numbered, rules).withColumnRenamed("club_at_vote", "evaluated_club")
-    strict_lines = lines.where(F.isnotnull("party_line_strict"))
-    clubs = _votings_by_choice(strict_lines, ["evaluated_club"], "party_line_strict", "lines")
-    members = _votings_by_choice(unpack(numbered), ["mp_id", "club"], "vote", "ballots")
 
     def overlap(ballot_field: str, line_field: str) -> Column:
         return F.bit_count(F.col("ballots")[ballot_field].bitwiseAND(F.col("lines")[line_field]))
@@ -94,7 +110,7 @@ def mp_vs_all_parties(electronic: DataFrame, mps: DataFrame, rules: Rules = DEFA
         "n_votes_total": overlap("all", "all"),
     }
     return (
-        members.join(clubs, [*SITTING_KEY, "id_block"])
+        _beside_every_club(_bitmaps_by_member(tallied))
         .where(counts["n_votes_total"] > 0)
         .groupBy(*MEMBER_KEY, "club", "evaluated_club")
         .agg(*(F.sum(count).alias(name) for name, count in counts.items()))

@@ -82,24 +82,42 @@ def party_lines(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return _with_lines(tallies, rules).select(GOLD["party_lines"].names)
 
 
-def with_line_within(packed: DataFrame, voting: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Put the columns of :func:`party_lines` beside packed ballots; they are null without a club.
+def _with_group_line(packed: DataFrame, voting: Sequence[str], rules: Rules) -> DataFrame:
+    """Put the columns of :func:`party_lines` beside packed ballots, and mark one row of each group as its first.
 
     A window saves a second pass over the ballots. It sees only packed rows, a few per 64 members
     of one club in one voting.
-
-    :param voting: the columns that identify a voting.
     """
     club = Window.partitionBy(*voting, "club")
-    in_club = F.col("club").isNotNull()
-    tallies = {name: F.when(in_club, tally.over(club)) for name, tally in _tallies(rules).items()}
-    return _with_lines(packed.withColumns(tallies), rules)
+    tallies = {name: tally.over(club) for name, tally in _tallies(rules).items()}
+    return _with_lines(packed.withColumns(tallies | {"is_first": F.row_number().over(club.orderBy("club")) == 1}), rules)
+
+
+def own_lines(tallied: DataFrame) -> DataFrame:
+    """The ballots of :func:`with_tallies` as their members see them: without a club there is no tally or line."""
+    figures = [name for name in GOLD["party_lines"].names if name not in (*VOTING_KEY, "club_at_vote")]
+    in_club = {name: F.expr(f"if(club IS NULL, NULL, {name})") for name in figures}
+    return tallied.withColumns(in_club).drop("is_first", "neighbourhood")
+
+
+def with_line_within(packed: DataFrame, voting: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each club's tally and lines beside its packed ballots, wherever the columns ``voting`` have put those."""
+    return own_lines(_with_group_line(packed, voting, rules))
+
+
+def with_tallies(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each group's tally and lines beside its packed ballots, laid out by ``neighbourhood`` to be summed by member."""
+    return _with_group_line(gather_neighbours(electronic, whole_votings=True), ["neighbourhood", *VOTING_KEY], rules)
+
+
+def tallied_lines(tallied: DataFrame) -> DataFrame:
+    """:func:`party_lines`, read off the result of :func:`with_tallies` without counting again."""
+    return tallied.where("is_first").withColumnRenamed("club", "club_at_vote").select(GOLD["party_lines"].names)
 
 
 def with_own_line(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each club's tally and lines beside its packed ballots, laid out to be summed by member."""
-    gathered = gather_neighbours(electronic, whole_votings=True)
-    return with_line_within(gathered, ["neighbourhood", *VOTING_KEY], rules).drop("neighbourhood")
+    return own_lines(with_tallies(electronic, rules))
 
 
 def named_clubs(lines: DataFrame) -> DataFrame:

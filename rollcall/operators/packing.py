@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import BALLOT_KEY, MEMBER_KEY
-from rollcall.sources.layout import stretch
+from rollcall.sources.layout import stretch, vote_range
 
 BLOCK_BITS = 6
 BLOCK_SIZE = 1 << BLOCK_BITS
@@ -63,28 +63,33 @@ def gather_neighbours(packed: DataFrame, whole_votings: bool = False) -> DataFra
 
 
 def unpack(packed: DataFrame, identifier: str = "mp_id") -> DataFrame:
-    """One row per set bit, with ``identifier`` restored."""
-    return (
-        packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
-        .where(F.bit_get("id_bits", "slot") == 1)
-        .withColumn(identifier, F.shiftleft("id_block", BLOCK_BITS) + F.col("slot"))
-        .drop("id_block", "id_bits", "slot")
-    )
+    """One row per set bit, with ``identifier`` restored. A binary search finds each, so clear bits cost nothing."""
+    kept = [name for name in packed.columns if name not in ("id_block", "id_bits", identifier)]
+    carried = [*kept, "id_block", "id_bits"]
+    rows = packed.selectExpr(*carried, "posexplode(array_repeat(0, bit_count(id_bits))) AS (nth, slot)")
+    for width in (BLOCK_SIZE >> step for step in range(1, BLOCK_BITS + 1)):
+        n_below = f"bit_count(shiftleft(id_bits, {BLOCK_SIZE - width} - slot))"
+        rows = rows.withColumn("slot", F.expr(f"slot | if({n_below} <= nth, {width}, 0)"))
+    return rows.selectExpr(*kept, f"shiftleft(id_block, {BLOCK_BITS}) + slot AS {identifier}")
 
 
-def unpack_with_members(packed: DataFrame, members: DataFrame) -> DataFrame:
+def unpack_with_members(packed: DataFrame, members: DataFrame, voters: DataFrame | None = None) -> DataFrame:
     """Unpack ballots and add the columns of ``members``, which are null for a member on no roster.
 
     The unpacking is done by a merge join of each bitmap with the at most 64 members of its block.
     The wide rows therefore come into being already clustered and sorted by term, and can be
-    written without being shuffled or sorted.
+    written without being shuffled or sorted. The join key splits a term that is long in any direction.
+
+    :param voters: packed ballots that include all of ``packed`` and are cheaper to compute a second time.
     """
-    packed = packed.withColumn("stretch", stretch())
-    voters = unpack(repack(packed, "term", "stretch")).join(members.distinct(), MEMBER_KEY, "left")
+    parts = {"stretch": stretch(), "vote_range": vote_range()}
+    voters = unpack(repack((voters or packed).withColumns(parts), "term", *parts))
+    described = voters.join(members.dropDuplicates(MEMBER_KEY), MEMBER_KEY, "left").select("*", block_of("mp_id"))
     return (
-        packed.join(voters.select("*", block_of("mp_id")).hint("merge"), ["term", "stretch", "id_block"])
+        packed.withColumns(parts)
+        .join(described.hint("merge"), ["term", *parts, "id_block"])
         .where(F.bit_get("id_bits", _slot("mp_id")) == 1)
-        .drop("stretch", "id_block", "id_bits")
+        .drop(*parts, "id_block", "id_bits")
     )
 
 

@@ -11,7 +11,7 @@ from rollcall.functions.labels import is_cast
 from rollcall.operators import gold, lines, participation, silver, similarity
 from rollcall.operators.packing import pack
 from rollcall.rules import DEFAULT_RULES, Rules
-from rollcall.session import configure
+from rollcall.schemas import VOTING_KEY
 from rollcall.sources.inputs import read_input
 from rollcall.sources.layers import Layer, UnfinishedLayerError
 
@@ -61,7 +61,7 @@ class VotingRecord:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> "VotingRecord":
         """The record in ``folder``, be it a silver layer or a folder of input tables."""
-        layer = Layer.silver(configure(spark), folder)
+        layer = Layer.silver(spark, folder)
         return cls.from_silver(layer, rules=rules) if layer.status().job else cls.from_archive(spark, folder, rules)
 
     @cached_property
@@ -99,10 +99,15 @@ class VotingRecord:
         """The cast ballots among :attr:`without_clubs`."""
         return self.without_clubs.where(is_cast(F.col("vote")))
 
+    @cached_property
+    def tallied(self) -> DataFrame:
+        """:attr:`electronic` beside the tally and lines of each ballot's group, be it a club or those without one."""
+        return lines.with_tallies(self.electronic, self.rules)
+
     @cached_property
     def lined(self) -> DataFrame:
         """:attr:`electronic` beside the tally and lines of each ballot's club."""
-        return lines.with_own_line(self.electronic, self.rules)
+        return lines.own_lines(self.tallied)
 
     @cached_property
     def party_lines(self) -> DataFrame:
@@ -112,12 +117,15 @@ class VotingRecord:
     @cached_property
     def loyalty_facts(self) -> DataFrame:
         """The gold table of ballots in context."""
-        return gold.loyalty_facts(self.lined, self.voting_meta, self.mps, self.rules)
+        packed = pack(self.ballots)
+        # The lines are found on the partitioning that the join with the headers leaves behind.
+        described = lines.with_line_within(gold.with_headers(packed, self.voting_meta, self.rules), VOTING_KEY, self.rules)
+        return gold.loyalty_facts(described, packed, self.mps, self.rules)
 
     @cached_property
     def mp_vs_all_parties(self) -> DataFrame:
         """The gold table of agreement between people and clubs."""
-        return gold.mp_vs_all_parties(self.electronic, self.mps, self.rules)
+        return gold.mp_vs_all_parties(self.tallied, self.mps)
 
     @cached_property
     def mp_career(self) -> DataFrame:

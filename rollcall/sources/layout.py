@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRETCH_BITS = 7
+_VOTE_RANGE_BITS = 8
 
 
 def stretch() -> Column:
@@ -13,6 +14,11 @@ def stretch() -> Column:
     return F.shiftright("sitting", _STRETCH_BITS)
 
 
+def vote_range() -> Column:
+    """The run of 256 voting numbers that a row falls in. Only a very long sitting has more than one."""
+    return F.shiftright("vote_id", _VOTE_RANGE_BITS)
+
+
 def in_terms(terms: Collection[int]) -> Column:
     """Whether a row belongs to one of ``terms``. Unlike ``isin``, this is one call into the JVM, not one per term."""
     return F.expr(f"term IN ({', '.join(f'{term:d}L' for term in terms)})") if terms else F.lit(False)

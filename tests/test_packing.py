@@ -25,7 +25,8 @@ def test_ballots_of_unknown_members_keep_null_attributes(spark):
     packed = pack(frame(spark, BALLOTS, [(1, "YES", 63), (1, "YES", 5), (1, "NO", 64), (2, "NO", 63)]))
     members = frame(spark, "term bigint, mp_id bigint, name string", [(1, 63, "Ewa"), (1, 63, "Ewa"), (1, 7, "Jan")])
     expected = [(1, "YES", 63, "Ewa"), (1, "YES", 5, None), (1, "NO", 64, None), (2, "NO", 63, None)]
-    assert_same_rows(unpack_with_members(packed.withColumn("sitting", F.lit(1)), members).drop("sitting"), expected)
+    voting = dict.fromkeys(["sitting", "vote_id"], F.lit(1))
+    assert_same_rows(unpack_with_members(packed.withColumns(voting), members).drop(*voting), expected)
 
 
 def test_splitting_keeps_only_the_given_members(spark):

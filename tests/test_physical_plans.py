@@ -14,6 +14,7 @@ from rollcall.schemas import BALLOT_KEY, GOLD, INPUTS
 from rollcall.sources.inputs import read_input
 from rollcall.sources.layout import cluster_by_term
 from rollcall.sources.tables import Table
+from tests.samples import record_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -69,6 +70,19 @@ def test_wide_facts_reach_a_writer_without_a_shuffle_or_a_sort(cluster, odd_dir)
     assert not re.search(r"Exchange|Sort \[", plan[: plan.index("bit_get")])
 
 
+def test_the_gold_plans_shuffle_little(cluster, odd_dir):
+    record = VotingRecord.open(cluster, odd_dir)
+    for rows in (record.loyalty_facts, record.mp_vs_all_parties):
+        assert plan_of(rows).count("Exchange") <= 10
+    assert plan_of(record.mp_vs_all_parties).count("dense_rank") == 1
+
+
+def test_the_facts_of_one_huge_sitting_are_made_by_many_tasks(cluster):
+    ballots = [(1, 1, vote_id, mp_id, "A", "YES") for vote_id in range(6000) for mp_id in range(3)]
+    sizes = record_of(cluster, ballots).loyalty_facts.groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < len(ballots) / 3
+
+
 def test_attendance_joins_the_roster_after_summing(cluster, odd_dir):
     record = VotingRecord.open(cluster, odd_dir)
     plan = plan_of(participation.attendance(record.ballots, record.mps))

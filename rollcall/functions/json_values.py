@@ -1,12 +1,27 @@
 """Strict JSON parsing on top of Spark's variant type. Bad input gives null, never an error."""
 
+import json
+import re
+import sys
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from rollcall.schemas import BIGINT, BOOLEAN, VARIANT
+from rollcall.session import allow_repeated_json_fields
+
+# Parsers recurse, so nesting needs a limit. Strings and numbers have none but the 128 MB of a whole variant.
+MAX_DEPTH = 2000
+_ROOMY_BUT_STRICT = {
+    "maxNestingDepth": str(MAX_DEPTH + 1),
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # The JSON type that each opening character announces; anything else opens a number.
 _OPENERS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -26,15 +41,43 @@ def parse(text: Column, schema: DataType = VARIANT) -> Column:
 
     Parts that don't fit the schema are null. Spark's parser ignores whatever follows the first
     value, so the text is parsed inside an array whose next element must be the text's own hash.
+    It also refuses very long strings and deep nesting, so what it rejects is tried again with more room.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    with_more_room = F.to_variant_object(F.from_json(sealed, "array<variant>", _ROOMY_BUT_STRICT))
 
     def unseal(array: Column) -> Column:
         root = F.try_variant_get(array, "$[0]", schema.simpleString())
         return F.when(F.try_variant_get(array, "$[1]", "bigint") == seal, F.struct(root.alias("root")))
 
-    return bind(sealed, unseal)
+    return bind(F.coalesce(F.try_parse_json(sealed), with_more_room), unseal)
+
+
+def _field_source(text: str, name: str) -> str | None:
+    # Numbers are only stepped over, so they need not be converted.
+    decoder, punctuation = json.JSONDecoder(parse_int=len, parse_float=len), re.compile(r"[\s:,]*")
+    source, end = None, text.index("{") + 1
+    while text[start := punctuation.match(text, end).end()] != "}":
+        field, end = decoder.raw_decode(text, start)
+        start = punctuation.match(text, end).end()
+        _, end = decoder.raw_decode(text, start)
+        source = text[start:end] if field == name else source
+    return source
+
+
+def field_source(text: Column, name: str) -> Column:
+    """The value of a field of a valid JSON object exactly as it was written, but for white space between its parts.
+
+    Printing a parsed value would round long numbers and replace lone surrogates.
+    """
+
+    @F.arrow_udf("string")
+    def sources(texts: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * MAX_DEPTH))
+        return pa.array([text and _field_source(text, name) for text in texts.to_pylist()], pa.string())
+
+    return F.regexp_replace(sources(text), r'\s*+("(?:[^"\\]++|\\.)*+"[^\s"]*+)|\s++', "$1")
 
 
 def json_type(text: Column) -> Column:
@@ -45,6 +88,7 @@ def json_type(text: Column) -> Column:
 
 def with_root(files: DataFrame, schema: DataType = VARIANT) -> DataFrame:
     """Parse ``json_text`` into ``root`` and name its ``root_type``, which is null for invalid JSON."""
+    allow_repeated_json_fields(files.sparkSession)
     # A generator stops later filters from being pushed down, where each would parse the text again.
     parsed = files.withColumn("parsed", F.explode(F.array(parse(F.col("json_text"), schema))))
     root_type = F.when(F.col("parsed").isNotNull(), json_type(F.col("json_text")))

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,7 +28,8 @@ _SUPPORT = per_voting(actual=STRING, mp_id=BIGINT, **dict.fromkeys(CHOICES, BIGI
 
 def _leading_choice(standings: dict[str, Column]) -> Column:
     """The choice with the highest standing; on a tie, the first of them."""
-    return F.greatest(*(F.struct(standings[label], F.lit(-code), F.lit(label)) for label, code in CODES.items()))["col3"]
+    ranked = (F.struct(standings[label], F.lit(-code), F.lit(label)) for label, code in CODES.items())
+    return F.greatest(*ranked)["col3"]
 
 
 def _colleague_weights(known: DataFrame, grids: DataFrame, size: TileSize) -> DataFrame:

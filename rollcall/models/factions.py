@@ -60,7 +60,7 @@ def _two_means(squared_lengths: np.ndarray) -> Generator[np.ndarray, np.ndarray,
             if start not in best or distances[0].sum() < best[start][1][0].sum():
                 best[start] = inside, distances
                 improved.add(start)
-        trials = [(start, split) for start in sorted(improved) for split in _improvements(*best[start], squared_lengths)]
+        trials = [(start, move) for start in sorted(improved) for move in _improvements(*best[start], squared_lengths)]
     unsplit = np.zeros(n, bool), np.zeros((2, n))
     inside, distances = min(best.values(), key=lambda split: split[1][0].sum(), default=unsplit)
     return {"faction": (inside != inside[0]).astype(np.int32), "distance": distances[0].clip(min=0)}

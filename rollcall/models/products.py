@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from rollcall.operators.skew import join_summary, solve_by_size
-from rollcall.operators.tiles import group_result
+from rollcall.operators.skew import solve_by_size
+from rollcall.operators.tiles import each_of, group_result
 from rollcall.schemas import BIGINT, struct_of
 from rollcall.sources.scratch import materialize, staging
 
@@ -53,9 +53,9 @@ def _matrix_rows(products: DataFrame, group: list[str]) -> DataFrame:
     """One row per member, with their ``squared_length`` and the ``cells`` of their row of the symmetric matrix."""
     mp_id, mp_a, mp_b = map(F.col, ("mp_id", "mp_a", "mp_b"))
     cell = F.struct(F.when(mp_id == mp_a, mp_b).otherwise(mp_a).alias("other"), "product")
-    own_product = F.max(F.when(mp_a == mp_b, F.col("product")))
+    own_product = F.max(F.when(mp_a == mp_b, F.col("product"))).alias("squared_length")
     both_ways = products.withColumn("mp_id", F.explode(F.array_distinct(F.array(mp_a, mp_b))))
-    return both_ways.groupBy(*group, mp_id).agg(own_product.alias("squared_length"), F.collect_list(cell).alias("cells"))
+    return both_ways.groupBy(*group, mp_id).agg(own_product, F.collect_list(cell).alias("cells"))
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ class _Solver:
         member, n_strips = [*self.group, "mp_id"], F.ceil(F.count("*") * F.count("*") / max_cells)
         with staging(matrix_rows.sparkSession) as stage:
             grids = stage(matrix_rows.groupBy(self.group).agg(F.least(n_strips, F.count("*")).alias("n_strips")))
-            own_strip, every_strip = F.pmod(F.xxhash64("mp_id"), "n_strips"), F.sequence(F.lit(0), F.col("n_strips") - 1)
+            own_strip = F.pmod(F.xxhash64("mp_id"), "n_strips")
             strips = stage(matrix_rows.join(grids, self.group).withColumn("strip", own_strip))
             answers = matrix_rows.select(*member, F.array("squared_length").alias("entries"), F.lit(0).alias("round"))
             for number in count(1):
@@ -124,7 +124,7 @@ class _Solver:
                 asked = state.where(F.isnotnull("entries")).select(*member, "entries")
                 if asked.isEmpty():
                     return materialize(state.drop("entries"))
-                blocks = asked.join(grids, self.group).withColumn("strip", F.explode(every_strip))
+                blocks = asked.join(grids, self.group).withColumn("strip", each_of("n_strips"))
                 answers = answers.union(stage(self._multiply(strips, blocks).withColumn("round", F.lit(number))))
 
 

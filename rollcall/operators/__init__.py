@@ -14,6 +14,8 @@ and removes copies only where they would change its result. Arguments are named
     ballots as bitmaps of members, from :func:`rollcall.operators.packing.pack`
 ``electronic``
     the packed ballots of the votings that count, from :func:`rollcall.operators.lines.electronic_only`
+``tallied``
+    ``electronic`` beside each group's tally, from :func:`rollcall.operators.lines.with_tallies`
 ``lined``
     ``electronic`` beside each club's tally, from :func:`rollcall.operators.lines.with_own_line`
 ``choices``

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
-from rollcall.functions.json_values import bind, digits_as_number, identifier, typed, with_root
+from rollcall.functions.json_values import bind, digits_as_number, identifier, parse, typed, with_root
 from rollcall.functions.paths import ROSTER, VOTING, roster_term
 from rollcall.operators.skew import first_per_group
 from rollcall.schemas import VOTING_KEY
 
 # Reasons for rejecting a file.
+HIDDEN_NAME = "hidden_name"
 INVALID_JSON = "invalid_json"
 WRONG_ROOT = "wrong_root"
 BAD_KEY = "bad_key"
@@ -40,9 +41,14 @@ def _typed_fields(document: Column, columns: StructType) -> list[Column]:
     return [typed(_field(document, column.name), column.dataType).alias(column.name) for column in columns]
 
 
+def unreadable_reason() -> Column:
+    """Why a file gave no JSON value."""
+    return F.when(F.isnull("json_text"), HIDDEN_NAME).otherwise(INVALID_JSON)
+
+
 def _file_fault(root_type: str, key: list[str]) -> Column:
     return (
-        F.when(F.col("root_type").isNull(), INVALID_JSON)
+        F.when(F.col("root_type").isNull(), unreadable_reason())
         .when(F.col("root_type") != root_type, WRONG_ROOT)
         .when(F.exists(F.array(*key), F.isnull), BAD_KEY)
     )
@@ -149,7 +155,7 @@ def accepted_entries(files: DataFrame, *kept: str) -> DataFrame:
 def _rejected_entries() -> Column:
     """The faulty entries of a file, each with its own JSON text. Only files that have any are parsed again."""
     array_path = F.when(F.col("doc_type") == ROSTER, "$").otherwise("$.votes")
-    elements = F.try_variant_get(F.try_parse_json("json_text"), array_path, "array<variant>")
+    elements = F.try_variant_get(parse(F.col("json_text"))["root"], array_path, "array<variant>")
 
     def described(source: Column) -> Column:
         return F.transform(

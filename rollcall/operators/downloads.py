@@ -6,6 +6,7 @@ All listing rows count together, repeats count once, and paths compare exactly.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.json_values import with_root
 from rollcall.functions.paths import ROSTER, VOTING, landing_path, resource
 from rollcall.schemas import SITTING_KEY, VOTING_KEY
 
@@ -68,6 +69,34 @@ def download_progress(listings: DataFrame, landed_files: DataFrame) -> DataFrame
     )
 
 
+def run_progress(listings: DataFrame, requested: DataFrame, unanswered: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each listed roster and sitting, what became of its documents in a run that asked for the ``requested``.
+
+    ``n_entries`` counts the members or ballots of the fetched documents, as they are ``stored``.
+    """
+    array_path = F.when(F.col("doc_type") == ROSTER, "$").otherwise("$.votes")
+    n_entries = F.zeroifnull(F.array_size(F.try_variant_get("root", array_path, "array<struct<>>"))).alias("n_entries")
+    fetched = with_root(stored.join(requested, "file_path", "left_semi")).select("file_path", n_entries)
+    outcomes = (
+        requested.select("file_path")
+        .join(unanswered.select("file_path", F.lit("unanswered").alias("outcome")), "file_path", "left")
+        .join(fetched, "file_path", "left")
+        .withColumn("outcome", F.coalesce("outcome", F.when(F.isnull("n_entries"), "invalid").otherwise("fetched")))
+    )
+    listed = _listed(listings)
+    documents = listed.where(F.isnotnull("file_path")).join(outcomes, "file_path", "left").fillna("skipped", "outcome")
+    kinds = ("skipped", "unanswered", "invalid", "fetched")
+    return (
+        documents.unionByName(listed.where(F.isnull("file_path")), allowMissingColumns=True)
+        .groupBy("doc_type", *SITTING_KEY)
+        .agg(
+            F.count("outcome").alias("n_listed"),
+            *(F.count_if(F.col("outcome") == kind).alias(f"n_{kind}") for kind in kinds),
+            F.zeroifnull(F.sum("n_entries")).alias("n_entries"),
+        )
+    )
+
+
 def term_ingest_summary(listings: DataFrame, landed_files: DataFrame, members: DataFrame) -> DataFrame:
     """For each listed term, its stored members, listed sittings and votings, and how much has landed."""
     is_roster = F.col("doc_type") == ROSTER

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.json_values import with_root
-from rollcall.operators.documents import INVALID_JSON
+from rollcall.functions.json_values import field_source, unescape_non_ascii, with_root
+from rollcall.operators.documents import unreadable_reason
 
 PROCESSED = "processed"
 NO_VOTES_KEY = "no_votes_key"
@@ -27,15 +27,17 @@ def ballot_arrays(voting_files: DataFrame) -> DataFrame:
         .when(root_type == "string", root.try_cast("string").contains("votes"))
     )
     status = (
-        F.when(root_type.isNull(), INVALID_JSON)
+        F.when(root_type.isNull(), unreadable_reason())
         .when(votes.isNotNull(), PROCESSED)
         .when(~holds_votes, NO_VOTES_KEY)
         .otherwise(ERROR)
     )
     parsed = with_root(voting_files).withColumn("votes", F.try_variant_get(root, "$.votes", "variant"))
     n_ballots = F.array_size(votes.try_cast("array<struct<>>")).cast("bigint")
-    return parsed.select(
-        "file_path", status.alias("status"), F.to_json(votes).alias("votes_json"), n_ballots.alias("n_ballots")
+    source = field_source(F.when(F.col("status") == PROCESSED, F.col("json_text")), "votes")
+    judged = parsed.select("file_path", "json_text", status.alias("status"), n_ballots.alias("n_ballots"))
+    return judged.withColumn("source", source).select(
+        "file_path", "status", unescape_non_ascii(F.col("source")).alias("votes_json"), "n_ballots"
     )
 
 

@@ -90,7 +90,8 @@ def _with_group_line(packed: DataFrame, voting: Sequence[str], rules: Rules) ->
     """
     club = Window.partitionBy(*voting, "club")
     tallies = {name: tally.over(club) for name, tally in _tallies(rules).items()}
-    return _with_lines(packed.withColumns(tallies | {"is_first": F.row_number().over(club.orderBy("club")) == 1}), rules)
+    is_first = F.row_number().over(club.orderBy("club")) == 1
+    return _with_lines(packed.withColumns(tallies | {"is_first": is_first}), rules)
 
 
 def own_lines(tallied: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.labels import CHOICES, NO, PRESENT, YES, is_cast
+from rollcall.functions.labels import ABSTAIN, CHOICES, NO, PRESENT, YES, is_cast
 from rollcall.functions.measures import has_passed, pct
 from rollcall.operators.lines import choice_counts
 from rollcall.operators.packing import count_packed, pack, repack
@@ -84,6 +84,33 @@ def winning_coalitions(party_lines: DataFrame) -> DataFrame:
     return join_summary(coalitions, terms, ["term"]).withColumn("share_pct", share).drop("n_decided")
 
 
+def agenda_item_positions(party_lines: DataFrame, voting_meta: DataFrame) -> DataFrame:
+    """How each club stood on each agenda item, which is a title within a term, and how its last voting ended."""
+    item = ["term", "title"]
+    headers = voting_meta.select(*VOTING_KEY, "title", "topic", has_passed().alias("passed")).dropna(subset="title")
+    lines = party_lines.withColumnsRenamed({"club_at_vote": "club", "party_line_simple": "line"})
+    titled = lines.join(headers.dropDuplicates(VOTING_KEY), VOTING_KEY)
+    items = titled.groupBy(item).agg(
+        F.count_distinct("sitting", "vote_id").alias("n_votings"),
+        F.max(F.struct("sitting", "vote_id", "topic", "passed")).alias("final"),
+    )
+    stances = {"n_for": YES, "n_against": NO, "n_abstained": ABSTAIN}
+    clubs = titled.groupBy(*item, "club").agg(
+        *(F.count_if(F.col("line") == choice).alias(name) for name, choice in stances.items()),
+        F.max(F.struct("sitting", "vote_id", "line")).alias("own_last"),
+    )
+    took_part = F.expr("own_last.sitting = final.sitting AND own_last.vote_id = final.vote_id")
+    return join_summary(clubs.where(F.isnotnull("club")), items, item).select(
+        *item,
+        "club",
+        "n_votings",
+        *stances,
+        *(F.col("final")[name].alias(f"final_{name}") for name in ("sitting", "vote_id", "topic")),
+        F.when(took_part, F.col("own_last.line")).alias("final_line"),
+        F.col("final.passed").alias("final_passed"),
+    )
+
+
 def list_vote_results(list_choices: DataFrame) -> DataFrame:
     """The tally, support and place of every option in every list voting, and the club that backed it most."""
     packed = pack(list_choices.where(F.isnotnull("vote")))

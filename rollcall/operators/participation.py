@@ -7,9 +7,9 @@ from rollcall.functions.labels import ABSENT, PRESENT, is_attended, is_cast
 from rollcall.functions.measures import pct
 from rollcall.operators.packing import count_packed, gather_neighbours, pack, repack, unpack, unpack_with_members
 from rollcall.operators.skew import first_overall
-from rollcall.schemas import BALLOT_KEY, BIGINT, MEMBER_KEY, SITTING_KEY, STRING, VOTING_KEY, per_voting
+from rollcall.schemas import BALLOT_KEY, MEMBER_KEY, SITTING_KEY, VOTES_ENRICHED, VOTING_KEY
 
-VOTES_ENRICHED = per_voting(mp_id=BIGINT, first_name=STRING, last_name=STRING, club_at_vote=STRING, vote=STRING)
+PREVIEW_ROWS = 30
 
 # The levels of the participation report, and the columns that each is grouped by.
 _LEVELS = {"sitting": ["term", "sitting"], "club": ["term", "club"], "term": ["term"], "all": []}
@@ -26,7 +26,7 @@ def votes_enriched(ballots: DataFrame, mps: DataFrame) -> DataFrame:
     return named.withColumnRenamed("club", "club_at_vote").select(VOTES_ENRICHED.names)
 
 
-def preview_votes(ballots: DataFrame, mps: DataFrame, n_rows: int = 30) -> DataFrame:
+def preview_votes(ballots: DataFrame, mps: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of :func:`votes_enriched` in key order."""
     # The first n ballots lie in the first n votings, so nothing larger needs to be shuffled.
     first_votings = ballots.select(VOTING_KEY).distinct().orderBy(VOTING_KEY).limit(n_rows)
@@ -44,6 +44,12 @@ def attendance(ballots: DataFrame, mps: DataFrame) -> DataFrame:
     return named.select(*MEMBER_KEY, "first_name", "last_name", "total_votes", "attended")
 
 
+def enriched_attendance(votes_enriched: DataFrame) -> DataFrame:
+    """:func:`attendance`, from stored :func:`votes_enriched`."""
+    members = votes_enriched.groupBy(*MEMBER_KEY, "first_name", "last_name")
+    return members.agg(F.count("*").alias("total_votes"), F.count_if(is_attended(F.col("vote"))).alias("attended"))
+
+
 def lowest_attendance(attendance: DataFrame, k: int = 20) -> DataFrame:
     """The members who attended the fewest votings of a term, by count and not by rate."""
     return first_overall(attendance, ["attended", *MEMBER_KEY], k)

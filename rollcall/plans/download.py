@@ -1,6 +1,9 @@
 """Mirror the web source into a raw store."""
 
+import logging
 import math
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +11,23 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import in_utc
 from rollcall.functions.json_values import parse
 from rollcall.functions.paths import SITTINGS_RESOURCE, TERMS_RESOURCE, VOTINGS_RESOURCE
+from rollcall.operators.downloads import pending_documents, run_progress
 from rollcall.plans.landing import plan_downloads, store_documents
 from rollcall.plans.publishing import publish_parquet
 from rollcall.schemas import BIGINT, INPUTS, array_of
+from rollcall.sources import files
 from rollcall.sources.raw import RawStore
-from rollcall.sources.remote import Source
-from rollcall.sources.scratch import Stage, staging
+from rollcall.sources.remote import Mirror, Source
+from rollcall.sources.scratch import Stage, materialize, staging
+
+logger = logging.getLogger(__name__)
+
+
+class DownloadReport(NamedTuple):
+    """What became of the documents of each roster and sitting in one run, and those that are still missing."""
+
+    progress: DataFrame
+    missing: DataFrame
 
 
 class ListingError(RuntimeError):
@@ -51,20 +65,43 @@ def list_source(spark: SparkSession, source: Source, listings_dir: str) -> DataF
         return publish_parquet(listings.to(INPUTS["listings"]), listings_dir)
 
 
-def download(spark: SparkSession, source: Source, raw_dir: str, documents_per_step: int = 5000) -> DataFrame:
-    """Fetch every listed document that the store in ``raw_dir`` lacks, and return those that are still missing.
+def _record_landed(store: RawStore, landed_elsewhere: DataFrame | None) -> DataFrame:
+    landed = store.read().select("file_path", F.octet_length("json_text").alias("size_bytes"), "landed_at")
+    if landed_elsewhere is not None:
+        landed = landed.join(landed_elsewhere, "file_path", "left_anti").unionByName(landed_elsewhere)
+    return publish_parquet(landed.to(INPUTS["landed_files"]), f"{store.folder}/landed_files.parquet")
+
+
+def download(
+    spark: SparkSession,
+    source: Source | Mirror,
+    raw_dir: str,
+    documents_per_step: int | None = 5000,
+    landed_elsewhere: DataFrame | None = None,
+) -> DownloadReport:
+    """Fetch every listed document that is neither in the store in ``raw_dir`` nor ``landed_elsewhere``.
 
-    Documents land in steps, so a stop loses at most one step's requests. One that fails, or is
-    not valid JSON, stays in the plan and is tried again by the next run.
+    Documents land in steps, so a stop loses at most one step's requests; None makes it one step. A document
+    that fails goes to ``errors`` and one that is not valid JSON to ``invalid``, and the next run tries both
+    again. The folder also keeps ``listings.parquet`` and ``landed_files.parquet`` for the progress queries.
     """
-    store = RawStore(spark, raw_dir)
-    listings = list_source(spark, source, f"{raw_dir}/listings")
-    plan = plan_downloads(listings, store.read(), f"{raw_dir}/plan")
-    n_steps = math.ceil(plan.count() / documents_per_step)
+    store, listings_dir, run = RawStore(spark, raw_dir), f"{raw_dir}/listings.parquet", uuid.uuid4().hex
+    if isinstance(source, Mirror):
+        listings = publish_parquet(source.listings, listings_dir)
+    else:
+        listings = list_source(spark, source, listings_dir)
+    plan = materialize(pending_documents(listings, _record_landed(store, landed_elsewhere)))
+    n_steps = math.ceil(plan.count() / documents_per_step) if documents_per_step else 1
+    errors_dir = f"{raw_dir}/errors/{run}"
+    files.make_folder(spark, errors_dir)
     for step in range(n_steps):
         with staging(spark) as stage:
             requests = plan.where(F.pmod(F.xxhash64("term", "sitting"), F.lit(n_steps)) == step)
             fetched = stage(source.fetch(requests).withColumn("landed_at", in_utc(F.now())))
-            fetched.where(F.isnotnull("error")).write.json(f"{raw_dir}/errors", mode="append")
-            store_documents(fetched.where(F.isnull("error")), store, f"download-{step}")
-    return plan_downloads(listings, store.read(), f"{raw_dir}/plan")
+            fetched.where(F.isnotnull("error")).write.json(errors_dir, mode="append")
+            store_documents(fetched.where(F.isnull("error")), store, f"{run}-{step}")
+        logger.info("finished step %d of %d", step + 1, n_steps)
+    unanswered = spark.read.schema("file_path string").json(errors_dir)
+    progress = materialize(run_progress(listings, plan, unanswered, store.read(terms=plan)))
+    missing = plan_downloads(listings, _record_landed(store, landed_elsewhere), f"{raw_dir}/plan")
+    return DownloadReport(progress, missing)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.json_values import unescape_non_ascii, with_root
 from rollcall.functions.paths import file_term
-from rollcall.operators.documents import INVALID_JSON
+from rollcall.operators.documents import unreadable_reason
 from rollcall.operators.downloads import pending_documents
 from rollcall.operators.inspection import PROCESSED, ballot_arrays
 from rollcall.plans.publishing import publish_json, publish_parquet
@@ -13,7 +13,6 @@ from rollcall.plans.screening import write_quarantine
 from rollcall.schemas import struct_of
 from rollcall.sources.raw import Delivery, RawStore
 from rollcall.sources.scratch import staging
-from rollcall.sources.tables import terms_of
 
 
 def plan_downloads(listings: DataFrame, landed_files: DataFrame, plan_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def store_documents(documents: DataFrame, store: RawStore, report_name: str) ->
     with staging(store.spark) as stage:
         checked = stage(with_root(documents, struct_of()).drop("root"))
         is_valid = F.col("root_type").isNotNull()
-        described = {"entry_index": F.lit(None), "reason": F.lit(INVALID_JSON), "raw_text": F.col("json_text")}
+        described = {"entry_index": F.lit(None), "reason": unreadable_reason(), "raw_text": F.col("json_text")}
         write_quarantine(checked.where(~is_valid).withColumns(described), f"{store.folder}/invalid/{report_name}")
         store.append(checked.where(is_valid).withColumn("json_text", unescape_non_ascii(F.col("json_text"))))
 
@@ -38,7 +37,7 @@ def land_documents(delivery: Delivery, store: RawStore, landed_files: DataFrame
     """
     new = delivery.documents().withColumn("term", file_term(F.col("file_path")))
     if store.exists():
-        stored = store.read(terms_of(new.dropna(subset="term")))
+        stored = store.read(terms=new)
         new = new.join(stored.select("doc_type", "file_path"), ["doc_type", "file_path"], "left_anti")
     if landed_files is not None:
         new = new.join(landed_files.select("file_path"), "file_path", "left_anti")

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from rollcall.models.evaluation import Evaluation
-from rollcall.operators.participation import VOTES_ENRICHED
 from rollcall.record import VotingRecord
+from rollcall.schemas import VOTES_ENRICHED
 from rollcall.sources.raw import STRICT_JSON
 from rollcall.sources.tables import Table
 

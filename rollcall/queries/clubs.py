@@ -2,44 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import cohesion, lines, outcomes, sequences
+from rollcall.operators import cohesion, lines, outcomes, power, sequences
 from rollcall.plans.publishing import publish_json
 from rollcall.record import VotingRecord
-from rollcall.sources.scratch import new_folder, staging
+from rollcall.rules import DEFAULT_RULES, Rules
+from rollcall.sources.scratch import result_folder, staging
 
 
-def cohesion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohesion_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cohesion of each club in each voting."""
-    return cohesion.cohesion_report(VotingRecord.open(spark, data_dir).party_lines)
+    return cohesion.cohesion_report(VotingRecord.open(spark, data_dir, rules).party_lines)
 
 
-def club_cohesion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_cohesion_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How united each club was over its whole term."""
-    return cohesion.club_cohesion_summary(VotingRecord.open(spark, data_dir).party_lines)
+    return cohesion.club_cohesion_summary(VotingRecord.open(spark, data_dir, rules).party_lines)
 
 
-def cohesion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohesion_trend(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each club's cohesion by month, with a three-month trend."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return cohesion.cohesion_trend(record.party_lines, record.voting_meta)
 
 
-def strict_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_threshold_sweep(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Strict lines and loyalty per term at thresholds from 40 to 90 percent."""
-    return cohesion.strict_threshold_sweep(VotingRecord.open(spark, data_dir).party_lines)
+    return cohesion.strict_threshold_sweep(VotingRecord.open(spark, data_dir, rules).party_lines)
 
 
-def approx_cohesion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cohesion_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimated low quantiles of cohesion, per term and overall."""
-    return cohesion.approx_cohesion_quantiles(VotingRecord.open(spark, data_dir).party_lines)
+    return cohesion.approx_cohesion_quantiles(VotingRecord.open(spark, data_dir, rules).party_lines)
 
 
-def term_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_reports(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, store_dir: str | None = None
+) -> DataFrame:
     """Write one JSON report per term, with key figures and a nested list of clubs."""
     with staging(spark) as stage:
-        electronic = stage(VotingRecord.open(spark, data_dir).electronic)
+        electronic = stage(VotingRecord.open(spark, data_dir, rules).electronic)
         reports = cohesion.term_reports(electronic, lines.party_lines(electronic))
-        return publish_json(reports, new_folder(spark, "term-reports"))
+        return publish_json(reports, result_folder(spark, store_dir, "term-reports"))
 
 
 def club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +60,30 @@ def voting_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.voting_outcomes(VotingRecord.open(spark, data_dir).voting_meta)
 
 
-def decisive_rebellions(spark: SparkSession, data_dir: str) -> DataFrame:
+def decisive_rebellions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The votings that rebels decided."""
-    return outcomes.decisive_rebellions(VotingRecord.open(spark, data_dir).party_lines)
+    return outcomes.decisive_rebellions(VotingRecord.open(spark, data_dir, rules).party_lines)
 
 
-def club_walkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_walkouts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The votings that a club stayed away from while the others voted."""
-    return outcomes.club_walkouts(VotingRecord.open(spark, data_dir).electronic)
+    return outcomes.club_walkouts(VotingRecord.open(spark, data_dir, rules).electronic)
 
 
-def winning_coalitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def winning_coalitions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sets of clubs that were on the winning side, and how often."""
-    return outcomes.winning_coalitions(VotingRecord.open(spark, data_dir).party_lines)
+    return outcomes.winning_coalitions(VotingRecord.open(spark, data_dir, rules).party_lines)
+
+
+def agenda_item_positions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How each club stood on each bill or other agenda item, and how the item's last voting ended."""
+    record = VotingRecord.open(spark, data_dir, rules)
+    return outcomes.agenda_item_positions(record.party_lines, record.voting_meta)
+
+
+def club_voting_power(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each club's share of the seats beside its power to make majorities and the results that it decided."""
+    return power.club_voting_power(VotingRecord.open(spark, data_dir, rules).party_lines)
 
 
 def list_vote_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import downloads, inspection
-from rollcall.plans import landing
+from rollcall.operators import documents, downloads, inspection, silver
+from rollcall.plans import download, landing
 from rollcall.sources.inputs import read_input
 from rollcall.sources.raw import Delivery, RawStore
+from rollcall.sources.remote import Mirror
 from rollcall.sources.scratch import new_folder
 
 
@@ -30,7 +31,19 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term, its members, what the source lists and how much of that has landed."""
-    return downloads.term_ingest_summary(*_listings_and_landed(spark, data_dir), read_input(spark, data_dir, "members"))
+    if RawStore(spark, data_dir).exists():
+        rosters = documents.parse_rosters(Delivery.open(spark, data_dir).roster_files)
+        members = silver.delivered_members(documents.accepted_files(rosters))
+    else:
+        members = read_input(spark, data_dir, "members")
+    return downloads.term_ingest_summary(*_listings_and_landed(spark, data_dir), members)
+
+
+def run_download(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Download what has not landed from the source that the tables mirror, and count the outcomes by sitting."""
+    listings, landed = _listings_and_landed(spark, data_dir)
+    source, raw_dir = Mirror(listings, Delivery.from_tables(spark, data_dir)), store_dir or new_folder(spark, "raw")
+    return download.download(spark, source, raw_dir, documents_per_step=None, landed_elsewhere=landed).progress
 
 
 def land_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import loyalty, participation, sequences, sketches
 from rollcall.plans.publishing import publish_parquet
 from rollcall.record import VotingRecord
-from rollcall.sources.scratch import materialize, new_folder
+from rollcall.rules import DEFAULT_RULES, Rules
+from rollcall.sources.scratch import materialize, result_folder
 
 
 def attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,9 @@ def preview_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return participation.preview_votes(record.ballots, record.mps)
 
 
-def presence_without_voting(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_without_voting(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's electronic ballots by kind, with PRESENT kept as a label of its own."""
-    return participation.presence_without_voting(VotingRecord.open(spark, data_dir).without_clubs)
+    return participation.presence_without_voting(VotingRecord.open(spark, data_dir, rules).without_clubs)
 
 
 def participation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,56 +43,56 @@ def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.absence_streaks(VotingRecord.open(spark, data_dir).ballots)
 
 
-def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_people(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store yearly sketches, and estimate from them how many people voted in each year and overall."""
     record = VotingRecord.open(spark, data_dir)
     yearly = sketches.yearly_sketches(record.ballots, record.voting_meta, record.mps)
-    return sketches.estimate_periods(publish_parquet(yearly, new_folder(spark, "yearly-sketches")))
+    return sketches.estimate_periods(publish_parquet(yearly, result_folder(spark, store_dir, "yearly-sketches")))
 
 
-def cast_ballots_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_ballots_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every cast ballot beside its club's simple line."""
-    return loyalty.cast_ballots_report(VotingRecord.open(spark, data_dir).lined)
+    return loyalty.cast_ballots_report(VotingRecord.open(spark, data_dir, rules).lined)
 
 
-def loyalty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cast ballots and simple loyalty by person and term."""
-    return loyalty.loyalty_report(VotingRecord.open(spark, data_dir).mp_career)
+    return loyalty.loyalty_report(VotingRecord.open(spark, data_dir, rules).mp_career)
 
 
-def top_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_agreement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten highest rates of agreement between a person and a club."""
-    return loyalty.top_agreement(VotingRecord.open(spark, data_dir).mp_vs_all_parties)
+    return loyalty.top_agreement(VotingRecord.open(spark, data_dir, rules).mp_vs_all_parties)
 
 
-def closest_other_club(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_other_club(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The other club that each person agrees with most, beside their own."""
-    return loyalty.closest_other_club(VotingRecord.open(spark, data_dir).mp_vs_all_parties)
+    return loyalty.closest_other_club(VotingRecord.open(spark, data_dir, rules).mp_vs_all_parties)
 
 
-def member_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_scorecards(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's ranks by participation and loyalty, and their club's median loyalty."""
-    return loyalty.member_scorecards(materialize(VotingRecord.open(spark, data_dir).mp_career))
+    return loyalty.member_scorecards(materialize(VotingRecord.open(spark, data_dir, rules).mp_career))
 
 
-def loyalty_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_by_background(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Participation and loyalty by province, education and profession."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return loyalty.loyalty_by_background(record.lined, record.mps)
 
 
-def leave_one_out_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_one_out_loyalty(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's loyalty to the line of the rest of their club."""
-    return loyalty.leave_one_out_loyalty(VotingRecord.open(spark, data_dir).lined)
+    return loyalty.leave_one_out_loyalty(VotingRecord.open(spark, data_dir, rules).lined)
 
 
-def top_rebels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rebels(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The three members of each club who broke its strict line most often."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return loyalty.top_rebels(record.lined, record.mps)
 
 
-def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_careers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each person's participation and loyalty over all their terms."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return loyalty.person_careers(record.lined, record.mps)

@@ -5,52 +5,57 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.models import ballots, clubs, drift, factions, forecasts, positions, subjects
 from rollcall.plans.publishing import publish_evaluation
 from rollcall.record import VotingRecord
-from rollcall.sources.scratch import new_folder
+from rollcall.rules import DEFAULT_RULES, Rules
+from rollcall.sources.scratch import result_folder
 
 
-def ideal_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ideal_points(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's position on the main axis of conflict of their term."""
-    return positions.ideal_points(VotingRecord.open(spark, data_dir).choices)
+    return positions.ideal_points(VotingRecord.open(spark, data_dir, rules).choices)
 
 
-def ideal_point_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ideal_point_drift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's position year by year, on a scale shared by successive terms."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return drift.ideal_point_drift(record.choices, record.voting_meta, record.mps)
 
 
-def club_factions(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_factions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The two main factions of each club of at least six voting members."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return factions.club_factions(record.choices, record.mps)
 
 
-def predict_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ballots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The likely choice behind every absence and every held-out ballot."""
     record = VotingRecord.open(spark, data_dir)
     evaluation = ballots.predict_ballots(record.ballots, record.voting_meta)
-    return publish_evaluation(evaluation, new_folder(spark, "ballot-model"))
+    return publish_evaluation(evaluation, result_folder(spark, store_dir, "ballot-model"))
 
 
-def predict_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_outcomes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The chance that each held-out motion passes, judged by its wording."""
     evaluation = forecasts.predict_outcomes(VotingRecord.open(spark, data_dir).voting_meta)
-    return publish_evaluation(evaluation, new_folder(spark, "outcome-model"))
+    return publish_evaluation(evaluation, result_folder(spark, store_dir, "outcome-model"))
 
 
-def predict_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_return(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The chance that each held-out member sits in the next term."""
     record = VotingRecord.open(spark, data_dir)
-    return publish_evaluation(forecasts.predict_return(record.mps, record.ballots), new_folder(spark, "return-model"))
+    evaluation = forecasts.predict_return(record.mps, record.ballots)
+    return publish_evaluation(evaluation, result_folder(spark, store_dir, "return-model"))
 
 
-def infer_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_clubs(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, store_dir: str | None = None
+) -> DataFrame:
     """The club that each unaffiliated, unlisted or held-out member votes like."""
-    record = VotingRecord.open(spark, data_dir)
-    return publish_evaluation(clubs.infer_clubs(record.choices, record.mps), new_folder(spark, "club-model"))
+    record = VotingRecord.open(spark, data_dir, rules)
+    evaluation = clubs.infer_clubs(record.choices, record.mps)
+    return publish_evaluation(evaluation, result_folder(spark, store_dir, "club-model"))
 
 
-def voting_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def voting_subjects(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each club's cohesion on each of the policy subjects found in the votings' texts."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return subjects.cohesion_by_subject(record.party_lines, subjects.discover_subjects(record.voting_meta))

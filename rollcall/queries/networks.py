@@ -5,39 +5,40 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import networks, similarity
 from rollcall.operators.similar_votings import similar_votings
 from rollcall.record import VotingRecord
+from rollcall.rules import DEFAULT_RULES, Rules
 
 
-def member_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_similarity(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often every two members of a term chose alike."""
-    return similarity.member_similarity(VotingRecord.open(spark, data_dir).pairs)
+    return similarity.member_similarity(VotingRecord.open(spark, data_dir, rules).pairs)
 
 
-def nearest_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_members(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's five most like-minded colleagues."""
-    record = VotingRecord.open(spark, data_dir)
+    record = VotingRecord.open(spark, data_dir, rules)
     return similarity.nearest_members(record.pairs, record.mps)
 
 
-def voting_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
+def voting_blocs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Groups of members who vote together, regardless of club."""
-    return networks.voting_blocs(VotingRecord.open(spark, data_dir).pairs)
+    return networks.voting_blocs(VotingRecord.open(spark, data_dir, rules).pairs)
 
 
-def member_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_centrality(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's PageRank in their term's network of nearest colleagues."""
-    return networks.member_centrality(VotingRecord.open(spark, data_dir).choices)
+    return networks.member_centrality(VotingRecord.open(spark, data_dir, rules).choices)
 
 
-def club_agreement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_agreement_matrix(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often every two clubs of a term took the same line."""
-    return similarity.club_agreement_matrix(VotingRecord.open(spark, data_dir).party_lines)
+    return similarity.club_agreement_matrix(VotingRecord.open(spark, data_dir, rules).party_lines)
 
 
-def co_rebellion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_rebellion_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Members of a club who repeatedly rebel in the same votings."""
-    return similarity.co_rebellion_pairs(VotingRecord.open(spark, data_dir).lined)
+    return similarity.co_rebellion_pairs(VotingRecord.open(spark, data_dir, rules).lined)
 
 
-def approx_similar_votings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_votings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each voting, another of its term with nearly the same division, if there is one."""
-    return similar_votings(VotingRecord.open(spark, data_dir).choices)
+    return similar_votings(VotingRecord.open(spark, data_dir, rules).choices)

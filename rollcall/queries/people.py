@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import identity
 from rollcall.plans.publishing import publish_parquet
 from rollcall.record import VotingRecord
-from rollcall.sources.scratch import new_folder
+from rollcall.sources.scratch import result_folder
 
 
 def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +23,10 @@ def identity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_candidates(VotingRecord.open(spark, data_dir).mps)
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the mapping from every identity hash to one identity per person."""
     clusters = identity.identity_clusters(VotingRecord.open(spark, data_dir).mps)
-    return publish_parquet(clusters, new_folder(spark, "identity-clusters"))
+    return publish_parquet(clusters, result_folder(spark, store_dir, "identity-clusters"))
 
 
 def term_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,45 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import quality, sequences
 from rollcall.record import VotingRecord
-from rollcall.schemas import ARCHIVE_KEYS
+from rollcall.rules import DEFAULT_RULES, Rules
+from rollcall.schemas import ARCHIVE_KEYS, SILVER_KEYS
 from rollcall.sources.inputs import read_input
+from rollcall.sources.layers import Layer
 
 
-def _archive(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four tables of a silver layer or of an archive, by name."""
+    layer = Layer.silver(spark, data_dir)
+    if layer.status().job:
+        return {name: layer.read(name) for name in SILVER_KEYS}
     return {name: read_input(spark, data_dir, name) for name in ARCHIVE_KEYS}
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each archive table."""
-    return quality.row_counts(_archive(spark, data_dir))
+    """The number of rows in each stored table."""
+    return quality.row_counts(_stored_tables(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and blank texts for every archive table, term and column."""
-    return quality.table_profile(_archive(spark, data_dir))
+    """Rows, nulls and blank texts for every stored table, term and column."""
+    return quality.table_profile(_stored_tables(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that the archive holds more than once."""
-    return quality.duplicate_keys(_archive(spark, data_dir))
+    """The keys that the stored tables hold more than once."""
+    return quality.duplicate_keys(_stored_tables(spark, data_dir), ARCHIVE_KEYS | SILVER_KEYS)
 
 
-def label_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_census(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw labels by kind of voting, and what cleaning makes of them."""
     record = VotingRecord.open(spark, data_dir)
-    return quality.label_census(record.ballots, record.list_choices, record.voting_meta)
+    return quality.label_census(record.ballots, record.list_choices, record.voting_meta, rules)
 
 
-def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def broken_references(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ballots without a header or roster entry, and headers or members without ballots."""
     record = VotingRecord.open(spark, data_dir)
-    return quality.broken_references(record.ballots, record.voting_meta, record.mps)
+    return quality.broken_references(record.ballots, record.voting_meta, record.mps, rules)
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_totals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The announced totals of each electronic voting against its counted ballots."""
     record = VotingRecord.open(spark, data_dir)
-    return quality.reconcile_totals(record.voting_meta, record.ballots)
+    return quality.reconcile_totals(record.voting_meta, record.ballots, rules)
 
 
 def numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

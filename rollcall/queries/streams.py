@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import VOTING_KEY
 from rollcall.sources.inputs import read_input, stream_input
 from rollcall.sources.scratch import new_folder
@@ -10,44 +11,53 @@ from rollcall.streaming.files import LiveVotes, RebellionAlerts
 from rollcall.streaming.headers import LiveDailyActivity, LiveVotingBlocks
 
 
-def stream_silver_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_votes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, store_dir: str | None = None
+) -> DataFrame:
     """The silver ballots, kept current as voting files and their corrections land."""
-    return LiveVotes(spark, new_folder(spark, "live-votes")).catch_up(stream_input(spark, data_dir, "voting_files"))
+    live = LiveVotes(spark, store_dir or new_folder(spark, "live-votes"), rules)
+    return live.catch_up(stream_input(spark, data_dir, "voting_files"))
 
 
-def stream_rebellion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rebellion_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, store_dir: str | None = None
+) -> DataFrame:
     """An alert for every vote against a strict line, logged as its file lands."""
-    return RebellionAlerts(spark, new_folder(spark, "alerts")).catch_up(stream_input(spark, data_dir, "voting_files"))
+    live = RebellionAlerts(spark, store_dir or new_folder(spark, "alerts"), rules)
+    return live.catch_up(stream_input(spark, data_dir, "voting_files"))
 
 
-def stream_party_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_party_lines(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, store_dir: str | None = None
+) -> DataFrame:
     """Each club's tally and line, kept current as ballots arrive."""
-    live = LivePartyLines(spark, new_folder(spark, "live-lines"), read_input(spark, data_dir, "votings"))
+    headers = read_input(spark, data_dir, "votings")
+    live = LivePartyLines(spark, store_dir or new_folder(spark, "live-lines"), headers, rules)
     tally = ["yes_count", "no_count", "abstain_count", "total_count"]
     return live.catch_up(stream_input(spark, data_dir, "ballots")).select(
         *VOTING_KEY, "club_at_vote", *tally, "cohesion_voted", "party_line_simple", "party_line_strict"
     )
 
 
-def stream_member_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_member_participation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each member's attendance and present club, kept current as ballots arrive."""
-    live = LiveParticipation(spark, new_folder(spark, "live-participation"))
+    live = LiveParticipation(spark, store_dir or new_folder(spark, "live-participation"))
     return live.catch_up(stream_input(spark, data_dir, "ballots"))
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Votings per day, kept current as headers arrive, however late."""
-    live = LiveDailyActivity(spark, new_folder(spark, "live-activity"))
+    live = LiveDailyActivity(spark, store_dir or new_folder(spark, "live-activity"))
     return live.catch_up(stream_input(spark, data_dir, "votings"))
 
 
-def stream_voting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_voting_blocks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Blocks of back-to-back votings, kept current as headers arrive."""
-    live = LiveVotingBlocks(spark, new_folder(spark, "live-blocks"))
+    live = LiveVotingBlocks(spark, store_dir or new_folder(spark, "live-blocks"))
     return live.catch_up(stream_input(spark, data_dir, "votings"))
 
 
-def stream_complete_votings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_complete_votings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Which votings are complete, kept current as headers and ballots arrive separately."""
-    live = LiveCompleteness(spark, new_folder(spark, "live-completeness"))
+    live = LiveCompleteness(spark, store_dir or new_folder(spark, "live-completeness"))
     return live.catch_up(stream_input(spark, data_dir, "votings"), stream_input(spark, data_dir, "ballots"))

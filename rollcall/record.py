@@ -1,6 +1,6 @@
 """A voting record: the base tables of a folder, and the views of them that analyses start from."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,8 @@ from rollcall.operators.packing import pack
 from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import VOTING_KEY
 from rollcall.sources.inputs import read_input
-from rollcall.sources.layers import Layer, UnfinishedLayerError
+from rollcall.sources.layers import Layer
+from rollcall.sources.layout import Terms
 
 
 @dataclass(frozen=True)
@@ -39,22 +40,14 @@ class VotingRecord:
         return cls(loaders, rules)
 
     @classmethod
-    def from_silver(
-        cls, layer: Layer, terms: Collection[int] | None = None, rules: Rules = DEFAULT_RULES
-    ) -> "VotingRecord":
+    def from_silver(cls, layer: Layer, terms: Terms | None = None, rules: Rules = DEFAULT_RULES) -> "VotingRecord":
         """A finished silver layer, or some of its terms."""
         layer.finished_version()
-
-        def read(name: str) -> DataFrame:
-            if not layer[name].exists():
-                raise UnfinishedLayerError(f"{layer[name].path} is missing")
-            return layer[name].read(terms)
-
         loaders = {
-            "mps": lambda: read("mps"),
-            "voting_meta": lambda: read("voting_meta"),
-            "ballots": lambda: silver.unlabelled(read("votes")),
-            "list_choices": lambda: silver.unlabelled(read("votes_on_list")),
+            "mps": lambda: layer.read("mps", terms),
+            "voting_meta": lambda: layer.read("voting_meta", terms),
+            "ballots": lambda: silver.unlabelled(layer.read("votes", terms)),
+            "list_choices": lambda: silver.unlabelled(layer.read("votes_on_list", terms)),
         }
         return cls(loaders, rules)
 
@@ -118,9 +111,10 @@ class VotingRecord:
     def loyalty_facts(self) -> DataFrame:
         """The gold table of ballots in context."""
         packed = pack(self.ballots)
+        described = gold.with_headers(packed, self.voting_meta, self.rules)
         # The lines are found on the partitioning that the join with the headers leaves behind.
-        described = lines.with_line_within(gold.with_headers(packed, self.voting_meta, self.rules), VOTING_KEY, self.rules)
-        return gold.loyalty_facts(described, packed, self.mps, self.rules)
+        lined = lines.with_line_within(described, VOTING_KEY, self.rules)
+        return gold.loyalty_facts(lined, packed, self.mps, self.rules)
 
     @cached_property
     def mp_vs_all_parties(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The choices that define the gold tables."""
 
+import re
 from dataclasses import dataclass
 
 from rollcall.functions.labels import KEPT_LABELS
@@ -24,5 +25,11 @@ class Rules:
     def __str__(self) -> str:
         return f"kind {self.kind}, threshold {float(self.threshold)}, labels {'/'.join(sorted(self.kept_labels))}"
 
+    @classmethod
+    def from_text(cls, text: str) -> "Rules":
+        """The rules that ``str`` describes in this way."""
+        kind, threshold, labels = re.fullmatch(r"kind (.*), threshold (\S+), labels (.*)", text, re.DOTALL).groups()
+        return cls(kind, float(threshold), tuple(labels.split("/")))
+
 
 DEFAULT_RULES = Rules()

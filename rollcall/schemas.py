@@ -161,6 +161,8 @@ SILVER = {
     ),
 }
 
+SILVER_KEYS = {"mps": MEMBER_KEY, "voting_meta": VOTING_KEY, "votes": BALLOT_KEY, "votes_on_list": OPTION_KEY}
+
 QUARANTINE = struct_of(doc_type=STRING, file_path=STRING, entry_index=INT, reason=STRING, raw_text=STRING)
 
 # Analysis tables.
@@ -242,3 +244,6 @@ GOLD = {
         loyalty_strict_all_pct=DOUBLE,
     ),
 }
+
+# The ballots of every kind of voting with their members' names, which a gold folder can hold as well.
+VOTES_ENRICHED = per_voting(mp_id=BIGINT, first_name=STRING, last_name=STRING, club_at_vote=STRING, vote=STRING)

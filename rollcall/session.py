@@ -1,5 +1,6 @@
-"""The Spark settings that the jobs prefer."""
+"""Spark settings. How work is split is left to the caller's session, and only :func:`local_session` tunes it."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,57 +14,50 @@ DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
-PREFERRED_SETTINGS = {
-    # A repeated field name is legal JSON; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # A stored ballot takes about two bytes, so a few megabytes are already plenty of work for a task.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A stored ballot takes about two bytes, so small files must be split finely to keep all cores busy.
     "spark.sql.files.maxPartitionBytes": "16m",
-    "parquet.block.size": str(16 * 2**20),
     "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # Streams never expire a key, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Throughput matters more than short pauses, and the jobs generate many classes that recur.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing the folders of a local table is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
+_CHANGING_SETTINGS = threading.RLock()
+
+
+def allow_repeated_json_fields(spark: SparkSession) -> None:
+    """Let the last of several equally named JSON fields count, unless the session says otherwise.
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Fill in the preferred settings, keeping every value that the cluster or the caller has set."""
-    # Listing a table should take one task per core, not one per term folder.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {**PREFERRED_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    This is the one setting that the library leaves in a session, because lazy results need it when they run.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, "true")
 
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves unset, until the block ends. A stream keeps those of its start."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
-    """A configured single-machine session, for trying the library out and for tests."""
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("rollcall")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", shuffle_partitions)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # Throughput matters more than short pauses, and the jobs generate many classes that recur.
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    return configure(builder.getOrCreate())
+    """A session tuned for one machine, for trying the library out and for tests."""
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": shuffle_partitions}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("rollcall")
+    return builder.config(map=_SINGLE_MACHINE_SETTINGS | sizes).getOrCreate()

@@ -1,5 +1,6 @@
 """Small operations on whichever Hadoop file system holds a path."""
 
+import re
 import secrets
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches exactly ``path``."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth that Spark's readers pass over because of their names.
+
+    The file system does the matching, so only these exceptions are handed to Python.
+    """
+
+    def matches(pattern: str):
+        file_system, hadoop_path = resolve(spark, pattern)
+        return file_system.globStatus(hadoop_path) or []
+
+    hidden, level = [], literal_pattern(folder)
+    while len(matches(f"{level}/*")):
+        hidden += [status.getPath().toString() for status in matches(f"{level}/{{[_.]*,*._COPYING_}}")]
+        level += "/*"
+    return [path for path in hidden if not re.search(r"/_[^/]*=[^/]*$", path)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless it exists."""
     file_system, hadoop_path = resolve(spark, path)

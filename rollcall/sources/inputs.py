@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
-from rollcall.session import configure
 from rollcall.sources import files
 
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
@@ -13,7 +12,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return configure(spark).read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -30,4 +29,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input table as files are added to it."""
-    return stream_parquet(configure(spark), f"{data_dir}/{name}.parquet", schemas.INPUTS[name], files_per_batch)
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", schemas.INPUTS[name], files_per_batch)

@@ -6,12 +6,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
 from rollcall.rules import Rules
 from rollcall.sources import files
+from rollcall.sources.layout import Terms
 from rollcall.sources.tables import Table
 
 
@@ -46,8 +47,8 @@ class Layer:
 
     @classmethod
     def gold(cls, spark: SparkSession, folder: str) -> "Layer":
-        """The four analysis tables in ``folder``."""
-        return cls(spark, folder, schemas.GOLD)
+        """The four analysis tables in ``folder``, and ``votes_enriched`` if it was built with them."""
+        return cls(spark, folder, schemas.GOLD | {"votes_enriched": schemas.VOTES_ENRICHED})
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", self.schemas[name])
@@ -59,6 +60,18 @@ class Layer:
         except json.JSONDecodeError:
             return Status()
 
+    def read(self, name: str, terms: Terms | None = None) -> DataFrame:
+        """The rows of a table; an error unless the layer is finished and has it."""
+        self.finished_version()
+        if not self[name].exists():
+            raise UnfinishedLayerError(f"{self[name].path} is missing")
+        return self[name].read(terms)
+
+    def rules(self) -> Rules:
+        """The rules that the finished tables were built with."""
+        self.finished_version()
+        return Rules.from_text(self.status().rules)
+
     def has_finished(self, job: str, rules: Rules) -> bool:
         """Whether the tables are the complete result of ``job`` under ``rules``."""
         status = self.status()
@@ -91,7 +104,8 @@ class Layer:
         """Offer every table to ``spark.sql`` under its name."""
         self.finished_version()
         for name in self.schemas:
-            self[name].read().createOrReplaceTempView(name)
+            if self[name].exists():
+                self[name].read().createOrReplaceTempView(name)
 
     @property
     def _note(self) -> str:

@@ -2,9 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.skew import broadcast_if_small
+
+# Some terms, named one by one or as the column ``term`` of a table.
+Terms = Collection[int] | DataFrame
+
 _STRETCH_BITS = 7
 _VOTE_RANGE_BITS = 8
 
@@ -19,9 +24,20 @@ def vote_range() -> Column:
     return F.shiftright("vote_id", _VOTE_RANGE_BITS)
 
 
-def in_terms(terms: Collection[int]) -> Column:
-    """Whether a row belongs to one of ``terms``. Unlike ``isin``, this is one call into the JVM, not one per term."""
-    return F.expr(f"term IN ({', '.join(f'{term:d}L' for term in terms)})") if terms else F.lit(False)
+def as_partitions(spark: SparkSession, terms: Terms) -> DataFrame:
+    """The terms as a table with just that column."""
+    if isinstance(terms, DataFrame):
+        return terms.select("term")
+    return spark.range(1).select(F.explode(F.lit(list(terms)).cast("array<bigint>")).alias("term"))
+
+
+def in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The rows that match a row of ``partitions``. A table that is stored by those columns skips its other folders.
+
+    Spark prunes folders at run time only by a broadcast side that has a comparison, hence the one on the count.
+    """
+    wanted = partitions.groupBy(partitions.columns).count().where(F.col("count") > 0).drop("count")
+    return rows.join(broadcast_if_small(wanted), partitions.columns, "left_semi").select(rows.columns)
 
 
 def cluster_by_term(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw JSON documents, one row per file: ``file_path``, ``landed_at`` and the whole ``json_text``."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 from rollcall.functions.dates import in_utc
 from rollcall.functions.paths import ROSTER, VOTING
 from rollcall.schemas import BIGINT, FILE_LISTING, FILES, STRING, struct_of
-from rollcall.session import configure
 from rollcall.sources import files
 from rollcall.sources.inputs import ANY_FILE_AGE, read_input
-from rollcall.sources.layout import in_terms
+from rollcall.sources.layout import Terms, as_partitions, in_partitions
 from rollcall.sources.tables import no_rows
 
 # For JSON that the library wrote itself: damage is an error, and a text may have any length.
@@ -32,18 +31,33 @@ def _as_files(found: DataFrame, raw_dir: str, subfolder: str) -> DataFrame:
     )
 
 
+def _passed_over(found: DataFrame, folder: str) -> DataFrame:
+    """The files that a scan gives no row for: empty ones, and with null content those that have a hidden name."""
+    spark = found.sparkSession
+    # The scan's own listing becomes a table without leaving the JVM.
+    uris = spark._jvm.java.util.Arrays.asList(found._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    path = F.expr("url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path")
+    empty = DataFrame(listing, spark).select(path).join(found.select("path"), "path", "left_anti")
+    hidden = spark.createDataFrame(pa.table({"path": pa.array(files.hidden_paths(spark, folder), pa.string())}))
+    return empty.withColumn("content", F.lit(b"")).unionByName(hidden, allowMissingColumns=True)
+
+
 def _scan_folder(spark: SparkSession, raw_dir: str, subfolder: str) -> DataFrame:
-    """Every file below ``raw_dir/subfolder``, at any depth. Spark does not list files of zero bytes."""
+    """Every file below ``raw_dir/subfolder``, at any depth.
+
+    A name that starts with ``_`` or ``.`` usually marks work in progress, so its text is not read but null.
+    """
     folder = f"{raw_dir}/{subfolder}"
     if not files.exists(spark, folder):
         return no_rows(spark, FILES)
-    found = configure(spark).read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True)
-    return _as_files(found, raw_dir, subfolder)
+    found = spark.read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True)
+    return _as_files(found.unionByName(_passed_over(found, folder), allowMissingColumns=True), raw_dir, subfolder)
 
 
 def stream_voting_folder(spark: SparkSession, raw_dir: str, files_per_batch: int = 100_000) -> DataFrame:
     """Follow the files that appear below ``raw_dir/votings``. A correction must land under a new path."""
-    found = configure(spark).readStream.load(
+    found = spark.readStream.load(
         f"{raw_dir}/votings",
         "binaryFile",
         FILE_LISTING,
@@ -92,8 +106,8 @@ class Delivery:
         return rosters.unionByName(self.voting_files.withColumn("doc_type", F.lit(VOTING)))
 
     def fingerprint(self) -> str:
-        """A short text that changes when a file is added, removed or lands again. No content is read."""
-        version = F.xxhash64("doc_type", "file_path", "landed_at")
+        """A short text that changes when a file is added, removed, altered or lands again."""
+        version = F.xxhash64("doc_type", "file_path", "landed_at", "json_text")
         n_files, digest = self.documents().agg(F.count("*"), F.hex(F.bit_xor(version))).first()
         return f"{n_files}-{digest}"
 
@@ -112,12 +126,14 @@ class RawStore:
         """Whether anything has been appended yet."""
         return files.exists(self.spark, self._path)
 
-    def read(self, terms: Collection[int] | None = None) -> DataFrame:
+    def read(self, terms: Terms | None = None) -> DataFrame:
         """The stored documents with their ``doc_type`` and ``term``: all, or those of ``terms`` and of no term."""
         if not self.exists():
             return no_rows(self.spark, _STORED_DOCUMENTS)
-        documents = configure(self.spark).read.schema(_STORED_DOCUMENTS).options(**STRICT_JSON).json(self._path)
-        return documents if terms is None else documents.where(in_terms(terms) | F.isnull("term"))
+        documents = self.spark.read.schema(_STORED_DOCUMENTS).options(**STRICT_JSON).json(self._path)
+        if terms is None:
+            return documents
+        return in_partitions(documents, as_partitions(self.spark, terms)).union(documents.where(F.isnull("term")))
 
     def append(self, documents: DataFrame) -> None:
         """Add documents; stored files are never changed."""

@@ -10,9 +10,11 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.schemas import STRING, struct_of
+from rollcall.sources.raw import Delivery
 
 _TIMEOUT_SECONDS = 30
 _ANSWERS_PER_BATCH = 100
@@ -69,3 +71,16 @@ class Source:
             if attempt == self.retries or _is_permanent(error):
                 return None, repr(error)
         return self._fetch_one(resource, attempt + 1)
+
+
+@dataclass(frozen=True)
+class Mirror:
+    """A copy of the source in tables: its ``listings``, and the documents that it answers with."""
+
+    listings: DataFrame
+    delivery: Delivery
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Add the ``json_text`` of each row's ``doc_type`` at exactly its ``file_path``, or an ``error``."""
+        answers = requests.join(self.delivery.documents().drop("landed_at"), ["doc_type", "file_path"], "left")
+        return answers.withColumn("error", F.when(F.isnull("json_text"), "the mirror has no such document"))

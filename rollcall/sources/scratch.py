@@ -37,6 +37,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def result_folder(spark: SparkSession, store_dir: str | None, label: str) -> str:
+    """Where a result is stored: in the subfolder ``label`` of a lasting folder, or else in scratch space."""
+    return f"{store_dir}/{label}" if store_dir else new_folder(spark, label)
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
@@ -64,6 +69,15 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         _remove_own(spark, folder)
 
 
+@contextmanager
+def kept_on_error(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield the name of a new folder in ``parent``, and remove that folder if the block ends without an error."""
+    name = uuid.uuid4().hex
+    files.make_folder(spark, f"{parent}/{name}")
+    yield name
+    _remove_own(spark, f"{parent}/{name}")
+
+
 def successive(spark: SparkSession) -> Stage:
     """A function like :func:`materialize` for the states of an iteration: each call removes the state before."""
     folders: list[str] = []

@@ -1,15 +1,19 @@
 """Snappy Parquet tables partitioned by term, with updates that can be rerun after a stop."""
 
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.schemas import BIGINT, FILE_LISTING, struct_of
 from rollcall.sources import files
-from rollcall.sources.layout import cluster_by_term, in_terms, stretch
+from rollcall.sources.layout import Terms, as_partitions, cluster_by_term, in_partitions, stretch
+from rollcall.sources.scratch import kept_on_error, staging
+
+# Files below this size are worth merging with their neighbours.
+_SMALL_FILE_BYTES = 32 * 2**20
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -17,11 +21,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def terms_of(rows: DataFrame) -> list[int]:
-    """The terms that occur in ``rows``: one number for each folder that they would fill."""
-    return sorted(row.term for row in rows.select("term").distinct().collect())
-
-
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join ``rows`` on all columns of ``keys``, with null equal to null."""
     renamed = keys.select(F.struct(*keys.columns).alias("matched_key")).distinct()
@@ -32,7 +31,7 @@ def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 class Table:
     """A stored table with a declared schema, so that it stays readable when it is empty.
 
-    :param by_stretch: also split each term into folders of consecutive sittings. An update
+    :param by_stretch: also split each term into folders of consecutive sittings. A correction
         rewrites whole folders, so this keeps frequent small updates of a long term cheap.
     """
 
@@ -45,15 +44,15 @@ class Table:
         """Whether the table has been written, even if without rows."""
         return files.exists(self.spark, self.path)
 
-    def read(self, terms: Collection[int] | None = None) -> DataFrame:
+    def read(self, terms: Terms | None = None) -> DataFrame:
         """All rows, or those of some terms. A table that has never been written is empty."""
-        return self._read_where(F.lit(True) if terms is None else in_terms(terms))
+        return self._read_in(None if terms is None else as_partitions(self.spark, terms))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read only from the folders that can hold them."""
-        return _matching(self._read_where(self._in_folders(self._folders_of(keys))), keys, "left_semi")
+        return _matching(self._read_in(self._folders_of(keys)), keys, "left_semi")
 
-    def overwrite(self, rows: DataFrame, terms: Collection[int] | None = None, clustered: bool = False) -> None:
+    def overwrite(self, rows: DataFrame, terms: Terms | None = None, clustered: bool = False) -> None:
         """Replace the whole table, or only ``terms``, including those for which there are no rows.
 
         :param clustered: the rows are already clustered by term and need no further shuffle.
@@ -62,7 +61,8 @@ class Table:
             self._write(rows, "overwrite", "static", clustered)
         else:
             self.recover()
-            self._replace_folders(rows.where(in_terms(terms)), in_terms(terms), clustered)
+            folders = as_partitions(self.spark, terms)
+            self._replace_folders(in_partitions(rows, folders), folders, clustered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -71,66 +71,67 @@ class Table:
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
         """Replace the stored rows that match ``keys`` by ``rows``, which must all match too.
 
-        Folders without such a key are not written. Swapping a folder's files is not atomic, so
-        the new content goes to a journal first, from which :meth:`recover` can finish the swap.
+        Only folders that hold such a stored row are rewritten. All others are at most appended to.
         """
         self.recover()
-        folders = self._folders_of(keys)
-        stored = self._read_where(self._in_folders(folders))
-        if stored.isEmpty():
-            self.append(rows)
-            return
-        merged = _matching(stored, keys, "left_anti").unionByName(rows.to(self.schema))
-        merged.write.parquet(self._journal, mode="overwrite")
-        files.write_note(self.spark, f"{self._journal}/_FOLDERS", "\n".join(folders))
-        files.write_note(self.spark, f"{self._journal}/_STATE", "pending")
+        with staging(self.spark) as stage:
+            corrected = stage(self._folders_of(self.lookup(keys))) if self.exists() else None
+            if corrected is None or corrected.isEmpty():
+                self.append(rows)
+                return
+            rows = stage(self._with_partition_columns(rows.to(self.schema)))
+            kept = _matching(self._read_in(corrected), keys, "left_anti")
+            self.append(rows.join(corrected, self._partition_columns, "left_anti"))
+            self._swap(kept.unionByName(in_partitions(rows, corrected).select(self.schema.names)), corrected)
+
+    def compact(self, condense: Callable[[DataFrame], DataFrame], max_small_files: int) -> None:
+        """Rewrite the folders in which appends have left too many small files, passing their rows to ``condense``."""
         self.recover()
+        small_files = self._scan("binaryFile", FILE_LISTING, None).where(F.col("length") < _SMALL_FILE_BYTES)
+        counts = small_files.groupBy(self._partition_columns).count()
+        with staging(self.spark) as stage:
+            crowded = stage(counts.where(F.col("count") > max_small_files).drop("count"))
+            if not crowded.isEmpty():
+                self._swap(condense(self._read_in(crowded)).to(self.schema), crowded)
 
     def recover(self) -> None:
-        """Apply the journal if a merge wrote it completely but did not get to the end."""
-        if files.read_note(self.spark, f"{self._journal}/_STATE") != "pending":
-            return
-        folders = files.read_note(self.spark, f"{self._journal}/_FOLDERS").splitlines()
-        self._replace_folders(self.spark.read.schema(self.schema).parquet(self._journal), self._in_folders(folders))
-        files.write_note(self.spark, f"{self._journal}/_STATE", "applied")
+        """Apply the journal if a swap wrote it completely but did not get to the end."""
+        name, _, state = (files.read_note(self.spark, self._journal_note) or "").partition(" ")
+        if state == "pending":
+            journal = f"{self._journals}/{name}"
+            rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
+            self._replace_folders(rows, self.spark.read.parquet(f"{journal}/folders"))
+            files.write_note(self.spark, self._journal_note, f"{name} applied")
 
     @property
-    def _journal(self) -> str:
+    def _journals(self) -> str:
         # Readers skip folders whose names start with an underscore.
-        return f"{self.path}/_journal/rows"
+        return f"{self.path}/_journal"
 
     @property
-    def _partition_columns(self) -> list[str]:
-        return ["term", "stretch"] if self.by_stretch else ["term"]
+    def _journal_note(self) -> str:
+        return f"{self._journals}/_STATE"
 
     @property
-    def _folder(self) -> str:
-        """SQL for the folder that a row belongs in, such as ``term=10/stretch=0``."""
-        return " || '/' || ".join(f"'{name}=' || string({name})" for name in self._partition_columns)
+    def _partition_columns(self) -> list[str]:
+        return ["term", "stretch"] if self.by_stretch else ["term"]
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("stretch", stretch()) if self.by_stretch else rows
 
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        partitions = self._with_partition_columns(rows).select(self._partition_columns).distinct()
-        return sorted(row[0] for row in partitions.selectExpr(self._folder).collect())
+    def _folders_of(self, rows: DataFrame) -> DataFrame:
+        return self._with_partition_columns(rows).select(self._partition_columns).distinct()
 
-    def _in_folders(self, folders: list[str]) -> Column:
-        return F.expr(f"{self._folder} IN ({', '.join(map(repr, folders))})") if folders else F.lit(False)
-
-    def _scan(self, file_format: str, schema: StructType, in_folders: Column) -> DataFrame:
+    def _scan(self, file_format: str, schema: StructType, folders: DataFrame | None) -> DataFrame:
         partitions = struct_of(**{name: BIGINT for name in self._partition_columns if name not in schema.names})
         schema = StructType([*schema, *partitions])
         if not self.exists():
             return no_rows(self.spark, schema)
-        return self.spark.read.load(self.path, file_format, schema).where(in_folders)
-
-    def _read_where(self, in_folders: Column) -> DataFrame:
-        return self._scan("parquet", self.schema, in_folders).select(self.schema.names)
+        scan = self.spark.read.load(self.path, file_format, schema)
+        return scan if folders is None else in_partitions(scan, folders)
 
-    def _one_file_per_folder(self, in_folders: Column) -> dict[str, str]:
-        listing = self._scan("binaryFile", FILE_LISTING, in_folders)
-        return dict(listing.groupBy(F.expr(self._folder)).agg(F.min("path")).collect())
+    def _read_in(self, folders: DataFrame | None) -> DataFrame:
+        return self._scan("parquet", self.schema, folders).select(self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
         rows = rows.to(self.schema)
@@ -138,11 +139,25 @@ class Table:
         writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **files.own_attempt())
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_columns, compression="snappy")
 
-    def _replace_folders(self, rows: DataFrame, in_folders: Column, clustered: bool = False) -> None:
-        old_files = self._one_file_per_folder(in_folders)
-        self._write(rows, "overwrite", "dynamic", clustered)
-        # A dynamic overwrite skips folders that get no rows; they show by still having their old file.
-        empty = no_rows(self.spark, self.schema).drop("term")
-        for folder, old_file in old_files.items():
-            if files.exists(self.spark, old_file):
-                empty.write.parquet(f"{self.path}/{folder}", mode="overwrite", compression="snappy")
+    def _swap(self, rows: DataFrame, folders: DataFrame) -> None:
+        """Swapping a folder's files is not atomic, so the new content goes to a journal first."""
+        with kept_on_error(self.spark, self._journals) as name:
+            rows.write.parquet(f"{self._journals}/{name}/rows")
+            folders.write.parquet(f"{self._journals}/{name}/folders")
+            files.write_note(self.spark, self._journal_note, f"{name} pending")
+            self.recover()
+
+    def _replace_folders(self, rows: DataFrame, folders: DataFrame, clustered: bool = False) -> None:
+        folder = F.expr(" || '/' || ".join(f"'{name}=' || string({name})" for name in self._partition_columns))
+
+        def first_files() -> DataFrame:
+            listing = self._scan("binaryFile", FILE_LISTING, folders)
+            return listing.groupBy(folder.alias("folder")).agg(F.min("path").alias("path"))
+
+        with staging(self.spark) as stage:
+            old_files = stage(first_files())
+            self._write(rows, "overwrite", "dynamic", clustered)
+            # A dynamic overwrite skips the rare folder that lost all its rows; it shows by still having its old file.
+            empty = no_rows(self.spark, self.schema).drop("term")
+            for emptied in first_files().intersect(old_files).toLocalIterator():
+                empty.write.parquet(f"{self.path}/{emptied.folder}", mode="overwrite", compression="snappy")

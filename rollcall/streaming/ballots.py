@@ -24,7 +24,7 @@ from rollcall.schemas import (
 )
 from rollcall.sources.scratch import Stage
 from rollcall.sources.tables import Table
-from rollcall.streaming.live_table import LedgerTable, LiveTable
+from rollcall.streaming.live_table import LedgerTable, LiveTable, Store
 
 # A member and a block of 64 votings.
 _MEMBER_BLOCK = [*MEMBER_KEY, "sitting", "id_block"]
@@ -75,8 +75,15 @@ class LiveParticipation(LiveTable):
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
 
+    def stores(self, batch_id: int) -> list[Store]:
+        def condense(seen: DataFrame) -> DataFrame:
+            # What a stopped attempt at this batch logged is left out; the batch is about to log it again.
+            earlier = seen.where(F.col("batch_id") < batch_id).groupBy(_MEMBER_BLOCK)
+            return earlier.agg(F.bit_or("id_bits").alias("id_bits"), F.max("batch_id").alias("batch_id"))
+
+        return [*super().stores(batch_id), (self.ledger, condense)]
+
     def apply(self, batch: DataFrame, batch_id: int, stage: Stage) -> None:
-        self.table.recover()
         arrived = stage(self._pack_votings(batch).withColumn("batch_id", F.lit(batch_id)))
         members = arrived.select(MEMBER_KEY)
         stored = self.table.lookup(members)

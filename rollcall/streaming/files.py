@@ -11,13 +11,14 @@ from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import BIGINT, SILVER, STRING, TIMESTAMP, VOTING_KEY, per_voting, struct_of
 from rollcall.sources.scratch import Stage
 from rollcall.sources.tables import Table
-from rollcall.streaming.live_table import LiveTable
+from rollcall.streaming.live_table import LiveTable, Store
 
 
 class LiveVotes(LiveTable):
     """The silver ``votes`` table. The latest file of a voting replaces its rows, whenever that file arrives."""
 
     schema = SILVER["votes"]
+    by_stretch = True
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
@@ -26,10 +27,17 @@ class LiveVotes(LiveTable):
         versions = per_voting(landed_at=TIMESTAMP, file_path=STRING)
         self.versions = Table(spark, f"{folder}/versions", versions, by_stretch=True)
 
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(VOTING_KEY).agg(F.max(documents.file_version()).alias("newest"))
+
+    def stores(self, batch_id: int) -> list[Store]:
+        versions = (self.versions, lambda rows: self._newest(rows).select(*VOTING_KEY, "newest.*"))
+        return [*super().stores(batch_id), versions]
+
     def apply(self, batch: DataFrame, batch_id: int, stage: Stage) -> None:
         parsed = stage(documents.parse_votings(batch))
-        known = self.versions.lookup(documents.usable_files(parsed).select(VOTING_KEY))
-        newest = known.groupBy(VOTING_KEY).agg(F.max(documents.file_version()).alias("newest"))
+        newest = self._newest(self.versions.lookup(documents.usable_files(parsed).select(VOTING_KEY)))
         # A file also wins against itself, so that a repeated batch completes its work.
         wins = F.isnull("newest") | (documents.file_version() >= F.col("newest"))
         winners = stage(documents.accepted_files(parsed).join(newest, VOTING_KEY, "left").where(wins))
@@ -50,6 +58,9 @@ class RebellionAlerts(LiveTable):
         super().__init__(spark, folder)
         self.rules = rules
 
+    def stores(self, batch_id: int) -> list[Store]:
+        return []
+
     def apply(self, batch: DataFrame, batch_id: int, stage: Stage) -> None:
         files = lines.electronic_votings(documents.usable_files(documents.parse_votings(batch)), self.rules)
         ballots = documents.accepted_entries(files, "file_path", *VOTING_KEY).drop("options")

@@ -1,6 +1,7 @@
 """What all streamed tables have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial
 from typing import ClassVar
 
@@ -10,9 +11,13 @@ from pyspark.sql.types import StructType
 
 from rollcall.plans.parallel import run_together
 from rollcall.schemas import VOTING_KEY
+from rollcall.session import DISK_BACKED_STATE, temporary_settings
 from rollcall.sources.scratch import Stage, staging
 from rollcall.sources.tables import Table
 
+# A table that batches append to, and how its rows can be condensed when its files are merged.
+Store = tuple[Table, Callable[[DataFrame], DataFrame]]
+
 
 class LiveTable(ABC):
     """A stored table, the stream that feeds it and that stream's checkpoint, all in one shared folder.
@@ -23,6 +28,8 @@ class LiveTable(ABC):
     schema: ClassVar[StructType]
     by_stretch: ClassVar[bool] = False
     output_mode: ClassVar[str] = "append"
+    # Every so many batches, folders that have gathered more than half as many small files are compacted.
+    compact_every: ClassVar[int] = 16
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -38,6 +45,10 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, batch_id: int, stage: Stage) -> None:
         """Bring the stored table up to date with one batch."""
 
+    def stores(self, batch_id: int) -> list[Store]:
+        """The tables to keep tidy ahead of a batch."""
+        return [(self.table, lambda rows: rows)]
+
     def read(self) -> DataFrame:
         """The table as stored now."""
         return self.table.read()
@@ -45,14 +56,15 @@ class LiveTable(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at ``every`` interval, such as ``"1 minute"``; without one, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_staged)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with temporary_settings(self.spark, DISK_BACKED_STATE):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, and return the table."""
@@ -60,6 +72,10 @@ class LiveTable(ABC):
         return self.read()
 
     def _apply_staged(self, batch: DataFrame, batch_id: int) -> None:
+        for table, condense in self.stores(batch_id):
+            table.recover()
+            if (batch_id + 1) % self.compact_every == 0:
+                table.compact(condense, self.compact_every // 2)
         with staging(self.spark) as stage:
             self.apply(batch, batch_id, stage)
 
@@ -87,6 +103,9 @@ class LedgerTable(LiveTable):
     def derive(self, entries: DataFrame) -> DataFrame:
         """The table's rows for all entries of some scopes. Repeated entries must change nothing."""
 
+    def stores(self, batch_id: int) -> list[Store]:
+        return [*super().stores(batch_id), (self.ledger, lambda entries: entries.distinct())]
+
     def apply(self, batch: DataFrame, batch_id: int, stage: Stage) -> None:
         entries = stage(self.entries(batch))
         touched = entries.select(self.scope)

@@ -1,14 +1,19 @@
 """The command line, from delivered files to answers. The documents are made up."""
 
 from datetime import timedelta
+from inspect import signature
 
 import pytest
 
 from rollcall.cli import main
+from rollcall.plans.reports import REPORTS, stored_report
 from rollcall.queries import members
+from rollcall.queries.catalog import QUERIES
+from rollcall.sources.layers import Layer
 from rollcall.streaming.files import LiveVotes
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import NOON, electronic_headers, voting_path, voting_text, write_inputs, write_raw
+from tests.stopping import data_files
 
 
 def test_land_build_and_ask(spark, tmp_path, capsys):
@@ -24,6 +29,43 @@ def test_land_build_and_ask(spark, tmp_path, capsys):
 
     main(["query", silver, "cohesion_report"])
     assert "66.67" in capsys.readouterr().out
+    main(["query", silver, "top_rebels", "--threshold", "60", "--output", f"{answer}-rebels"])
+    assert rows_of(spark.read.parquet(f"{answer}-rebels"), "mp_id") == [(3,)]
+    main(["query", silver, "table_profile", "--output", f"{answer}-profile"])
+    profile = spark.read.parquet(f"{answer}-profile").where("column_name = 'vote_id'")
+    assert rows_of(profile, "table_name", "n_rows") == [("votes", 4), ("voting_meta", 1)]
+
+    main(["reconcile", raw, silver, gold])
+    careers = Layer.gold(spark, gold)["mp_career"]
+    careers.append(careers.read().limit(1))
+    with pytest.raises(SystemExit, match="1 terms are not balanced"):
+        main(["reconcile", raw, silver, gold])
+
+
+def test_reports_read_only_their_own_gold_table_and_change_nothing(spark, tmp_path, capsys):
+    ballots = [(1, 1, 1, 1, "A", "YES"), (1, 1, 1, 2, "A", "ABSENT")]
+    archive = write_inputs(tmp_path / "archive", ballots=ballots, votings=electronic_headers(ballots))
+    gold = str(tmp_path / "gold")
+    main(["build-gold", archive, gold, "--with-ballots"])
+    stored = data_files(gold)
+    for name, (table, _) in REPORTS.items():
+        main(["report", gold, name])
+        assert "|1 " in capsys.readouterr().out
+        assert all(f"/gold/{table}/" in path for path in stored_report(spark, gold, name).inputFiles())
+    assert data_files(gold) == stored
+
+
+def test_results_are_kept_and_streams_resume_in_a_named_folder(spark, odd_dir, tmp_path):
+    main(["query", odd_dir, "approx_distinct_people", "--store-dir", str(tmp_path)])
+    assert data_files(tmp_path / "yearly-sketches")
+    stored = []
+    for _ in range(2):
+        main(["query", odd_dir, "stream_voting_blocks", "--store-dir", str(tmp_path / "blocks")])
+        stored.append(data_files(tmp_path / "blocks"))
+    assert stored[0] == stored[1]
+    assert all("store_dir" in signature(query).parameters for name, query in QUERIES.items() if "stream" in name)
+    with pytest.raises(SystemExit, match="takes no store_dir"):
+        main(["query", odd_dir, "attendance", "--store-dir", str(tmp_path)])
 
 
 def test_import_merge_and_ask_without_stored_gold(spark, tmp_path):

@@ -73,3 +73,23 @@ def test_ballot_arrays_of_every_kind_of_root(spark):
     }
     inspected = inspection.ballot_arrays(files_frame(spark, {text: text for text in expected}))
     assert {row.file_path: row[1:] for row in inspected.collect()} == expected
+
+
+def test_very_long_strings_deep_nesting_and_long_numbers_lose_no_ballots(spark):
+    def with_extra(value: str) -> str:
+        return f'{voting_text(1, 1, len(value), [(1, "A", "YES"), (1, "A", "NO")])[:-1]}, "description": {value}}}'
+
+    valid = {"string": json.dumps("x" * 21_000_000), "deep": "[" * 1100 + "]" * 1100, "number": "1" * 2000}
+    invalid = {"too deep": "[" * 100_000 + "]" * 100_000, "not a number": "NaN", "single quotes": "'x'"}
+    files = files_frame(spark, {name: with_extra(value) for name, value in (valid | invalid).items()})
+    accepted, rejects = accepted_and_rejects(files)
+    assert rows_of(silver.delivered_ballots(accepted), "vote") == [("YES",)] * 3
+    reasons = dict.fromkeys(valid, "repeated_member") | dict.fromkeys(invalid, "invalid_json")
+    assert dict(rows_of(rejects.dropna(subset="raw_text"), "file_path", "reason")) == reasons
+    assert rows_of(inspection.ballot_arrays(files).dropna(), "file_path") == rows_of([(name,) for name in valid])
+
+
+def test_ballot_arrays_are_copied_and_not_printed_again(spark):
+    votes = r'[1e400,123456789012345678901234567890123456789012,"\ud800",{"b":1.10,"a":"x \" y\\"}]'
+    text = f'{{"votes": 1, "title": "\\"votes\\": []", "\\u0076otes" :\n {votes.replace(",", " , ")} }}'
+    assert inspection.ballot_arrays(files_frame(spark, {"a": text})).first()[1:] == ("processed", votes, 4)

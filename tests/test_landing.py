@@ -100,10 +100,14 @@ def test_a_download_resumes_and_fetches_only_what_is_missing(spark, tmp_path):
     raw_dir = str(tmp_path)
     with stopped_after(RawStore, "append"):
         download.download(spark, source_of(PAGES), raw_dir, documents_per_step=3)
-    assert rows_of(download.download(spark, source_of(PAGES), raw_dir), "vote_id") == [(2,), (3,)]
+    report = download.download(spark, source_of(PAGES), raw_dir)
+    assert rows_of(report.missing, "vote_id") == [(2,), (3,)]
+    assert rows_of(report.progress.where("sitting = 1"), "n_listed", "n_unanswered", "n_invalid") == [(3, 1, 1)]
+    assert rows_of(ingestion.download_progress(spark, raw_dir)) == [(1, 0, 0, 0, 0), (1, 1, 3, 1, 2)]
+    assert rows_of(ingestion.term_ingest_summary(spark, raw_dir)) == [(1, 1, 2, 3, 1, True), (2, 0, 0, 0, 0, True)]
 
     repaired = PAGES | {f"term1/votings/1/{number}": "{}" for number in (1, 2, 3)}
-    assert download.download(spark, source_of(repaired), raw_dir).isEmpty()
+    assert download.download(spark, source_of(repaired), raw_dir).missing.isEmpty()
     delivery = Delivery.open(spark, raw_dir)
     assert delivery.roster_files.count() == 2
     assert rows_of(delivery.voting_files, "file_path", "json_text") == [

@@ -99,7 +99,7 @@ def test_a_file_is_parsed_once_and_older_copies_are_dropped_before_the_shuffle(c
 def test_reading_some_terms_prunes_folders(cluster, odd_dir, tmp_path):
     table = Table(cluster, str(tmp_path), INPUTS["ballots"])
     table.overwrite(read_input(cluster, odd_dir, "ballots"))
-    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^]]*term", plan_of(table.read(terms=[2])))
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^]]*term#\d+L IN", plan_of(table.read(terms=[2])))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(hot_term):

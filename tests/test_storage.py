@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from rollcall.record import VotingRecord
 from rollcall.rules import Rules
 from rollcall.schemas import BIGINT, STRING, struct_of
-from rollcall.session import configure
+from rollcall.session import temporary_settings
 from rollcall.sources import scratch
 from rollcall.sources.layers import Layer, UnfinishedLayerError
 from rollcall.sources.tables import Table
@@ -55,19 +56,39 @@ def test_merging_replaces_adds_and_deletes_by_key(spark, table):
 
 
 def test_a_merge_that_stops_in_the_middle_of_a_swap_loses_no_rows(spark, table, monkeypatch):
-    def lose_the_old_files(self, rows, in_folders):
-        for folder in self._one_file_per_folder(in_folders):
-            rows.limit(0).drop("term").write.parquet(f"{self.path}/{folder}", mode="overwrite")
+    def lose_the_old_files(self, rows, folders):
+        for folder in folders.collect():
+            name = "/".join(f"{column}={value}" for column, value in folder.asDict().items())
+            rows.limit(0).drop("term").write.parquet(f"{self.path}/{name}", mode="overwrite")
         raise RuntimeError("stopped by the test")
 
-    rows = frame(spark, SCHEMA, [(1, 2, "b")])
+    table.append(frame(spark, SCHEMA, [(1, 2, "to be corrected")]))
+    rows = frame(spark, SCHEMA, [(1, 2, "b"), (2, 2, "new")])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(Table, "_replace_folders", lose_the_old_files)
         table.merge(rows, rows.select("term", "sitting"))
     assert table.read().where("note = 'a'").isEmpty()
 
     table.merge(rows, rows.select("term", "sitting"))
-    assert_same_rows(table.read(), [*ROWS, (1, 2, "b")])
+    assert_same_rows(table.read(), [*ROWS, (1, 2, "b"), (2, 2, "new")])
+
+
+def test_a_merge_rewrites_only_corrected_folders_and_leaves_no_journal(spark, table):
+    kept = data_files(f"{table.path}/term=1")
+    rows = frame(spark, SCHEMA, [(1, 2, "new"), (2, 1, "corrected")])
+    table.merge(rows, rows.select("term", "sitting"))
+    assert_same_rows(table.read(), [*ROWS[:2], ROWS[3], (1, 2, "new"), (2, 1, "corrected")])
+    assert kept.items() < data_files(f"{table.path}/term=1").items()
+    assert not list(Path(table.path, "_journal").rglob("*.parquet"))
+
+
+def test_compaction_merges_only_crowded_folders(spark, table):
+    kept = data_files(f"{table.path}/term=1")
+    for _ in range(2):
+        table.append(frame(spark, SCHEMA, [ROWS[2]]))
+    table.compact(lambda rows: rows.distinct(), max_small_files=2)
+    assert_same_rows(table.read(), ROWS)
+    assert len(data_files(f"{table.path}/term=2")) == 1 and data_files(f"{table.path}/term=1") == kept
 
 
 def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, tmp_path):
@@ -113,7 +134,25 @@ def test_a_cluster_must_name_a_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_configuring_keeps_the_callers_settings(spark):
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    store = scratch.successive(spark)
+    first = store(spark.range(3))
+    first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert store(first.union(first)).count() == 6
+    assert not first_file.exists()
+
+
+def test_reading_leaves_the_session_alone(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    before = session.conf.getAll
+    assert VotingRecord.open(session, odd_dir).party_lines.count() > 0
+    assert session.conf.getAll == before
+
+
+def test_temporary_settings_keep_the_callers_and_are_taken_back(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", "8m")
-    assert configure(session).conf.get("spark.sql.files.openCostInBytes") == "8m"
+    session.conf.set("chosen", "by the caller")
+    with temporary_settings(session, {"chosen": "by us", "open": "by us"}):
+        assert (session.conf.get("chosen"), session.conf.get("open")) == ("by the caller", "by us")
+    assert (session.conf.get("chosen"), session.conf.get("open", None)) == ("by the caller", None)

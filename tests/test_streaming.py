@@ -14,7 +14,7 @@ from rollcall.streaming.files import LiveVotes, RebellionAlerts
 from rollcall.streaming.headers import LiveDailyActivity, LiveVotingBlocks
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import NOON, as_arrow, voting_text
-from tests.stopping import stopped_after
+from tests.stopping import data_files, stopped_after
 
 LIVE_TABLES = [
     (LiveVotes, ["voting_files"], "silver_votes"),
@@ -36,8 +36,11 @@ def deliver(inbox: Path, name: str, rows) -> None:
 
 @pytest.mark.parametrize("live_class, table_names, sql_name", LIVE_TABLES)
 def test_shuffled_batches_and_a_repeated_one_give_the_batch_result(
-    spark, odd_dir, tmp_path, live_class, table_names, sql_name
+    spark, odd_dir, tmp_path, monkeypatch, live_class, table_names, sql_name
 ):
+    # The batch that is repeated also compacts, and on its second attempt finds its own leftovers.
+    monkeypatch.setattr(live_class, "compact_every", 2)
+
     def catch_up():
         fixed_tables = [read_input(spark, odd_dir, "votings")] if live_class is LivePartyLines else []
         live = live_class(spark, str(tmp_path / "live"), *fixed_tables)
@@ -68,3 +71,14 @@ def test_a_late_older_file_does_not_revive_an_emptied_voting(spark, tmp_path):
         deliver(tmp_path, "voting_files", [(path, NOON, voting_text(1, 1, 1, votes))])
         assert live.catch_up(stream_input(spark, str(tmp_path), "voting_files")).count() == n_stored
     assert rows_of(read_quarantine(spark, f"{live.folder}/quarantine"), "file_path", "reason") == [("a", "superseded")]
+
+
+def test_new_votings_rewrite_no_stored_file_until_their_folder_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LiveVotes, "compact_every", 3)
+    live, stored = LiveVotes(spark, str(tmp_path / "live")), []
+    for number in (1, 2, 3):
+        deliver(tmp_path, "voting_files", [(str(number), NOON, voting_text(1, 1, number, [(1, "A", "YES")]))])
+        assert live.catch_up(stream_input(spark, str(tmp_path), "voting_files")).count() == number
+        stored.append(data_files(live.table.path))
+    assert stored[0].items() < stored[1].items()
+    assert len(stored[2]) == len(data_files(live.versions.path)) == 2

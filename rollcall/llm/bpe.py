@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.llm.chunks import bounds_of, expand, lists_of, with_computed
 from rollcall.llm.columns import column, text_or_empty
-from rollcall.llm.words import GOLDEN, binary_array, bytes_and_offsets
+from rollcall.llm.words import GOLDEN, bytes_and_offsets
 
 # The split pattern that is published with the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -8,7 +8,6 @@ digests never merges different texts. The state holds no text, and only the text
 Texts are equal if they are identical after lower-casing A to Z, and null counts as empty.
 """
 
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -47,11 +46,6 @@ def _short_key(locator: Column) -> list[Column]:
     return [F.unhex(F.md5(locator["file"])).alias("file"), locator["row"].alias("row")]
 
 
-def _literal_path(uri: str) -> str:
-    """The path under which Spark's reader opens exactly the file that it reported as ``uri``."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
-
-
 @dataclass(frozen=True)
 class DuplicateIndex:
     """The lasting deduplication state of the Parquet file or folder ``source``, kept in ``work_dir``."""
@@ -91,9 +85,9 @@ class DuplicateIndex:
 
     def _texts_at(self, locators: DataFrame, stage: Stage) -> DataFrame:
         """The ``text`` at each ``locator``. Only the named files are opened, and only their names are collected."""
-        paths = [_literal_path(row.file) for row in locators.select("locator.file").distinct().collect()]
-        scan = self.spark.read.schema(self._schema).parquet(*paths)
-        texts = scan.select(_locator(scan).alias("locator"), text_or_empty(column(scan, self.text_column)).alias("text"))
+        uris = [row.file for row in locators.select("locator.file").distinct().collect()]
+        scan = self.spark.read.schema(self._schema).parquet(*(files.literal_pattern(unquote(uri)) for uri in uris))
+        texts = scan.select(_locator(scan), text_or_empty(column(scan, self.text_column))).toDF("locator", "text")
         wanted = KeySet(locators.select(_short_key(F.col("locator"))), stage)
         return wanted.select(texts, *_short_key(texts["locator"]))
 

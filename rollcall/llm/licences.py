@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.llm.chunks import bounds_of, lists_of, map_chunks, with_computed
 from rollcall.llm.columns import column, text_or_empty

@@ -34,7 +34,8 @@ def cycled_weights(cycle: Sequence[float]) -> Weigh:
     """Hand out the weights of ``cycle`` again and again, to the sources in code point order with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        numbered = with_running_total(sources.withColumn("weight", F.lit(1)), [], [F.asc_nulls_last("source")], "weight")
+        counted = sources.withColumn("weight", F.lit(1))
+        numbered = with_running_total(counted, [], [F.asc_nulls_last("source")], "weight")
         turn = ((F.col("running_total") - 1) % len(cycle)).cast("int")
         return numbered.withColumn("weight", F.get(F.lit(list(map(float, cycle))), turn)).drop("running_total")
 

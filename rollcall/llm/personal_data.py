@@ -29,7 +29,7 @@ def _running_sums(values: Column) -> Column:
     """The sum of an integer array up to each element. Appending copies an array, so long ones go block by block."""
 
     def sums_from(start: Column, terms: Column) -> Column:
-        return F.aggregate(terms, F.array(start), lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term))
+        return F.aggregate(terms, F.array(start), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
 
     def in_blocks(terms: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)), F.lit(_SUMS_AT_ONCE))

@@ -109,6 +109,7 @@ def link_pools(
     earlier = F.slice("buckets", 1, F.col("band")).alias("earlier")
     signed = _deal(members, block_weight).join(sketches, "doc_id")
     signed = signed.select(*_TILE, "block", "doc_id", "label", "signature", earlier)
-    screened = stage(signed.groupBy(_TILE).applyInArrow(screen, f"{signed.schema.toNullable().toDDL()}, affinity double"))
+    with_affinity = signed.withColumn("affinity", F.lit(0.0)).schema.toNullable()
+    screened = stage(signed.groupBy(_TILE).applyInArrow(screen, with_affinity))
     wanted = KeySet(screened.select("doc_id"), stage).select(texts, texts["doc_id"]).distinct()
     return stage(screened.join(wanted, "doc_id").groupBy(_TILE).applyInArrow(confirm, LINKS))

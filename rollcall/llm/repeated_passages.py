@@ -70,7 +70,8 @@ class Winnowing:
         _, chosen = self.choose(words, seed_hashes)
         at = chosen[np.diff(chosen, prepend=-1) > 0]
         text = np.searchsorted(words.bounds, at, "right") - 1
-        first, last = np.maximum(at - self.reach, words.bounds[text]), np.minimum(at + self.window, words.bounds[text + 1])
+        first = np.maximum(at - self.reach, words.bounds[text])
+        last = np.minimum(at + self.window, words.bounds[text + 1])
         return [
             seed_hashes[at].view(np.int64),
             *(chunk[name].take(text) for name in _TEXT),
@@ -80,7 +81,7 @@ class Winnowing:
         ]
 
     def extend(self, chunk: pa.RecordBatch) -> list:
-        """The long matches around the seeds of each excerpt, and with their hashes the windows that those leave open."""
+        """The long matches around the seeds of each excerpt, and the hashed windows that those leave open."""
         own, source = split_words(chunk["excerpt"]), split_words(chunk["source_excerpt"])
         hashes, owner = own.hashes(), own.owners()
         first_seed, shift = chunk["first_seed"].to_numpy(), chunk["shift"].to_numpy()

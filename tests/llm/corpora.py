@@ -26,8 +26,8 @@ ODD_TEXTS = [
     "  two\twords \n",
     "12 345 %%% ...",
     "ÉCOLE École école İ ß ǅ",
-    "no break em\u0085next\x1cunit\x00nul",
-    "emoji 😀😀 and 漢字かな é",
+    "no\u00a0break\u2003em\u0085next\x1cunit\x00nul",
+    "emoji 😀😀 and 漢字かな e\u0301",
     "It's   they'RE  <|endoftext|> \n\n end ",
 ]
 

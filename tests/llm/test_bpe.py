@@ -41,7 +41,8 @@ def test_every_character_is_split_as_the_library_does(codec, library):
 
 @pytest.mark.parametrize("length", [2, 3, 5, 64, 65, 1024, 1025, 6000])
 def test_ties_and_long_pieces_on_both_sides_of_every_kind_of_limit(codec, library, length):
-    texts = ["a" * length, " " * length, ("ab" * length)[:length], "".join(random.Random(6).choices("aeinst", k=length))]
+    jumble = "".join(random.Random(6).choices("aeinst", k=length))
+    texts = ["a" * length, " " * length, ("ab" * length)[:length], jumble]
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 

@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, random_words
 
 def uneven_rows() -> list[tuple]:
     rng = random.Random(5)
-    sources = ["big"] * 200 + ["B"] * 3 + ["a"] * 12 + ["é"] * 30 + ["￮"] * 6 + ["😀"] * 20 + [None] * 15
+    sources = ["big"] * 200 + ["B"] * 3 + ["a"] * 12 + ["é"] * 30 + ["\uffee"] * 6 + ["😀"] * 20 + [None] * 15
     texts = [(" \n".join(random_words(rng, rng.randint(1, 40))), source) for source in sources]
     texts += [(text, "big") for text in [*ODD_TEXTS, "long " * 3000]] + [(None, "wordless"), (" ", "wordless")]
     return [(doc_id, text, None, source) for doc_id, (text, source) in enumerate(texts)]

@@ -54,8 +54,10 @@ def spans_in(spark, texts: list[str]) -> list[list[tuple]]:
 
 def test_base_spans_equal_the_plain_patterns(spark, sample_dir, tmp_path):
     rng = random.Random(11)
-    parts = [CARD, "4111-1111 1111-1111", "a@b.c", "1.2.3.4", "0255.0.0.256", "+1 (202) 555-0100", "😀", *"019.. -+@_a\n"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 30 + "1.2.3.4", "9" * 400 + ".1.1.1", "+378282246310005"]
+    parts = [CARD, "4111-1111 1111-1111", "a@b.c", "1.2.3.4", "0255.0.0.256", "+1 (202) 555-0100"]
+    parts += "😀019.. -+@_a\n"
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    texts += ["0" * 30 + "1.2.3.4", "9" * 400 + ".1.1.1", "+378282246310005"]
     texts += ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(1500)]
     texts += ["é 10.0.0.1, a@b.c;" * 700, *sample_texts(sample_dir).values()]
     report = queries.personal_data(spark, write_documents(tmp_path, enumerate(texts)))

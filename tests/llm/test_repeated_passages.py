@@ -55,7 +55,8 @@ def test_passages_around_the_threshold_and_very_long_ones_equal_brute_force(spar
 def test_repeats_are_maximal_and_the_rest_keeps_its_spacing(spark):
     rows = [(1, "a b c"), (2, "d e f"), (3, " x\n\ny a b c d  e f\tz  a b c\n"), (4, None)]
     cleaned = remove_repeated_passages(documents(spark, rows), Winnowing(3, 2))
-    assert rows_of(cleaned, "doc_id", "repeats", "kept_text")[2:] == [(3, ((2, 8), (9, 12)), " x\n\ny z  "), (4, (), None)]
+    later = rows_of(cleaned, "doc_id", "repeats", "kept_text")[2:]
+    assert later == [(3, ((2, 8), (9, 12)), " x\n\ny z  "), (4, (), None)]
 
 
 def test_an_empty_table(spark):

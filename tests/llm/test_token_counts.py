@@ -7,7 +7,15 @@ from rollcall.llm import queries
 from rollcall.llm.token_counts import WordPieceAutomaton, count_tokens
 from rollcall.llm.vocabularies import read_word_pieces, vocabulary_file
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_texts, with_clashing_columns, words_of, write_documents
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    sample_texts,
+    with_clashing_columns,
+    words_of,
+    write_documents,
+)
 
 
 def brute_force(word: str, pieces: set[str]) -> int:
@@ -22,7 +30,7 @@ def brute_force(word: str, pieces: set[str]) -> int:
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.sets(st.builds("{}{}".format, st.sampled_from(["", "##"]), st.text("abéè", min_size=1, max_size=4)), max_size=40),
+    st.sets(st.from_regex("(##)?[abéè]{1,4}", fullmatch=True), max_size=40),
     st.sets(st.sampled_from(["a", "b", "é", "##a", "##b", "##é"]), min_size=4),
     st.lists(st.text("abéè", min_size=1, max_size=12), max_size=20),
 )

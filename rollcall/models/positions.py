@@ -65,10 +65,13 @@ def principal_axes(squared_lengths: np.ndarray, k: int, tolerance: float) -> Gen
     basis = images = np.zeros((n, 0))
     block = _new_directions(np.random.default_rng(0).normal(size=(n, _BLOCK)), basis)
     first = yield np.column_stack([np.ones(n, np.int64), block])
-    spread, products = (n * int(squared_lengths.sum()) - int(first[:, 0].sum())) / n, first[:, 1:]
+    row_sums, products = first[:, :1], first[:, 1:]
+    spread = (n * int(squared_lengths.sum()) - int(row_sums.sum())) / n
     if spread == 0:
         return Axes(np.zeros((n, 1)), np.zeros(1), 0.0)
     while True:
+        # Rounding has left the vectors slightly off centre, which their products must not inherit.
+        products = products - row_sums * block.mean(axis=0)
         basis, triangle = np.linalg.qr(np.hstack([basis, (block - block.mean(axis=0)) / _GRID]))
         images = np.hstack([images, (products - products.mean(axis=0)) / _GRID]) @ np.linalg.inv(triangle)
         variances, mixtures = (part[..., ::-1][..., :_BLOCK] for part in np.linalg.eigh(basis.T @ images))

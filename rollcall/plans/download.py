@@ -13,9 +13,9 @@ from rollcall.functions.json_values import parse
 from rollcall.functions.paths import SITTINGS_RESOURCE, TERMS_RESOURCE, VOTINGS_RESOURCE
 from rollcall.operators.downloads import pending_documents, run_progress
 from rollcall.plans.landing import plan_downloads, store_documents
-from rollcall.plans.publishing import publish_parquet
 from rollcall.schemas import BIGINT, INPUTS, array_of
 from rollcall.sources import files
+from rollcall.sources.inputs import read_input
 from rollcall.sources.raw import RawStore
 from rollcall.sources.remote import Mirror, Source
 from rollcall.sources.scratch import Stage, materialize, staging
@@ -44,8 +44,8 @@ def _listed_numbers(requests: DataFrame, field: str, source: Source, stage: Stag
     return answers
 
 
-def list_source(spark: SparkSession, source: Source, listings_dir: str) -> DataFrame:
-    """Store what the source offers now as a ``listings`` table, with one row per term and one per sitting."""
+def list_source(spark: SparkSession, source: Source) -> DataFrame:
+    """What the source offers now as a ``listings`` table, with one row per term and one per sitting."""
     with staging(spark) as stage:
         index = _listed_numbers(spark.range(1).select(F.lit(TERMS_RESOURCE).alias("resource")), "num", source, stage)
         terms = index.select(F.explode("numbers").alias("term")).dropna().distinct()
@@ -62,14 +62,24 @@ def list_source(spark: SparkSession, source: Source, listings_dir: str) -> DataF
             "term", F.array(F.struct("number", votings)).alias("proceedings")
         )
         listings = proceedings.unionByName(terms, allowMissingColumns=True).withColumn("listed_at", in_utc(F.now()))
-        return publish_parquet(listings.to(INPUTS["listings"]), listings_dir)
+        return materialize(listings.to(INPUTS["listings"]))
+
+
+def _record(raw_dir: str, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add the rows that the input table ``name`` in ``raw_dir`` lacks, and return all that it holds."""
+    spark, folder = rows.sparkSession, f"{raw_dir}/{name}.parquet"
+    files.make_folder(spark, folder)
+    known = read_input(spark, raw_dir, name).select(F.struct(*key).alias("known"))
+    new = rows.to(INPUTS[name]).join(known, F.struct(*key) == F.col("known"), "left_anti")
+    new.write.options(**files.own_attempt()).parquet(folder, mode="append")
+    return read_input(spark, raw_dir, name)
 
 
 def _record_landed(store: RawStore, landed_elsewhere: DataFrame | None) -> DataFrame:
     landed = store.read().select("file_path", F.octet_length("json_text").alias("size_bytes"), "landed_at")
     if landed_elsewhere is not None:
         landed = landed.join(landed_elsewhere, "file_path", "left_anti").unionByName(landed_elsewhere)
-    return publish_parquet(landed.to(INPUTS["landed_files"]), f"{store.folder}/landed_files.parquet")
+    return _record(store.folder, "landed_files", landed, ["file_path"])
 
 
 def download(
@@ -85,21 +95,19 @@ def download(
     that fails goes to ``errors`` and one that is not valid JSON to ``invalid``, and the next run tries both
     again. The folder also keeps ``listings.parquet`` and ``landed_files.parquet`` for the progress queries.
     """
-    store, listings_dir, run = RawStore(spark, raw_dir), f"{raw_dir}/listings.parquet", uuid.uuid4().hex
-    if isinstance(source, Mirror):
-        listings = publish_parquet(source.listings, listings_dir)
-    else:
-        listings = list_source(spark, source, listings_dir)
+    store = RawStore(spark, raw_dir)
+    listings = source.listings if isinstance(source, Mirror) else list_source(spark, source)
+    _record(raw_dir, "listings", listings, ["term", "proceedings"])
     plan = materialize(pending_documents(listings, _record_landed(store, landed_elsewhere)))
     n_steps = math.ceil(plan.count() / documents_per_step) if documents_per_step else 1
-    errors_dir = f"{raw_dir}/errors/{run}"
+    errors_dir = f"{raw_dir}/errors/{uuid.uuid4().hex}"
     files.make_folder(spark, errors_dir)
     for step in range(n_steps):
         with staging(spark) as stage:
             requests = plan.where(F.pmod(F.xxhash64("term", "sitting"), F.lit(n_steps)) == step)
             fetched = stage(source.fetch(requests).withColumn("landed_at", in_utc(F.now())))
             fetched.where(F.isnotnull("error")).write.json(errors_dir, mode="append")
-            store_documents(fetched.where(F.isnull("error")), store, f"{run}-{step}")
+            store_documents(fetched.where(F.isnull("error")), store)
         logger.info("finished step %d of %d", step + 1, n_steps)
     unanswered = spark.read.schema("file_path string").json(errors_dir)
     progress = materialize(run_progress(listings, plan, unanswered, store.read(terms=plan)))

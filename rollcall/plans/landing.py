@@ -1,5 +1,7 @@
 """Jobs on the raw layer: plan a download, store what was delivered, and extract ballot arrays."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from rollcall.operators.documents import unreadable_reason
 from rollcall.operators.downloads import pending_documents
 from rollcall.operators.inspection import PROCESSED, ballot_arrays
 from rollcall.plans.publishing import publish_json, publish_parquet
-from rollcall.plans.screening import write_quarantine
-from rollcall.schemas import struct_of
+from rollcall.plans.screening import read_quarantine, write_quarantine
+from rollcall.schemas import QUARANTINE, struct_of
+from rollcall.sources import files
 from rollcall.sources.raw import Delivery, RawStore
 from rollcall.sources.scratch import staging
 
@@ -20,13 +23,17 @@ def plan_downloads(listings: DataFrame, landed_files: DataFrame, plan_dir: str)
     return publish_parquet(pending_documents(listings, landed_files), plan_dir)
 
 
-def store_documents(documents: DataFrame, store: RawStore, report_name: str) -> None:
-    """Append new documents to the store. Texts that aren't valid JSON go to its ``invalid`` folder instead."""
+def store_documents(documents: DataFrame, store: RawStore) -> None:
+    """Append new documents to the store. A text that isn't valid JSON goes to its ``invalid`` folder, once."""
+    invalid_dir = f"{store.folder}/invalid"
+    files.make_folder(store.spark, invalid_dir)
     with staging(store.spark) as stage:
         checked = stage(with_root(documents, struct_of()).drop("root"))
         is_valid = F.col("root_type").isNotNull()
         described = {"entry_index": F.lit(None), "reason": unreadable_reason(), "raw_text": F.col("json_text")}
-        write_quarantine(checked.where(~is_valid).withColumns(described), f"{store.folder}/invalid/{report_name}")
+        rejects = checked.where(~is_valid).withColumns(described).to(QUARANTINE)
+        unreported = rejects.subtract(read_quarantine(store.spark, invalid_dir))
+        write_quarantine(unreported, f"{invalid_dir}/{uuid.uuid4().hex}")
         store.append(checked.where(is_valid).withColumn("json_text", unescape_non_ascii(F.col("json_text"))))
 
 
@@ -41,7 +48,7 @@ def land_documents(delivery: Delivery, store: RawStore, landed_files: DataFrame
         new = new.join(stored.select("doc_type", "file_path"), ["doc_type", "file_path"], "left_anti")
     if landed_files is not None:
         new = new.join(landed_files.select("file_path"), "file_path", "left_anti")
-    store_documents(new, store, delivery.fingerprint())
+    store_documents(new, store)
 
 
 def extract_ballot_arrays(voting_files: DataFrame, output_dir: str) -> DataFrame:

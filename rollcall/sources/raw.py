@@ -35,7 +35,7 @@ def _passed_over(found: DataFrame, folder: str) -> DataFrame:
     """The files that a scan gives no row for: empty ones, and with null content those that have a hidden name."""
     spark = found.sparkSession
     # The scan's own listing becomes a table without leaving the JVM.
-    uris = spark._jvm.java.util.Arrays.asList(found._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     path = F.expr("url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path")
     empty = DataFrame(listing, spark).select(path).join(found.select("path"), "path", "left_anti")

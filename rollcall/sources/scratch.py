@@ -38,8 +38,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def result_folder(spark: SparkSession, store_dir: str | None, label: str) -> str:
-    """Where a result is stored: in the subfolder ``label`` of a lasting folder, or else in scratch space."""
-    return f"{store_dir}/{label}" if store_dir else new_folder(spark, label)
+    """A new folder for a result: ``label`` in a lasting folder, which must not have it yet, or else scratch space."""
+    if store_dir is None:
+        return new_folder(spark, label)
+    if files.exists(spark, f"{store_dir}/{label}"):
+        raise FileExistsError(f"{store_dir} already holds {label}")
+    return f"{store_dir}/{label}"
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

@@ -24,8 +24,14 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or unlike all of them."""
-    judged = language.identify_language(_wrapped(docs, "text"), language.learn_profiles(docs))
+    """Learn the languages from the labelled documents, and drop those without letters or unlike all of them.
+
+    Without any label there is nothing to be unlike, and every document with a letter stays.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify_language(_wrapped(docs, "text"), profiles)
     is_known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(is_known).select("document.*")
 

@@ -33,6 +33,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.is_lossless for row in encoded)
 
 
+def test_a_corpus_without_labels_keeps_its_readable_documents(spark):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "word"), (2, "123"), (3, None)]), "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.collect() == [] and "token_ids" in result.columns

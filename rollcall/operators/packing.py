@@ -55,10 +55,11 @@ def gather_neighbours(packed: DataFrame, whole_votings: bool = False) -> DataFra
     Packing scatters a term's rows over all tasks. If they were unpacked and summed by member as they
     lie, a task would seldom see a member twice, and nearly every ballot would be shuffled after all.
 
-    :param whole_votings: keep all members of a voting together. Otherwise they are split every 4,096 ids.
+    :param whole_votings: keep all members of a voting together, and then only 1,024 votings. Otherwise
+        the members are split every 4,096 ids.
     """
-    member_range = F.lit(0) if whole_votings else F.shiftright("id_block", BLOCK_BITS)
-    neighbourhood = F.xxhash64("term", stretch(), block_of("vote_id"), member_range)
+    part = F.shiftright("sitting", 4) if whole_votings else F.shiftright("id_block", BLOCK_BITS)
+    neighbourhood = F.xxhash64("term", stretch(), block_of("vote_id"), part)
     return packed.withColumn("neighbourhood", neighbourhood).repartition("neighbourhood")
 
 

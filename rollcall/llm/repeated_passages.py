@@ -27,13 +27,15 @@ from rollcall.sources.scratch import Stage, materialize, staging
 
 # A hash of the text tells apart rows that share an id.
 _TEXT = ["doc_id", "version"]
-_SOURCE = ["source_id", "source_version"]
+_PAGE = [*_TEXT, "page"]
+_SOURCE_PAGE = ["source_id", "source_version", "source_page"]
+_PAGES = "doc_id bigint, version int, page bigint, text binary"
 _ANCHORS = "anchor bigint, doc_id bigint, version int, position int, from_byte int, to_byte int"
 _FINDINGS = "doc_id bigint, version int, start int, end int, anchor bigint, window bigint"
 _RESULT = "n_words bigint, n_removed bigint, repeats array<struct<start: int, end: int>>, kept_text string"
 
-# Seeds are extended together if they lie in the same stretch of this many words, which bounds an excerpt.
-_STRETCH = 1024
+# Seeds are joined with pages of this many words and a margin, so a long text is never copied once per seed.
+_PAGE_WORDS = 1024
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -63,22 +65,30 @@ class Winnowing:
         windows = words.bounds[text] + place
         return windows, (lowest[windows] & _LOW_HALF).astype(np.int64)
 
+    def _bytes_around(self, words: Words, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The start and end in ``words.data`` of all that windows around the anchors ``first`` to ``last`` cover."""
+        start = words.starts[np.maximum(first - self.reach, words.bounds[text])]
+        return np.array([start, words.ends[np.minimum(last + self.window, words.bounds[text + 1]) - 1]])
+
+    def pages(self, chunk: pa.RecordBatch) -> list:
+        """Each text as overlapping pages. Every window lies within the page of its anchor."""
+        words = split_words(chunk["text"])
+        text, page = expand(-(words.counts() // -_PAGE_WORDS))
+        first = words.bounds[text] + page * _PAGE_WORDS
+        ranges = self._bytes_around(words, text, first, first + _PAGE_WORDS - 1).T
+        return [*(chunk[name].take(text) for name in _TEXT), page, [words.data[a:b].tobytes() for a, b in ranges]]
+
     def anchors(self, chunk: pa.RecordBatch) -> list:
-        """Each anchor of each text, with the range of bytes that the windows around it can cover."""
+        """Each anchor of each text, with the bytes of its page that the windows around it can cover."""
         words = split_words(chunk["text"])
         seed_hashes = gram_hashes(words.hashes(), self.seed)
         _, chosen = self.choose(words, seed_hashes)
         at = chosen[np.diff(chosen, prepend=-1) > 0]
         text = np.searchsorted(words.bounds, at, "right") - 1
-        first = np.maximum(at - self.reach, words.bounds[text])
-        last = np.minimum(at + self.window, words.bounds[text + 1])
-        return [
-            seed_hashes[at].view(np.int64),
-            *(chunk[name].take(text) for name in _TEXT),
-            at - words.bounds[text],
-            words.starts[first] - words.offsets[text],
-            words.ends[last - 1] - words.offsets[text],
-        ]
+        position = at - words.bounds[text]
+        page_start, _ = self._bytes_around(words, text, at - position % _PAGE_WORDS, at)
+        on_page = self._bytes_around(words, text, at, at) - page_start
+        return [seed_hashes[at].view(np.int64), *(chunk[name].take(text) for name in _TEXT), position, *on_page]
 
     def extend(self, chunk: pa.RecordBatch) -> list:
         """The long matches around the seeds of each excerpt, and the hashed windows that those leave open."""
@@ -129,7 +139,8 @@ def _seed_runs(anchors: DataFrame) -> DataFrame:
         F.col("source.doc_id").alias("source_id"),
         F.col("source.version").alias("source_version"),
         (F.col("position") - F.col("source.position")).alias("shift"),
-        F.floor(F.col("position") / _STRETCH).alias("stretch"),
+        F.floor(F.col("position") / _PAGE_WORDS).alias("page"),
+        F.floor(F.col("source.position") / _PAGE_WORDS).alias("source_page"),
     ).agg(
         F.collect_set("position").alias("seeds"),
         F.min("from_byte").alias("from_byte"),
@@ -139,20 +150,20 @@ def _seed_runs(anchors: DataFrame) -> DataFrame:
     )
 
 
-def _with_excerpts(runs: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+def _with_excerpts(runs: DataFrame, texts: DataFrame, winnowing: Winnowing, stage: Stage) -> DataFrame:
     """Add the bytes around each run of seeds, and those of its source if that has a smaller id."""
 
-    def texts_of(ids: DataFrame) -> DataFrame:
+    def pages_of(ids: DataFrame) -> DataFrame:
         wanted = KeySet(ids, stage).select(texts, texts["doc_id"])
-        return wanted.withColumn("text", F.col("text").cast("binary")).dropDuplicates(_TEXT)
+        return map_chunks(wanted, winnowing.pages, _PAGES).dropDuplicates(_PAGE)
 
     def excerpt(start: str, end: str) -> Column:
         return F.substring("text", F.col(start) + 1, F.col(end) - F.col(start))
 
     source_excerpt = F.when(F.col("source_id") < F.col("doc_id"), excerpt("source_from_byte", "source_to_byte"))
-    sources = texts_of(runs.select("source_id")).toDF(*_SOURCE, "text")
-    sourced = join_summary(runs, sources, _SOURCE).withColumn("source_excerpt", source_excerpt).drop("text")
-    return sourced.join(texts_of(runs.select("doc_id")), _TEXT).select(
+    sources = pages_of(runs.select("source_id")).toDF(*_SOURCE_PAGE, "text")
+    sourced = join_summary(runs, sources, _SOURCE_PAGE).withColumn("source_excerpt", source_excerpt).drop("text")
+    return sourced.join(pages_of(runs.select("doc_id")), _PAGE).select(
         *_TEXT,
         "seeds",
         F.array_min("seeds").alias("first_seed"),
@@ -167,7 +178,7 @@ def _find_repeats(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     with staging(texts.sparkSession) as stage:
         with staging(texts.sparkSession) as briefly:
             runs = stage(_seed_runs(briefly(map_chunks(texts, winnowing.anchors, _ANCHORS))))
-        findings = stage(map_chunks(_with_excerpts(runs, texts, stage), winnowing.extend, _FINDINGS))
+        findings = stage(map_chunks(_with_excerpts(runs, texts, winnowing, stage), winnowing.extend, _FINDINGS))
         matches, windows = findings.where(F.isnull("window")), findings.where(F.isnotnull("window"))
         holders = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         shared = holders.where(F.col("first") < F.col("last"))

@@ -52,6 +52,12 @@ def test_passages_around_the_threshold_and_very_long_ones_equal_brute_force(spar
     assert found(spark, rows, Winnowing()) == brute_force(rows, 50)
 
 
+def test_a_very_long_text_in_which_one_anchor_recurs_throughout(spark):
+    text = "the same six words once again " * 40_000
+    cleaned = remove_repeated_passages(documents(spark, [(1, text), (2, f"first {text}last")]))
+    assert rows_of(cleaned, "doc_id", "n_removed", "kept_text") == [(1, 0, text), (2, 240_000, "first last")]
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_spacing(spark):
     rows = [(1, "a b c"), (2, "d e f"), (3, " x\n\ny a b c d  e f\tz  a b c\n"), (4, None)]
     cleaned = remove_repeated_passages(documents(spark, rows), Winnowing(3, 2))

@@ -6,11 +6,12 @@ the running lengths of the matches and of the gaps between them.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.json_values import bind
 from rollcall.llm.columns import column, columns_except, text_or_empty
 from rollcall.llm.recognizers import RECOGNIZERS, Recognizer
 
@@ -20,11 +21,6 @@ CONTEXT_WEIGHT = 0.2
 _SUMS_AT_ONCE = 256
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once. Inside a lambda, Spark would compute it again for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _running_sums(values: Column) -> Column:
     """The sum of an integer array up to each element. Appending copies an array, so long ones go block by block."""
 
@@ -40,7 +36,7 @@ def _running_sums(values: Column) -> Column:
         offsets = F.slice(sums_from(F.lit(0), totals), 1, F.size(blocks))
         return F.flatten(F.zip_with(offsets, blocks, lambda at, block: F.slice(sums_from(at, block), 2, _SUMS_AT_ONCE)))
 
-    return _let(_let(values, in_blocks), over_blocks)
+    return bind(bind(values, in_blocks), over_blocks)
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:
@@ -68,15 +64,15 @@ def _proposals(text: Column, recognizer: Recognizer, order: int) -> Column:
 
     def spans(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return _let(
+        return bind(
             _running_sums(steps),
             lambda ends: F.transform(values, lambda value, i: span(value, ends[i], gaps[i], gaps[i + 1])),
         )
 
     def locate(values: Column) -> Column:
-        return F.when(F.size(values) > 0, _let(F.split(text, pattern), lambda gaps: spans(values, gaps)))
+        return F.when(F.size(values) > 0, bind(F.split(text, pattern), lambda gaps: spans(values, gaps)))
 
-    return F.when(text.contains(recognizer.marker), _let(F.regexp_extract_all(text, pattern, 0), locate))
+    return F.when(text.contains(recognizer.marker), bind(F.regexp_extract_all(text, pattern, 0), locate))
 
 
 def find_personal_data(

@@ -68,6 +68,16 @@ def test_results_are_kept_and_streams_resume_in_a_named_folder(spark, odd_dir, t
         main(["query", odd_dir, "attendance", "--store-dir", str(tmp_path)])
 
 
+def test_progress_is_reported_on_a_downloaded_store(spark, tmp_path):
+    listings = [(1, NOON, [{"number": 1, "votings": [{"voting_number": 1}, {"voting_number": 2}]}])]
+    mirror = write_inputs(tmp_path / "mirror", listings=listings, voting_files=[(voting_path(1, 1, 1), NOON, "{}")])
+    raw, answer = str(tmp_path / "raw"), str(tmp_path / "answer")
+    main(["query", mirror, "run_download", "--store-dir", raw])
+    main(["query", raw, "document_manifest", "--output", answer])
+    found = rows_of(spark.read.parquet(answer), "vote_id", "status", "size_bytes")
+    assert found == [(None, "missing", None), (1, "landed", 2), (2, "missing", None)]
+
+
 def test_import_merge_and_ask_without_stored_gold(spark, tmp_path):
     ballots = [(1, 1, 1, 1, "A", "YES"), (1, 1, 2, 1, "A", "YES")]
     archive = write_inputs(tmp_path / "archive", ballots=ballots * 2, votings=electronic_headers(ballots))

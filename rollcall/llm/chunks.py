@@ -1,6 +1,6 @@
 """Run numpy code over Arrow batches in small chunks, so that a task's memory does not depend on the batch size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +40,24 @@ def chunks(batch: pa.RecordBatch, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.R
         start = stop
 
 
-def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
-    typed = [
-        values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-        for values, field in zip(columns, schema, strict=True)
-    ]
-    return pa.record_batch(typed, schema=schema)
+def _results(
+    batches: Iterable[pa.RecordBatch], compute: Compute, schema: pa.Schema, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in chunks(batch, max_bytes):
+            typed = [
+                values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+                for values, field in zip(compute(chunk), schema, strict=True)
+            ]
+            yield pa.record_batch(typed, schema=schema)
+    # The worker outlives the task, and should not hold on to memory while other stages need it.
+    pa.default_memory_pool().release_unused()
 
 
 def map_chunks(rows: DataFrame, compute: Compute, schema: str, max_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Replace each chunk of ``rows`` by any number of rows, whose columns ``compute`` returns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch, max_bytes):
-                yield _as_batch(compute(chunk), arrow_schema)
-
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(lambda batches: _results(batches, compute, arrow_schema, max_bytes), schema)
 
 
 def with_computed(
@@ -72,9 +72,8 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for chunk in chunks(pa.RecordBatch.from_struct_array(batch), max_bytes):
-                yield _as_batch(compute(chunk), arrow_schema).to_struct_array()
+        for result in _results(map(pa.RecordBatch.from_struct_array, batches), compute, arrow_schema, max_bytes):
+            yield result.to_struct_array()
 
     computed = apply(F.struct(*(value.alias(name) for name, value in inputs.items())))
     # Behind a generator the function runs once, even if a later filter tests its result.

@@ -1,34 +1,46 @@
 """Exact top-k inner product search with vector-approximation files (Weber, Schek and Blott, 1998).
 
-Each block of vectors is approximated by one cell number per component. A scan of the cells bounds every
-vector's distance to a query, the distance being the negative inner product. Exact vectors are then read in
-the order of their lower bounds, until no unread one can displace the k-th result.
+An index stores each block of vectors in two Parquet columns: exactly, and as one cell number per component.
+A search first scans the cells alone. They bound every vector's distance to a query, the distance being the
+negative inner product, and the upper bounds of k near vectors rule out most blocks. In the blocks that
+remain, exact vectors are read in the order of their lower bounds, until none can displace the k-th result.
 
-Vectors and queries are both dealt into blocks of bounded size, and a task meets one block of each. It
-emits k rows per query, so neither side is broadcast and copies of one vector cannot crowd a task.
+A scanning task meets a bounded shelf of blocks with a bounded group of queries, and names blocks instead of
+vectors. So neither side is broadcast, and copies of one vector crowd no task and are never listed in pairs.
 """
 
+import io
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.chunks import bounds_of, lists_of
 from rollcall.llm.columns import column
-from rollcall.operators.skew import first_per_group
-from rollcall.sources.scratch import materialize
+from rollcall.operators.skew import broadcast_if_small, first_per_group
+from rollcall.sources.scratch import Stage, materialize, new_folder, staging
 
-# 8,192 vectors of 64 components.
-BLOCK_COMPONENTS = 2**19
+# With 64 components, a block holds 2,048 vectors and a group 16,384 queries. A shelf's cells take 16 MB.
+BLOCK_COMPONENTS = 2**17
+GROUP_COMPONENTS = 2**20
+BLOCKS_PER_SHELF = 128
 # Shorter vectors count as this long, which bounds the number of vectors in a block.
 _LEAST_LENGTH = 16
-_BOUNDS_AT_ONCE = 2**20
+_BOUNDS_AT_ONCE = 2**18
 # Two vectors whose squared lengths are below this have an inner product that fits 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
 
+_BLOCKS = "block int, ids binary, cells binary, lowest binary, highest binary, exact binary"
+_PROSPECTS = "vec_id bigint, uppers array<double>, blocks array<struct<block: int, lower: double>>"
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
+
 
 def integer_vectors(
     embeddings: DataFrame, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding"
@@ -62,9 +74,15 @@ class Approximations(NamedTuple):
 
     @classmethod
     def of(cls, vectors: np.ndarray, bits: int) -> "Approximations":
-        """Cut every dimension into 2 ** ``bits`` cells that hold about equally many vectors."""
-        marks = np.linspace(0, len(vectors) - 1, 2**bits + 1).round().astype(int)
-        edges = np.sort(vectors, axis=0)[marks]
+        """Cut every dimension into 2 ** ``bits`` cells.
+
+        Most edges are evenly spaced, because the best matches lie in the tails. A quarter are quantiles,
+        so that an outlier cannot press all other vectors into one cell.
+        """
+        ordered = np.sort(vectors, axis=0)
+        quantiles = ordered[np.linspace(0, len(vectors) - 1, 2**bits // 4 + 1).round().astype(int)[1:-1]]
+        spaced = np.linspace(ordered[0], ordered[-1], 2**bits + 1 - len(quantiles)).round().astype(np.int64)
+        edges = np.sort(np.vstack([quantiles, spaced]), axis=0)
         cells = np.zeros(vectors.shape, np.min_scalar_type(2**bits - 1))
         for edge in edges[1:-1]:
             cells += vectors >= edge
@@ -73,18 +91,17 @@ class Approximations(NamedTuple):
     def boxes(self) -> tuple[np.ndarray, np.ndarray]:
         """The centre and the half widths of each vector's cell, widened enough to outweigh rounding errors."""
         low, high = (np.take_along_axis(side, self.cells, axis=0) for side in (self.lowest, self.highest))
-        margin = (np.abs(low) + np.abs(high)) * (self.cells.shape[1] + 2) * np.finfo(float).eps
+        margin = (np.abs(low) + np.abs(high)) * 2 * (self.cells.shape[1] + 2) * np.finfo(float).eps
         return (low + high) / 2, (high - low) / 2 + margin
 
 
 def refine(
-    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
+    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, lower: np.ndarray, cutoff: float, k: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the ``k`` best vectors, and how many exact vectors had to be read.
+    """The ids and scores of the ``k`` best vectors that may lie within ``cutoff``, and how many had to be read.
 
-    ``lower`` and ``upper`` bound each vector's distance; they are infinite for one that is excluded.
+    ``lower`` bounds each vector's distance from below; it is infinite for one that is excluded.
     """
-    cutoff = np.partition(upper, k - 1)[k - 1] if len(upper) > k else np.inf
     waiting = np.flatnonzero((lower <= cutoff) & (lower < np.inf))
     waiting = waiting[np.argsort(lower[waiting])]
     best, distances, n_read = waiting[:0], np.zeros(0, np.int64), 0
@@ -96,55 +113,182 @@ def refine(
     return ids[best], -distances, n_read
 
 
-def _search_block(block: pa.Table, queries: pa.Table, k: int, bits: int) -> pa.Table:
-    found = [[np.zeros(0, np.int64)] * 3]
-    lengths = pc.list_value_length(block["vector"]).to_numpy()
+def _pack(values: np.ndarray) -> bytes:
+    """Integers in the .npy format, which keeps their shape, as the narrowest type that holds them."""
+    buffer = io.BytesIO()
+    np.save(buffer, values.astype(np.min_scalar_type(min(int(values.min(initial=0)), ~int(values.max(initial=0))))))
+    return buffer.getvalue()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(packed)).astype(np.int64)
+
+
+def _approximate(block: pa.Table, bits: int) -> pa.Table:
+    """The stored form of a block: one row for the vectors of each length."""
+    lengths, rows = pc.list_value_length(block["vector"]).to_numpy(), []
     for length in map(int, np.unique(lengths)):
         part = block.filter(lengths == length)
-        ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"].combine_chunks(), length)
-        centres, half_widths = Approximations.of(vectors, bits).boxes()
-        for some in queries.to_batches(max(1, _BOUNDS_AT_ONCE // max(len(ids), length))):
-            asked = _matrix(some["vector"], length)
-            middles, radii = -asked @ centres.T, np.abs(asked) @ half_widths.T
-            for query_id, query, middle, radius in zip(some["vec_id"].to_numpy(), asked, middles, radii):
-                middle[ids == query_id] = np.inf
-                nearest, scores, _ = refine(query, vectors, ids, middle - radius, middle + radius, k)
+        exact = _matrix(part["vector"].combine_chunks(), length)
+        arrays = {"ids": part["vec_id"].to_numpy(), **Approximations.of(exact, bits)._asdict(), "exact": exact}
+        rows.append({name: _pack(values) for name, values in arrays.items()})
+    return pa.Table.from_pylist(rows).add_column(0, "block", block["block"][: len(rows)])
+
+
+class _Boxes:
+    """The cells of one stored row, each as a box around its vector."""
+
+    def __init__(self, part: dict):
+        self.ids = _unpack(part["ids"])
+        centres, self.half_widths = Approximations(*(_unpack(part[name]) for name in Approximations._fields)).boxes()
+        self.weights = -np.hstack([centres, self.half_widths]).T
+
+    def lower_bounds(self, queries: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A few queries at a time, their vectors, and the least distance that each can have to each vector."""
+        for some in queries.to_batches(max(1, _BOUNDS_AT_ONCE // max(self.weights.shape))):
+            asked = _matrix(some["vector"], self.half_widths.shape[1])
+            lower = np.hstack([asked, np.abs(asked)], dtype=float) @ self.weights
+            lower[some["vec_id"].to_numpy()[:, None] == self.ids] = np.inf
+            yield some, asked, lower
+
+    def upper_bounds(self, asked: np.ndarray, lower: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """The greatest distance of each query to its most promising vector in each of ``k`` stripes.
+
+        Any ``k`` different vectors bound the k-th result, so the others need no upper bound.
+        """
+        edges = np.unique(np.linspace(0, len(self.ids), k + 1).astype(int))
+        for start, end in pairwise(edges):
+            best = start + lower[:, start:end].argmin(axis=1)
+            yield lower[np.arange(len(best)), best] + 2 * np.vecdot(np.abs(asked), self.half_widths[best])
+
+
+def _scan_shelf(shelf: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """For each query, the upper bounds of ``k`` near vectors, and the blocks with a lower bound within them."""
+    uppers, lowers = np.full((len(queries), k), np.inf), np.empty((len(queries), len(shelf)))
+    for place, boxes in enumerate(map(_Boxes, shelf.to_pylist())):
+        rows = slice(0, 0)
+        for some, asked, lower in boxes.lower_bounds(queries):
+            rows = slice(rows.stop, rows.stop + len(some))
+            lowers[rows, place] = lower.min(axis=1)
+            uppers[rows] = np.sort(np.column_stack([uppers[rows], *boxes.upper_bounds(asked, lower, k)]))[:, :k]
+    is_open = (lowers <= uppers[:, -1:]) & (lowers < np.inf)
+    blocks = pa.record_batch({"block": shelf["block"].to_numpy()[is_open.nonzero()[1]], "lower": lowers[is_open]})
+    return pa.table(
+        {
+            "vec_id": queries["vec_id"],
+            "uppers": lists_of(pa.array(uppers.ravel()), np.arange(len(queries) + 1) * k),
+            "blocks": lists_of(blocks.to_struct_array(), bounds_of(is_open.sum(axis=1))),
+        }
+    )
+
+
+def _search_block(block: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
+    """Each visiting query's ``k`` best among the block's vectors that can lie within its ``cutoff``."""
+    found = [[np.zeros(0, np.int64)] * 3]
+    for part in block.to_pylist():
+        boxes, exact = _Boxes(part), _unpack(part["exact"])
+        for some, asked, lowers in boxes.lower_bounds(visitors):
+            query_ids, cutoffs = some["vec_id"].to_numpy(), some["cutoff"].to_numpy()
+            for query_id, query, lower, cutoff in zip(query_ids, asked, lowers, cutoffs):
+                nearest, scores, _ = refine(query, exact, boxes.ids, lower, cutoff, k)
                 found.append([np.full(len(nearest), query_id), nearest, scores])
     return pa.table([np.concatenate(values) for values in zip(*found)], ["query_id", "vec_id", "score"])
 
 
-def _in_blocks(vectors: DataFrame, name: str, block_components: int) -> tuple[DataFrame, int]:
-    """Store the vectors, and deal them evenly into as few blocks as their counted size allows."""
-    stored = materialize(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("serial")))
-    size = stored.agg(F.sum(F.greatest(F.size("vector"), F.lit(_LEAST_LENGTH)))).first()[0] or 1
-    n_blocks = math.ceil(size / block_components)
-    return stored.select("vec_id", "vector", F.pmod(F.hash("serial"), F.lit(n_blocks)).alias(name)), n_blocks
+def _n_parts(components: int) -> Column:
+    """An aggregate: how many parts of that many components the vectors fill, at least one."""
+    return F.greatest(F.ceil(F.sum(F.greatest(F.size("vector"), F.lit(_LEAST_LENGTH))) / components), F.lit(1))
 
 
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def _each_of(n: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n) - 1))
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The blocks stored in ``folder``, for any number of searches. The other fields only size the tasks."""
+
+    spark: SparkSession
+    folder: str
+    group_components: int = GROUP_COMPONENTS
+    blocks_per_shelf: int = BLOCKS_PER_SHELF
+
+    def build(self, vectors: DataFrame, bits: int = 6, block_components: int = BLOCK_COMPONENTS) -> "VectorIndex":
+        """Index every row that :func:`integer_vectors` gave. The folder must not exist yet."""
+
+        def approximate(block: pa.Table) -> pa.Table:
+            return _approximate(block, bits)
+
+        with staging(self.spark) as stage:
+            # Stored serial numbers spread even repeated rows, and deal them alike when a task runs again.
+            rows = stage(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("serial")))
+            block = F.pmod(F.hash("serial"), F.lit(rows.agg(_n_parts(block_components)).first()[0])).alias("block")
+            blocks = rows.select(block, "vec_id", "vector").groupBy("block").applyInArrow(approximate, _BLOCKS)
+            # Rows are wide, and a reader would otherwise take thousands of them at once.
+            blocks.write.option("maxRecordsPerFile", BLOCKS_PER_SHELF).parquet(self.folder)
+        return self
+
+    def _blocks(self) -> DataFrame:
+        return self.spark.read.schema(_BLOCKS).parquet(self.folder)
+
+    def scan(self, queries: DataFrame, k: int) -> DataFrame:
+        """For each stored query and shelf, from cells alone: ``k`` small ``uppers``, and the ``blocks`` in reach."""
+        cells = self._blocks().drop("exact")
+        n_blocks, n_groups = max(cells.count(), 1), queries.agg(_n_parts(self.group_components)).first()[0]
+        for_all_cores = math.ceil(self.spark.sparkContext.defaultParallelism / n_groups)
+        n_shelves = max(math.ceil(n_blocks / self.blocks_per_shelf), min(n_blocks, for_all_cores))
+        shelves = cells.withColumn("shelf", F.col("block") % n_shelves).withColumn("group", _each_of(n_groups))
+        groups = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(n_groups)))
+        groups = groups.withColumn("shelf", _each_of(n_shelves))
+
+        def scan_shelf(shelf: pa.Table, group: pa.Table) -> pa.Table:
+            return _scan_shelf(shelf, group, k)
+
+        tile = ["shelf", "group"]
+        return shelves.groupBy(tile).cogroup(groups.groupBy(tile)).applyInArrow(scan_shelf, _PROSPECTS)
+
+    @staticmethod
+    def visits(scanned: DataFrame, k: int) -> DataFrame:
+        """Each query's ``cutoff``, its k-th upper bound over all shelves, with each ``block`` that may lie within."""
+        uppers = scanned.select("vec_id", F.explode("uppers").alias("cutoff"))
+        cutoffs = first_per_group(uppers, ["vec_id"], ["cutoff"], k).where(F.col("position") == k)
+        within = F.array_distinct(F.filter("blocks", lambda block: block["lower"] <= F.col("cutoff"))["block"])
+        return scanned.join(cutoffs, "vec_id").select("vec_id", "cutoff", F.explode(within).alias("block"))
+
+    def _read_exact(self, visitors: DataFrame, k: int, stage: Stage) -> DataFrame:
+        """Search the visited blocks. One that many queries visit is searched by several tasks, a group in each."""
+        n_groups = _n_parts(self.group_components).cast("int").alias("n_groups")
+        demand = broadcast_if_small(stage(visitors.groupBy("block").agg(n_groups)))
+        blocks = self._blocks().join(demand, "block").withColumn("group", _each_of(F.col("n_groups")))
+        groups = visitors.join(demand, "block").select(
+            "block", F.pmod(F.hash("vec_id"), "n_groups").alias("group"), "vec_id", "vector", "cutoff"
+        )
+
+        def search_block(block: pa.Table, group: pa.Table) -> pa.Table:
+            return _search_block(block, group, k)
+
+        tile = ["block", "group"]
+        return blocks.drop("n_groups").groupBy(tile).cogroup(groups.groupBy(tile)).applyInArrow(search_block, _FOUND)
+
+    def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
+        """The ``k`` vectors of highest inner product with each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+
+        Queries are as :func:`integer_vectors` gives them; other columns are ignored. A query never finds
+        rows with its own id, gets all others if there are fewer than ``k``, and ties go to the smaller id.
+        A repeated vector takes a rank for each of its rows. A repeated query id is answered once, for its
+        greatest vector. Components that a shorter vector lacks count as 0. An empty input gives no rows.
+        """
+        with staging(self.spark) as stage:
+            asked = stage(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+            visits = stage(self.visits(stage(self.scan(asked, k)), k))
+            found = self._read_exact(visits.join(asked, "vec_id"), k, stage)
+            best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+            return materialize(best.select("query_id", F.col("position").alias("rank"), "vec_id", "score"))
 
 
 def top_k_inner_product(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, bits: int = 5, block_components: int = BLOCK_COMPONENTS
+    vectors: DataFrame, queries: DataFrame, k: int = 5, bits: int = 6, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
-    """The ``k`` vectors of highest inner product with each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
-
-    Both inputs are as :func:`integer_vectors` gives them; other columns are ignored. A query never finds
-    rows with its own id, gets all others if there are fewer than ``k``, and ties go to the smaller id.
-    A repeated vector takes a rank for each of its rows. A repeated query id is answered once, for its
-    greatest vector. Components that a shorter vector lacks count as 0. An empty input gives no rows.
-    """
-    blocks, n_blocks = _in_blocks(vectors, "block", block_components)
-    distinct_queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    query_blocks, n_query_blocks = _in_blocks(distinct_queries, "query_block", block_components)
-    tile = ["block", "query_block"]
-    searched = blocks.withColumn("query_block", _each_of(n_query_blocks)).groupBy(tile)
-    asking = query_blocks.withColumn("block", _each_of(n_blocks)).groupBy(tile)
-
-    def search(block: pa.Table, block_queries: pa.Table) -> pa.Table:
-        return _search_block(block, block_queries, k, bits)
-
-    found = searched.cogroup(asking).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    """:meth:`VectorIndex.search` in an index of ``vectors`` that is built in the shared scratch folder."""
+    index = VectorIndex(vectors.sparkSession, f"{new_folder(vectors.sparkSession, 'vectors')}/index")
+    return index.build(vectors, bits, block_components).search(queries, k)

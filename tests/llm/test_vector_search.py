@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rollcall.llm import queries, sql
-from rollcall.llm.vector_search import Approximations, integer_vectors, refine, top_k_inner_product
+from rollcall.llm.vector_search import Approximations, VectorIndex, integer_vectors, refine, top_k_inner_product
 from tests.comparing import rows_of
 from tests.llm.corpora import assert_matches_sql, plan_of, with_clashing_columns
 from tests.samples import frame
@@ -47,12 +47,35 @@ def test_fewer_vectors_than_k(spark, n):
     assert rows_of(top_k_inner_product(vectors, vectors)) == brute_force(rows, 5)
 
 
+def test_a_stored_index_is_exact_in_tiny_tasks_with_a_hub_and_many_near_copies(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    near_copies = rng.normal(size=4) + rng.normal(scale=0.01, size=(50, 4))
+    vectors = [*rng.normal(size=(100, 4)).tolist(), *near_copies.tolist(), [500.0] * 4, [0.5], []]
+    rows = [*enumerate(vectors), (2**63 - 1, [0.5, -0.5]), (-(2**63), [-128.0, 128.0])]
+    found, folder = integer_vectors(frame(spark, EMBEDDINGS, rows)), str(tmp_path / "index")
+    VectorIndex(spark, folder).build(found, bits=3, block_components=200)
+    reopened = VectorIndex(spark, folder, group_components=500, blocks_per_shelf=2)
+    for k in (1, 20):
+        assert rows_of(reopened.search(found, k)) == brute_force(rows, k)
+
+
+def test_the_scan_reads_no_exact_vector_and_rules_out_most_blocks(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(6).normal(size=(6400, 16)).tolist()))
+    vectors = integer_vectors(frame(spark, EMBEDDINGS, rows))
+    n_blocks, n_queries = 50, 20
+    index = VectorIndex(spark, str(tmp_path / "index")).build(vectors, block_components=6400 * 16 // n_blocks)
+    scanned = index.scan(vectors.where(vectors["vec_id"] < n_queries), k=1)
+    assert not any(word in plan_of(scanned) for word in ("exact#", "Join", "Cartesian", "Broadcast"))
+    assert n_queries <= index.visits(scanned, k=1).count() < n_queries * n_blocks / 5
+
+
 def test_the_bounds_hold_and_spare_nearly_all_exact_reads():
     vectors = np.random.default_rng(4).normal(0, 32, (8000, 64)).astype(np.int64)
     centres, half_widths = Approximations.of(vectors, bits=5).boxes()
     for query in vectors[:20]:
         middle, radius, distances = -centres @ query, half_widths @ np.abs(query), -vectors @ query
         assert (np.abs(distances - middle) <= radius).all()
-        ids, _, n_read = refine(query, vectors, np.arange(len(vectors)), middle - radius, middle + radius, k=5)
+        cutoff = np.sort(middle + radius)[4]
+        ids, _, n_read = refine(query, vectors, np.arange(len(vectors)), middle - radius, cutoff, k=5)
         assert ids.tolist() == np.argsort(distances, kind="stable")[:5].tolist()
         assert n_read < len(vectors) / 20

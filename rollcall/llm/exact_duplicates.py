@@ -150,13 +150,28 @@ class DuplicateIndex:
         return dropped.reject(located, *_short_key(located["locator"])).select("document.*")
 
 
+def _finished_table(docs: DataFrame) -> str | None:
+    """The folder that ``docs`` reads whole and unchanged, if it holds a Parquet table whose writing has finished."""
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        return None
+    uris = set(docs.inputFiles())
+    if not uris or not all(uri.endswith(".parquet") for uri in uris):
+        return None
+    folder = unquote(min(uris).rpartition("/")[0])
+    if folder != files.literal_pattern(folder) or not files.exists(docs.sparkSession, f"{folder}/_SUCCESS"):
+        return None
+    table = docs.sparkSession.read.parquet(folder)
+    return folder if table.schema == docs.schema and set(table.inputFiles()) == uris else None
+
+
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Keep one row of each group of equal texts, as :meth:`DuplicateIndex.decisions` says; columns are unchanged.
 
-    A stream needs files, so the rows are first written to the shared scratch folder. For documents
-    that are stored already, :class:`DuplicateIndex` saves that copy.
+    A stream needs files. A plain read of a table that Spark wrote is streamed where it lies; any other
+    DataFrame is first written to the shared scratch folder.
     """
-    folder = new_folder(docs.sparkSession, "exact-duplicates")
-    docs.write.parquet(f"{folder}/documents")
-    index = DuplicateIndex(docs.sparkSession, f"{folder}/documents", f"{folder}/index", id_column, text_column)
-    return index.catch_up().kept_rows()
+    folder, source = new_folder(docs.sparkSession, "exact-duplicates"), _finished_table(docs)
+    if source is None:
+        source = f"{folder}/documents"
+        docs.write.parquet(source)
+    return DuplicateIndex(docs.sparkSession, source, f"{folder}/index", id_column, text_column).catch_up().kept_rows()

@@ -69,3 +69,17 @@ def test_one_row_stays_even_of_repeated_rows_and_rows_without_an_id(spark):
 def test_an_empty_table_and_one_without_copies(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
     assert drop_exact_duplicates(documents(spark, [(1, "a"), (2, "b")])).count() == 2
+
+
+def test_a_stored_table_is_streamed_in_place_but_a_part_or_a_change_of_it_is_not(spark, tmp_path):
+    folder = str(tmp_path / "stored table")
+    for rows in ([(1, "a"), (2, "b")], [(3, "A"), (4, "c")]):
+        documents(spark, rows).coalesce(1).write.parquet(folder, mode="append")
+    stored = spark.read.parquet(folder)
+    kept = drop_exact_duplicates(stored)
+    assert rows_of(kept, "doc_id") == [(2,), (3,), (4,)]
+    assert set(stored.inputFiles()) <= set(kept.inputFiles())
+
+    one_file = spark.read.parquet(str(min((tmp_path / "stored table").glob("*.parquet"))))
+    assert rows_of(drop_exact_duplicates(one_file)) == rows_of(one_file)
+    assert rows_of(drop_exact_duplicates(stored.where("doc_id != 3")), "doc_id") == [(1,), (2,), (4,)]

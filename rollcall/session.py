@@ -35,23 +35,28 @@ _SINGLE_MACHINE_SETTINGS = {
 _CHANGING_SETTINGS = threading.RLock()
 
 
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
+    with _CHANGING_SETTINGS:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        return missing
+
+
 def allow_repeated_json_fields(spark: SparkSession) -> None:
     """Let the last of several equally named JSON fields count, unless the session says otherwise.
 
     This is the one setting that the library leaves in a session, because lazy results need it when they run.
     """
-    name = "spark.sql.variant.allowDuplicateKeys"
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, "true")
+    fill_in_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves unset, until the block ends. A stream keeps those of its start."""
     with _CHANGING_SETTINGS:
-        missing = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, settings[name])
+        missing = fill_in_settings(spark, settings)
         try:
             yield
         finally:

@@ -28,6 +28,8 @@ from rollcall.sources.scratch import Stage, new_folder, staging
 
 _LOCATOR = "struct<file: string, row: bigint>"
 _LOG = f"doc_id bigint, locator {_LOCATOR}, digest binary, first_id bigint, is_hit boolean, colliding_text string"
+# Open stores would only spare a next batch their loading. Where none follows, they give their memory back at once.
+_SINGLE_BATCH_STATE = DISK_BACKED_STATE | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(text: Column) -> Column:
@@ -78,7 +80,7 @@ class DuplicateIndex:
             .option("checkpointLocation", f"{self.work_dir}/state")
             .trigger(availableNow=True)
         )
-        with temporary_settings(self.spark, DISK_BACKED_STATE):
+        with temporary_settings(self.spark, DISK_BACKED_STATE if files_per_batch else _SINGLE_BATCH_STATE):
             stream = writer.start()
         stream.awaitTermination()
         return self

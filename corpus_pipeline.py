@@ -2,6 +2,7 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the folder. Its result is
 written as Parquet to the shared scratch folder and read again, so a lost executor repeats no earlier stage.
+Stages that run Python also give the session ``SMALL_BATCHES``, unless it has a batch size of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,13 @@ from rollcall.llm.columns import text_or_empty
 from rollcall.llm.exact_duplicates import drop_exact_duplicates
 from rollcall.llm.near_duplicates import drop_near_duplicates
 from rollcall.llm.queries import STANDARD_MIX, read_documents, standard_codec
+from rollcall.session import fill_in_settings
 from rollcall.sources.scratch import materialize, staging
 
 # Below this score, hardly any of a text's n-grams occurs in the nearest language.
 MIN_LANGUAGE_SCORE = 0.2
+# A batch for Python is held several times outside the executor's heap, and by default it may take 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -28,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Without any label there is nothing to be unlike, and every document with a letter stays.
     """
+    fill_in_settings(spark, SMALL_BATCHES)
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -43,6 +48,7 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the one with the smallest id."""
+    fill_in_settings(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs)
 
 
@@ -55,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document, and say whether decoding its ids gives its text back."""
+    fill_in_settings(spark, SMALL_BATCHES)
     is_lossless = F.col("decoded") == text_or_empty(F.col("text")).cast("binary")
     return bpe.round_trip(docs, standard_codec()).select(
         "doc_id",

@@ -38,6 +38,15 @@ def test_a_corpus_without_labels_keeps_its_readable_documents(spark):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_batches_for_python_are_small_unless_the_session_has_a_size_of_its_own(spark):
+    ((name, small),) = corpus_pipeline.SMALL_BATCHES.items()
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(name, "12345")
+    for session in (plain, tuned):
+        assert corpus_pipeline.tokenize(session, documents(session, [(1, "word " * 300_000)]), "").first().is_lossless
+    assert (plain.conf.get(name), tuned.conf.get(name)) == (small, "12345")
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.collect() == [] and "token_ids" in result.columns

@@ -13,6 +13,12 @@ Terms = Collection[int] | DataFrame
 _STRETCH_BITS = 7
 _VOTE_RANGE_BITS = 8
 
+# This much stored input is about two million ballots, which take a few hundred megabytes to sort or sum.
+INPUT_BYTES_PER_TASK = 4 * 2**20
+_MAX_TASKS = 100_000
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def stretch() -> Column:
     """The run of 128 sitting numbers that a row falls in. A long term has many stretches, most have one."""
@@ -24,6 +30,15 @@ def vote_range() -> Column:
     return F.shiftright("vote_id", _VOTE_RANGE_BITS)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks give each a fixed share of the sources that ``rows`` come from. No data is read to tell."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    if n_bytes >= _UNKNOWN_SIZE:
+        return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(n_bytes // INPUT_BYTES_PER_TASK + 1, _MAX_TASKS)
+
+
 def as_partitions(spark: SparkSession, terms: Terms) -> DataFrame:
     """The terms as a table with just that column."""
     if isinstance(terms, DataFrame):

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from rollcall.functions.dates import in_utc
 from rollcall.functions.paths import ROSTER, VOTING
 from rollcall.schemas import BIGINT, FILE_LISTING, FILES, STRING, struct_of
+from rollcall.session import batched_listing
 from rollcall.sources import files
 from rollcall.sources.inputs import ANY_FILE_AGE, read_input
-from rollcall.sources.layout import Terms, as_partitions, in_partitions
+from rollcall.sources.layout import Terms, as_partitions, in_partitions, task_count
 from rollcall.sources.tables import no_rows
 
 # For JSON that the library wrote itself: damage is an error, and a text may have any length.
@@ -51,7 +52,10 @@ def _scan_folder(spark: SparkSession, raw_dir: str, subfolder: str) -> DataFrame
     folder = f"{raw_dir}/{subfolder}"
     if not files.exists(spark, folder):
         return no_rows(spark, FILES)
-    found = spark.read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True)
+    with batched_listing(spark):
+        found = spark.read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True)
+    # By default a task gets at most 32 files, however small they are.
+    found = found.coalesce(max(task_count(found), spark.sparkContext.defaultParallelism))
     return _as_files(found.unionByName(_passed_over(found, folder), allowMissingColumns=True), raw_dir, subfolder)
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rollcall.schemas import INPUTS
+from rollcall.sources.raw import Delivery
 from rollcall.sources.tables import Table
-from tests.samples import frame
+from tests.samples import frame, write_raw
 from tests.stopping import data_files
 
 
@@ -52,3 +53,12 @@ def test_a_damaged_page_of_a_table_is_noticed(spark, tmp_path):
     file.write_bytes(file.read_bytes().replace(b"Greens", b"Greeks", 1))
     with pytest.raises(Exception, match="(?i)checksum"):
         table.read().collect()
+
+
+def test_small_raw_files_share_their_tasks(session, tmp_path):
+    raw_dir = write_raw(tmp_path, {f"votings/{number}/voting.json": "{}" for number in range(100)})
+    cores = session.sparkContext.defaultParallelism
+    assert most_tasks(session, lambda: Delivery.from_folder(session, raw_dir)) <= cores
+    files = Delivery.from_folder(session, raw_dir).voting_files
+    assert files.rdd.getNumPartitions() <= 2 * cores
+    assert files.count() == 100

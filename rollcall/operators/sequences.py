@@ -7,7 +7,7 @@ from rollcall.functions.dates import time_text, vote_second
 from rollcall.functions.labels import ABSENT
 from rollcall.operators.packing import bits_up_to, block_of, pack, unpack
 from rollcall.schemas import BALLOT_KEY, MEMBER_KEY, SITTING_KEY, VOTING_KEY
-from rollcall.sources.layout import stretch
+from rollcall.sources.layout import spread, stretch, task_count
 
 _SEGMENT = [*MEMBER_KEY, "stretch"]
 
@@ -15,7 +15,7 @@ _SEGMENT = [*MEMBER_KEY, "stretch"]
 def _runs_within_sittings(ballots: DataFrame, value: Column) -> DataFrame:
     """Runs within each block of 64 voting numbers, found on bitmaps so that no ballot is shuffled or sorted."""
     packed = pack(ballots.select(*BALLOT_KEY, value.alias("value")), "vote_id")
-    segments = packed.withColumn("stretch", stretch()).repartition(*_SEGMENT)
+    segments = spread(packed.withColumn("stretch", stretch()), *_SEGMENT)
     all_values = F.bit_or("id_bits").over(Window.partitionBy(*_SEGMENT, "sitting", "id_block"))
     with_others = segments.withColumn("other_values", all_values.bitwiseXOR(F.col("id_bits")))
     # Ballots with one value share a run when the same number of other values lie before them.
@@ -67,7 +67,8 @@ def member_runs(ballots: DataFrame, value: Column) -> DataFrame:
     """
     within_stretches = _join_neighbours(_runs_within_sittings(ballots, value))
     is_final = ~F.col("open_start") & ~F.col("open_end")
-    runs = _join_neighbours(within_stretches.withColumn("stretch", F.when(is_final, F.col("stretch"))))
+    regrouped = within_stretches.withColumn("stretch", F.when(is_final, F.col("stretch")))
+    runs = _join_neighbours(spread(regrouped, *_SEGMENT, n_tasks=task_count(ballots)))
     return runs.select(*MEMBER_KEY, "value", "first", "last", "n_ballots")
 
 

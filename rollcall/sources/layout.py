@@ -39,6 +39,18 @@ def task_count(rows: DataFrame) -> int:
     return min(n_bytes // INPUT_BYTES_PER_TASK + 1, _MAX_TASKS)
 
 
+def spread(rows: DataFrame, *key: Column | str, n_tasks: int | None = None) -> DataFrame:
+    """Partition by ``key`` into a number of tasks that grows with the input, by default :func:`task_count`.
+
+    Adaptive execution sizes tasks by shuffled bytes. Ballots shuffle so tightly that it would hand one task
+    tens of millions of them, so it decides only for an input too small to fill the cores.
+    """
+    n_tasks = n_tasks or task_count(rows)
+    if n_tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*key)
+    return rows.repartition(n_tasks, *key)
+
+
 def as_partitions(spark: SparkSession, terms: Terms) -> DataFrame:
     """The terms as a table with just that column."""
     if isinstance(terms, DataFrame):

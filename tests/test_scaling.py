@@ -7,9 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rollcall.queries import members
+from rollcall.queries.sql import statement
 from rollcall.schemas import INPUTS
 from rollcall.sources.raw import Delivery
 from rollcall.sources.tables import Table
+from tests.comparing import assert_matches_sql
 from tests.samples import frame, write_raw
 from tests.stopping import data_files
 
@@ -24,6 +27,14 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def large_dir(odd_dir, monkeypatch) -> str:
+    """Input tables whose ballots count as enough for twelve tasks."""
+    share = Path(odd_dir, "ballots.parquet").stat().st_size // 12
+    monkeypatch.setattr("rollcall.sources.layout.INPUT_BYTES_PER_TASK", share, raising=False)
+    return odd_dir
+
+
 def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of tasks in the widest stage that ``action`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -62,3 +73,16 @@ def test_small_raw_files_share_their_tasks(session, tmp_path):
     files = Delivery.from_folder(session, raw_dir).voting_files
     assert files.rdd.getNumPartitions() <= 2 * cores
     assert files.count() == 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        members.absence_streaks,
+    ],
+)
+def test_more_ballots_make_more_tasks_and_the_same_rows(session, large_dir, query):
+    def compare() -> None:
+        assert_matches_sql(query(session, large_dir), statement(query.__name__), large_dir)
+
+    assert most_tasks(session, compare) >= 12

@@ -71,7 +71,9 @@ def unpack(packed: DataFrame, identifier: str = "mp_id") -> DataFrame:
     for width in (BLOCK_SIZE >> step for step in range(1, BLOCK_BITS + 1)):
         n_below = f"bit_count(shiftleft(id_bits, {BLOCK_SIZE - width} - slot))"
         rows = rows.withColumn("slot", F.expr(f"slot | if({n_below} <= nth, {width}, 0)"))
-    return rows.selectExpr(*kept, f"shiftleft(id_block, {BLOCK_BITS}) + slot AS {identifier}")
+    # A generator stops filters on the id, which every join adds, from being pushed into the search. There each
+    # step would double them, until the generated method is too long for the JVM to compile.
+    return rows.selectExpr(*kept, f"explode(array(shiftleft(id_block, {BLOCK_BITS}) + slot)) AS {identifier}")
 
 
 def unpack_with_members(packed: DataFrame, members: DataFrame, voters: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators import documents, participation, silver
-from rollcall.operators.packing import count_packed, gather_neighbours, pack
+from rollcall.operators.packing import count_packed, gather_neighbours, pack, unpack
 from rollcall.operators.skew import join_summary
 from rollcall.record import VotingRecord
 from rollcall.schemas import BALLOT_KEY, GOLD, INPUTS
@@ -118,3 +118,10 @@ def test_neighbourhoods_split_a_term_that_is_long_in_any_direction(cluster, long
     ballots = cluster.range(100_000).select([(F.col("id") * int(name == long_key)).alias(name) for name in BALLOT_KEY])
     sizes = gather_neighbours(pack(ballots)).groupBy("neighbourhood").agg(count_packed().alias("n_ballots"))
     assert sizes.agg(F.max("n_ballots")).first()[0] <= 4096
+
+
+def test_a_join_or_filter_on_unpacked_ids_does_not_repeat_the_search_for_them(cluster, odd_dir):
+    ballots = unpack(pack(read_input(cluster, odd_dir, "ballots")))
+    joined = ballots.join(read_input(cluster, odd_dir, "members"), ["term", "mp_id"])
+    for rows in (joined, ballots.where("mp_id % 5 = 0")):
+        assert plan_of(rows).count("bit_count") == plan_of(ballots).count("bit_count")

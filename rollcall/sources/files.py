@@ -35,6 +35,12 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of a file or folder directly in ``folder`` matches the glob ``pattern``."""
+    file_system, hadoop_path = resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
     """The files and folders at any depth that Spark's readers pass over because of their names.
 

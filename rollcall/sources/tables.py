@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.schemas import BIGINT, FILE_LISTING, struct_of
+from rollcall.schemas import BIGINT, FILE_LISTING, SITTING_KEY, struct_of
 from rollcall.session import batched_listing
 from rollcall.sources import files
 from rollcall.sources.layout import Terms, as_partitions, cluster_by_term, in_partitions, stretch
@@ -15,6 +15,7 @@ from rollcall.sources.scratch import kept_on_error, staging
 
 # Files below this size are worth merging with their neighbours.
 _SMALL_FILE_BYTES = 32 * 2**20
+_N_BUCKETS = 256
 _VERIFIED_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 
 
@@ -121,6 +122,9 @@ class Table:
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("stretch", stretch()) if self.by_stretch else rows
 
+    def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        return self._with_partition_columns(rows if clustered else cluster_by_term(rows))
+
     def _folders_of(self, rows: DataFrame) -> DataFrame:
         return self._with_partition_columns(rows).select(self._partition_columns).distinct()
 
@@ -137,8 +141,7 @@ class Table:
         return self._scan("parquet", self.schema, folders).select(self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
-        rows = rows.to(self.schema)
-        rows = self._with_partition_columns(rows if clustered else cluster_by_term(rows))
+        rows = self._laid_out(rows.to(self.schema), clustered)
         options = files.own_attempt() | files.without_checksum_files(self.spark, self.path)
         writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **options)
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_columns, compression="snappy")
@@ -162,6 +165,41 @@ class Table:
             old_files = stage(first_files())
             self._write(rows, "overwrite", "dynamic", clustered)
             # A dynamic overwrite skips the rare folder that lost all its rows; it shows by still having its old file.
-            empty = no_rows(self.spark, self.schema).drop("term")
+            empty = no_rows(self.spark, self.schema).drop(*self._partition_columns)
             for emptied in first_files().intersect(old_files).toLocalIterator():
                 empty.write.parquet(f"{self.path}/{emptied.folder}", mode="overwrite", compression="snappy")
+
+
+class BucketedTable(Table):
+    """A table with so few bytes per term that folders by term would cost more than the rows.
+
+    Stretches of sittings are hashed into a fixed number of folders, so an update of one sitting touches one folder.
+    """
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, schema: StructType) -> Table:
+        """The table at ``path``. One that is already stored by term and stretch keeps that layout."""
+        if files.has_entry(spark, path, "term=*"):
+            return Table(spark, path, schema, by_stretch=True)
+        return cls(spark, path, schema)
+
+    def overwrite(self, rows: DataFrame, terms: Terms | None = None, clustered: bool = False) -> None:
+        if terms is None:
+            super().overwrite(rows)
+        else:
+            keys = as_partitions(self.spark, terms)
+            rows = in_partitions(rows, keys)
+            with staging(self.spark) as stage:
+                self.recover()
+                self.merge(rows, stage(self.read(keys).select(SITTING_KEY).union(rows.select(SITTING_KEY)).distinct()))
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return ["bucket"]
+
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        place = F.xxhash64(F.col("term").cast(BIGINT), stretch().cast(BIGINT))
+        return rows.withColumn("bucket", F.pmod(place, F.lit(_N_BUCKETS)))
+
+    def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        return self._with_partition_columns(rows).hint("rebalance", "bucket")

@@ -23,7 +23,7 @@ from rollcall.schemas import (
     struct_of,
 )
 from rollcall.sources.scratch import Stage
-from rollcall.sources.tables import Table
+from rollcall.sources.tables import BucketedTable
 from rollcall.streaming.live_table import LedgerTable, LiveTable, Store
 
 # A member and a block of 64 votings.
@@ -70,7 +70,7 @@ class LiveParticipation(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         seen = struct_of(**dict.fromkeys([*_MEMBER_BLOCK, "id_bits", "batch_id"], BIGINT))
-        self.ledger = Table(spark, f"{folder}/ledger", seen, by_stretch=True)
+        self.ledger = BucketedTable.open(spark, f"{folder}/ledger", seen)
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
@@ -129,6 +129,10 @@ class LiveCompleteness(LedgerTable):
         is_electronic=BOOLEAN, total_voted=BIGINT, did_vote=BOOLEAN, id_block=BIGINT, id_bits=BIGINT
     )
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = BucketedTable.open(spark, self.table.path, self.schema)
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         votings, ballots = streams
         is_electronic = F.col("kind").eqNullSafe(ELECTRONIC).alias("is_electronic")

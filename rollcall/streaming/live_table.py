@@ -13,7 +13,7 @@ from rollcall.plans.parallel import run_together
 from rollcall.schemas import VOTING_KEY
 from rollcall.session import DISK_BACKED_STATE, temporary_settings
 from rollcall.sources.scratch import Stage, staging
-from rollcall.sources.tables import Table
+from rollcall.sources.tables import BucketedTable, Table
 
 # A table that batches append to, and how its rows can be condensed when its files are merged.
 Store = tuple[Table, Callable[[DataFrame], DataFrame]]
@@ -93,7 +93,7 @@ class LedgerTable(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = Table(spark, f"{folder}/ledger", self.ledger_schema, by_stretch=True)
+        self.ledger = BucketedTable.open(spark, f"{folder}/ledger", self.ledger_schema)
 
     @abstractmethod
     def entries(self, batch: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rollcall.queries import members
+from rollcall.queries import members, streams
 from rollcall.queries.sql import statement
 from rollcall.schemas import INPUTS
 from rollcall.sources.raw import Delivery
-from rollcall.sources.tables import Table
-from tests.comparing import assert_matches_sql
-from tests.samples import frame, write_raw
+from rollcall.sources.tables import BucketedTable, Table
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.samples import electronic_headers, frame, write_inputs, write_raw
 from tests.stopping import data_files
 
 
@@ -86,3 +86,22 @@ def test_more_ballots_make_more_tasks_and_the_same_rows(session, large_dir, quer
         assert_matches_sql(query(session, large_dir), statement(query.__name__), large_dir)
 
     assert most_tasks(session, compare) >= 12
+
+
+def test_the_completeness_stream_needs_no_file_per_term(spark, tmp_path):
+    ballots = [(term, 1, 1, 1, "A", "YES") for term in range(300)]
+    inputs = write_inputs(tmp_path / "inputs", ballots=ballots, votings=electronic_headers(ballots))
+    rows = streams.stream_complete_votings(spark, inputs, str(tmp_path / "live"))
+    assert_matches_sql(rows, statement("stream_complete_votings"), inputs)
+    assert all(len(data_files(tmp_path / "live" / name)) <= 256 for name in ("table", "ledger"))
+
+
+@pytest.mark.parametrize("by_term", [False, True])
+def test_a_bucketed_table_is_updated_in_the_layout_that_it_has(spark, tmp_path, by_term):
+    old, new = ([(term, 1, 1, 1, "A", vote) for term in range(4)] for vote in ("YES", "NO"))
+    place = spark, str(tmp_path), INPUTS["ballots"]
+    (Table(*place, by_stretch=True) if by_term else BucketedTable.open(*place)).overwrite(frame(spark, "ballots", old))
+    table = BucketedTable.open(*place)
+    table.overwrite(frame(spark, "ballots", new[:2]), terms=[1, 2])
+    assert_same_rows(table.read(), [old[0], new[1], old[3]])
+    assert (tmp_path / "term=1").exists() == by_term

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rollcall.queries import members, streams
+from rollcall.queries import members, streams, updates
 from rollcall.queries.sql import statement
 from rollcall.schemas import INPUTS
 from rollcall.sources.raw import Delivery
@@ -79,6 +79,7 @@ def test_small_raw_files_share_their_tasks(session, tmp_path):
     "query",
     [
         members.absence_streaks,
+        updates.replace_ballots,
     ],
 )
 def test_more_ballots_make_more_tasks_and_the_same_rows(session, large_dir, query):

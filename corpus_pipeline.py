@@ -13,13 +13,11 @@ from rollcall.llm.columns import text_or_empty
 from rollcall.llm.exact_duplicates import drop_exact_duplicates
 from rollcall.llm.near_duplicates import drop_near_duplicates
 from rollcall.llm.queries import STANDARD_MIX, read_documents, standard_codec
-from rollcall.session import fill_in_settings
+from rollcall.session import SMALL_BATCHES, fill_in_settings
 from rollcall.sources.scratch import materialize, staging
 
 # Below this score, hardly any of a text's n-grams occurs in the nearest language.
 MIN_LANGUAGE_SCORE = 0.2
-# A batch for Python is held several times outside the executor's heap, and by default it may take 64 MB.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:

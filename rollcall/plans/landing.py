@@ -13,6 +13,7 @@ from rollcall.operators.inspection import PROCESSED, ballot_arrays
 from rollcall.plans.publishing import publish_json, publish_parquet
 from rollcall.plans.screening import read_quarantine, write_quarantine
 from rollcall.schemas import QUARANTINE, struct_of
+from rollcall.session import SMALL_BATCHES, temporary_settings
 from rollcall.sources import files
 from rollcall.sources.raw import Delivery, RawStore
 from rollcall.sources.scratch import staging
@@ -57,7 +58,8 @@ def extract_ballot_arrays(voting_files: DataFrame, output_dir: str) -> DataFrame
     Files without one are listed in ``output_dir/skipped``. The input is left as it is.
     """
     with staging(voting_files.sparkSession) as stage:
-        inspected = stage(ballot_arrays(voting_files))
+        with temporary_settings(voting_files.sparkSession, SMALL_BATCHES):
+            inspected = stage(ballot_arrays(voting_files))
         has_votes = F.col("status") == PROCESSED
         publish_json(inspected.where(~has_votes).select("file_path", "status"), f"{output_dir}/skipped")
         return publish_json(inspected.where(has_votes).drop("status"), f"{output_dir}/arrays")

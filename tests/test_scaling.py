@@ -4,16 +4,19 @@ import uuid
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from rollcall.plans import landing
 from rollcall.queries import members, streams, updates
 from rollcall.queries.sql import statement
 from rollcall.schemas import INPUTS
 from rollcall.sources.raw import Delivery
 from rollcall.sources.tables import BucketedTable, Table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import electronic_headers, frame, write_inputs, write_raw
+from tests.samples import electronic_headers, files_frame, frame, write_inputs, write_raw
 from tests.stopping import data_files
 
 
@@ -106,3 +109,15 @@ def test_a_bucketed_table_is_updated_in_the_layout_that_it_has(spark, tmp_path,
     table.overwrite(frame(spark, "ballots", new[:2]), terms=[1, 2])
     assert_same_rows(table.read(), [old[0], new[1], old[3]])
     assert (tmp_path / "term=1").exists() == by_term
+
+
+def test_documents_reach_python_in_small_batches(session, tmp_path, monkeypatch):
+    @F.arrow_udf("string")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([str(texts.nbytes)] * len(texts))
+
+    monkeypatch.setattr("rollcall.operators.inspection.field_source", lambda text, name: batch_bytes(text))
+    texts = {str(number): '{"votes": []}' + " " * 100_000 for number in range(50)}
+    arrays = landing.extract_ballot_arrays(files_frame(session, texts).coalesce(1), str(tmp_path))
+    sizes = [int(row.votes_json) for row in arrays.collect()]
+    assert len(sizes) == 50 and max(sizes) < 2 * 2**20

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import BALLOT_KEY, MEMBER_KEY
-from rollcall.sources.layout import stretch, vote_range
+from rollcall.sources.layout import spread, stretch, vote_range
 
 BLOCK_BITS = 6
 BLOCK_SIZE = 1 << BLOCK_BITS
@@ -60,7 +60,7 @@ def gather_neighbours(packed: DataFrame, whole_votings: bool = False) -> DataFra
     """
     part = F.shiftright("sitting", 4) if whole_votings else F.shiftright("id_block", BLOCK_BITS)
     neighbourhood = F.xxhash64("term", stretch(), block_of("vote_id"), part)
-    return packed.withColumn("neighbourhood", neighbourhood).repartition("neighbourhood")
+    return spread(packed.withColumn("neighbourhood", neighbourhood), "neighbourhood")
 
 
 def unpack(packed: DataFrame, identifier: str = "mp_id") -> DataFrame:

@@ -83,6 +83,7 @@ def test_small_raw_files_share_their_tasks(session, tmp_path):
     [
         members.absence_streaks,
         updates.replace_ballots,
+        members.top_agreement,
     ],
 )
 def test_more_ballots_make_more_tasks_and_the_same_rows(session, large_dir, query):

@@ -15,6 +15,7 @@ from rollcall.functions.measures import agrees_with, rounded_pct, sole_leader
 from rollcall.operators.packing import count_packed, gather_neighbours
 from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import GOLD, VOTING_KEY
+from rollcall.sources.layout import spread
 
 
 def electronic_votings(voting_meta: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,7 +77,7 @@ def party_lines(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     The simple line is the club's most cast choice, or TIE. It is also the strict line when its
     share of the cast ballots is above the threshold.
     """
-    tallies = electronic.groupBy(*VOTING_KEY, F.col("club").alias("club_at_vote")).agg(
+    tallies = spread(electronic, *VOTING_KEY).groupBy(*VOTING_KEY, F.col("club").alias("club_at_vote")).agg(
         *(tally.alias(name) for name, tally in _tallies(rules).items())
     )
     return _with_lines(tallies, rules).select(GOLD["party_lines"].names)

@@ -9,6 +9,7 @@ from rollcall.operators.lines import choice_counts
 from rollcall.operators.packing import count_packed, pack, repack
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import SITTING_KEY, VOTING_KEY
+from rollcall.sources.layout import spread, task_count
 
 
 def voting_outcomes(voting_meta: DataFrame, close_margin: int = 3) -> DataFrame:
@@ -89,6 +90,9 @@ def agenda_item_positions(party_lines: DataFrame, voting_meta: DataFrame) -> Dat
     item = ["term", "title"]
     headers = voting_meta.select(*VOTING_KEY, "title", "topic", has_passed().alias("passed")).dropna(subset="title")
     lines = party_lines.withColumnsRenamed({"club_at_vote": "club", "party_line_simple": "line"})
+    # The join puts long texts beside narrow rows, and its tasks then sort them.
+    n_tasks = task_count(lines)
+    lines, headers = (spread(rows, *VOTING_KEY, n_tasks=n_tasks) for rows in (lines, headers))
     titled = lines.join(headers.dropDuplicates(VOTING_KEY), VOTING_KEY)
     items = titled.groupBy(item).agg(
         F.count_distinct("sitting", "vote_id").alias("n_votings"),

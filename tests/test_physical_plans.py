@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import documents, participation, silver
 from rollcall.operators.packing import count_packed, gather_neighbours, pack, unpack
 from rollcall.operators.skew import join_summary
+from rollcall.queries.catalog import QUERIES
 from rollcall.record import VotingRecord
 from rollcall.schemas import BALLOT_KEY, GOLD, INPUTS
 from rollcall.sources.inputs import read_input
@@ -125,3 +126,8 @@ def test_a_join_or_filter_on_unpacked_ids_does_not_repeat_the_search_for_them(cl
     joined = ballots.join(read_input(cluster, odd_dir, "members"), ["term", "mp_id"])
     for rows in (joined, ballots.where("mp_id % 5 = 0")):
         assert plan_of(rows).count("bit_count") == plan_of(ballots).count("bit_count")
+
+
+@pytest.mark.parametrize("name", ["ideal_point_drift"])
+def test_sums_by_member_do_not_search_bitmaps_in_a_filter(cluster, odd_dir, name):
+    assert not re.search(r"Filter .*bit_count\(shiftleft", plan_of(QUERIES[name](cluster, odd_dir)))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.models import forecasts
 from rollcall.operators import documents, participation, silver
 from rollcall.operators.packing import count_packed, gather_neighbours, pack, unpack
 from rollcall.operators.skew import join_summary
@@ -131,3 +132,12 @@ def test_a_join_or_filter_on_unpacked_ids_does_not_repeat_the_search_for_them(cl
 @pytest.mark.parametrize("name", ["ideal_point_drift"])
 def test_sums_by_member_do_not_search_bitmaps_in_a_filter(cluster, odd_dir, name):
     assert not re.search(r"Filter .*bit_count\(shiftleft", plan_of(QUERIES[name](cluster, odd_dir)))
+
+
+def test_the_traits_of_members_do_not_search_bitmaps_in_a_filter(cluster, odd_dir, monkeypatch):
+    plans, store = [], forecasts.materialize
+    monkeypatch.setattr(forecasts, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    record = VotingRecord.open(cluster, odd_dir)
+    forecasts.predict_return(record.mps, record.ballots)
+    assert any("bit_count(shiftleft" in plan for plan in plans)
+    assert not any(re.search(r"Filter .*bit_count\(shiftleft", plan) for plan in plans)

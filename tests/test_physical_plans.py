@@ -129,7 +129,7 @@ def test_a_join_or_filter_on_unpacked_ids_does_not_repeat_the_search_for_them(cl
         assert plan_of(rows).count("bit_count") == plan_of(ballots).count("bit_count")
 
 
-@pytest.mark.parametrize("name", ["ideal_point_drift", "loyalty_by_background"])
+@pytest.mark.parametrize("name", ["ideal_point_drift", "loyalty_by_background", "person_careers"])
 def test_sums_by_member_do_not_search_bitmaps_in_a_filter(cluster, odd_dir, name):
     assert not re.search(r"Filter .*bit_count\(shiftleft", plan_of(QUERIES[name](cluster, odd_dir)))
 

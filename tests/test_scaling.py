@@ -84,6 +84,7 @@ def test_small_raw_files_share_their_tasks(session, tmp_path):
         members.absence_streaks,
         updates.replace_ballots,
         members.top_agreement,
+        clubs.club_spells,
         clubs.agenda_item_positions,
     ],
 )

@@ -85,6 +85,7 @@ def test_small_raw_files_share_their_tasks(session, tmp_path):
         updates.replace_ballots,
         members.top_agreement,
         clubs.club_spells,
+        clubs.club_transfers,
         clubs.agenda_item_positions,
     ],
 )

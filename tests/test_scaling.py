@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.plans import landing
-from rollcall.queries import clubs, members, streams, updates
+from rollcall.queries import clubs, members, streams, tables, updates
 from rollcall.queries.sql import statement
 from rollcall.schemas import INPUTS
 from rollcall.sources.raw import Delivery
@@ -86,6 +86,7 @@ def test_small_raw_files_share_their_tasks(session, tmp_path):
         members.top_agreement,
         clubs.club_spells,
         clubs.club_transfers,
+        tables.mp_vs_all_parties,
         clubs.agenda_item_positions,
     ],
 )

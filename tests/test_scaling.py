@@ -16,7 +16,7 @@ from rollcall.schemas import INPUTS
 from rollcall.sources.raw import Delivery
 from rollcall.sources.tables import BucketedTable, Table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import electronic_headers, files_frame, frame, write_inputs, write_raw
+from tests.samples import NOON, electronic_headers, files_frame, frame, write_inputs, write_raw
 from tests.stopping import data_files
 
 
@@ -49,7 +49,8 @@ def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
-    return max(tracker.getStageInfo(stage).numTasks for stage in stages)
+    # A long session forgets skipped stages first; they ran no tasks.
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage is not None)
 
 
 def test_a_term_costs_one_file_and_no_listing_task_of_its_own(session, tmp_path):
@@ -126,3 +127,13 @@ def test_documents_reach_python_in_small_batches(session, tmp_path, monkeypatch)
     arrays = landing.extract_ballot_arrays(files_frame(session, texts).coalesce(1), str(tmp_path))
     sizes = [int(row.votes_json) for row in arrays.collect()]
     assert len(sizes) == 50 and max(sizes) < 2 * 2**20
+
+
+def test_merging_rosters_starts_no_task_per_term(session, tmp_path):
+    roster = ("mps/1/term1_mps.json", NOON, '[{"id": 1, "firstName": "Jan"}]')
+    inputs = write_inputs(tmp_path, members=[(term, 1, "Ewa") for term in range(40)], roster_files=[roster])
+
+    def compare() -> None:
+        assert_matches_sql(updates.upsert_rosters(session, inputs), statement("upsert_rosters"), inputs)
+
+    assert most_tasks(session, compare) < 20

@@ -88,6 +88,7 @@ def test_small_raw_files_share_their_tasks(session, tmp_path):
         clubs.club_spells,
         clubs.club_transfers,
         tables.mp_vs_all_parties,
+        members.closest_other_club,
         clubs.agenda_item_positions,
     ],
 )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import NO, YES
 from rollcall.models.products import MAX_CELLS_IN_TASK, solve_groups
-from rollcall.operators.similarity import pair_counts
+from rollcall.operators.similarity import product_rows
 from rollcall.schemas import BIGINT, DOUBLE, struct_of
 
 _POSITIONS = struct_of(n_yes_no=BIGINT, position=DOUBLE, explained_share=DOUBLE)
@@ -34,9 +34,8 @@ def yes_or_no(choices: DataFrame) -> DataFrame:
 
 
 def dot_products(choices: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The ``product`` of the vectors of members ``mp_a`` <= ``mp_b``, where they have a voting in common."""
-    pairs = pair_counts(yes_or_no(choices), group)
-    return pairs.select(*group, "mp_a", "mp_b", (F.col("n_same") - F.col("n_opposed")).alias("product"))
+    """One row per member, with the products of their vector and those of all who have a voting in common with them."""
+    return product_rows(yes_or_no(choices), group)
 
 
 class Axes(NamedTuple):

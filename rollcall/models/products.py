@@ -49,15 +49,6 @@ def _dense(rows: pa.Table, members: np.ndarray) -> np.ndarray:
     return strip
 
 
-def _matrix_rows(products: DataFrame, group: list[str]) -> DataFrame:
-    """One row per member, with their ``squared_length`` and the ``cells`` of their row of the symmetric matrix."""
-    mp_id, mp_a, mp_b = map(F.col, ("mp_id", "mp_a", "mp_b"))
-    cell = F.struct(F.when(mp_id == mp_a, mp_b).otherwise(mp_a).alias("other"), "product")
-    own_product = F.max(F.when(mp_a == mp_b, F.col("product"))).alias("squared_length")
-    both_ways = products.withColumn("mp_id", F.explode(F.array_distinct(F.array(mp_a, mp_b))))
-    return both_ways.groupBy(*group, mp_id).agg(own_product, F.collect_list(cell).alias("cells"))
-
-
 @dataclass(frozen=True)
 class _Solver:
     group: list[str]
@@ -129,16 +120,16 @@ class _Solver:
 
 
 def solve_groups(
-    products: DataFrame,
+    matrix_rows: DataFrame,
     group: Sequence[str],
     method: Method,
     results: StructType,
     max_cells_in_task: int = MAX_CELLS_IN_TASK,
 ) -> DataFrame:
-    """The method's ``results`` for each member, from the ``product`` of members ``mp_a`` <= ``mp_b`` of a group."""
+    """The method's ``results`` for each member, from their ``squared_length`` and their ``cells`` of the matrix."""
     solver = _Solver(list(group), method, results)
     return solve_by_size(
-        _matrix_rows(products, solver.group),
+        matrix_rows,
         group,
         F.count("*") * F.count("*") <= max_cells_in_task,
         solver.in_task,

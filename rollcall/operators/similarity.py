@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from rollcall.functions.labels import ABSTAIN, NO, YES, is_cast
 from rollcall.functions.measures import pct
@@ -38,6 +38,8 @@ _COUNTS = ("n_shared", "n_same", "n_opposed")
 # Few enough for single-precision products to be small and exact.
 _VOTINGS_PER_PRODUCT = 4096
 
+_PRODUCT_ROW = struct_of(mp_id=BIGINT, squared_length=BIGINT, cells=ArrayType(struct_of(other=BIGINT, product=BIGINT)))
+
 
 def _count_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The three ``_COUNTS`` for every column of one code matrix against every column of another."""
@@ -89,6 +91,11 @@ def _count_tiles(placed: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _sum_tiles(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    partial_counts = _count_tiles(placed, group).groupBy(*group, "mp_a", "mp_b")
+    return partial_counts.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
 def pair_counts(choices: DataFrame, group: Sequence[str] = ("term",), size: TileSize = DEFAULT_TILE) -> DataFrame:
     """For members ``mp_a`` <= ``mp_b`` of a group who share a voting: how many, and how they chose.
 
@@ -96,10 +103,44 @@ def pair_counts(choices: DataFrame, group: Sequence[str] = ("term",), size: Tile
     themselves too, which gives their own number of choices.
     """
     placed = with_tiles(choices, tile_grids(choices, group, size), group)
-    partial_counts = _count_tiles(placed.where(is_split()), group).groupBy(*group, "mp_a", "mp_b")
     # The counts of a group that is a single tile are final and need no shuffle.
     final_counts = _count_tiles(placed.where(~is_split()), group)
-    return final_counts.unionByName(partial_counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    return final_counts.unionByName(_sum_tiles(placed.where(is_split()), group))
+
+
+def _rows_of_tile(tile: pa.Table, group: Sequence[str]) -> pa.Table:
+    ballots = unpack_tile(tile)
+    members, matrix = ballots.member_ids, ballots.matrix()
+    shared, same, opposed = _count_products(matrix, matrix)
+    products = same - opposed
+    i, j = np.nonzero(shared)
+    starts = np.searchsorted(i, np.arange(len(members) + 1)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([members[j], products[i, j]], ["other", "product"])
+    cells = pa.ListArray.from_arrays(starts, entries)
+    return group_result(tile, group, mp_id=members, squared_length=products.diagonal().copy(), cells=cells)
+
+
+def _rows_of_pairs(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+    mp_id, mp_a, mp_b = map(F.col, ("mp_id", "mp_a", "mp_b"))
+    product = F.col("n_same") - F.col("n_opposed")
+    cell = F.struct(F.when(mp_id == mp_a, mp_b).otherwise(mp_a).alias("other"), product.alias("product"))
+    own_product = F.max(F.when(mp_a == mp_b, product)).alias("squared_length")
+    both_ways = pairs.withColumn("mp_id", F.explode(F.when(mp_a == mp_b, F.array(mp_a)).otherwise(F.array(mp_a, mp_b))))
+    return both_ways.groupBy(*group, mp_id).agg(own_product, F.collect_list(cell).alias("cells"))
+
+
+def product_rows(choices: DataFrame, group: Sequence[str] = ("term",), size: TileSize = DEFAULT_TILE) -> DataFrame:
+    """The symmetric matrix of ``n_same`` less ``n_opposed`` of :func:`pair_counts`, with one row per member.
+
+    ``cells`` holds that ``product`` with every ``other`` member, and ``squared_length`` the member's own. A group
+    that is a single tile leaves its task as finished rows, so its pairs are never listed, shuffled or sorted.
+    """
+    placed = with_tiles(choices, tile_grids(choices, group, size), group)
+    code = choice_code(F.col("vote")).alias("code")
+    tiles = placed.where(~is_split()).select(*group, "sitting", "vote_id", "id_block", "id_bits", code)
+    schema = StructType([*placed.select(*group).schema, *_PRODUCT_ROW])
+    finished = tiles.groupBy(*group).applyInArrow(lambda tile: _rows_of_tile(tile, group), schema)
+    return finished.unionByName(_rows_of_pairs(_sum_tiles(placed.where(is_split()), group), group))
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:

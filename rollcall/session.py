@@ -1,10 +1,10 @@
-"""Spark settings. How work is split is left to the caller's session, and only :func:`local_session` tunes it."""
+"""Spark settings. What the caller's session sets always holds, and only :func:`local_session` tunes a session."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # For streams that never expire a key: their state belongs on disk, behind a cache of fixed size.
 DISK_BACKED_STATE = {
@@ -20,6 +20,9 @@ DISK_BACKED_STATE = {
 # A batch for Python is held several times outside the executor's heap, and by default it may take 64 MB.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
+# Spark's default split of 128 MB holds some 70 million ballots, which one task would have to pack in memory.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "32k"}
+
 _SINGLE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -73,6 +76,22 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)})
 
 
+def scan_with(spark: SparkSession, settings: Mapping[str, str], load: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The file scan that ``load`` opens, with those of the settings that the session leaves unset.
+
+    A scan is split only when it runs, by the settings of the session that opened it. It is therefore
+    opened in a copy of the session, and the caller's other scans are not affected.
+    """
+    if all(spark.conf.get(name, None) is not None for name in settings):
+        return load(spark)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    fill_in_settings(session, settings)
+    # Only Spark's default readers give a relation that another session can take over.
+    session.conf.unset("spark.sql.sources.useV1SourceList")
+    relation = load(session)._jdf.queryExecution().analyzed().relation()
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(relation), spark)
+
+
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
     """A session tuned for one machine, for trying the library out and for tests."""
     sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": shuffle_partitions}

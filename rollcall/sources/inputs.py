@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
+from rollcall.session import SMALL_SPLITS, scan_with
 from rollcall.sources import files
 
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
@@ -11,8 +12,9 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema, in splits that stay small however large the table is."""
+    path = f"{data_dir}/{name}.parquet"
+    return scan_with(spark, SMALL_SPLITS, lambda session: session.read.schema(schemas.INPUTS[name]).parquet(path))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Tasks stay small and steps few as tables grow. All rows are made up."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from rollcall.models import positions
 from rollcall.operators import similarity
 from rollcall.operators.tiles import TileSize
 from rollcall.record import VotingRecord
+from rollcall.schemas import BALLOT_KEY
+from rollcall.sources.inputs import read_input
 from tests.comparing import assert_same_rows
 from tests.samples import record_of
 from tests.test_physical_plans import plan_of
@@ -26,3 +30,25 @@ def test_the_products_of_a_small_term_need_no_shuffle_to_become_rows(spark, odd_
     rows = positions.dot_products(VotingRecord.open(spark, odd_dir).choices, ["term"])
     assert "cells" in rows.columns
     assert "Exchange" not in plan_of(rows).partition("FlatMapGroupsInArrow")[0]
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session that says nothing about the size of splits or of shuffle partitions."""
+    session = spark.newSession()
+    for name in ("files.maxPartitionBytes", "files.openCostInBytes", "adaptive.coalescePartitions.minPartitionSize"):
+        session.conf.unset(f"spark.sql.{name}")
+    return session
+
+
+def test_a_large_file_of_ballots_is_split_finely_unless_the_session_says_otherwise(untuned, tmp_path):
+    keys = pa.table(dict.fromkeys(BALLOT_KEY, np.arange(2**21)))
+    pq.write_table(keys, tmp_path / "ballots.parquet", 2**16, use_dictionary=False, compression="none")
+    settings = untuned.conf.getAll
+    ballots = read_input(untuned, str(tmp_path), "ballots")
+    assert ballots.sparkSession is untuned and untuned.conf.getAll == settings
+    sizes = [row["count"] for row in ballots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(keys) and max(sizes) <= len(keys) / 8
+
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    assert read_input(untuned, str(tmp_path), "ballots").rdd.getNumPartitions() == 4

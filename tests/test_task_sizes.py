@@ -1,20 +1,25 @@
 """Tasks stay small and steps few as tables grow. All rows are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import rollcall.session
 from rollcall.models import positions
 from rollcall.operators import similarity
 from rollcall.operators.tiles import TileSize
+from rollcall.queries import modelling
 from rollcall.record import VotingRecord
 from rollcall.schemas import BALLOT_KEY
 from rollcall.sources.inputs import read_input
 from tests.comparing import assert_same_rows
 from tests.samples import record_of
 from tests.test_physical_plans import plan_of
+from tests.test_scaling import most_tasks
 
 
 @pytest.mark.parametrize("size", [TileSize(), TileSize(members=3, rows=20)], ids=["one tile", "many tiles"])
@@ -52,3 +57,17 @@ def test_a_large_file_of_ballots_is_split_finely_unless_the_session_says_otherwi
 
     untuned.conf.set("spark.sql.files.maxPartitionBytes", "128m")
     assert read_input(untuned, str(tmp_path), "ballots").rdd.getNumPartitions() == 4
+
+
+@pytest.fixture
+def split_dir(odd_dir, monkeypatch) -> str:
+    """Input tables whose ballots and voting files each count as enough for 24 splits."""
+    n_bytes = min(Path(odd_dir, f"{name}.parquet").stat().st_size for name in ("ballots", "voting_files"))
+    monkeypatch.setitem(rollcall.session.SMALL_SPLITS, "spark.sql.files.maxPartitionBytes", str(n_bytes // 24))
+    return odd_dir
+
+
+def test_the_return_forecast_is_the_same_from_small_splits(spark, untuned, split_dir):
+    rows = []
+    assert most_tasks(untuned, lambda: rows.extend(modelling.predict_return(untuned, split_dir).collect())) >= 24
+    assert_same_rows(modelling.predict_return(spark, split_dir), [tuple(row) for row in rows])

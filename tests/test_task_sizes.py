@@ -12,11 +12,12 @@ import rollcall.session
 from rollcall.models import positions
 from rollcall.operators import similarity
 from rollcall.operators.tiles import TileSize
-from rollcall.queries import modelling
+from rollcall.queries import members, modelling
+from rollcall.queries.sql import statement
 from rollcall.record import VotingRecord
 from rollcall.schemas import BALLOT_KEY
 from rollcall.sources.inputs import read_input
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import record_of
 from tests.test_physical_plans import plan_of
 from tests.test_scaling import most_tasks
@@ -67,7 +68,18 @@ def split_dir(odd_dir, monkeypatch) -> str:
     return odd_dir
 
 
+def assert_split_and_right(spark, query, data_dir: str) -> None:
+    def compare() -> None:
+        assert_matches_sql(query(spark, data_dir), statement(query.__name__), data_dir)
+
+    assert most_tasks(spark, compare) >= 24
+
+
 def test_the_return_forecast_is_the_same_from_small_splits(spark, untuned, split_dir):
     rows = []
     assert most_tasks(untuned, lambda: rows.extend(modelling.predict_return(untuned, split_dir).collect())) >= 24
     assert_same_rows(modelling.predict_return(spark, split_dir), [tuple(row) for row in rows])
+
+
+def test_loyalty_by_background_packs_its_ballots_in_small_splits(untuned, split_dir):
+    assert_split_and_right(untuned, members.loyalty_by_background, split_dir)

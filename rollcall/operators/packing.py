@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_summary
 from rollcall.schemas import BALLOT_KEY, MEMBER_KEY
-from rollcall.sources.layout import spread, stretch, vote_range
+from rollcall.sources.layout import spread, stretch, task_count, vote_range
 
 BLOCK_BITS = 6
 BLOCK_SIZE = 1 << BLOCK_BITS
@@ -88,9 +88,10 @@ def unpack_with_members(packed: DataFrame, members: DataFrame, voters: DataFrame
     parts = {"stretch": stretch(), "vote_range": vote_range()}
     voters = unpack(repack((voters or packed).withColumns(parts), "term", *parts))
     described = voters.join(members.dropDuplicates(MEMBER_KEY), MEMBER_KEY, "left").select("*", block_of("mp_id"))
+    key, n_tasks = ["term", *parts, "id_block"], task_count(packed)
     return (
-        packed.withColumns(parts)
-        .join(described.hint("merge"), ["term", *parts, "id_block"])
+        spread(packed.withColumns(parts), *key, n_tasks=n_tasks)
+        .join(spread(described, *key, n_tasks=n_tasks).hint("merge"), key)
         .where(F.bit_get("id_bits", _slot("mp_id")) == 1)
         .drop(*parts, "id_block", "id_bits")
     )

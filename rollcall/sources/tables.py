@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from rollcall.schemas import BIGINT, FILE_LISTING, SITTING_KEY, struct_of
 from rollcall.session import batched_listing
@@ -24,6 +24,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _lean_statistics(schema: StructType) -> dict[str, str]:
+    """Write options that keep value ranges for all columns but texts, whose ranges are dear and rule out little."""
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    names = ["parquet.size.statistics.enabled", *(f"parquet.column.statistics.enabled#{name}" for name in texts)]
+    return dict.fromkeys(names, "false")
+
+
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join ``rows`` on all columns of ``keys``, with null equal to null."""
     renamed = keys.select(F.struct(*keys.columns).alias("matched_key")).distinct()
@@ -143,7 +150,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
         rows = self._laid_out(rows.to(self.schema), clustered)
         options = files.own_attempt() | files.without_checksum_files(self.spark, self.path)
-        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **options)
+        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **options, **_lean_statistics(self.schema))
         writer.parquet(self.path, mode=mode, partitionBy=self._partition_columns, compression="snappy")
 
     def _swap(self, rows: DataFrame, folders: DataFrame) -> None:

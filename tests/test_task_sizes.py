@@ -12,13 +12,15 @@ import rollcall.session
 from rollcall.models import positions
 from rollcall.operators import similarity
 from rollcall.operators.tiles import TileSize
-from rollcall.queries import members, modelling
+from rollcall.queries import members, modelling, tables
 from rollcall.queries.sql import statement
 from rollcall.record import VotingRecord
-from rollcall.schemas import BALLOT_KEY
+from rollcall.schemas import BALLOT_KEY, INPUTS
 from rollcall.sources.inputs import read_input
+from rollcall.sources.tables import Table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import record_of
+from tests.samples import frame, record_of
+from tests.stopping import data_files
 from tests.test_physical_plans import plan_of
 from tests.test_scaling import most_tasks
 
@@ -83,3 +85,26 @@ def test_the_return_forecast_is_the_same_from_small_splits(spark, untuned, split
 
 def test_loyalty_by_background_packs_its_ballots_in_small_splits(untuned, split_dir):
     assert_split_and_right(untuned, members.loyalty_by_background, split_dir)
+
+
+@pytest.fixture
+def many_shares(monkeypatch) -> None:
+    """Let a few kilobytes count as enough for twelve tasks."""
+    monkeypatch.setattr("rollcall.sources.layout.INPUT_BYTES_PER_TASK", 100)
+    monkeypatch.setattr("rollcall.sources.layout._MAX_TASKS", 12)
+
+
+def test_facts_are_made_in_more_tasks_as_ballots_grow(untuned, odd_dir, many_shares):
+    assert VotingRecord.open(untuned, odd_dir).loyalty_facts.rdd.getNumPartitions() == 12
+    assert_matches_sql(tables.loyalty_facts(untuned, odd_dir), statement("loyalty_facts"), odd_dir)
+
+
+def test_stored_tables_keep_value_ranges_for_keys_but_not_for_texts(spark, tmp_path):
+    table = Table(spark, str(tmp_path), INPUTS["ballots"])
+    table.overwrite(frame(spark, "ballots", [(1, 1, 1, 1, "A", "YES"), (1, 1, 1, 2, None, "NO")]))
+    (file,) = data_files(tmp_path)
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    ranged = [column["path_in_schema"] for column in columns if (column["statistics"] or {}).get("has_min_max")]
+    assert ranged == ["sitting", "vote_id", "mp_id"]
+    for condition in ("club = 'A'", "club IS NULL", "club IS NOT NULL", "vote < 'YES'"):
+        assert table.read().where(condition).count() == 1

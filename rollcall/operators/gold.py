@@ -9,6 +9,7 @@ from rollcall.operators.lines import electronic_votings, follows_line
 from rollcall.operators.packing import bitmap_of, block_of, unpack, unpack_with_members
 from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import GOLD, MEMBER_KEY, VOTING_KEY
+from rollcall.sources.layout import spread, task_count
 
 
 def _loyalty_flags() -> dict[str, Column]:
@@ -91,7 +92,7 @@ def _beside_every_club(members: DataFrame) -> DataFrame:
     club = F.struct(F.col("club").alias("evaluated_club"), F.struct(*CHOICES, any_line.alias("all")).alias("lines"))
     clubs = F.collect_set(F.when(any_line != 0, club)).over(Window.partitionBy(block))
     with_clubs = members.withColumns(by_choice).withColumn("clubs", clubs)
-    return with_clubs.select(*MEMBER_KEY, "club", "ballots", F.inline("clubs"))
+    return with_clubs.select("neighbourhood", *MEMBER_KEY, "club", "ballots", F.inline("clubs"))
 
 
 def mp_vs_all_parties(tallied: DataFrame, mps: DataFrame) -> DataFrame:
@@ -109,13 +110,23 @@ def mp_vs_all_parties(tallied: DataFrame, mps: DataFrame) -> DataFrame:
         "n_compared": sum(overlap(choice, "all") for choice in CHOICES),
         "n_votes_total": overlap("all", "all"),
     }
-    return (
+    totals, n_tasks = [F.sum(name).alias(name) for name in counts], task_count(tallied)
+    by_neighbourhood = (
         _beside_every_club(_bitmaps_by_member(tallied))
         .where(counts["n_votes_total"] > 0)
-        .groupBy(*MEMBER_KEY, "club", "evaluated_club")
+        .groupBy("neighbourhood", *MEMBER_KEY, "club", "evaluated_club")
         .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
-        .join(mps.select(*MEMBER_KEY, "person_id").distinct(), MEMBER_KEY, "left")
+    )
+    # One shuffle serves the sums by member and the roster, and one all that is then grouped by person and term.
+    by_member = (
+        spread(by_neighbourhood, *MEMBER_KEY, n_tasks=n_tasks)
+        .groupBy(*MEMBER_KEY, "club", "evaluated_club")
+        .agg(*totals)
+        .join(spread(mps.select(*MEMBER_KEY, "person_id"), *MEMBER_KEY, n_tasks=n_tasks).distinct(), MEMBER_KEY, "left")
+    )
+    return (
+        spread(by_member, "person_id", "term", n_tasks=n_tasks)
         .groupBy("person_id", "term", F.col("club").alias("club_at_vote"), "evaluated_club")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*totals)
         .withColumn("agreement_pct", rounded_pct(F.col("n_agree"), F.col("n_compared")))
     )

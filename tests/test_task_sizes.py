@@ -108,3 +108,7 @@ def test_stored_tables_keep_value_ranges_for_keys_but_not_for_texts(spark, tmp_p
     assert ranged == ["sitting", "vote_id", "mp_id"]
     for condition in ("club = 'A'", "club IS NULL", "club IS NOT NULL", "vote < 'YES'"):
         assert table.read().where(condition).count() == 1
+
+
+def test_agreements_are_summed_by_person_in_more_tasks_as_ballots_grow(untuned, odd_dir, many_shares):
+    assert VotingRecord.open(untuned, odd_dir).mp_vs_all_parties.rdd.getNumPartitions() == 12

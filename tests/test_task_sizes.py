@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import rollcall.session
 from rollcall.models import positions
-from rollcall.operators import similarity
+from rollcall.operators import loyalty, similarity
 from rollcall.operators.tiles import TileSize
 from rollcall.queries import members, modelling, tables
 from rollcall.queries.sql import statement
@@ -112,3 +112,8 @@ def test_stored_tables_keep_value_ranges_for_keys_but_not_for_texts(spark, tmp_p
 
 def test_agreements_are_summed_by_person_in_more_tasks_as_ballots_grow(untuned, odd_dir, many_shares):
     assert VotingRecord.open(untuned, odd_dir).mp_vs_all_parties.rdd.getNumPartitions() == 12
+
+
+def test_the_closest_other_club_is_found_in_the_tasks_that_sum_agreements(spark, odd_dir):
+    agreements = VotingRecord.open(spark, odd_dir).mp_vs_all_parties
+    assert plan_of(loyalty.closest_other_club(agreements)).count("Exchange") == plan_of(agreements).count("Exchange")

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -60,7 +60,7 @@ class Table:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read only from the folders that can hold them."""
-        return _matching(self._read_in(self._folders_of(keys)), keys, "left_semi")
+        return self._lookup_in(self._scan("parquet", self.schema, None), keys)
 
     def overwrite(self, rows: DataFrame, terms: Terms | None = None, clustered: bool = False) -> None:
         """Replace the whole table, or only ``terms``, including those for which there are no rows.
@@ -72,7 +72,7 @@ class Table:
         else:
             self.recover()
             folders = as_partitions(self.spark, terms)
-            self._replace_folders(in_partitions(rows, folders), folders, clustered)
+            self._rebuild_folders(in_partitions(rows, folders), folders, clustered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
@@ -85,12 +85,13 @@ class Table:
         """
         self.recover()
         with staging(self.spark) as stage:
-            corrected = stage(self._folders_of(self.lookup(keys))) if self.exists() else None
+            stored = self._scan("parquet", self.schema, None)
+            corrected = stage(self._folders_of(self._lookup_in(stored, keys))) if self.exists() else None
             if corrected is None or corrected.isEmpty():
                 self.append(rows)
                 return
             rows = stage(self._with_partition_columns(rows.to(self.schema)))
-            kept = _matching(self._read_in(corrected), keys, "left_anti")
+            kept = _matching(in_partitions(stored, corrected).select(self.schema.names), keys, "left_anti")
             self.append(rows.join(corrected, self._partition_columns, "left_anti"))
             self._swap(kept.unionByName(in_partitions(rows, corrected).select(self.schema.names)), corrected)
 
@@ -147,6 +148,9 @@ class Table:
     def _read_in(self, folders: DataFrame | None) -> DataFrame:
         return self._scan("parquet", self.schema, folders).select(self.schema.names)
 
+    def _lookup_in(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return _matching(in_partitions(stored, self._folders_of(keys)).select(self.schema.names), keys, "left_semi")
+
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, clustered: bool = False) -> None:
         rows = self._laid_out(rows.to(self.schema), clustered)
         options = files.own_attempt() | files.without_checksum_files(self.spark, self.path)
@@ -161,20 +165,32 @@ class Table:
             files.write_note(self.spark, self._journal_note, f"{name} pending")
             self.recover()
 
-    def _replace_folders(self, rows: DataFrame, folders: DataFrame, clustered: bool = False) -> None:
-        folder = F.expr(" || '/' || ".join(f"'{name}=' || string({name})" for name in self._partition_columns))
+    def _folder_name(self) -> Column:
+        parts = (f"'{name}=' || string({name})" for name in self._partition_columns)
+        return F.expr(" || '/' || ".join(parts)).alias("folder")
+
+    def _clear(self, emptied: DataFrame) -> None:
+        """A dynamic overwrite skips the rare folder that lost all its rows."""
+        empty = no_rows(self.spark, self.schema).drop(*self._partition_columns)
+        for row in emptied.dropna().toLocalIterator():
+            empty.write.parquet(f"{self.path}/{row.folder}", mode="overwrite", compression="snappy")
+
+    def _replace_folders(self, rows: DataFrame, folders: DataFrame) -> None:
+        """For stored ``rows``, which can tell what folders they fill, so that the table need not be listed."""
+        self._write(rows, "overwrite", "dynamic")
+        self._clear(folders.select(self._folder_name()).subtract(self._folders_of(rows).select(self._folder_name())))
+
+    def _rebuild_folders(self, rows: DataFrame, folders: DataFrame, clustered: bool) -> None:
+        """For ``rows`` that are computed only once. A folder that gets none shows by still having its old file."""
 
         def first_files() -> DataFrame:
             listing = self._scan("binaryFile", FILE_LISTING, folders)
-            return listing.groupBy(folder.alias("folder")).agg(F.min("path").alias("path"))
+            return listing.groupBy(self._folder_name()).agg(F.min("path").alias("path"))
 
         with staging(self.spark) as stage:
             old_files = stage(first_files())
             self._write(rows, "overwrite", "dynamic", clustered)
-            # A dynamic overwrite skips the rare folder that lost all its rows; it shows by still having its old file.
-            empty = no_rows(self.spark, self.schema).drop(*self._partition_columns)
-            for emptied in first_files().intersect(old_files).toLocalIterator():
-                empty.write.parquet(f"{self.path}/{emptied.folder}", mode="overwrite", compression="snappy")
+            self._clear(first_files().intersect(old_files))
 
 
 class BucketedTable(Table):

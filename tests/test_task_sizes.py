@@ -117,3 +117,13 @@ def test_agreements_are_summed_by_person_in_more_tasks_as_ballots_grow(untuned,
 def test_the_closest_other_club_is_found_in_the_tasks_that_sum_agreements(spark, odd_dir):
     agreements = VotingRecord.open(spark, odd_dir).mp_vs_all_parties
     assert plan_of(loyalty.closest_other_club(agreements)).count("Exchange") == plan_of(agreements).count("Exchange")
+
+
+def test_a_merge_lists_its_table_once(spark, tmp_path, monkeypatch):
+    table, scans, scan = Table(spark, str(tmp_path), INPUTS["ballots"]), [], Table._scan
+    table.overwrite(frame(spark, "ballots", [(term, 1, 1, 1, "A", "YES") for term in range(3)]))
+    monkeypatch.setattr(Table, "_scan", lambda *args: scans.append(args) or scan(*args))
+    new = [(1, 1, 1, 1, "A", "NO"), (3, 1, 1, 1, "A", "NO")]
+    table.merge(frame(spark, "ballots", new), frame(spark, "term bigint", [(1,), (2,), (3,)]))
+    assert len(scans) == 1
+    assert_same_rows(table.read(), [(0, 1, 1, 1, "A", "YES"), *new])

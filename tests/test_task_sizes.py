@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import rollcall.session
 from rollcall.models import positions
-from rollcall.operators import loyalty, similarity
+from rollcall.operators import gold, loyalty, similarity
 from rollcall.operators.tiles import TileSize
 from rollcall.queries import members, modelling, tables
 from rollcall.queries.sql import statement
@@ -101,6 +101,13 @@ def many_shares(monkeypatch) -> None:
     monkeypatch.setattr("rollcall.sources.layout._MAX_TASKS", 12)
 
 
+def test_a_gold_build_compares_clubs_in_more_tasks_as_ballots_grow(untuned, odd_dir, many_shares, monkeypatch):
+    given, compare = [], gold.mp_vs_all_parties
+    monkeypatch.setattr(gold, "mp_vs_all_parties", lambda rows, mps: given.append(plan_of(rows)) or compare(rows, mps))
+    assert_matches_sql(tables.build_gold(untuned, odd_dir), statement("build_gold"), odd_dir)
+    assert "hashpartitioning(neighbourhood" in given[0] and ", 12), REPARTITION_BY_NUM" in given[0]
+
+
 def test_facts_are_made_in_more_tasks_as_ballots_grow(untuned, odd_dir, many_shares):
     assert VotingRecord.open(untuned, odd_dir).loyalty_facts.rdd.getNumPartitions() == 12
     assert_matches_sql(tables.loyalty_facts(untuned, odd_dir), statement("loyalty_facts"), odd_dir)

@@ -87,6 +87,10 @@ def test_loyalty_by_background_packs_its_ballots_in_small_splits(untuned, split_
     assert_split_and_right(untuned, members.loyalty_by_background, split_dir)
 
 
+def test_careers_pack_their_ballots_in_small_splits(untuned, split_dir):
+    assert_split_and_right(untuned, members.person_careers, split_dir)
+
+
 def test_the_small_files_of_many_terms_share_their_tasks(untuned, tmp_path):
     table = Table(untuned, str(tmp_path), INPUTS["ballots"])
     table.overwrite(frame(untuned, "ballots", [(term, 1, 1, 1, "A", "YES") for term in range(200)]))

@@ -12,7 +12,7 @@ import rollcall.session
 from rollcall.models import positions
 from rollcall.operators import gold, loyalty, similarity
 from rollcall.operators.tiles import TileSize
-from rollcall.queries import members, modelling, tables
+from rollcall.queries import clubs, members, modelling, tables
 from rollcall.queries.sql import statement
 from rollcall.record import VotingRecord
 from rollcall.schemas import BALLOT_KEY, INPUTS
@@ -77,6 +77,10 @@ def assert_split_and_right(spark, query, data_dir: str) -> None:
     assert most_tasks(spark, compare) >= 24
 
 
+def test_club_transfers_pack_their_ballots_in_small_splits(untuned, split_dir):
+    assert_split_and_right(untuned, clubs.club_transfers, split_dir)
+
+
 def test_the_return_forecast_is_the_same_from_small_splits(spark, untuned, split_dir):
     rows = []
     assert most_tasks(untuned, lambda: rows.extend(modelling.predict_return(untuned, split_dir).collect())) >= 24

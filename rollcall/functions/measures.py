@@ -21,6 +21,12 @@ def rounded_pct(part: Column, whole: Column) -> Column:
     return F.round(F.try_divide(part, whole) * 100, 2)
 
 
+def rounded_pct_above(part: Column, whole: Column, threshold: float) -> Column:
+    """Whether :func:`rounded_pct` is above ``threshold``. Rounding is slow, so it is done only where it can matter."""
+    margin = pct(part, whole) - threshold
+    return F.when(F.abs(margin) > 0.01, margin > 0).otherwise(rounded_pct(part, whole) > threshold)
+
+
 def sole_leader(counts: Mapping[str, Column]) -> Column:
     """The label whose count is above all the others; null on a tie."""
     leads = [

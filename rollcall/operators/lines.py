@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.labels import ABSENT, CHOICES, PRESENT, TIE, normalize_vote
-from rollcall.functions.measures import agrees_with, rounded_pct, sole_leader
+from rollcall.functions.measures import agrees_with, rounded_pct, rounded_pct_above, sole_leader
 from rollcall.operators.packing import count_packed, gather_neighbours
 from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import GOLD, VOTING_KEY
@@ -62,7 +62,7 @@ def _derived_columns(rules: Rules) -> tuple[dict[str, Column], ...]:
     }
     lines = {
         "party_line_simple": F.when(voted > 0, F.coalesce(leader, F.lit(TIE))),
-        "party_line_strict": F.when(F.col("cohesion_voted") > rules.threshold, leader),
+        "party_line_strict": F.when(rounded_pct_above(largest, voted, rules.threshold), leader),
     }
     return standings, shares, lines
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import ABSENT, CHOICES, PRESENT, TIE, normalize_vote
 from rollcall.functions.measures import agrees_with, rounded_pct, rounded_pct_above, sole_leader
-from rollcall.operators.packing import count_packed, gather_neighbours
+from rollcall.operators.packing import count_packed, gather_neighbours, gather_votings
 from rollcall.rules import DEFAULT_RULES, Rules
 from rollcall.schemas import GOLD, VOTING_KEY
 from rollcall.sources.layout import spread
@@ -112,6 +112,12 @@ def with_tallies(electronic: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return _with_group_line(gather_neighbours(electronic, whole_votings=True), ["neighbourhood", *VOTING_KEY], rules)
 
 
+def electronic_with_tallies(packed: DataFrame, voting_meta: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`electronic_only` and :func:`with_tallies` in a single shuffle of the ballots."""
+    gathered = gather_votings(packed, electronic_votings(voting_meta, rules))
+    return _with_group_line(gathered, ["neighbourhood", *VOTING_KEY], rules)
+
+
 def tallied_lines(tallied: DataFrame) -> DataFrame:
     """:func:`party_lines`, read off the result of :func:`with_tallies` without counting again."""
     return tallied.where("is_first").withColumnRenamed("club", "club_at_vote").select(GOLD["party_lines"].names)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_summary
-from rollcall.schemas import BALLOT_KEY, MEMBER_KEY
+from rollcall.schemas import BALLOT_KEY, MEMBER_KEY, SITTING_KEY, VOTING_KEY
 from rollcall.sources.layout import spread, stretch, task_count, vote_range
 
 BLOCK_BITS = 6
@@ -49,7 +49,7 @@ def repack(packed: DataFrame, *kept: str) -> DataFrame:
     return packed.groupBy(*kept, "id_block").agg(F.bit_or("id_bits").alias("id_bits"))
 
 
-def gather_neighbours(packed: DataFrame, whole_votings: bool = False) -> DataFrame:
+def gather_neighbours(packed: DataFrame, whole_votings: bool = False, n_tasks: int | None = None) -> DataFrame:
     """Bring neighbouring votings of a term, at most 8,192 of them, into one task and name their ``neighbourhood``.
 
     Packing scatters a term's rows over all tasks. If they were unpacked and summed by member as they
@@ -60,7 +60,26 @@ def gather_neighbours(packed: DataFrame, whole_votings: bool = False) -> DataFra
     """
     part = F.shiftright("sitting", 4) if whole_votings else F.shiftright("id_block", BLOCK_BITS)
     neighbourhood = F.xxhash64("term", stretch(), block_of("vote_id"), part)
-    return spread(packed.withColumn("neighbourhood", neighbourhood), "neighbourhood")
+    return spread(packed.withColumn("neighbourhood", neighbourhood), "neighbourhood", n_tasks=n_tasks)
+
+
+def gather_votings(packed: DataFrame, votings: DataFrame) -> DataFrame:
+    """:func:`gather_neighbours` for the whole votings that are listed, once or more, in ``votings``.
+
+    A join on the voting would shuffle and sort all ballots once more. Instead the list goes to the
+    ballots' neighbourhoods, as one bitmap of voting numbers for each of their 16 sittings.
+    """
+    n_tasks = task_count(packed, votings)
+    listed = pack(gather_neighbours(votings.select(VOTING_KEY), True, n_tasks), "vote_id")
+    listed = listed.select("neighbourhood", F.struct(*SITTING_KEY, "id_block", "id_bits").alias("listed"))
+    same_sitting = (F.col("term") == F.col("listed.term")) & (F.col("sitting") == F.col("listed.sitting"))
+    same_block = same_sitting & (F.shiftright("vote_id", BLOCK_BITS) == F.col("listed.id_block"))
+    return (
+        gather_neighbours(packed, True, n_tasks)
+        .join(listed.hint("shuffle_hash"), "neighbourhood")
+        .where(F.bit_get(F.when(same_block, F.col("listed.id_bits")), _slot("vote_id")) == 1)
+        .select(*packed.columns, "neighbourhood")
+    )
 
 
 def unpack(packed: DataFrame, identifier: str = "mp_id") -> DataFrame:

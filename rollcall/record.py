@@ -95,7 +95,7 @@ class VotingRecord:
     @cached_property
     def tallied(self) -> DataFrame:
         """:attr:`electronic` beside the tally and lines of each ballot's group, be it a club or those without one."""
-        return lines.with_tallies(self.electronic, self.rules)
+        return lines.electronic_with_tallies(pack(self.ballots), self.voting_meta, self.rules)
 
     @cached_property
     def lined(self) -> DataFrame:

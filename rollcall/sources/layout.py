@@ -30,10 +30,14 @@ def vote_range() -> Column:
     return F.shiftright("vote_id", _VOTE_RANGE_BITS)
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks give each a fixed share of the sources that ``rows`` come from. No data is read to tell."""
+def _source_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    n_bytes = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def task_count(rows: DataFrame, *more_rows: DataFrame) -> int:
+    """How many tasks give each a fixed share of the sources that the rows come from. No data is read to tell."""
+    n_bytes = sum(map(_source_bytes, (rows, *more_rows)))
     if n_bytes >= _UNKNOWN_SIZE:
         return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(n_bytes // INPUT_BYTES_PER_TASK + 1, _MAX_TASKS)

@@ -1,8 +1,13 @@
 """Sums over ballots take no needless pass, shuffle or sort, and stay exact. All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall.functions.measures import rounded_pct, rounded_pct_above
+from rollcall.queries import members
+from tests.comparing import assert_same_rows
+from tests.samples import electronic_headers, record_of
+from tests.test_physical_plans import plan_of
 
 
 def test_a_share_is_judged_as_if_it_were_always_rounded(spark):
@@ -13,3 +18,24 @@ def test_a_share_is_judged_as_if_it_were_always_rounded(spark):
         for threshold in (0, 14.37, 14.375, 33.33, 66.667, 66.67, 70, 100)
     ]
     assert all(shares.agg(*alike).first())
+
+
+@pytest.fixture
+def cluster(spark):
+    """A session that broadcasts nothing, as if all tables were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_picking_the_electronic_ballots_takes_no_shuffle_or_sort_of_its_own(cluster, odd_dir):
+    plan = plan_of(members.cast_ballots_report(cluster, odd_dir))
+    assert plan.count("Exchange") == 3 and plan.count("Sort [") == 1
+
+
+def test_only_listed_votings_are_tallied_however_often_they_are_listed(spark):
+    numbers = [-(2**63), -1, 0, 1, 63, 64, 2**63 - 1]
+    ballots = [(term, sitting, number, 1, "A", "YES") for term in (1, 2) for sitting in numbers for number in numbers]
+    tallied = record_of(spark, ballots, electronic_headers(ballots[::3]) * 2).tallied
+    expected = [(*ballot[:3], 1) for ballot in ballots[::3]]
+    assert_same_rows(tallied.select("term", "sitting", "vote_id", "total_count"), expected)

@@ -39,3 +39,8 @@ def test_only_listed_votings_are_tallied_however_often_they_are_listed(spark):
     tallied = record_of(spark, ballots, electronic_headers(ballots[::3]) * 2).tallied
     expected = [(*ballot[:3], 1) for ballot in ballots[::3]]
     assert_same_rows(tallied.select("term", "sitting", "vote_id", "total_count"), expected)
+
+
+def test_careers_are_summed_by_person_in_one_shuffle(cluster, odd_dir):
+    plan = plan_of(members.person_careers(cluster, odd_dir))
+    assert "Expand" not in plan and plan.count("hashpartitioning(person_id") == 1

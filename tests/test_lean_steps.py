@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.functions.measures import rounded_pct, rounded_pct_above
+from rollcall.operators.documents import parse_voting_keys, parse_votings
+from rollcall.operators.reconciliation import raw_counts
+from rollcall.plans import build
 from rollcall.queries import members
+from rollcall.sources.inputs import read_input
+from rollcall.sources.tables import Table
 from tests.comparing import assert_same_rows
 from tests.samples import electronic_headers, record_of
 from tests.test_physical_plans import plan_of
@@ -44,3 +49,15 @@ def test_only_listed_votings_are_tallied_however_often_they_are_listed(spark):
 def test_careers_are_summed_by_person_in_one_shuffle(cluster, odd_dir):
     plan = plan_of(members.person_careers(cluster, odd_dir))
     assert "Expand" not in plan and plan.count("hashpartitioning(person_id") == 1
+
+
+def test_gold_tables_do_not_each_reopen_the_stored_rosters_and_headers(spark, odd_dir, tmp_path, monkeypatch):
+    opened = []
+    monkeypatch.setattr(Table, "overwrite", lambda table, rows, *args, **kwargs: opened.extend(rows.inputFiles()))
+    build.build_gold(spark, odd_dir, str(tmp_path))
+    assert opened and not any(odd_dir in path for path in opened)
+
+
+def test_raw_ballots_are_counted_alike_from_their_keys_alone(spark, odd_dir):
+    files = read_input(spark, odd_dir, "voting_files")
+    assert_same_rows(raw_counts(parse_voting_keys(files)), raw_counts(parse_votings(files)))

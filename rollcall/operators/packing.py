@@ -129,6 +129,6 @@ def count_packed(condition: Column | None = None) -> Column:
     return F.sum(size if condition is None else F.when(condition, size).otherwise(0))
 
 
-def bits_up_to(bits: Column, identifier: str) -> Column:
-    """How many ids in the bitmap of ``identifier``'s block are not above it."""
-    return F.bit_count(F.call_function("shiftleft", bits, BLOCK_SIZE - 1 - _slot(identifier)))
+def bits_after(bits: Column, identifier: str) -> Column:
+    """The ids above ``identifier`` in the bitmap of its block, with the next id as bit 0. Never negative."""
+    return F.call_function("shiftright", F.shiftrightunsigned(bits, 1), _slot(identifier))

@@ -5,28 +5,48 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import time_text, vote_second
 from rollcall.functions.labels import ABSENT
-from rollcall.operators.packing import bits_up_to, block_of, pack, unpack
+from rollcall.operators.packing import bits_after, pack, unpack
 from rollcall.schemas import BALLOT_KEY, MEMBER_KEY, SITTING_KEY, VOTING_KEY
 from rollcall.sources.layout import spread, stretch, task_count
 
 _SEGMENT = [*MEMBER_KEY, "stretch"]
 
 
+def _run_starts(own: Column, others: Column) -> Column:
+    """The bits of ``own`` that have no bit before them, or whose nearest one is among ``others``.
+
+    Adding one just behind a bit carries across the unused places up to the next bit. The sum is taken
+    in halves, since it must wrap around and not overflow.
+    """
+    unused, carries = F.bitwise_not(own.bitwiseOR(others)), F.shiftleft(others, 1).bitwiseOR(1)
+    differing = unused.bitwiseXOR(carries)
+    half = unused.bitwiseAND(carries) + F.shiftright(differing, 1)
+    return own.bitwiseAND(F.shiftleft(half, 1).bitwiseOR(1))
+
+
+def _rest_of_run(own: Column, others: Column) -> Column:
+    """The bits of ``own`` between ``vote_id`` and the next bit of ``others``, counted from the next voting number."""
+    interruptions = bits_after(others, "vote_id")
+    return bits_after(own, "vote_id").bitwiseAND(interruptions.bitwiseXOR(interruptions - 1))
+
+
 def _runs_within_sittings(ballots: DataFrame, value: Column) -> DataFrame:
-    """Runs within each block of 64 voting numbers, found on bitmaps so that no ballot is shuffled or sorted."""
+    """Runs within each block of 64 voting numbers, found on bitmaps so that only their first ballots are unpacked."""
     packed = pack(ballots.select(*BALLOT_KEY, value.alias("value")), "vote_id")
-    segments = spread(packed.withColumn("stretch", stretch()), *_SEGMENT)
-    all_values = F.bit_or("id_bits").over(Window.partitionBy(*_SEGMENT, "sitting", "id_block"))
-    with_others = segments.withColumn("other_values", all_values.bitwiseXOR(F.col("id_bits")))
-    # Ballots with one value share a run when the same number of other values lie before them.
-    interruptions = bits_up_to(F.col("other_values"), "vote_id")
+    segments = spread(packed.withColumn("stretch", stretch()), *_SEGMENT).withColumnRenamed("id_bits", "own")
+    own, others, rest = map(F.col, ("own", "others", "rest"))
+    all_values = F.bit_or(own).over(Window.partitionBy(*_SEGMENT, "sitting", "id_block"))
+    starts = segments.withColumn("others", all_values.bitwiseXOR(own)).withColumn("id_bits", _run_starts(own, others))
+    last_vote_id = F.col("vote_id") + F.when(rest == 0, 0).otherwise(F.length(F.bin(rest)))
     return (
-        unpack(with_others, "vote_id")
-        .groupBy(*_SEGMENT, "sitting", "value", block_of("vote_id"), interruptions)
-        .agg(
-            F.struct("sitting", F.min("vote_id").alias("vote_id")).alias("first"),
-            F.struct("sitting", F.max("vote_id").alias("vote_id")).alias("last"),
-            F.count("*").alias("n_ballots"),
+        unpack(starts, "vote_id")
+        .withColumn("rest", _rest_of_run(own, others))
+        .select(
+            *_SEGMENT,
+            "value",
+            F.struct("sitting", "vote_id").alias("first"),
+            F.struct("sitting", last_vote_id.alias("vote_id")).alias("last"),
+            (F.bit_count(rest) + 1).alias("n_ballots"),
             F.lit(True).alias("open_start"),
             F.lit(True).alias("open_end"),
         )
@@ -80,7 +100,7 @@ def _ends(first: Column, last: Column) -> list[Column]:
 def club_spells(ballots: DataFrame) -> DataFrame:
     """Each member's club history, one numbered row per unbroken spell in a club or without one."""
     history = Window.partitionBy(MEMBER_KEY).orderBy("first")
-    return member_runs(ballots, F.col("club")).select(
+    return spread(member_runs(ballots, F.col("club")), *MEMBER_KEY, n_tasks=task_count(ballots)).select(
         *MEMBER_KEY,
         F.row_number().over(history).alias("spell_no"),
         F.col("value").alias("club"),

@@ -1,11 +1,15 @@
 """Sums over ballots take no needless pass, shuffle or sort, and stay exact. All rows are made up."""
 
+import random
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.functions.measures import rounded_pct, rounded_pct_above
 from rollcall.operators.documents import parse_voting_keys, parse_votings
 from rollcall.operators.reconciliation import raw_counts
+from rollcall.operators.sequences import club_spells
 from rollcall.plans import build
 from rollcall.queries import members
 from rollcall.sources.inputs import read_input
@@ -61,3 +65,23 @@ def test_gold_tables_do_not_each_reopen_the_stored_rosters_and_headers(spark, od
 def test_raw_ballots_are_counted_alike_from_their_keys_alone(spark, odd_dir):
     files = read_input(spark, odd_dir, "voting_files")
     assert_same_rows(raw_counts(parse_voting_keys(files)), raw_counts(parse_votings(files)))
+
+
+def test_spells_follow_any_pattern_of_clubs_and_gaps(spark):
+    rng, ballots, expected = random.Random(0), [], []
+    numbers = [-(2**63), *range(-64, 128), 2**63 - 2, 2**63 - 1]
+    for mp_id in range(90):
+        votings = sorted(rng.sample(numbers, rng.choice([2, 9, 100, len(numbers)])))
+        clubs = rng.choices(["A", "B", None], [rng.choice([1, 20, 5000]), 1, 1], k=len(votings))
+        ballots += [(1, 1, vote_id, mp_id, club, "YES") for vote_id, club in zip(votings, clubs)]
+        for number, (club, run) in enumerate(groupby(zip(votings, clubs), lambda ballot: ballot[1]), 1):
+            ids = [vote_id for vote_id, _ in run]
+            expected.append((mp_id, number, club, ids[0], ids[-1], len(ids)))
+    spells = club_spells(record_of(spark, ballots).ballots)
+    assert_same_rows(spells.select("mp_id", "spell_no", "club", "from_vote_id", "to_vote_id", "n_ballots"), expected)
+
+
+def test_spells_are_numbered_in_more_tasks_as_ballots_grow(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.layout.INPUT_BYTES_PER_TASK", 100)
+    monkeypatch.setattr("rollcall.sources.layout._MAX_TASKS", 12)
+    assert club_spells(read_input(spark, odd_dir, "ballots")).rdd.getNumPartitions() == 12

@@ -110,7 +110,7 @@ def mp_vs_all_parties(tallied: DataFrame, mps: DataFrame) -> DataFrame:
         "n_compared": sum(overlap(choice, "all") for choice in CHOICES),
         "n_votes_total": overlap("all", "all"),
     }
-    totals, n_tasks = [F.sum(name).alias(name) for name in counts], task_count(tallied)
+    totals, n_tasks = [F.sum(name).alias(name) for name in counts], task_count(tallied, mps)
     by_neighbourhood = (
         _beside_every_club(_bitmaps_by_member(tallied))
         .where(counts["n_votes_total"] > 0)
@@ -118,11 +118,13 @@ def mp_vs_all_parties(tallied: DataFrame, mps: DataFrame) -> DataFrame:
         .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     )
     # One shuffle serves the sums by member and the roster, and one all that is then grouped by person and term.
+    # A task's part of the roster is small enough to hash, which spares sorting the many more sums.
+    roster = spread(mps.select(*MEMBER_KEY, "person_id"), *MEMBER_KEY, n_tasks=n_tasks).distinct()
     by_member = (
         spread(by_neighbourhood, *MEMBER_KEY, n_tasks=n_tasks)
         .groupBy(*MEMBER_KEY, "club", "evaluated_club")
         .agg(*totals)
-        .join(spread(mps.select(*MEMBER_KEY, "person_id"), *MEMBER_KEY, n_tasks=n_tasks).distinct(), MEMBER_KEY, "left")
+        .join(roster.hint("shuffle_hash"), MEMBER_KEY, "left")
     )
     return (
         spread(by_member, "person_id", "term", n_tasks=n_tasks)

@@ -85,3 +85,7 @@ def test_spells_are_numbered_in_more_tasks_as_ballots_grow(spark, odd_dir, monke
     monkeypatch.setattr("rollcall.sources.layout.INPUT_BYTES_PER_TASK", 100)
     monkeypatch.setattr("rollcall.sources.layout._MAX_TASKS", 12)
     assert club_spells(read_input(spark, odd_dir, "ballots")).rdd.getNumPartitions() == 12
+
+
+def test_the_closest_other_club_sorts_nothing_for_a_join(cluster, odd_dir):
+    assert "SortMergeJoin" not in plan_of(members.closest_other_club(cluster, odd_dir))
